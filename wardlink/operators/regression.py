@@ -10,7 +10,7 @@ optimum unique even where a term is constant or separates the outcomes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -26,6 +26,8 @@ MAX_STEPS = 100
 # Newton's method squares the error, so after a step this short about 1e-10 is left.
 LAST_STEP = 1e-5
 
+_SCALE_STEP = 200
+
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
 """The loss, its gradient and its Hessian, each with a first axis that runs over the models."""
 
@@ -141,20 +143,12 @@ def fit_cox(
     moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
 
     def derivatives(coefficients: np.ndarray) -> Derivatives:
-        leaving = aggregate(
-            patterns.selectExpr("*", f"n * exp({dot('x', constant(coefficients[0]))}) AS risk"),
-            ["stratum", "time"],
-            events="sum(events)",
-            **{name: f"sum(risk * {factor})" for name, factor in moments.items()},
-        )
-        from_then_on = "OVER (PARTITION BY stratum ORDER BY time DESC)"
-        at_risk = leaving.selectExpr("events", *(f"sum({s}) {from_then_on} AS {s}" for s in moments))
         log_risk, *sums = (
-            at_risk.where("events > 0")
+            _risk_sets(patterns, coefficients[0], moments)
             .selectExpr(
-                "sum(events * ln(s))",
-                *(f"sum(events * try_divide(s{i}, s))" for i in range(size)),
-                *(f"sum(events * try_divide(s{i}_{j} - s{i} * try_divide(s{j}, s), s))" for i, j in pairs),
+                "sum(events * (ln(s) + scale))",
+                *(f"sum(events * s{i} / s)" for i in range(size)),
+                *(f"sum(events * (s{i}_{j} / s - s{i} / s * s{j} / s))" for i, j in pairs),
             )
             .first()
         )
@@ -168,6 +162,35 @@ def fit_cox(
     return Fit(coefficients[0], covariances[0], n_rows, n_events)
 
 
+def _risk_sets(patterns: DataFrame, coefficients: np.ndarray, moments: Mapping[str, str]) -> DataFrame:
+    """At each time with `events`, the sums of risk times each moment over everyone still at risk.
+
+    One wild value could overflow the risks, so they are in units of exp(`scale`), which follows
+    the greatest risk in the set. A row counts on its own scale and the next; on later ones it
+    would vanish in the rounding.
+    """
+    scored = patterns.selectExpr("*", f"{dot('x', constant(coefficients))} AS eta").selectExpr(
+        "*", f"rint(eta / {_SCALE_STEP}) * {_SCALE_STEP} AS own_scale"
+    )
+    leaving = aggregate(
+        scored.selectExpr("*", "n * exp(eta - own_scale) AS risk"),
+        ["stratum", "time", "own_scale"],
+        events="sum(events)",
+        **{name: f"sum(risk * {factor})" for name, factor in moments.items()},
+    )
+    from_then_on = "OVER (PARTITION BY stratum, scale ORDER BY time DESC)"
+    return (
+        leaving.selectExpr("*", "max(own_scale) OVER (PARTITION BY stratum ORDER BY time DESC) AS top")
+        .selectExpr("*", f"explode(array(top, top + {_SCALE_STEP})) AS scale")
+        .selectExpr(
+            "scale",
+            "if(scale = top, events, 0) AS events",
+            *(f"sum({name} * exp(own_scale - scale)) {from_then_on} AS {name}" for name in moments),
+        )
+        .where("events > 0")
+    )
+
+
 def _minimise(
     derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ with no regard for scale. They are a second, independent definition that the tes
 Spark jobs with. Two kinds of comment tie them together:
 
     -- uses: a, b            the file reads the statements a and b as if they were tables
-    -- replaces: a by b      wherever those statements read a, they get b instead
+    -- replaces: a by b      wherever those statements read a, they read FROM b instead
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_REPLACES = re.compile(r"^-- replaces: (\w+) by (\w+)$", re.MULTILINE)
+_REPLACES = re.compile(r"^-- replaces: (\w+) by (.+)$", re.MULTILINE)
 
 
 def statement_files(*more_folders: Path) -> dict[str, Path]:
@@ -26,17 +26,19 @@ def statement_files(*more_folders: Path) -> dict[str, Path]:
 def plain_sql(name: str, *more_folders: Path) -> str:
     """The statement called `name`, preceded by those it uses, ready to run."""
     files = statement_files(*more_folders)
-    steps: dict[str, str] = {}
+    replaced = dict(_REPLACES.findall(files[name].read_text("utf-8")))
+    steps = {old: f"SELECT * FROM {new}" for old, new in replaced.items() if old not in files}
 
     def add(step: str) -> None:
-        if step not in steps:
-            text = files[step].read_text(encoding="utf-8")
-            for line in _USES.findall(text):
-                for used in line.split(", "):
+        text = files[step].read_text("utf-8")
+        if step != name and _REPLACES.search(text):
+            text = plain_sql(step, *more_folders)
+        else:
+            for used in ", ".join(_USES.findall(text)).split(", "):
+                if used and used not in steps:
                     add(used)
-            steps[step] = text
+        steps[step] = f"SELECT * FROM {replaced[step]}" if step in replaced else text
 
     add(name)
-    steps |= {old: f"SELECT * FROM {new}\n" for old, new in _REPLACES.findall(steps[name])}
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

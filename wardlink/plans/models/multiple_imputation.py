@@ -81,9 +81,9 @@ def imputed_copies(
     regression, so the copies differ by the uncertainty of the regression as well as by its noise.
     """
     size = len(predictors) + 1
-    design = patients.selectExpr("*", f"{vector(['1', *predictors])} AS x")
+    design = patients.selectExpr("*", f"{vector(['1', *predictors])} AS _terms")
     known = design.where(f"{column} IS NOT NULL").selectExpr(
-        "0 AS model", f"array_append(x, double({column})) AS x"
+        "0 AS model", f"array_append(_terms, double({column})) AS x"
     )
     sums = cross_products(known, size + 1, "1")[0]
     spread = np.linalg.inv(sums[:size, :size] + ridge(size))
@@ -93,12 +93,12 @@ def imputed_copies(
     random = np.random.default_rng(seed)
     sigmas = np.sqrt(squared_error / random.chisquare(max(sums[0, 0] - size, 3), imputations))
     shifts = random.standard_normal((imputations, size)) @ np.linalg.cholesky(spread).T
-    expected = dot("x", f"{constant(estimate + sigmas[:, None] * shifts)}[imputation]")
+    expected = dot("_terms", f"{constant(estimate + sigmas[:, None] * shifts)}[imputation]")
     noise = f"{constant(sigmas)}[imputation] * {normal(seed, 'lopnr', 'imputation')}"
     return (
         design.selectExpr("*", f"explode(sequence(0, {imputations - 1:d})) AS imputation")
         .withColumn(column, F.expr(f"coalesce({column}, {expected} + {noise})"))
-        .drop("x")
+        .drop("_terms")
     )
 
 

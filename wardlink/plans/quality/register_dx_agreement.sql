@@ -13,5 +13,5 @@ categories AS (
 )
 SELECT dx_group, count(*) AS n_stays, count(*) FILTER (len(icu) > 0) AS n_icu_coded,
     count(*) FILTER (list_contains(icu, hospital[1])) AS n_primary_found,
-    avg(list_unique(list_intersect(hospital, icu)) / list_unique(hospital || icu)) AS mean_jaccard
+    avg(list_unique(list_intersect(hospital, icu)) / greatest(list_unique(hospital || icu), 1)) AS mean_jaccard
 FROM categories GROUP BY ALL

@@ -93,6 +93,7 @@ def register_dx_agreement(
     """Per diagnosis group, how a stay's own diagnoses agree with those of its best link.
 
     Codes are compared by three-character category, which also bounds the size of a stay's set.
+    A stay without any code of its own has an overlap of 0, even if its admission has none either.
     """
     links = best_links(spark, source, study, keep=["diagnos"]).selectExpr(
         "vtfid_lopnr", "dx_group", f"{split_categories('diagnos')} AS hospital"

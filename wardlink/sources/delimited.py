@@ -17,6 +17,7 @@ _FORMAT = {
     "encoding": "UTF-8",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

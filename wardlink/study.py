@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +53,14 @@ class Study:
         if self.link_days < 0:
             raise ValueError(f"link_days must not be negative, got {self.link_days}")
 
+    @classmethod
+    def from_dict(cls, changes: Mapping[str, Any]) -> Study:
+        """The default protocol with `changes` as read from JSON; a tie policy is given by name."""
+        values = {name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()}
+        if "tie_policy" in values:
+            values["tie_policy"] = TiePolicy[values["tie_policy"].upper()]
+        return cls(**values)
+
     def at_all_sites(self) -> Study:
         """The same protocol without its lists of units and hospitals."""
         return replace(self, units=None, hospitals=None)
