@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows_of
-from wardlink.operators import chains, itemsets
+from wardlink.operators import chains, itemsets, joins
 from wardlink.operators.clustering import assign_clusters
-from wardlink.operators.groups import first_per_key, repeat_rows, with_previous
+from wardlink.operators.groups import first_per_key, has_hot_key, hot_values, repeat_rows, with_previous
 from wardlink.operators.intervals import with_best_cover, with_count_in_window
 from wardlink.operators.joins import join_within
 from wardlink.operators.numbering import number_rows, number_within
@@ -74,11 +74,23 @@ def test_with_previous_equals_lag(spark):
 def test_repeat_rows_spreads_a_large_count(spark):
     counts = {"none": 0, "one": 1, "chunk": 10, "over": 11, "many": 995}
     table = small_table(spark, list(counts.items()), "name string, copies bigint")
-    repeated = rows_of(repeat_rows(table, "copies", chunk=10).select("*", F.spark_partition_id()))
+    repeated = rows_of(repeat_rows(table, "copies", spread=True, chunk=10).select("*", F.spark_partition_id()))
     assert Counter(name for name, _ in repeated) == Counter(counts)
     assert len({partition for name, partition in repeated if name == "many"}) > 4
 
 
+def test_a_hot_key_is_noticed_even_if_it_is_null(spark):
+    keys = spark.range(9000).selectExpr("id % 3000 AS even", "if(id % 3 = 0, NULL, id) AS hot")
+    assert has_hot_key(keys, ["hot"])
+    assert not has_hot_key(keys, ["even"])
+
+
+def test_hot_values_are_the_common_known_ones(spark):
+    values = spark.range(30_000).selectExpr("CASE id % 10 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id END AS v")
+    assert hot_values(values, "v") == [-7]
+    assert hot_values(values.limit(0), "v") == []
+
+
 @pytest.mark.parametrize("reach", [0, 3, 14])
 def test_join_within_equals_comparing_all_rows(spark, reach):
     mine, theirs = timed_rows(3, 80), timed_rows(4, 40)
@@ -90,8 +102,8 @@ def test_join_within_equals_comparing_all_rows(spark, reach):
     ]
     left = small_table(spark, mine, "a int, key int, a_time int")
     right = small_table(spark, theirs, "b int, key int, b_time int")
-    assert rows_of(join_within(left, right, "key", ("a_time", "b_time"), reach), "a", "b") == pairs
-    lonely = join_within(left, right, "key", ("a_time", "b_time"), reach, "anti")
+    assert rows_of(join_within(left, right, ["key"], ("a_time", "b_time"), reach), "a", "b") == pairs
+    lonely = join_within(left, right, ["key"], ("a_time", "b_time"), reach, "anti")
     assert rows_of(lonely) == [row for row in mine if row[0] not in dict(pairs)]
 
 
@@ -154,7 +166,7 @@ def test_trace_to_roots_reports_a_cycle(spark, monkeypatch):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(itemsets, "MAX_BROADCAST_SETS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(10)
     items = ["A", "A1", "B", "B'", "C", "D", "E", "F", "G", "H"]
     baskets = [sorted(set(draw.choices(items, range(10, 0, -1), k=draw.randrange(9)))) for _ in range(300)]

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import write_table
+from tests.made_up import BUSY_PATIENT, write_table
 from wardlink.plain_sql import plain_sql
 from wardlink.session import session_settings
 from wardlink.sources.registers import read_register, stream_register
@@ -59,6 +59,16 @@ def test_links_appear_whichever_side_comes_first(spark, crowded, follow):
     assert_same_table(read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets")))
 
 
+def test_links_of_a_busy_patient_stay_whole_when_the_list_changes(spark, crowded, follow):
+    lists = iter([[BUSY_PATIENT], [], [BUSY_PATIENT, *range(90)]])
+
+    def with_next_list(*arguments):
+        return admissions.link_stays_to_admissions(*arguments, busy_patients=next(lists))
+
+    target = follow(with_next_list, ["sir_basdata", "par"])
+    assert_same_table(read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets")))
+
+
 def test_worst_scores_cover_all_assessments(spark, crowded, follow):
     target = follow(stays.track_worst_scores, ["sir_sofa"])
     assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("worst_daily_scores")))

@@ -1,8 +1,8 @@
 """The thirteen neurological diagnosis groups, as rules over an admission's codes.
 
-The expressions read three columns, which `plans.cohort.diagnoses.with_evidence` provides:
+The expressions read `diagnos` and three columns that `plans.cohort.diagnoses.with_evidence` adds:
 
-- `dx_text`: the packed diagnosis list in upper case, primary diagnosis first;
+- `dx_text`: the packed diagnosis list in upper case, primary diagnosis first; never null;
 - `aneurysm_treated`: whether an aneurysm was clipped or coiled; null without a procedure list;
 - `died_of_bleed`: whether the patient soon died of a subarachnoid haemorrhage.
 
@@ -46,9 +46,7 @@ class Criteria:
 
     def condition(self) -> str:
         """The criteria as one SQL condition."""
-        tests = []
-        if self.primary:
-            tests.append(starts_with_any("dx_text", self.primary))
+        tests = [starts_with_any("dx_text", self.primary) if self.primary else "diagnos IS NOT NULL"]
         if self.died_of_bleed:
             tests.append("died_of_bleed")
         if self.aneurysm_treated is not None:

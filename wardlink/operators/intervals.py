@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import broadcast_if_small, lookup
 from wardlink.sources.scratch import checkpointed
 
 # The most intervals that a point is compared with one by one.
@@ -42,7 +42,8 @@ def with_count_in_window(
         place = f"row_number() OVER (PARTITION BY {key}, _bucket, _side ORDER BY _side * time)"
         sides = sides.selectExpr("*", f"{place} AS _place").where(f"_place <= {at_most:d}")
         nearest = "collect_list(time)"
-    witnesses = aggregate(sides, [key, "_bucket"], _times=nearest)
+    # There can be more witnesses than events, which Spark's size estimate does not foresee.
+    witnesses = aggregate(sides, [key, "_bucket"], _times=nearest).hint("merge")
     windows = rows.selectExpr("*", f"{opens} AS _opens", f"floor(({opens}) / {width:d}) AS _bucket")
     inside = f"filter(coalesce(_times, array()), t -> t >= _opens AND t < _opens + {width:d})"
     return lookup(windows, witnesses, [key, "_bucket"]).selectExpr(
@@ -78,10 +79,12 @@ def with_best_cover(
         aggregate(pieces, block, _size="count(*)").where(f"_size > {crowd_size:d}").select(*block)
     )
     covering = f"if({time} BETWEEN opens AND closes, value, NULL) AS value"
-    if crowds.isEmpty():
-        candidates = lookup(placed, pieces, block).selectExpr(*points.columns, covering)
+    crowded_blocks = crowds.count()
+    if not crowded_blocks:
+        candidates = lookup(placed, pieces.hint("merge"), block).selectExpr(*points.columns, covering)
     else:
-        sparse = lookup(placed, lookup(pieces, crowds, block, "anti"), block)
+        crowds = broadcast_if_small(crowds, crowded_blocks)
+        sparse = lookup(placed, lookup(pieces, crowds, block, "anti").hint("merge"), block)
         crowded = _best_by_halving(
             lookup(placed, crowds, block, "semi"),
             lookup(pieces, crowds, block, "semi"),

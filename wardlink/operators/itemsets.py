@@ -9,17 +9,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlink.functions.codes import is_one_of, quoted
 from wardlink.operators.groups import aggregate, union_all
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import broadcast_if_small, lookup
 from wardlink.session import small_table
 from wardlink.sources.scratch import checkpointed
 
-# A level with at most this many frequent sets is broadcast; a larger one is shuffled.
-MAX_BROADCAST_SETS = 1_000_000
-
 _RESULT = "item_set string, set_size int, n_baskets bigint, lift double"
 
 
@@ -52,8 +48,8 @@ def frequent_itemsets(
         uses = _count_items(level, f"array({', '.join(_slots(size))})", "count(*)")
         if uses:
             results.append(_report(level, size, {item: shares[item] for item in uses}, total))
-        is_small = sum(uses.values()) <= MAX_BROADCAST_SETS * size
-        frequent[size], in_play = F.broadcast(level) if is_small else level, uses
+        frequent[size] = broadcast_if_small(level, sum(uses.values()) // size)
+        in_play = uses
     return union_all(results)
 
 

@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, counted_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows; a larger one is left to be shuffled."""
+    return F.broadcast(table) if counted_rows <= MAX_BROADCAST_ROWS else table
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to `facts`, which has few rows per key.
@@ -21,41 +28,32 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumn("_key_hash", key_hash).join(facts, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def with_band(rows: DataFrame, position: str, reach: int) -> DataFrame:
-    """Add `_band`: the stretch of `2 * reach + 1` whole numbers that `position` falls in."""
-    return rows.withColumn("_band", F.expr(_band(position, reach)))
-
-
-def with_bands_in_reach(rows: DataFrame, position: str, reach: int) -> DataFrame:
-    """Repeat each row for the one or two values of `_band` within `reach` of its `position`."""
-    first, last = (_band(f"bigint({position}) + {shift}", reach) for shift in (-reach, reach))
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _band")
-
-
 def join_within(
     rows: DataFrame,
     others: DataFrame,
-    key: str,
+    keys: Sequence[str],
     positions: tuple[str, str],
     reach: int,
     how: str = "inner",
 ) -> DataFrame:
-    """Join rows with equal `key` whose whole-number positions are at most `reach` apart.
+    """Join rows with equal `keys` whose whole-number positions are at most `reach` apart.
+
+    `positions` names the column in `rows` and the one in `others`. Positions are cut into bands
+    as wide as the window, and the band is part of the join key. So a hot key is spread over its
+    bands, and each row is compared only with its neighbours. A row of `others` reaches into two
+    bands and is shuffled twice; make it the smaller side.
 
-    `positions` names the column in `rows` and the one in `others`. The band of the position is
-    part of the join key, so a hot key is spread over its bands and each row is compared only
-    with its neighbours. `others` is shuffled twice over and should be the smaller side.
-    Works for inner, left, semi and anti joins, on batches and on streams.
+    Works for inner, left, semi and anti joins, and for the inner join of two streams.
     """
     mine, theirs = positions
-    others = with_bands_in_reach(others, theirs, reach)
-    others = others.withColumnsRenamed({key: "_other_key", "_band": "_other_band"})
-    near = F.expr(
-        f"{key} = _other_key AND _band = _other_band AND abs(bigint({mine}) - {theirs}) <= {reach:d}"
+    width = 2 * reach + 1
+    first, last = (f"floor((bigint({theirs}) + {shift:d}) / {width})" for shift in (-reach, reach))
+    renamed = {key: f"_other_{key}" for key in (*keys, "_band")}
+    others = others.selectExpr("*", f"explode(sequence({first}, {last})) AS _band")
+    tests = [f"{key} = {other}" for key, other in renamed.items()]
+    tests.append(f"abs(bigint({mine}) - {theirs}) <= {reach:d}")
+    return (
+        rows.selectExpr("*", f"floor({mine} / {width}) AS _band")
+        .join(others.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+        .drop("_band", *renamed.values())
     )
-    joined = with_band(rows, mine, reach).join(others, near, how)
-    return joined.drop("_band", "_other_key", "_other_band")
-
-
-def _band(position: str, reach: int) -> str:
-    return f"floor(({position}) / {2 * reach + 1:d})"

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 
 from wardlink.functions.codes import quoted
+from wardlink.functions.vectors import constant
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import checkpointed
@@ -22,35 +23,25 @@ SMOOTHING = 0.1
 _UNITS = 1_000_000
 
 
-def predict_labels(training: DataFrame, cases: DataFrame, codes: DataFrame, key: str) -> DataFrame:
-    """Add `predicted` to `cases`: the most probable label, or null if `training` is empty.
+def predict_labels(examples: DataFrame, codes: DataFrame, key: str) -> DataFrame:
+    """The `examples` whose `label` is null, with the most probable label as `predicted`.
 
-    `training` has one row per `key`, with one of a few values of `label`. `codes` has a `key`
-    and a `code` per row; repeats do not matter. A case without known codes gets the commonest
-    label.
+    `examples` has one row per `key`; those with a label, one of a few, are learned from. `codes`
+    has a row for each example's `key`, `label` and distinct `code`. Both are read several times.
+    An example without a known code gets the commonest label, or null if there are no labels.
     """
-    priors = dict(sorted(training.groupBy("label").count().collect()))
+    cases = examples.where("label IS NULL")
+    priors = dict(sorted(examples.where("label IS NOT NULL").groupBy("label").count().collect()))
     if not priors:
         return cases.selectExpr("*", "string(NULL) AS predicted")
     columns = {f"label_{number}": label for number, label in enumerate(priors)}
-    vocabulary = checkpointed(
-        aggregate(
-            lookup(codes, training.select(key, "label"), [key], "inner").distinct(),
-            ["code"],
-            **{column: f"count_if(label = {quoted(label)})" for column, label in columns.items()},
-        )
-    )
-    totals = vocabulary.selectExpr(
-        *(f"coalesce(sum({column} + {SMOOTHING}D), 1) AS {column}" for column in columns)
-    ).first()
-    own_codes = lookup(codes, cases.select(key), [key], "semi").distinct()
+    counts = {column: f"count_if(label = {quoted(label)}) + {SMOOTHING}D" for column, label in columns.items()}
+    vocabulary = checkpointed(aggregate(codes.where("label IS NOT NULL"), ["code"], **counts))
+    totals = vocabulary.selectExpr(*(f"coalesce(sum({column}), 1)" for column in columns)).first()
     evidence = aggregate(
-        lookup(own_codes, vocabulary, ["code"], "inner"),
+        lookup(codes.where("label IS NULL"), vocabulary, ["code"], "inner"),
         [key],
-        **{
-            column: f"sum(bigint({_UNITS} * ln(({column} + {SMOOTHING}D) / {totals[column]!r}D)))"
-            for column in columns
-        },
+        **{column: f"sum(bigint({_UNITS} * ln({column} / {constant(total)})))" for column, total in zip(columns, totals)},
     )
     scores = ", ".join(
         f"struct(coalesce({column}, 0) + {int(_UNITS * math.log(priors[label]))} AS score, "

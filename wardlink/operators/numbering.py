@@ -9,7 +9,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.groups import aggregate
 from wardlink.sources.scratch import checkpointed
 
 # `monotonically_increasing_id` puts the partition above this many bits of position within it.
@@ -52,17 +51,18 @@ def number_within(
 ) -> DataFrame:
     """Add the column `name`, numbering each group's rows from 1 by `blocks`, then by `order`.
 
-    Rows are sorted within their block only, and a group meets as one count per block. The caller
-    chooses non-null `blocks` that bound both the size and the number of a group's blocks.
+    Rows are sorted within their block only. The first rows of a group's blocks then meet to add up
+    the sizes before them, and pass that on to their block. The caller chooses `blocks` that bound
+    both the size and the number of a group's blocks.
     """
-    cell = [group, *blocks]
-    earlier = f"sum(_size) OVER (PARTITION BY {group} ORDER BY {', '.join(blocks)}) - _size"
-    offsets = (
-        aggregate(rows, cell, _size="count(*)")
-        .selectExpr(*cell, f"{earlier} AS _earlier")
-        .where("_earlier > 0")
-    )
-    place = f"row_number() OVER (PARTITION BY {', '.join(cell)} ORDER BY {order})"
-    return rows.join(offsets, cell, "left").selectExpr(
-        *rows.columns, f"coalesce(_earlier, 0) + {place} AS {name}"
+    block = ", ".join(blocks)
+    in_block = f"PARTITION BY {group}, {block} ORDER BY {order}"
+    whole_block = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    among_firsts = f"PARTITION BY {group}, if(_place = 1, NULL, hash({block})) ORDER BY {block}"
+    return (
+        rows.selectExpr(
+            "*", f"row_number() OVER ({in_block}) AS _place", f"count(*) OVER ({whole_block}) AS _size"
+        )
+        .selectExpr("*", f"sum(_size) OVER ({among_firsts}) - _size AS _before")
+        .selectExpr(*rows.columns, f"first(_before) OVER ({in_block}) + _place AS {name}")
     )

@@ -10,11 +10,13 @@ optimum unique even where a term is constant or separates the outcomes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlink.functions.vectors import constant, dot, vector
@@ -42,21 +44,37 @@ class Fit:
     n_events: int
 
 
-def cross_products(
-    rows: DataFrame, size: int, weight: str, responses: Sequence[str] = ()
-) -> dict[int, np.ndarray]:
-    """For each value of the column `model`, the sums that a regression on the vector `x` needs.
+def sum_by_model(rows: DataFrame, summary: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
+    """For each value of the column `model`, the sum of the matrix `summary` over all its rows.
 
-    Row i of a matrix holds the sums of `weight * x[i] * x[j]` for each j below `size`, and then
-    the sums of `x[i] * response` for each of the `responses`.
+    `summary` gets the model's number and, by name, the other columns of a batch of rows as NumPy
+    arrays; an array column becomes a matrix. It runs on the executors. Define it inside a function
+    and use NumPy only, so that it travels with the task and they need not have this package.
     """
-    entries = rows.selectExpr("*", "posexplode(x) AS (i, x_i)")
-    products = [f"{weight} * x_i * x[{j}]" for j in range(size)] + [f"x_i * {y}" for y in responses]
-    sums = aggregate(entries, ["model", "i"], sums=vector(f"coalesce(sum({p}), 0)" for p in products))
-    matrices: dict[int, np.ndarray] = {}
-    for model, i, values in sums.collect():
-        matrices.setdefault(model, np.zeros((size, len(products))))[i] = values
-    return matrices
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            columns = {
+                name: np.asarray(values.flatten()).reshape(len(batch), -1)
+                if pa.types.is_nested(values.type)
+                else np.asarray(values)
+                for name, values in zip(batch.column_names, batch.columns)
+            }
+            models = columns.pop("model")
+            for model in np.unique(models).tolist():
+                own = models == model
+                totals[model] += summary(model, **{name: values[own] for name, values in columns.items()})
+        for model, total in totals.items():
+            i, j = np.indices(total.shape).reshape(2, -1)
+            yield pa.record_batch({"model": np.full(total.size, model), "i": i, "j": j, "part": total.ravel()})
+
+    parts = rows.mapInArrow(add_up, "model bigint, i bigint, j bigint, part double")
+    cells = aggregate(parts, ["model", "i", "j"], total="sum(part)").toArrow().to_pandas()
+    return {
+        model: own.pivot(index="i", columns="j", values="total").to_numpy()
+        for model, own in cells.groupby("model")
+    }
 
 
 def ridge(size: int, *, intercept: bool = True) -> np.ndarray:
@@ -86,14 +104,14 @@ def fit_logistic(
         return []
 
     def derivatives(coefficients: np.ndarray) -> Derivatives:
-        scored = patterns.selectExpr("*", f"{dot('x', f'{constant(coefficients)}[model]')} AS eta")
-        scored = scored.selectExpr(
-            "*",
-            f"n * {probability('eta')} * {probability('-eta')} AS curvature",
-            f"n * {probability('eta')} - events AS slope",
-            "n * (greatest(eta, 0) + log1p(exp(-abs(eta)))) - events * eta AS loss",
-        )
-        by_model = cross_products(scored, size, "curvature", ["slope", "loss"])
+        def summary(model: int, x: np.ndarray, n: np.ndarray, events: np.ndarray) -> np.ndarray:
+            log_odds = x @ coefficients[model]
+            log_total = np.logaddexp(0, log_odds)
+            risk = np.exp(log_odds - log_total)
+            curvature = (n * risk * (1 - risk))[:, None] * x
+            return x.T @ np.column_stack([curvature, n * risk - events, n * log_total - events * log_odds])
+
+        by_model = sum_by_model(patterns, summary)
         sums = np.stack([by_model[count.model] for count in counts])
         return sums[:, 0, size + 1], sums[:, :, size], sums[:, :, :size]
 

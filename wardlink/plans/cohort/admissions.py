@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.codes import is_one_of, split_codes
 from wardlink.functions.patients import SEX_FEMALE, died_within
-from wardlink.operators.groups import aggregate, repeat_rows
+from wardlink.operators.groups import aggregate, has_hot_key, repeat_rows
 from wardlink.operators.joins import lookup
 from wardlink.operators.numbering import number_rows
 from wardlink.plans.cohort.deaths import DEATH_DAY
@@ -82,11 +82,8 @@ def admission_descriptives(
     An admission appears once per death row of its patient, or once if there is none, so that
     contradictory death dates stay visible.
     """
-    deaths = aggregate(
-        read_register(spark, source, "dors"),
-        ["lopnr", f"bigint({DEATH_DAY}) AS death_day"],
-        copies="count(*)",
-    )
+    death_rows = read_register(spark, source, "dors")
+    deaths = aggregate(death_rows, ["lopnr", f"bigint({DEATH_DAY}) AS death_day"], copies="count(*)")
     outcomes = lookup(numbered_admissions(spark, source, study), deaths, ["lopnr"]).selectExpr(
         "hadm_id",
         "alder AS age",
@@ -95,8 +92,8 @@ def admission_descriptives(
         "double(death_day - indatum) AS days_alive",
         "coalesce(copies, 1) AS copies",
     )
-    hospitals = read_register(spark, source, "hospitals")
-    return with_center_name(repeat_rows(outcomes, "copies"), hospitals).selectExpr(
+    outcomes = repeat_rows(outcomes, "copies", spread=has_hot_key(death_rows, ["lopnr"]))
+    return with_center_name(outcomes, read_register(spark, source, "hospitals")).selectExpr(
         "hadm_id", "age", "par_tertiary_center", "sex_female", *mortality_flags(study), "days_alive"
     )
 

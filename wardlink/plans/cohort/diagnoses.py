@@ -27,7 +27,7 @@ def with_evidence(admissions: DataFrame, deaths: DataFrame, study: Study) -> Dat
     """
     folded = admissions.selectExpr(
         "*",
-        f"{ascii_upper('diagnos')} AS dx_text",
+        f"coalesce({ascii_upper('diagnos')}, '') AS dx_text",
         f"{contains_any(ascii_upper('op'), ANEURYSM_PROCEDURES)} AS aneurysm_treated",
     )
     bleed_deaths = first_deaths(deaths.where(starts_with_any(ascii_upper("ulorsak"), BLEED_CAUSES)))

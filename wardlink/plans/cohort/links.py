@@ -31,13 +31,15 @@ def study_unit_stays(spark: SparkSession, source: Source, study: Study = NEURO_S
     return stays.where(study.in_study_unit()).select(*STAY_COLUMNS)
 
 
-def link(stays: DataFrame, admissions: DataFrame, study: Study = NEURO_STUDY) -> DataFrame:
+def link(
+    stays: DataFrame, admissions: DataFrame, study: Study, keys: Sequence[str] = ("lopnr",)
+) -> DataFrame:
     """Pair each stay with its patient's admissions that start within the study's day window.
 
     The result has the columns of both and the stay's `start_day`. Either may be a stream.
     """
     stays = stays.selectExpr("*", f"{START_DAY} AS start_day")
-    return join_within(admissions, stays, "lopnr", ("indatum", "start_day"), study.link_days)
+    return join_within(admissions, stays, keys, ("indatum", "start_day"), study.link_days)
 
 
 def stay_admission_links(
@@ -98,16 +100,12 @@ def best_admission_per_day(classified: DataFrame, keep: Sequence[str] = ()) -> D
     return first_per_key(candidates, day, ["dx_rank", *ties]).select(*day, *result)
 
 
-def best_links(
-    spark: SparkSession, source: Source, study: Study, keep: Sequence[str] = ()
-) -> DataFrame:
+def best_links(stays: DataFrame, candidates: DataFrame, study: Study) -> DataFrame:
     """Each stay's first link under the study's tie policy, found without ranking the others.
 
-    The columns are the stay's and those that `best_admission_per_day` gives for `keep`.
+    `candidates` is a result of `best_admission_per_day`.
     """
-    admissions = best_admission_per_day(classified_admissions(spark, source, study), keep)
-    links = link(study_unit_stays(spark, source, study), admissions, study)
-    return first_per_key(links, ["vtfid_lopnr"], study.tie_policy.value)
+    return first_per_key(link(stays, candidates, study), ["vtfid_lopnr"], study.tie_policy.value)
 
 
 def _ranked(classified: DataFrame) -> DataFrame:

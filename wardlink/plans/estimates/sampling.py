@@ -17,6 +17,7 @@ from wardlink.plans.cohort.admissions import (
 )
 from wardlink.plans.cohort.diagnoses import admission_dx_groups
 from wardlink.plans.cohort.selection import cohort_patients
+from wardlink.session import shuffle_tasks
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
@@ -114,7 +115,7 @@ def bootstrap_stay_length_intervals(
     # The cohort is small for the work that follows, so it is spread over more tasks than Spark
     # would choose. Resample 0 is the cohort itself.
     draws = (
-        patients.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "lopnr", "dx_group")
+        patients.repartition(shuffle_tasks(spark), "lopnr", "dx_group")
         .selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
         .selectExpr("*", f"{uniform(seed, 'lopnr', 'resample')} AS chance")
         .selectExpr("*", f"if(resample = 0, 1, {unit_poisson('chance')}) AS times")

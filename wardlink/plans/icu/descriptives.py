@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.operators.groups import repeat_rows
+from wardlink.operators.groups import has_hot_key, repeat_rows
 from wardlink.plans.icu.variables import STAY_VARIABLES, with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
@@ -29,7 +29,8 @@ def icu_stay_descriptives(
     described = with_stay_variables(spark, source, stays, STAY_VARIABLES, study).selectExpr(
         "vtfid_lopnr", *STAY_VARIABLES, "coalesce(arrival_copies, 1) AS copies"
     )
-    return repeat_rows(described, "copies")
+    many_copies = has_hot_key(read_register(spark, source, "sir_saps3"), ["vtfid_lopnr"])
+    return repeat_rows(described, "copies", spread=many_copies)
 
 
 def stay_basics(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,11 +9,11 @@ from wardlink.functions.vectors import constant, vector
 from wardlink.operators.clustering import assign_clusters, standardised
 from wardlink.operators.groups import stack
 from wardlink.operators.regression import (
-    cross_products,
     fit_logistic,
     linear_predictor,
     probability,
     ridge,
+    sum_by_model,
 )
 from wardlink.plans.icu.details import arrival_assessment
 from wardlink.plans.icu.outcomes import stays_with_deaths
@@ -30,7 +30,7 @@ def mortality_risk_scores(spark: SparkSession, source: Source, from_year: int =
     assessments = arrival_assessment(read_register(spark, source, "sir_saps3"))
     stays = stays_with_deaths(spark, source).join(assessments.where("saps3_score IS NOT NULL"), "vtfid_lopnr")
     earlier = stays.where(f"start_year < {from_year:d}")
-    terms = [sql for _, sql in arrival_terms()]
+    terms = [term.sql for term in arrival_terms()]
     fits = fit_logistic(earlier, terms, "died_30d")
     if fits:
         risk = probability(linear_predictor(fits[0].coefficients, terms))
@@ -46,14 +46,18 @@ def saps_imputation(spark: SparkSession, source: Source) -> DataFrame:
     Each sign has a linear regression on the stays where it is known. Summing the stays by which
     signs they have lets one pass serve all four. Predictions stay within the observed range.
     """
+    terms = {f"term_{index}": term for index, term in enumerate(arrival_terms())}
     assessments = checkpointed(arrival_assessment(read_register(spark, source, "sir_saps3")))
-    terms = arrival_terms()
-    size = len(terms) + 1
+    stays = assessments.selectExpr("*", *(f"{term.sql} AS {name}" for name, term in terms.items()))
     known_signs = " + ".join(f"if({sign} IS NULL, 0, {1 << n})" for n, sign in enumerate(VITAL_SIGNS))
-    design = assessments.selectExpr(
-        *VITAL_SIGNS, f"{known_signs} AS model", f"{vector(['1', *(sql for _, sql in terms)])} AS x"
+    sums_by_known = sum_by_model(
+        stays.selectExpr(
+            f"{known_signs} AS model",
+            f"{vector(['1', *terms])} AS x",
+            f"{vector(f'coalesce({sign}, 0)' for sign in VITAL_SIGNS)} AS y",
+        ),
+        lambda model, x, y: x.T @ np.hstack([y, x]),
     )
-    sums_by_known = cross_products(design, size, "1", VITAL_SIGNS)
     ranges = assessments.selectExpr(*(f"struct(min({s}), max({s}))" for s in VITAL_SIGNS)).first()
 
     def predicted(number: int, sign: str) -> str:
@@ -61,15 +65,14 @@ def saps_imputation(spark: SparkSession, source: Source) -> DataFrame:
         if low is None:
             return "double(NULL)"
         sums = sum(part for known, part in sums_by_known.items() if known >> number & 1)
-        others = {index: sql for index, (reads, sql) in enumerate(terms, 1) if reads != sign}
-        used = [0, *others]
-        normal_matrix = sums[np.ix_(used, used)] + ridge(len(used))
-        coefficients = np.linalg.solve(normal_matrix, sums[used, size + number])
-        estimate = linear_predictor(coefficients, list(others.values()))
-        return f"least(greatest({estimate}, {constant(low)}), {constant(high)})"
+        with_signs, with_terms = np.hsplit(sums, [len(VITAL_SIGNS)])
+        others = [name for name, term in terms.items() if term.measurement != sign]
+        used = np.array([True, *(name in others for name in terms)])
+        coefficients = np.linalg.solve(with_terms[used][:, used] + ridge(used.sum()), with_signs[used, number])
+        return f"least(greatest({linear_predictor(coefficients, others)}, {constant(low)}), {constant(high)})"
 
     rows = [(f"'{sign}'", f"double({sign})", predicted(n, sign)) for n, sign in enumerate(VITAL_SIGNS)]
-    return assessments.selectExpr(
+    return stays.selectExpr(
         "vtfid_lopnr", stack(rows, "variable_name", "observed", "predicted")
     ).selectExpr("*", "coalesce(observed, predicted) AS filled")
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlink.functions.codes import split_codes
 from wardlink.functions.dates import year_of
 from wardlink.operators.groups import union_all
-from wardlink.operators.joins import join_within
+from wardlink.operators.joins import join_within, lookup
 from wardlink.operators.naive_bayes import predict_labels
 from wardlink.plans.cohort.admissions import study_admissions
-from wardlink.plans.cohort.links import START_DAY, best_links, study_unit_stays
+from wardlink.plans.cohort.diagnoses import classified_admissions
+from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, best_links, study_unit_stays
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 from wardlink.study import NEURO_STUDY, Study
@@ -26,21 +27,26 @@ def dx_group_prediction(
     The classifier learns from the stays before `from_year`, labelled by their best link. Later
     stays carry their label as `known_group`, which shows how far the suggestions can be trusted.
     """
-    labelled = checkpointed(
-        best_links(spark, source, study).selectExpr(
-            "vtfid_lopnr", "dx_group AS label", f"{year_of('start_day')} >= {from_year:d} AS is_recent"
-        )
-    )
     stays = study_unit_stays(spark, source, study).selectExpr("*", f"{START_DAY} AS day")
+    candidates = best_admission_per_day(classified_admissions(spark, source, study))
+    labelled = best_links(stays, candidates, study).selectExpr(
+        "vtfid_lopnr",
+        "dx_group AS known_group",
+        f"if({year_of('day')} < {from_year:d}, dx_group, NULL) AS label",
+    )
     admission_days = study_admissions(spark, source, study).select("lopnr", "indatum").distinct()
-    unlinked = join_within(stays, admission_days, "lopnr", ("day", "indatum"), study.link_days, "anti")
-    cases = union_all([labelled.where("is_recent"), unlinked.select("vtfid_lopnr")])
-    codes = union_all(
-        read_register(spark, source, table)
-        .selectExpr("vtfid_lopnr", f"explode({split_codes(column)}) AS code")
-        .selectExpr("vtfid_lopnr", f"concat('{column} ', code) AS code")
-        for table, column in _CODE_COLUMNS.items()
+    unlinked = join_within(stays, admission_days, ["lopnr"], ("day", "indatum"), study.link_days, "anti")
+    examples = checkpointed(union_all([labelled, unlinked.select("vtfid_lopnr")]))
+    entries = union_all(
+        read_register(spark, source, table).selectExpr("vtfid_lopnr", f"{kind} AS kind", f"{column} AS text")
+        for kind, (table, column) in enumerate(_CODE_COLUMNS.items())
+    )
+    codes = checkpointed(
+        lookup(entries, examples, ["vtfid_lopnr"], "inner")
+        .selectExpr("*", f"explode({split_codes('text')}) AS code")
+        .selectExpr("vtfid_lopnr", "label", "concat(kind, code) AS code")
+        .distinct()
     )
-    return predict_labels(labelled.where("NOT is_recent"), cases, codes, "vtfid_lopnr").selectExpr(
-        "vtfid_lopnr", "label AS known_group", "predicted AS predicted_group"
+    return predict_labels(examples, codes, "vtfid_lopnr").selectExpr(
+        "vtfid_lopnr", "known_group", "predicted AS predicted_group"
     )

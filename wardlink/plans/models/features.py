@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 GCS_RANGE = (3, 15)
 RLS_RANGE = (1, 8)
 
@@ -28,19 +30,26 @@ VITAL_SIGNS = ("saps3_systbtmin", "saps3_hjartfrekvmax", "saps3_phmin", "saps3_k
 _HALF_WIDTH = 4
 
 
+class Term(NamedTuple):
+    """A model term and the one measurement that it reads."""
+
+    measurement: str
+    sql: str
+
+
 def value_and_gap(measurement: str, plausible: tuple[float, float]) -> tuple[str, str]:
     """Two non-null terms: the scaled value or 0, and a flag for an unknown or implausible one."""
     low, high = plausible
-    usable = f"({measurement} BETWEEN {low} AND {high})"
-    scaled = f"({measurement} - {(low + high) / 2}D) * {2 * _HALF_WIDTH / (high - low)}D"
+    usable = f"({measurement} >= {low} AND {measurement} <= {high})"
+    scaled = f"(coalesce({measurement}, 0) - {(low + high) / 2}D) * {2 * _HALF_WIDTH / (high - low)}D"
     return f"if({usable}, {scaled}, 0D)", f"if({usable}, 0D, 1D)"
 
 
-def arrival_terms() -> list[tuple[str, str]]:
-    """Every term over an arrival assessment, each with the one measurement that it reads."""
+def arrival_terms() -> list[Term]:
+    """Every term over an arrival assessment."""
     terms = []
     for measurement, plausible in PLAUSIBLE_RANGES.items():
         value, gap = value_and_gap(measurement, plausible)
         curve = [f"pow({value}, 2)"] if measurement in VITAL_SIGNS else []
-        terms += [(measurement, sql) for sql in (value, gap, *curve)]
+        terms += [Term(measurement, sql) for sql in (value, gap, *curve)]
     return terms

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.draws import normal
 from wardlink.functions.patients import MAX_PLAUSIBLE_AGE
 from wardlink.functions.vectors import constant, dot, vector
-from wardlink.operators.regression import Fit, cross_products, fit_logistic, ridge
+from wardlink.operators.regression import Fit, fit_logistic, ridge, sum_by_model
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.plans.models.effects import DIED_IN_30_DAYS, mortality_terms
 from wardlink.plans.models.features import GCS_RANGE, RLS_RANGE, value_and_gap
@@ -85,7 +85,7 @@ def imputed_copies(
     known = design.where(f"{column} IS NOT NULL").selectExpr(
         "0 AS model", f"array_append(_terms, double({column})) AS x"
     )
-    sums = cross_products(known, size + 1, "1")[0]
+    sums = sum_by_model(known, lambda model, x: x.T @ x)[0]
     spread = np.linalg.inv(sums[:size, :size] + ridge(size))
     estimate = spread @ sums[:size, size]
     squared_error = max(sums[size, size] - estimate @ sums[:size, size], 0)

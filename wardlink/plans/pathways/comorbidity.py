@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.codes import split_categories, split_codes
 from wardlink.operators.groups import aggregate
 from wardlink.operators.itemsets import frequent_itemsets
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import broadcast_if_small, lookup
 from wardlink.plans.cohort.links import START_DAY
 from wardlink.plans.icu.outcomes import traceable_stays
 from wardlink.sources.registers import Source, read_register
@@ -17,12 +17,12 @@ from wardlink.sources.registers import Source, read_register
 def match_code_lists(codes: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Pair each row's `code` with the list entries whose `code_prefix` it starts with.
 
-    Codes are cut to each length that a prefix has, which turns the test into an equi-join.
+    The join is on the first characters, as many as the shortest prefix has.
     """
-    lengths = code_lists.agg(F.collect_set(F.length("code_prefix"))).first()[0]
-    starts = ", ".join(f"if(length(code) >= {n}, left(code, {n}), NULL)" for n in sorted(lengths))
-    cut = codes.selectExpr("*", f"explode(cast(array({starts}) AS array<string>)) AS code_prefix")
-    return lookup(cut, code_lists, ["code_prefix"], "inner")
+    entries, shortest = code_lists.selectExpr("count(*)", "coalesce(min(length(code_prefix)), 0)").first()
+    same_start = f"hash(left(code, {shortest})) = hash(left(code_prefix, {shortest}))"
+    matches = F.expr(f"{same_start} AND startswith(code, code_prefix)")
+    return codes.join(broadcast_if_small(code_lists, entries), matches)
 
 
 def comorbidity_lookback(spark: SparkSession, source: Source, days: int = 1825) -> DataFrame:

@@ -215,7 +215,7 @@ def _near_stay_days(
     stay_days = aggregate(
         study_unit_stays(spark, source, study), ["lopnr", f"{START_DAY} AS day"], stays="count(*)"
     )
-    return join_within(admission_days, stay_days, "lopnr", ("indatum", "day"), reach)
+    return join_within(admission_days, stay_days, ["lopnr"], ("indatum", "day"), reach)
 
 
 def _timeline(stays: DataFrame, admissions: DataFrame) -> DataFrame:

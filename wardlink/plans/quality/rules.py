@@ -13,7 +13,7 @@ from wardlink.operators.joins import join_within
 from wardlink.plans.cohort.admissions import eligible_admissions
 from wardlink.plans.cohort.deaths import DEATH_DAY
 from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions
-from wardlink.plans.cohort.links import START_DAY, best_links, study_unit_stays
+from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, best_links, study_unit_stays
 from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
@@ -47,7 +47,7 @@ def unclassified_primary_codes(
     missed = classified_admissions(spark, source, study).where(f"dx_group = '{UNCLASSIFIED}'")
     stay_days = study_unit_stays(spark, source, study).selectExpr("lopnr", f"{START_DAY} AS day")
     linked = join_within(
-        missed, stay_days.distinct(), "lopnr", ("indatum", "day"), study.link_days, "semi"
+        missed, stay_days.distinct(), ["lopnr"], ("indatum", "day"), study.link_days, "semi"
     )
     codes = aggregate(
         linked,
@@ -95,7 +95,8 @@ def register_dx_agreement(
     Codes are compared by three-character category, which also bounds the size of a stay's set.
     A stay without any code of its own has an overlap of 0, even if its admission has none either.
     """
-    links = best_links(spark, source, study, keep=["diagnos"]).selectExpr(
+    candidates = best_admission_per_day(classified_admissions(spark, source, study), ["diagnos"])
+    links = best_links(study_unit_stays(spark, source, study), candidates, study).selectExpr(
         "vtfid_lopnr", "dx_group", f"{split_categories('diagnos')} AS hospital"
     )
     own_codes = read_register(spark, source, "sir_diagnoser").selectExpr(

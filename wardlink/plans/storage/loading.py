@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.dates import compact_date, date_of, year_of
-from wardlink.operators.groups import aggregate, repeat_rows, union_all
+from wardlink.operators.groups import aggregate, has_hot_key, repeat_rows, stack, union_all
 from wardlink.operators.joins import lookup
 from wardlink.session import run_together
 from wardlink.sources.delimited import read_delimited
@@ -23,8 +23,9 @@ _BAD_DATE = {
     "sir_basdata": "coalesce(inskrtidpunkt, 0) <= 0 OR utskrtidpunkt < inskrtidpunkt",
 }
 
-# Tables in which equal rows are redeliveries. In the others they are separate observations.
-_WITHOUT_REPEATS = ("par", "dors", "sir_saps3")
+# Tables in which equal rows are redeliveries and not separate observations, each with a few
+# columns that are cheap to read and nearly identify a row.
+_WITHOUT_REPEATS = {"par": ["lopnr", "indatum"], "dors": ["lopnr"], "sir_saps3": ["vtfid_lopnr"]}
 
 
 def ingest_admission_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
@@ -72,24 +73,22 @@ def registry_load(spark: SparkSession, source: Source, target: str | None = None
 
 def with_status(table: str, rows: DataFrame, stays: DataFrame) -> DataFrame:
     """Add `status` to every row of a register table. `stays` tells which stay numbers exist."""
-    columns = rows.columns
-    if table in _WITHOUT_REPEATS:
-        rows = aggregate(rows, columns, copies="count(*)")
+    if table not in _WITHOUT_REPEATS:
+        return _with_faults(table, rows, stays)
+    distinct = _with_faults(table, aggregate(rows, rows.columns, copies="count(*)"), stays)
+    first_and_further = [("status", "1L"), (f"if(status = '{ACCEPTED}', 'repeat', status)", "copies - 1")]
+    counted = distinct.selectExpr(*rows.columns, stack(first_and_further, "status", "copies"))
+    return repeat_rows(counted, "copies", spread=has_hot_key(rows, _WITHOUT_REPEATS[table]))
+
+
+def _with_faults(table: str, rows: DataFrame, stays: DataFrame) -> DataFrame:
     if table in PATIENT_TABLES:
         key, fault, reason = "lopnr", _BAD_DATE[table], "bad_date"
     else:
         key, fault, reason = "vtfid_lopnr", "is_known IS NULL", "orphan"
         rows = lookup(rows, stays.selectExpr(key, "true AS is_known").distinct(), [key])
-    rows = rows.selectExpr(
-        "*",
-        f"CASE WHEN {key} IS NULL THEN 'missing_key' WHEN {fault} THEN '{reason}' "
-        f"ELSE '{ACCEPTED}' END AS status",
-    )
-    if table in _WITHOUT_REPEATS:
-        further = f"if(status = '{ACCEPTED}', 'repeat', status), copies - 1"
-        counted = rows.selectExpr(*columns, f"stack(2, status, 1L, {further}) AS (status, copies)")
-        return repeat_rows(counted, "copies")
-    return rows.select(*columns, "status")
+    status = f"CASE WHEN {key} IS NULL THEN 'missing_key' WHEN {fault} THEN '{reason}' END"
+    return rows.selectExpr("*", f"coalesce({status}, '{ACCEPTED}') AS status").drop("is_known")
 
 
 def accepted_registers(spark: SparkSession, target: str) -> dict[str, DataFrame]:

@@ -41,6 +41,11 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a while. A stream keeps those that it was started with."""

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.functions.dates import date_of
@@ -12,15 +17,30 @@ from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.deaths import first_deaths
 from wardlink.plans.cohort.diagnoses import classify
 from wardlink.plans.cohort.links import link
-from wardlink.streaming.sinks import append_to, upsert_into
+from wardlink.sources.files import SharedFiles
+from wardlink.streaming.sinks import add_into, append_to
 from wardlink.study import NEURO_STUDY, Study
 
+# The admissions of a busy patient number are spread over this many join keys.
+SALTS = 64
+
 
 def take_in_admissions(
     admissions: DataFrame, target: str, study: Study = NEURO_STUDY, every: str | None = None
 ) -> StreamingQuery:
-    """Append each eligible admission once, however often and however late it is delivered."""
-    return append_to(admissions.where(study.is_eligible()).dropDuplicates(), target, every)
+    """Append each eligible admission once, however often and however late it is delivered.
+
+    On a stream, `dropDuplicates` sends every copy of a row to the task that remembers it. So
+    copies that lie close together are thinned out first, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    eligible = admissions.where(study.is_eligible())
+    return append_to(eligible.mapInArrow(thin_out, eligible.schema).dropDuplicates(), target, every)
 
 
 def count_dx_groups_by_month(
@@ -34,14 +54,18 @@ def count_dx_groups_by_month(
 
     `deaths` is the static death register.
     """
+
+    def count(batch: DataFrame) -> DataFrame:
+        return aggregate(
+            lookup(classify(batch, deaths, study), first_deaths(deaths), ["lopnr"]),
+            [f"trunc({date_of('indatum')}, 'month') AS adm_month", "dx_group"],
+            n_admissions="count(*)",
+            n_died_30d=f"sum({died_within('death_day - indatum', 30)})",
+        )
+
     in_study = admissions.where(study.is_eligible() & study.at_study_hospital())
-    counts = aggregate(
-        lookup(classify(in_study, deaths, study), first_deaths(deaths), ["lopnr"]),
-        [f"trunc({date_of('indatum')}, 'month') AS adm_month", "dx_group"],
-        n_admissions="count(*)",
-        n_died_30d=f"sum({died_within('death_day - indatum', 30)})",
-    )
-    return upsert_into(counts, ["adm_month", "dx_group"], target, every)
+    sums = {name: f"{name} + stored.{name}" for name in ("n_admissions", "n_died_30d")}
+    return add_into(in_study, count, ["adm_month", "dx_group"], sums, target, every)
 
 
 def link_stays_to_admissions(
@@ -50,13 +74,25 @@ def link_stays_to_admissions(
     target: str,
     study: Study = NEURO_STUDY,
     every: str | None = None,
+    busy_patients: Collection[int] = (),
 ) -> StreamingQuery:
-    """Append each link between a stay and an admission as soon as both have been reported."""
-    links = link(
-        stays.where(study.in_study_unit()),
-        admissions.where(study.is_eligible() & study.at_study_hospital()),
-        study,
-    ).selectExpr(
+    """Append each link between a stay and an admission as soon as both have been reported.
+
+    Every patient's rows are spread by their dates. Spark cannot split a key any further while it
+    holds state, so name as `busy_patients` the numbers that have many rows even on one day, such
+    as the one for unidentified patients. Their admissions are salted, and their stays meet every
+    salt. `operators.groups.hot_values` finds such numbers in earlier deliveries. The state depends
+    on the list, so the one given at the first start is kept.
+    """
+    is_busy = F.col("lopnr").isin(*_first_choice(stays, target, busy_patients))
+    salt = F.expr(f"pmod(hash({', '.join(admissions.columns)}, spark_partition_id()), {SALTS})")
+    salted_admissions = admissions.where(study.is_eligible() & study.at_study_hospital()).withColumn(
+        "salt", F.when(is_busy, salt).otherwise(0)
+    )
+    salted_stays = stays.where(study.in_study_unit()).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
+    )
+    links = link(salted_stays, salted_admissions, study, keys=("lopnr", "salt")).selectExpr(
         "vtfid_lopnr",
         "lopnr",
         "inskrtidpunkt",
@@ -67,3 +103,10 @@ def link_stays_to_admissions(
         "int(indatum - start_day) AS day_offset",
     )
     return append_to(links, target, every)
+
+
+def _first_choice(stream: DataFrame, target: str, busy_patients: Collection[int]) -> list[int]:
+    files, name = SharedFiles(stream.sparkSession, target), "busy_patients.json"
+    if name not in files.names(target):
+        files.create(f"{target}/{name}", json.dumps(sorted(busy_patients)))
+    return json.loads(files.read(f"{target}/{name}"))

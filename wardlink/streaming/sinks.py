@@ -10,9 +10,10 @@ With `every`, such as "10 minutes", it keeps running. Either way, starting it ag
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlink.session import session_settings
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for a join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _TABLE = "table"
@@ -52,8 +55,41 @@ def upsert_into(
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), totals, target, every)
 
 
+def add_into(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    merged: Mapping[str, str],
+    target: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Summarise each batch to one row per `key` and merge these into the table under `target`.
+
+    For a key that is stored already, `merged` gives each other column as SQL over the batch's
+    columns and the struct `stored`. The table is the only state, and it records the number of
+    the last batch in the same write, so a batch that runs again is skipped.
+
+    This suits summaries that join a large static table: Spark splits a hot join key only in
+    plans without streaming state.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, target)
+        last_batch = store.label(_TABLE)
+        if last_batch == str(batch_id):
+            return
+        changed = summarise(batch)
+        if last_batch is not None:
+            stored = store.read(_TABLE).selectExpr(*key, f"struct({', '.join(merged)}) AS stored")
+            values = {name: F.expr(f"if(stored IS NULL, {name}, {sql})") for name, sql in merged.items()}
+            changed = changed.join(stored, list(key), "left").withColumns(values).drop("stored")
+        store.upsert(_TABLE, changed, key, label=str(batch_id))
+
+    return _start(rows.writeStream.foreachBatch(write), rows, target, every)
+
+
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows that `upsert_into` has stored under `target`."""
+    """The current rows that `upsert_into` or `add_into` has stored under `target`."""
     return TableStore(spark, target).read(_TABLE)
 
 

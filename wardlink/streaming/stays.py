@@ -9,18 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlink.functions.dates import date_of, utc_day
 from wardlink.functions.severity import after_hours, night_time
 from wardlink.operators.groups import aggregate, first_per_key
-from wardlink.operators.joins import with_band, with_bands_in_reach
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import START_DAY, best_admission_per_day
+from wardlink.plans.cohort.links import best_admission_per_day, best_links
 from wardlink.plans.icu.details import worst_daily_scores
 from wardlink.sources.registers import Source
 from wardlink.sources.scratch import checkpointed
-from wardlink.streaming.sinks import upsert_into
+from wardlink.streaming.sinks import add_into, upsert_into
 from wardlink.study import NEURO_STUDY, Study
 
 WEEK_DAYS = 7
 WINDOW_WEEKS = 4
 
+_INDEX_STAY = ("vtfid_lopnr", "sir_adm_time", "par_adm_date", "dx_group")
+
 
 def track_worst_scores(
     assessments: DataFrame, target: str, every: str | None = None
@@ -62,32 +63,22 @@ def enrol_patients(
 ) -> StreamingQuery:
     """Keep each patient's index stay, replacing it when an earlier one is reported late.
 
-    `registers` holds the static admissions and deaths. They are classified once, into a short
-    list of candidates per patient and band of days. An arriving stay picks its best link from
-    one such list, so the only state is one row per patient.
+    `registers` holds the static admissions and deaths. They are classified once per start of the
+    stream, and each batch of stays is linked to the result.
     """
-    reach = study.link_days
-    admissions = best_admission_per_day(classified_admissions(stays.sparkSession, registers, study))
-    candidates = aggregate(
-        with_bands_in_reach(admissions, "indatum", reach),
-        ["lopnr", "_band"],
-        candidates=f"collect_list(struct({', '.join(study.tie_policy.value)}, dx_group))",
-    )
-    in_reach = f"filter(candidates, admission -> abs(admission.indatum - {START_DAY}) <= {reach:d})"
-    qualifying = (
-        with_band(stays.where(study.in_study_unit()), START_DAY, reach)
-        .join(checkpointed(candidates), ["lopnr", "_band"])
-        .selectExpr("lopnr", "vtfid_lopnr", "inskrtidpunkt", f"array_min({in_reach}) AS best")
-        .where("best IS NOT NULL")
-    )
-    enrolled = first_per_key(
-        qualifying, ["lopnr"], ["inskrtidpunkt", "vtfid_lopnr"], F.expr("count(*) AS stays")
-    ).selectExpr(
-        "lopnr",
-        "vtfid_lopnr",
-        "inskrtidpunkt AS sir_adm_time",
-        "best.indatum AS par_adm_date",
-        "best.dx_group",
-        "stays AS n_qualifying_stays",
-    )
-    return upsert_into(enrolled, ["lopnr"], target, every)
+    classified = classified_admissions(stays.sparkSession, registers, study)
+    candidates = checkpointed(best_admission_per_day(classified))
+
+    def first_stays_of(batch: DataFrame) -> DataFrame:
+        qualifying = best_links(batch, candidates, study).selectExpr(
+            "lopnr", "vtfid_lopnr", "inskrtidpunkt AS sir_adm_time", "indatum AS par_adm_date", "dx_group"
+        )
+        count = F.expr("count(*) AS n_qualifying_stays")
+        first = first_per_key(qualifying, ["lopnr"], ["sir_adm_time", "vtfid_lopnr"], count)
+        return first.select("lopnr", *_INDEX_STAY, "n_qualifying_stays")
+
+    is_earlier = "array(sir_adm_time, vtfid_lopnr) < array(stored.sir_adm_time, stored.vtfid_lopnr)"
+    merged = {name: f"if({is_earlier}, {name}, stored.{name})" for name in _INDEX_STAY}
+    merged["n_qualifying_stays"] = "n_qualifying_stays + stored.n_qualifying_stays"
+    in_study = stays.where(study.in_study_unit()).select("vtfid_lopnr", "lopnr", "inskrtidpunkt")
+    return add_into(in_study, first_stays_of, ["lopnr"], merged, target, every)
