@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import by_key, rows_of, run_sql, stated
 from tests.made_up import admission, stay
-from wardlink.operators.regression import Fit, fit_cox, fit_logistic
+from wardlink.operators.cox import fit_cox
+from wardlink.operators.regression import Fit, fit_logistic
 from wardlink.plans.models import arrival, calibration, dx_prediction, effects, multiple_imputation
 from wardlink.session import small_table
 from wardlink.sources.registers import read_registers

@@ -80,7 +80,7 @@ def test_repeat_rows_spreads_a_large_count(spark):
 
 
 def test_a_hot_key_is_noticed_even_if_it_is_null(spark):
-    keys = spark.range(9000).selectExpr("id % 3000 AS even", "if(id % 3 = 0, NULL, id) AS hot")
+    keys = spark.range(900_000).selectExpr("id % 3000 AS even", "if(id % 3 = 0, NULL, id) AS hot")
     assert has_hot_key(keys, ["hot"])
     assert not has_hot_key(keys, ["even"])
 

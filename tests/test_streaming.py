@@ -9,7 +9,7 @@ from tests.compare import assert_same_table, rows_of, run_sql
 from tests.made_up import BUSY_PATIENT, write_table
 from wardlink.plain_sql import plain_sql
 from wardlink.session import session_settings
-from wardlink.sources.registers import read_register, stream_register
+from wardlink.sources.registers import stream_register
 from wardlink.streaming import admissions, stays
 from wardlink.streaming.sinks import STATE_SETTINGS, read_appended, read_upserted
 
@@ -50,7 +50,7 @@ def test_intake_keeps_each_eligible_admission_once(spark, crowded, follow):
 
 
 def test_monthly_counts_include_late_admissions(spark, crowded, follow):
-    target = follow(admissions.count_dx_groups_by_month, ["par"], read_register(spark, crowded, "dors"))
+    target = follow(admissions.count_dx_groups_by_month, ["par"], crowded)
     assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("dx_group_monthly_counts")))
 
 

@@ -1,16 +1,22 @@
-"""The command line: list the jobs, run one, or query their results with SQL."""
+"""The command line: run batch jobs, query their results, take in deliveries and follow streams."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from pathlib import Path
 
-from wardlink.jobs import JOBS, create_views, run_job
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlink.jobs import JOBS, create_views, run_job, takes
+from wardlink.plans.storage.loading import ingest_admission_files
+from wardlink.plans.storage.refresh import refresh_cohort, stored_cohort
 from wardlink.session import build_session
 from wardlink.sources.delimited import write_delimited
+from wardlink.sources.store import TableStore
+from wardlink.streaming.catalogue import STREAMS, start_stream
 from wardlink.study import NEURO_STUDY, Study
 
 
@@ -22,20 +28,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
+    if chosen.command == "run" and takes(chosen.job, "target") != bool(chosen.target):
+        parser.error(f"{chosen.job} {'takes no' if chosen.target else 'needs'} --target")
+    if chosen.command == "follow" and STREAMS[chosen.stream].static and not chosen.source:
+        parser.error(f"{chosen.stream} needs --source")
 
-    study = Study.from_dict(json.loads(chosen.study.read_text("utf-8"))) if chosen.study else NEURO_STUDY
-    if chosen.command == "run":
-        stores_tables = "target" in inspect.signature(JOBS[chosen.job]).parameters
-        if stores_tables != bool(chosen.target):
-            parser.error(f"{chosen.job} {'needs' if stores_tables else 'takes no'} --target")
-    spark = build_session(chosen.local_cores)
-    if chosen.command == "run":
-        options = {"target": chosen.target} if chosen.target else {}
-        result = run_job(spark, chosen.job, chosen.source, study, **options)
-    else:
-        create_views(spark, chosen.view, chosen.source, study)
-        result = spark.sql(chosen.statement)
-
+    result = chosen.action(build_session(chosen.local_cores), chosen)
     if chosen.output is None:
         result.show(truncate=False)
     elif chosen.format == "csv":
@@ -44,28 +42,83 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(chosen.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder with the register tables")
-    shared.add_argument("--study", type=Path, help="JSON file with changes to the protocol")
-    shared.add_argument("--output", help="new folder for the result; without it, show a preview")
-    shared.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    shared.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+def _run(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    options = {"target": chosen.target} if chosen.target else {}
+    return run_job(spark, chosen.job, chosen.source, chosen.study, **options)
+
+
+def _sql(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    create_views(spark, chosen.view, chosen.source, chosen.study)
+    return spark.sql(chosen.statement)
+
+
+def _ingest(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    stored = ingest_admission_files(spark, chosen.files, chosen.target)
+    return stored.groupBy("admission_year").count().orderBy("admission_year")
+
+
+def _refresh(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    store = TableStore(spark, chosen.target)
+    refresh_cohort(store, chosen.source, chosen.delivery, chosen.name, chosen.study)
+    return stored_cohort(store)
+
+
+def _follow(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    start_stream(
+        spark, chosen.stream, chosen.inbox, chosen.target, chosen.source, chosen.study, chosen.every
+    ).awaitTermination()
+    return STREAMS[chosen.stream].read(spark, chosen.target)
 
-    parser = argparse.ArgumentParser(prog="wardlink", description=__doc__)
+
+def _study_file(path: str) -> Study:
+    try:
+        return Study.from_dict(json.loads(Path(path).read_text("utf-8")))
+    except (OSError, KeyError, TypeError, ValueError) as problem:
+        raise ArgumentTypeError(f"{path} is not a study protocol: {problem}") from problem
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wardlink", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs and say what each returns")
-    run = commands.add_parser("run", parents=[shared], help="run one job")
+    commands.add_parser("list", help="name the batch jobs and say what each returns")
+
+    def command(name: str, action: object, purpose: str) -> ArgumentParser:
+        own = commands.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(action=action)
+        own.add_argument("--study", type=_study_file, default=NEURO_STUDY, help="JSON protocol")
+        own.add_argument("--output", help="new folder for the result; without it, show a preview")
+        own.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        own.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+        return own
+
+    registers, tables = "folder with the register tables", "folder for the stored tables"
+
+    run = command("run", _run, "run one batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--target", help="folder for the tables of a job that stores some")
-    query = commands.add_parser("sql", parents=[shared], help="query the results of jobs")
-    query.add_argument("statement", help="a Spark SQL query")
-    query.add_argument(
-        "--view",
-        action="append",
-        required=True,
-        choices=JOBS,
-        metavar="JOB",
-        help="a job that the query reads as a table; may be repeated",
+    run.add_argument("--source", required=True, help=registers)
+    run.add_argument("--target", help=f"{tables}, for a job that stores some")
+
+    sql = command("sql", _sql, "query the results of batch jobs")
+    sql.add_argument("statement", help="a Spark SQL query")
+    sql.add_argument("--source", required=True, help=registers)
+    sql.add_argument(
+        "--view", action="append", required=True, choices=JOBS, metavar="JOB", help="a job it reads"
     )
+
+    ingest = command("ingest", _ingest, "store delimited admission files as a typed table")
+    ingest.add_argument("files", help="folder with the text files")
+    ingest.add_argument("--target", required=True, help=tables)
+
+    refresh = command("refresh", _refresh, "merge a delivery into the stored cohort")
+    refresh.add_argument("name", help="name of the delivery; each is merged once")
+    refresh.add_argument("--delivery", required=True, help="folder with the new rows")
+    refresh.add_argument("--source", required=True, help=f"{registers}, the new rows included")
+    refresh.add_argument("--target", required=True, help=tables)
+
+    follow = command("follow", _follow, "start or resume a streaming job")
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("--inbox", required=True, help="has a folder of arriving files per table")
+    follow.add_argument("--source", help=f"{registers} that the job treats as static")
+    follow.add_argument("--target", required=True, help="folder for its table and checkpoint")
+    follow.add_argument("--every", help="keep running with this pause, such as '10 minutes'")
     return parser

@@ -54,21 +54,27 @@ _JOBS = (
     registers.patient_record_conflicts,
     registers.severity_completeness,
     registers.consciousness_scale_agreement,
+    registers.duplicate_stays,
+    registers.unit_name_variants,
     linkage.cohort_attrition,
     linkage.unlinked_stays,
     linkage.link_window_sensitivity,
     linkage.tie_policy_comparison,
     linkage.linked_record_clusters,
+    linkage.linkage_bias,
     rules.dx_rule_overlap,
     rules.unclassified_primary_codes,
     rules.procedures_by_dx_group,
     rules.register_dx_agreement,
+    rules.code_cleaning_impact,
     rules.literal_rule_impact,
     baseline.cohort_baseline_table,
     mortality.mortality_by_subgroup,
     mortality.standardised_mortality_trend,
     mortality.causes_of_death_by_dx_group,
     survival.survival_curves,
+    survival.cause_specific_incidence,
+    survival.survival_log_rank,
     hospital_care.care_episodes,
     hospital_care.hospital_transfer_flows,
     hospital_care.hospital_readmissions,
@@ -97,14 +103,18 @@ _JOBS = (
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
 
 
+def takes(name: str, option: str) -> bool:
+    """Whether the job called `name` has a parameter `option`."""
+    return option in inspect.signature(JOBS[name]).parameters
+
+
 def run_job(
     spark: SparkSession, name: str, source: Source, study: Study = NEURO_STUDY, **options: object
 ) -> DataFrame:
     """The result of the job called `name`. Jobs that are the same for every study ignore `study`."""
-    job = JOBS[name]
-    if "study" in inspect.signature(job).parameters:
+    if takes(name, "study"):
         options["study"] = study
-    return job(spark, source, **options)
+    return JOBS[name](spark, source, **options)
 
 
 def create_views(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardlink.operators.joins import lookup
-from wardlink.sources.scratch import checkpointed
+from wardlink.sources.scratch import written_out
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 MAX_PASSES = 48
@@ -16,9 +16,9 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
 
     The root is the first ancestor without a parent, and the depth is the number of links to it.
     In every pass each unfinished node jumps to where its ancestor has got to, so the number of
-    passes is the logarithm of the longest chain. Passes are checkpointed.
+    passes is the logarithm of the longest chain. Each pass is stored in the shared folder.
     """
-    state = checkpointed(links).selectExpr("*", "parent AS root", "1L AS depth", "false AS _done")
+    state = written_out(links).selectExpr("*", "parent AS root", "1L AS depth", "false AS _done")
     for _ in range(MAX_PASSES):
         ahead = state.selectExpr("node AS root", "struct(root, depth, _done) AS _ahead")
         jumped = lookup(state.where("NOT _done"), ahead, ["root"]).selectExpr(
@@ -27,7 +27,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             "depth + coalesce(_ahead.depth, 0) AS depth",
             "coalesce(_ahead._done, true) AS _done",
         )
-        state = checkpointed(state.where("_done").unionByName(jumped))
+        state = written_out(state.where("_done").unionByName(jumped))
         if state.where("NOT _done").isEmpty():
             return state.drop("_done")
     raise ValueError("The parent links contain a cycle.")

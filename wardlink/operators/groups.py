@@ -69,7 +69,7 @@ def with_previous(
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one value of `keys` may have more rows than an even share of a shuffle.
+    """Whether one value of `keys` may have many rows, more than an even share of a shuffle.
 
     A "no" is certain. It lets a job skip a shuffle that only a hot key would need. The keys are
     counted into a fixed number of hash buckets, so this costs a scan of those columns alone.
@@ -77,7 +77,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     tasks = shuffle_tasks(rows.sparkSession)
     bucket = f"pmod(hash({', '.join(keys)}), {_BUCKETS_PER_TASK * tasks})"
     sizes = [size for _, size in aggregate(rows, [bucket], size="count(*)").collect()]
-    return max(sizes, default=0) * tasks > sum(sizes)
+    return max(sizes, default=0) > max(sum(sizes) / tasks, COPIES_PER_CHUNK)
 
 
 def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:

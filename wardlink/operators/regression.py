@@ -2,7 +2,7 @@
 
 Each step is one aggregation over all rows; only the matrix of sums, whose size is set by the
 number of terms, is collected and solved. Unlike MLlib's estimators this gives the covariance of
-penalised coefficients, fits several models in the same passes, and covers the Cox model.
+penalised coefficients and fits several models in the same passes.
 
 The penalty is half the sum of the squared coefficients, leaving out an intercept. It makes the
 optimum unique even where a term is constant or separates the outcomes.
@@ -11,15 +11,14 @@ optimum unique even where a term is constant or separates the outcomes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlink.functions.vectors import constant, dot, vector
+from wardlink.functions.vectors import constant, vector
 from wardlink.operators.groups import aggregate
 from wardlink.sources.scratch import checkpointed
 
@@ -28,8 +27,6 @@ MAX_STEPS = 100
 # Newton's method squares the error, so after a step this short about 1e-10 is left.
 LAST_STEP = 1e-5
 
-_SCALE_STEP = 200
-
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
 """The loss, its gradient and its Hessian, each with a first axis that runs over the models."""
 
@@ -117,7 +114,7 @@ def fit_logistic(
 
     start = np.zeros((len(counts), size))
     start[:, 0] = [np.log(count.events / (count.n - count.events)) for count in counts]
-    coefficients, covariances = _minimise(derivatives, start, ridge(size))
+    coefficients, covariances = minimise(derivatives, start, ridge(size))
     return [
         Fit(coefficients[index], covariances[index], count.n, count.events)
         for index, count in enumerate(counts)
@@ -134,82 +131,7 @@ def linear_predictor(coefficients: np.ndarray, terms: Sequence[str]) -> str:
     return " + ".join(f"{constant(b)} * ({term})" for b, term in zip(coefficients, ["1", *terms], strict=True))
 
 
-def fit_cox(
-    rows: DataFrame, terms: Sequence[str], *, stratum: str, time: str, event: str
-) -> Fit | None:
-    """Fit a stratified proportional hazards model with Breslow's ties; None without an event.
-
-    `time` must be coarse, such as whole days: risk sets are running sums over a stratum's
-    distinct times, so their cost does not grow with the number of rows.
-    """
-    size = len(terms)
-    patterns = checkpointed(
-        aggregate(
-            rows,
-            [f"{stratum} AS stratum", f"{time} AS time", f"{vector(terms)} AS x"],
-            n="count(*)",
-            events=f"sum({event})",
-        )
-    )
-    n_rows, n_events, *event_sums = patterns.selectExpr(
-        "sum(n)", "sum(events)", *(f"sum(events * x[{i}])" for i in range(size))
-    ).first()
-    if not n_events:
-        return None
-    pairs = list(combinations_with_replacement(range(size), 2))
-    moments = {"s": "1"} | {f"s{i}": f"x[{i}]" for i in range(size)}
-    moments |= {f"s{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
-
-    def derivatives(coefficients: np.ndarray) -> Derivatives:
-        log_risk, *sums = (
-            _risk_sets(patterns, coefficients[0], moments)
-            .selectExpr(
-                "sum(events * (ln(s) + scale))",
-                *(f"sum(events * s{i} / s)" for i in range(size)),
-                *(f"sum(events * (s{i}_{j} / s - s{i} / s * s{j} / s))" for i, j in pairs),
-            )
-            .first()
-        )
-        hessian = np.zeros((size, size))
-        for (i, j), value in zip(pairs, sums[size:]):
-            hessian[i, j] = hessian[j, i] = value
-        gradient = np.subtract(sums[:size], event_sums)
-        return log_risk - coefficients @ event_sums, gradient[None], hessian[None]
-
-    coefficients, covariances = _minimise(derivatives, np.zeros((1, size)), ridge(size, intercept=False))
-    return Fit(coefficients[0], covariances[0], n_rows, n_events)
-
-
-def _risk_sets(patterns: DataFrame, coefficients: np.ndarray, moments: Mapping[str, str]) -> DataFrame:
-    """At each time with `events`, the sums of risk times each moment over everyone still at risk.
-
-    One wild value could overflow the risks, so they are in units of exp(`scale`), which follows
-    the greatest risk in the set. A row counts on its own scale and the next; on later ones it
-    would vanish in the rounding.
-    """
-    scored = patterns.selectExpr("*", f"{dot('x', constant(coefficients))} AS eta").selectExpr(
-        "*", f"rint(eta / {_SCALE_STEP}) * {_SCALE_STEP} AS own_scale"
-    )
-    leaving = aggregate(
-        scored.selectExpr("*", "n * exp(eta - own_scale) AS risk"),
-        ["stratum", "time", "own_scale"],
-        events="sum(events)",
-        **{name: f"sum(risk * {factor})" for name, factor in moments.items()},
-    )
-    from_then_on = "OVER (PARTITION BY stratum, scale ORDER BY time DESC)"
-    return (
-        leaving.selectExpr("*", "max(own_scale) OVER (PARTITION BY stratum ORDER BY time DESC) AS top")
-        .selectExpr("*", f"explode(array(top, top + {_SCALE_STEP})) AS scale")
-        .selectExpr(
-            "scale",
-            "if(scale = top, events, 0) AS events",
-            *(f"sum({name} * exp(own_scale - scale)) {from_then_on} AS {name}" for name in moments),
-        )
-        .where("events > 0")
-    )
-
-
-def _minimise(
+def minimise(
     derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The penalised optimum and the inverse Hessian there. A step that overshoots is halved."""

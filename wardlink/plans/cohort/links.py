@@ -42,6 +42,14 @@ def link(
     return join_within(admissions, stays, keys, ("indatum", "start_day"), study.link_days)
 
 
+def without_links(stays: DataFrame, admissions: DataFrame, study: Study) -> DataFrame:
+    """The stays for which `link` finds no admission."""
+    days = admissions.select("lopnr", "indatum").distinct()
+    dated = stays.selectExpr("*", f"{START_DAY} AS start_day")
+    unlinked = join_within(dated, days, ["lopnr"], ("start_day", "indatum"), study.link_days, "anti")
+    return unlinked.drop("start_day")
+
+
 def stay_admission_links(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:

@@ -18,11 +18,13 @@ def icu_daily_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """
     history = "OVER (PARTITION BY avdnamn ORDER BY day)"
     days = _daily_changes(read_register(spark, source, "sir_basdata")).selectExpr(
-        "*", f"sum(net) {history} AS closing", f"coalesce(lead(day) {history} - 1, day) AS quiet_until"
+        "*", f"sum(net) {history} AS closing", f"lead(day) {history} AS next_event_day"
     )
     # Days without events keep the closing level of the last day that had some.
     calendar = days.selectExpr(
-        "*", "closing - net AS carried", "explode(sequence(day, quiet_until)) AS census_day"
+        "*",
+        "closing - net AS carried",
+        "explode(sequence(day, if(closing > 0, next_event_day - 1, day))) AS census_day",
     )
     return calendar.selectExpr(
         "avdnamn",

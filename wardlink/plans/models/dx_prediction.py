@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlink.functions.codes import split_codes
 from wardlink.functions.dates import year_of
 from wardlink.operators.groups import union_all
-from wardlink.operators.joins import join_within, lookup
+from wardlink.operators.joins import lookup
 from wardlink.operators.naive_bayes import predict_labels
 from wardlink.plans.cohort.admissions import study_admissions
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, best_links, study_unit_stays
+from wardlink.plans.cohort.links import (
+    START_DAY,
+    best_admission_per_day,
+    best_links,
+    study_unit_stays,
+    without_links,
+)
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 from wardlink.study import NEURO_STUDY, Study
@@ -27,15 +33,14 @@ def dx_group_prediction(
     The classifier learns from the stays before `from_year`, labelled by their best link. Later
     stays carry their label as `known_group`, which shows how far the suggestions can be trusted.
     """
-    stays = study_unit_stays(spark, source, study).selectExpr("*", f"{START_DAY} AS day")
+    stays = study_unit_stays(spark, source, study)
     candidates = best_admission_per_day(classified_admissions(spark, source, study))
     labelled = best_links(stays, candidates, study).selectExpr(
         "vtfid_lopnr",
         "dx_group AS known_group",
-        f"if({year_of('day')} < {from_year:d}, dx_group, NULL) AS label",
+        f"if({year_of(START_DAY)} < {from_year:d}, dx_group, NULL) AS label",
     )
-    admission_days = study_admissions(spark, source, study).select("lopnr", "indatum").distinct()
-    unlinked = join_within(stays, admission_days, ["lopnr"], ("day", "indatum"), study.link_days, "anti")
+    unlinked = without_links(stays, study_admissions(spark, source, study), study)
     examples = checkpointed(union_all([labelled, unlinked.select("vtfid_lopnr")]))
     entries = union_all(
         read_register(spark, source, table).selectExpr("vtfid_lopnr", f"{kind} AS kind", f"{column} AS text")

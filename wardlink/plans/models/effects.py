@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions.diagnosis import DX_RULES
 from wardlink.functions.patients import MAX_PLAUSIBLE_AGE, died_within
+from wardlink.operators.cox import fit_cox
 from wardlink.operators.groups import aggregate
-from wardlink.operators.regression import fit_cox, fit_logistic, linear_predictor, probability
+from wardlink.operators.regression import fit_logistic, linear_predictor, probability
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.plans.icu.outcomes import live_discharges
 from wardlink.plans.icu.variables import with_stay_variables

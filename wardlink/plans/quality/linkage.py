@@ -15,10 +15,14 @@ from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within, lookup
 from wardlink.plans.cohort.admissions import eligible_admissions, study_admissions
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, study_unit_stays
+from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, study_unit_stays, without_links
+from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study, TiePolicy
 
+# The stay variables on which linked and unlinked stays are compared.
+BIAS_VARIABLES = ("saps_total_score", "sir_total_time", "overall_unconcious", "any_amv", "dnr")
+
 _STAY_DAY = ["lopnr", "day", "stays"]
 
 
@@ -208,6 +212,32 @@ def linked_record_clusters(
     )
 
 
+def linkage_bias(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
+    """How study-unit stays that link an admission differ from those that do not.
+
+    The cohort can only hold the former. For each measure, `standardised_difference` is the gap
+    between the two means in standard deviations; beyond about 0.1 it suggests selection.
+    """
+    stays = read_register(spark, source, "sir_basdata").where(study.in_study_unit())
+    unlinked = without_links(stays, study_admissions(spark, source, study), study)
+    marked = stays.join(unlinked.selectExpr("vtfid_lopnr", "true AS unlinked"), "vtfid_lopnr", "left")
+    measures = [(f"'{name}'", name) for name in BIAS_VARIABLES]
+    values = with_stay_variables(spark, source, marked, BIAS_VARIABLES, study).selectExpr(
+        "unlinked IS NULL AS linked", stack(measures, "variable_name", "value")
+    )
+    linked, others = "(value) FILTER (WHERE linked)", "(value) FILTER (WHERE NOT linked)"
+    spread = f"sqrt((var_samp{linked} + var_samp{others}) / 2)"
+    return aggregate(
+        values,
+        ["variable_name"],
+        n_linked=f"count{linked}",
+        n_unlinked=f"count{others}",
+        mean_linked=f"avg{linked}",
+        mean_unlinked=f"avg{others}",
+        standardised_difference=f"try_divide(avg{linked} - avg{others}, {spread})",
+    )
+
+
 def _near_stay_days(
     spark: SparkSession, source: Source, study: Study, admission_days: DataFrame, reach: int
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within
 from wardlink.plans.cohort.admissions import eligible_admissions
 from wardlink.plans.cohort.deaths import DEATH_DAY
-from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions
+from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions, classify
 from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, best_links, study_unit_stays
 from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
@@ -114,6 +114,28 @@ def register_dx_agreement(
     )
 
 
+def code_cleaning_impact(
+    spark: SparkSession, source: Source, study: Study = NEURO_STUDY
+) -> DataFrame:
+    """Admissions by their diagnosis group and the one they would get from cleaned code lists.
+
+    The rules read the lists as delivered. Where the two groups differ, a dot, a quote or a leading
+    blank has decided the group.
+    """
+    deaths = read_register(spark, source, "dors")
+    cleaned = (
+        classified_admissions(spark, source, study)
+        .withColumnRenamed("dx_group", "literal_group")
+        .withColumns({name: F.expr(f"array_join({split_codes(name)}, ' ')") for name in ("diagnos", "op")})
+    )
+    return aggregate(
+        classify(cleaned, deaths, study),
+        ["literal_group", "dx_group AS cleaned_group"],
+        n_admissions="count(*)",
+        n_patients="count(DISTINCT lopnr)",
+    )
+
+
 def literal_rule_impact(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:

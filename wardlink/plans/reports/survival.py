@@ -8,11 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlink.operators.groups import aggregate
+from wardlink.functions.codes import starts_with_any
+from wardlink.functions.diagnosis import DX_RULES
+from wardlink.operators.groups import aggregate, stack
 from wardlink.plans.cohort.selection import cohort_patients
-from wardlink.sources.registers import Source
+from wardlink.plans.reports.mortality import underlying_causes
+from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
+# Starts of the ICD-10 codes for diseases of the nervous system, stroke, head injury and brain
+# tumours, as underlying causes of death.
+NEUROLOGICAL_CAUSES = ("G", "I6", "S0", "C70", "C71", "C72", "D32", "D33", "D42", "D43")
+
 
 def with_follow_up(patients: DataFrame, study: Study) -> DataFrame:
     """Add `time_days` and the flag `died` to cohort patients; drop those with a negative time."""
@@ -26,16 +33,80 @@ def with_follow_up(patients: DataFrame, study: Study) -> DataFrame:
 
 def survival_curves(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """The Kaplan-Meier estimate of each diagnosis group, at every day on which someone dies."""
+    return _life_table(with_follow_up(cohort_patients(spark, source, study), study))
+
+
+def cause_specific_incidence(
+    spark: SparkSession, source: Source, study: Study = NEURO_STUDY
+) -> DataFrame:
+    """Each group's cumulative risk of a neurological death and of any other, by day of death.
+
+    One kind of death rules out the other, so a survival curve per cause would overstate both.
+    This is the Aalen-Johansen estimate: the two risks and survival add up to 1.
+    """
+    causes = underlying_causes(read_register(spark, source, "dors"))
+    patients = with_follow_up(cohort_patients(spark, source, study), study).join(causes, "lopnr", "left")
+    neurological = f"count_if(died = 1 AND {starts_with_any('cause_category', NEUROLOGICAL_CAUSES)})"
+    so_far = "OVER (PARTITION BY dx_group ORDER BY time_days)"
+    return (
+        _life_table(patients, n_neurological=neurological)
+        .selectExpr(
+            "*",
+            "n_deaths - n_neurological AS n_other",
+            f"lag(survival, 1, 1) {so_far} / n_at_risk AS risk_per_death",
+        )
+        .selectExpr(
+            "dx_group",
+            "time_days",
+            "n_at_risk",
+            "n_neurological",
+            "n_other",
+            f"sum(n_neurological * risk_per_death) {so_far} AS neurological_risk",
+            f"sum(n_other * risk_per_death) {so_far} AS other_risk",
+        )
+    )
+
+
+def survival_log_rank(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
+    """The log-rank test of each diagnosis group against the rest of the cohort.
+
+    `expected` is the number of deaths that the group would have if all groups had the same
+    hazard. A `z_score` beyond 1.96 either way is significant at 5%; above 0 means more deaths.
+    """
+    groups = list(DX_RULES)
     days = aggregate(
         with_follow_up(cohort_patients(spark, source, study), study),
-        ["dx_group", "time_days"],
-        leaving="count(*)",
-        n_deaths="sum(died)",
+        ["time_days"],
+        **{f"leaving_{group}": f"count_if(dx_group = '{group}')" for group in groups},
+        **{f"deaths_{group}": f"count_if(dx_group = '{group}' AND died = 1)" for group in groups},
+        all_leaving="count(*)",
+        all_deaths="sum(died)",
+    )
+    from_then_on = "OVER (ORDER BY time_days DESC)"
+    at_risk = days.selectExpr(
+        "*",
+        f"sum(all_leaving) {from_then_on} AS everyone",
+        *(f"sum(leaving_{group}) {from_then_on} AS at_risk_{group}" for group in groups),
     )
+    rows = [(f"'{g}'", f"leaving_{g}", f"deaths_{g}", f"at_risk_{g} / everyone") for g in groups]
+    variance = "all_deaths * share * (1 - share) * try_divide(everyone - all_deaths, everyone - 1)"
+    return aggregate(
+        at_risk.selectExpr("all_deaths", "everyone", stack(rows, "dx_group", "leaving", "deaths", "share")),
+        ["dx_group"],
+        n_patients="sum(leaving)",
+        observed="sum(deaths)",
+        expected="sum(all_deaths * share)",
+        z_score=f"try_divide(sum(deaths - all_deaths * share), sqrt(sum({variance})))",
+    ).where("n_patients > 0")
+
+
+def _life_table(patients: DataFrame, **counts: str) -> DataFrame:
+    """Per group and day with a death: those at risk, deaths, further `counts`, and survival."""
+    days = aggregate(patients, ["dx_group", "time_days"], leaving="count(*)", n_deaths="sum(died)", **counts)
     at_risk = "sum(leaving) OVER (PARTITION BY dx_group ORDER BY time_days DESC) AS n_at_risk"
     so_far = Window.partitionBy("dx_group").orderBy("time_days")
     return (
-        days.selectExpr("dx_group", "time_days", at_risk, "n_deaths")
+        days.selectExpr("dx_group", "time_days", at_risk, "n_deaths", *counts)
         .where("n_deaths > 0")
         .withColumn("survival", F.product(F.expr("1 - n_deaths / n_at_risk")).over(so_far))
     )

@@ -64,7 +64,7 @@ def registry_load(spark: SparkSession, source: Source, target: str | None = None
         rows = with_status(table, delivered[table], delivered["sir_basdata"]).selectExpr(
             "*", f"if(status = '{ACCEPTED}', status, '{QUARANTINE}') AS zone"
         )
-        store.replace(table, rows, partition_by=["zone"])
+        store.replace(table, rows, partition_by=["zone", "status"])
         return store.read(table).selectExpr(f"'{table}' AS table_name", "status")
 
     stored = run_together(spark, load, REGISTER_TABLES)

@@ -27,6 +27,14 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their steps; keep the compiled code of all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Registers that fit one machine would otherwise be cut into fewer tasks than it has cores.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -36,7 +44,7 @@ def build_session(
     """Start a session on `local_cores` of this machine, or wherever `spark-submit` points."""
     builder = SparkSession.builder.appName("wardlink").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 

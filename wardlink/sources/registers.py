@@ -37,6 +37,11 @@ def read_checked_register(spark: SparkSession, source: Source, table: str) -> Da
     return read_register(spark, source, table)
 
 
+def as_register(rows: DataFrame, table: str) -> DataFrame:
+    """Cast rows from elsewhere, such as a database that holds codes as numbers, to a table's schema."""
+    return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[table]))
+
+
 def stream_register(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:

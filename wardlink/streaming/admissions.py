@@ -18,6 +18,7 @@ from wardlink.plans.cohort.deaths import first_deaths
 from wardlink.plans.cohort.diagnoses import classify
 from wardlink.plans.cohort.links import link
 from wardlink.sources.files import SharedFiles
+from wardlink.sources.registers import Source, read_register
 from wardlink.streaming.sinks import add_into, append_to
 from wardlink.study import NEURO_STUDY, Study
 
@@ -45,15 +46,16 @@ def take_in_admissions(
 
 def count_dx_groups_by_month(
     admissions: DataFrame,
-    deaths: DataFrame,
+    registers: Source,
     target: str,
     study: Study = NEURO_STUDY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the study hospitals' admissions and 30-day deaths per month and diagnosis group.
 
-    `deaths` is the static death register.
+    `registers` holds the static death register.
     """
+    deaths = read_register(admissions.sparkSession, registers, "dors")
 
     def count(batch: DataFrame) -> DataFrame:
         return aggregate(
