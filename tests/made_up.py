@@ -65,7 +65,17 @@ _ICU_PROCEDURES = """
     XS007 XS008 XS009 AF034 AF035 AF036
 """.split()
 _SEPARATORS = [" ", " ", " ", " ", ",", ";", "\n", "\r\n", " ", "", '" "']
-_ODD_DATES = [None, "", "2015", "20150400", "20151301", "20150631", "2015-06-03", " 20150603", "20150715x"]
+_ODD_DATES = [
+    None,
+    "",
+    "2015",
+    "20150400",
+    "20151301",
+    "20150631",
+    "2015-06-03",
+    " 20150603",
+    "20150715x",
+]
 
 
 def crowded_registers(seed):
@@ -76,10 +86,15 @@ def crowded_registers(seed):
     assessments = [_assessment(draw, row["vtfid_lopnr"]) for row in draw.sample(stays, 480)]
 
     def some_stay():
-        return draw.choice([stays[0]["vtfid_lopnr"], 5, *(draw.choice(stays)["vtfid_lopnr"] for _ in range(8))])
+        return draw.choice(
+            [stays[0]["vtfid_lopnr"], 5, *(draw.choice(stays)["vtfid_lopnr"] for _ in range(8))]
+        )
 
     def codes(column, values):
-        return [{"vtfid_lopnr": some_stay(), column: draw.choice([None, "", *values])} for _ in range(900)]
+        return [
+            {"vtfid_lopnr": some_stay(), column: draw.choice([None, "", *values])}
+            for _ in range(900)
+        ]
 
     return {
         "par": _with_copies(draw, admissions),
@@ -146,7 +161,9 @@ def _admission(draw):
         lopnr=_patient(draw),
         indatum=day,
         utdatum=day + draw.choice([-2, 0, 0, 0, 1, 1, 1, 2, 3, 5, 9, 70]),
-        sjukhus=draw.choice(["11001"] * 6 + ["11003"] * 3 + ["51001", "10001", "30001", " 11001", "X7", ""]),
+        sjukhus=draw.choice(
+            ["11001"] * 6 + ["11003"] * 3 + ["51001", "10001", "30001", " 11001", "X7", ""]
+        ),
         alder=draw.choice([-1, 17, 18, 49, 50, 50, 51, 64, 65, 79, 80, 120, 999]),
         mvo=draw.choice(["", "046", "331"]),
         diagnos=_code_list(draw, _DIAGNOSES, [0, 1, 1, 1, 1, 2, 2, 2, 3, 3, 5, 25]),
@@ -156,7 +173,10 @@ def _admission(draw):
 
 
 def _death(draw):
-    row = death(draw.choice([BUSY_PATIENT, *range(0, 110, 2)]), _day(draw) - WEDNESDAY + draw.choice([0, 40, 200]))
+    row = death(
+        draw.choice([BUSY_PATIENT, *range(0, 110, 2)]),
+        _day(draw) - WEDNESDAY + draw.choice([0, 40, 200]),
+    )
     return row | {
         "ulorsak": draw.choice(["I609", "i60.9", " I609", "C719", "S06.5", "", "?", None]),
         "dodsdat": draw.choice(_ODD_DATES) if draw.random() < 0.25 else row["dodsdat"],
@@ -165,7 +185,8 @@ def _death(draw):
 
 def _stay(draw, number):
     patient = _patient(draw)
-    day = WEDNESDAY + draw.randrange(6) if patient == BUSY_PATIENT and draw.random() < 0.7 else _day(draw)
+    in_one_week = patient == BUSY_PATIENT and draw.random() < 0.7
+    day = WEDNESDAY + draw.randrange(6) if in_one_week else _day(draw)
     start = day * DAY + draw.randrange(24) * HOUR + draw.choice([0, 0, 0, 1, -1])
     length = draw.choice([-80, -9, -4, -2, 0, 1, 2, 3, 5, 8, 24, 24, 30, 200]) * HOUR
     return {"vtfid_lopnr": number} | _with_nulls(
@@ -174,9 +195,18 @@ def _stay(draw, number):
         lopnr=patient if draw.random() < 0.95 else draw.randrange(200, 210),
         inskrtidpunkt=start if draw.random() < 0.99 else 0,
         utskrtidpunkt=start + length,
-        avdnamn=draw.choice(["S-CIVA", "S-CIVA", "S-NIVA", "S-NIVA", "s-niva", "S-NIVA ", "Östra IVA"]),
+        avdnamn=draw.choice(
+            ["S-CIVA", "S-CIVA", "S-NIVA", "S-NIVA", "s-niva", "S-NIVA ", "Östra IVA"]
+        ),
         sjukhustyp=draw.choice(
-            ["Regionsjukhus", "Länssjukhus", "Länsdelssjukhu", "Länsdelssjukhus", "Länssjukhus", ""]
+            [
+                "Regionsjukhus",
+                "Länssjukhus",
+                "Länsdelssjukhu",
+                "Länsdelssjukhus",
+                "Länssjukhus",
+                "",
+            ]
         ),
         vardtidminuter=length // 60 + draw.randrange(3),
         lengd=draw.choice([0.0, 1.62, 1.8, 175.0]),

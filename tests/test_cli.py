@@ -26,16 +26,23 @@ def test_list_describes_every_job(wardlink, capsys):
 def test_run_writes_the_result_and_never_overwrites(spark, wardlink, crowded, tmp_path):
     command = ("run", "care_episodes", "--source", crowded, "--output", tmp_path / "out")
     wardlink(*command)
-    assert_same_table(spark.read.parquet(str(tmp_path / "out")), run_sql(crowded, plain_sql("care_episodes")))
+    assert_same_table(
+        spark.read.parquet(str(tmp_path / "out")), run_sql(crowded, plain_sql("care_episodes"))
+    )
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         wardlink(*command)
 
 
 def test_sql_joins_views_under_a_changed_protocol(wardlink, registers, tmp_path):
-    source = registers(par=[admission(day=-1, diagnos="I620"), admission(day=20)], sir_basdata=[stay(5)])
+    source = registers(
+        par=[admission(day=-1, diagnos="I620"), admission(day=20)], sir_basdata=[stay(5)]
+    )
     protocol = tmp_path / "study.json"
-    protocol.write_text(json.dumps({"link_days": 20, "tie_policy": "dx_first", "units": ["S-NIVA"]}))
-    query = "SELECT vtfid_lopnr, dx_group, diagnos FROM cohort_summary JOIN numbered_admissions USING (hadm_id)"
+    protocol.write_text(
+        json.dumps({"link_days": 20, "tie_policy": "dx_first", "units": ["S-NIVA"]})
+    )
+    query = """SELECT vtfid_lopnr, dx_group, diagnos
+               FROM cohort_summary JOIN numbered_admissions USING (hadm_id)"""
     views = ("--view", "cohort_summary", "--view", "numbered_admissions")
     output = ("--output", tmp_path / "out", "--format", "csv")
     wardlink("sql", query, *views, "--source", source, "--study", protocol, *output)
@@ -54,7 +61,9 @@ def test_refresh_stores_the_first_cohort(spark, wardlink, registers, tmp_path):
     source = registers(par=[admission()], sir_basdata=[stay(5)])
     folders = ("--target", tmp_path / "tables", "--output", tmp_path / "out")
     wardlink("refresh", "spring", "--delivery", source, "--source", source, *folders)
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "vtfid_lopnr", "change_kind") == [(5, "inserted")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "vtfid_lopnr", "change_kind") == [
+        (5, "inserted")
+    ]
 
 
 def test_follow_works_through_the_inbox(spark, wardlink, crowded, tmp_path):

@@ -53,7 +53,16 @@ def test_death_dates_roll_over_or_are_refused(spark, registers):
         None: (None, "missing"),
         "": (None, "missing"),
     }
-    unusable = ["20150400", "20151301", "20150432", "2015", "2015040x", "2015-04-03", " 20150403", "２０１５０４０３"]
+    unusable = [
+        "20150400",
+        "20151301",
+        "20150432",
+        "2015",
+        "2015040x",
+        "2015-04-03",
+        " 20150403",
+        "２０１５０４０３",
+    ]
     expected |= dict.fromkeys(unusable, (None, "invalid"))
     source = registers(dors=[{"lopnr": 1, "dodsdat": text} for text in expected])
     decoded = rows_of(deaths.death_dates(spark, source), "dodsdat", "death_date", "date_status")
@@ -61,7 +70,9 @@ def test_death_dates_roll_over_or_are_refused(spark, registers):
 
 
 def test_code_lists_split_on_everything_but_ascii_letters_digits_and_dots(spark, registers):
-    source = registers(par=[admission(diagnos=" i60.1,S066 ı60;ßX", op="a1\n\na1."), admission(diagnos=None)])
+    source = registers(
+        par=[admission(diagnos=" i60.1,S066 ı60;ßX", op="a1\n\na1."), admission(diagnos=None)]
+    )
     assert rows_of(admissions.admission_codes(spark, source), "code_kind", "code_no", "code") == [
         ("diagnosis", 1, "I601"),
         ("diagnosis", 2, "S066"),
@@ -135,10 +146,16 @@ def test_the_link_window_counts_whole_days_and_includes_its_ends(spark, register
     assert found == [(number, WEDNESDAY + day) for number in (1, 2) for day in (-14, 0, 14)]
 
 
-@pytest.mark.parametrize(("policy", "group"), [(TiePolicy.TIME_FIRST, "SDH"), (TiePolicy.DX_FIRST, "TBI")])
+@pytest.mark.parametrize(
+    ("policy", "group"), [(TiePolicy.TIME_FIRST, "SDH"), (TiePolicy.DX_FIRST, "TBI")]
+)
 def test_the_tie_policy_decides_the_cohort_group(spark, registers, policy, group):
     source = registers(
-        par=[admission(day=-2, diagnos="J189"), admission(day=-1, diagnos="I620"), admission(diagnos="S065")],
+        par=[
+            admission(day=-2, diagnos="J189"),
+            admission(day=-1, diagnos="I620"),
+            admission(diagnos="S065"),
+        ],
         sir_basdata=[stay(1)],
     )
     cohort = selection.cohort_index_stays(spark, source, Study(tie_policy=policy))
@@ -148,7 +165,9 @@ def test_the_tie_policy_decides_the_cohort_group(spark, registers, policy, group
 def test_a_placeholder_start_drops_the_patient(spark, registers):
     starts = {1: (50, 10), 2: (0, 5), 3: (None,), 4: (None, 7), 5: (-3, 0), None: (4,)}
     rows = [(lopnr, start) for lopnr, times in starts.items() for start in times]
-    source = registers(sir_basdata=[stay(n, lopnr, inskrtidpunkt=t) for n, (lopnr, t) in enumerate(rows)])
+    source = registers(
+        sir_basdata=[stay(n, lopnr, inskrtidpunkt=t) for n, (lopnr, t) in enumerate(rows)]
+    )
     first = selection.first_icu_stay_per_patient(spark, source)
     assert by_key(first, "lopnr", "inskrtidpunkt") == {1: 10, 4: 7, 5: -3}
 
@@ -157,9 +176,18 @@ def test_mortality_counts_earlier_deaths_and_not_unknown_ones(spark, registers):
     source = registers(
         par=[admission(lopnr) for lopnr in range(1, 7)],
         sir_basdata=[stay(lopnr, lopnr) for lopnr in range(1, 7)],
-        dors=[death(2) | {"dodsdat": "20150600"}, death(3, -5), death(4, 7), death(5, 8), death(6, 400), death(6, 90)],
+        dors=[
+            death(2) | {"dodsdat": "20150600"},
+            death(3, -5),
+            death(4, 7),
+            death(5, 8),
+            death(6, 400),
+            death(6, 90),
+        ],
     )
-    assert rows_of(selection.cohort_summary(spark, source), "lopnr", "d7", "d30", "d90", "days_alive") == [
+    assert rows_of(
+        selection.cohort_summary(spark, source), "lopnr", "d7", "d30", "d90", "days_alive"
+    ) == [
         (1, 0, 0, 0, None),
         (2, 0, 0, 0, None),
         (3, 1, 1, 1, -5),
@@ -172,7 +200,9 @@ def test_mortality_counts_earlier_deaths_and_not_unknown_ones(spark, registers):
 def test_the_cohort_is_the_same_with_and_without_admission_ids(spark, crowded):
     study = NEURO_STUDY.at_all_sites()
     with_ids = selection.cohort_patients(spark, crowded, study, with_ids=True)
-    assert rows_of(with_ids.drop("hadm_id")) == rows_of(selection.cohort_patients(spark, crowded, study))
+    assert rows_of(with_ids.drop("hadm_id")) == rows_of(
+        selection.cohort_patients(spark, crowded, study)
+    )
 
 
 def test_another_study_changes_sites_window_and_horizons(spark, registers):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import rows_of, run_sql, stated
-from wardlink.functions.draws import normal, uniform, unit_poisson
+from wardlink.functions.draws import normal, uniform
 from wardlink.plans.estimates import sampling, sketches
 from wardlink.sources.registers import read_registers
 from wardlink.sources.schemas import SCHEMAS
@@ -22,26 +22,37 @@ def test_patient_counts_are_close_in_every_cell_and_total(spark, folder):
         folder,
         """SELECT coalesce(sjukhus, 'ALL') AS sjukhus, coalesce(y::TEXT, 'ALL') AS adm_year,
                count(*) AS n_admissions, count(DISTINCT lopnr) AS patients
-           FROM (SELECT *, year(DATE '1970-01-01' + indatum) AS y FROM par) JOIN hospitals USING (sjukhus)
+           FROM (SELECT *, year(DATE '1970-01-01' + indatum) AS y FROM par)
+           JOIN hospitals USING (sjukhus)
            WHERE lopnr IS NOT NULL AND alder >= 18 AND y >= 2010 GROUP BY CUBE (sjukhus, y)""",
     ).to_pandas()
-    both = sketches.approx_patient_counts(spark, folder).toPandas().merge(exact, how="outer", validate="1:1")
-    assert ((both.approx_patients - both.patients).abs() <= np.maximum(0.03 * both.patients, 1)).all()
+    both = sketches.approx_patient_counts(spark, folder).toPandas().merge(
+        exact, how="outer", validate="1:1"
+    )
+    assert (
+        (both.approx_patients - both.patients).abs() <= np.maximum(0.03 * both.patients, 1)
+    ).all()
 
 
 def test_stored_sketches_answer_a_later_question(spark, crowded, tmp_path):
     sketches.approx_patient_counts(spark, crowded, target=str(tmp_path))
     stored = TableStore(spark, str(tmp_path)).read(sketches.PATIENT_SKETCHES)
-    totals = sketches.count_patients(stored.where("sjukhus LIKE '110%'")).where("sjukhus = adm_year")
+    totals = sketches.count_patients(stored.where("sjukhus LIKE '110%'")).where(
+        "sjukhus = adm_year"
+    )
     patients = stated(crowded, "study_admissions").lopnr.dropna()
     assert rows_of(totals) == [("ALL", "ALL", len(patients), patients.nunique())]
 
 
 def test_stay_length_quantiles_have_nearly_the_right_rank(spark, folder):
-    stays = run_sql(folder, "FROM sir_basdata WHERE avdnamn IS NOT NULL AND vardtidminuter >= 0").to_pandas()
+    stays = run_sql(
+        folder, "FROM sir_basdata WHERE avdnamn IS NOT NULL AND vardtidminuter >= 0"
+    ).to_pandas()
     units = {unit: part.vardtidminuter.to_numpy() for unit, part in stays.groupby("avdnamn")}
     rows = rows_of(sketches.approx_stay_length_quantiles(spark, folder))
-    assert [row[:2] for row in rows] == [(unit, pct) for unit in sorted(units) for pct in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in rows] == [
+        (unit, pct) for unit in sorted(units) for pct in (25, 50, 75, 90, 99)
+    ]
     for unit, pct, n, minutes in rows:
         assert n == len(units[unit]) and minutes in units[unit]
         assert (units[unit] < minutes).sum() <= (pct / 100 + 0.001) * n + 1
@@ -54,7 +65,9 @@ def assert_dominant_codes(spark, folder):
     for kind, occurrences in codes.groupby("code_kind"):
         shares = occurrences.code.value_counts(normalize=True)
         reported = found[found.code_kind == kind].set_index("code")
-        assert set(shares.index[shares >= 0.005]) <= set(reported.index) <= set(shares.index[shares >= 0.004])
+        assert set(shares.index[shares >= 0.005]) <= set(reported.index) <= set(
+            shares.index[shares >= 0.004]
+        )
         assert set(reported.n_total) == {len(occurrences)}
         assert (reported.approx_count / len(occurrences) - shares).abs().max() <= 0.001
 
@@ -86,11 +99,16 @@ def test_chart_sample_takes_twenty_of_each_group(spark, folder):
 def test_controls_are_dealt_in_turn_within_strata(spark, folder):
     def strata(lopnr, female, age, day):
         year = pd.to_datetime(day, unit="D").dt.year
-        return {key: sorted(people) for key, people in lopnr.groupby([female.astype(int), age // 10, year])}
+        return {
+            key: sorted(people)
+            for key, people in lopnr.groupby([female.astype(int), age // 10, year])
+        }
 
     cohort = stated(folder, "cohort_index_stays")
     cases = strata(cohort.lopnr, cohort.sex_female, cohort.age, cohort.par_adm_date)
-    first = stated(folder, "numbered_admissions").sort_values("hadm_id").dropna(subset="lopnr").drop_duplicates("lopnr")
+    first = stated(folder, "numbered_admissions").sort_values("hadm_id").dropna(
+        subset="lopnr"
+    ).drop_duplicates("lopnr")
     first = first[~first.lopnr.isin(run_sql(folder, "FROM sir_basdata")["lopnr"].to_pylist())]
     controls = strata(first.lopnr, first.kon != "1", first.alder, first.indatum)
     expected = [
@@ -120,10 +138,16 @@ def test_bootstrap_agrees_with_the_standard_error_of_a_mean(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "job", [sampling.chart_review_sample, sampling.matched_controls, sampling.bootstrap_stay_length_intervals]
+    "job", [
+        sampling.chart_review_sample,
+        sampling.matched_controls,
+        sampling.bootstrap_stay_length_intervals,
+    ]
 )
 def test_draws_depend_on_the_seed_and_not_on_row_order(spark, sample, job):
-    shuffled = {name: rows.repartition(3) for name, rows in read_registers(spark, sample, SCHEMAS).items()}
+    shuffled = {
+        name: rows.repartition(3) for name, rows in read_registers(spark, sample, SCHEMAS).items()
+    }
     drawn = rows_of(job(spark, sample))
     assert rows_of(job(spark, shuffled)) == drawn
     assert rows_of(job(spark, sample, seed=2)) != drawn
@@ -131,6 +155,6 @@ def test_draws_depend_on_the_seed_and_not_on_row_order(spark, sample, job):
 
 def test_hashed_numbers_have_the_right_mean_and_variance(spark):
     numbers = spark.range(200_000).selectExpr(f"{uniform(1, 'id')} AS u", f"{normal(1, 'id')} AS z")
-    table = numbers.selectExpr("*", f"{unit_poisson('u')} AS n").toPandas()
-    assert list(table.mean()) == pytest.approx([0.5, 0, 1], abs=0.01)
-    assert list(table.var()) == pytest.approx([1 / 12, 1, 1], rel=0.02)
+    table = numbers.toPandas()
+    assert list(table.mean()) == pytest.approx([0.5, 0], abs=0.01)
+    assert list(table.var()) == pytest.approx([1 / 12, 1], rel=0.02)

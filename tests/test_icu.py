@@ -42,8 +42,12 @@ def test_the_better_scale_sets_the_level_and_the_worse_sets_the_flags(spark, reg
         (2, None, "0", 1, 1),
         (None, None, None, None, None),
     ]
-    flags = descriptives.consciousness_flags(spark, assessed(registers, ("saps3_gcs", "saps3_rls85"), cases))
-    found = rows_of(flags, "vtfid_lopnr", "sir_consciousness_level", "saps_obtunded", "saps_unconcious")
+    flags = descriptives.consciousness_flags(
+        spark, assessed(registers, ("saps3_gcs", "saps3_rls85"), cases)
+    )
+    found = rows_of(
+        flags, "vtfid_lopnr", "sir_consciousness_level", "saps_obtunded", "saps_unconcious"
+    )
     assert found == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
@@ -78,24 +82,35 @@ def test_a_return_comes_after_four_hours_and_within_seventy_two(spark, registers
     gaps = {1: 4, 2: 4 + SECOND, 3: 72, 4: 72 + SECOND}
     stays = [stay(lopnr, lopnr, (-9, 0)) for lopnr in gaps]
     stays += [stay(10 + lopnr, lopnr, (gap, None)) for lopnr, gap in gaps.items()]
-    found = by_key(outcomes.stay_outcomes(spark, registers(sir_basdata=stays)), "vtfid_lopnr", "returned_72h")
+    found = by_key(
+        outcomes.stay_outcomes(spark, registers(sir_basdata=stays)), "vtfid_lopnr", "returned_72h"
+    )
     assert found == {1: 0, 2: 1, 3: 1, 4: 0, 11: None, 12: None, 13: None, 14: None}
 
 
 def test_a_stay_that_ends_before_it_starts_is_not_its_own_return(spark, registers):
     stays = [stay(1, 1, (10, 0)), stay(2, 2, (10, 0)), stay(3, 2, (10, 500))]
-    found = by_key(outcomes.stay_outcomes(spark, registers(sir_basdata=stays)), "vtfid_lopnr", "returned_72h")
+    found = by_key(
+        outcomes.stay_outcomes(spark, registers(sir_basdata=stays)), "vtfid_lopnr", "returned_72h"
+    )
     assert found == {1: 0, 2: 1, 3: 0}
 
 
 def test_a_long_course_leads_back_to_its_first_unit(spark, registers):
     course = [stay(100 - n, hours=(10 * n, 10 * n + 9), avdnamn=f"unit {n}") for n in range(40)]
     chains = transfers.icu_transfer_chains(spark, registers(sir_basdata=course))
-    assert rows_of(chains) == sorted((100 - n, 101 - n if n else None, 100, "unit 0", n) for n in range(40))
+    assert rows_of(chains) == sorted(
+        (100 - n, 101 - n if n else None, 100, "unit 0", n) for n in range(40)
+    )
 
 
 def test_beds_are_handed_over_without_overlap_and_carried_through_quiet_days(spark, registers):
-    stays = [stay(1, hours=(12, 24)), stay(2, hours=(24, 78)), stay(3, hours=(75, 96)), stay(4, hours=(130, 131))]
+    stays = [
+        stay(1, hours=(12, 24)),
+        stay(2, hours=(24, 78)),
+        stay(3, hours=(75, 96)),
+        stay(4, hours=(130, 131)),
+    ]
     days = occupancy.icu_daily_occupancy(spark, registers(sir_basdata=stays))
     assert [(date.day, *rest) for _, date, *rest in rows_of(days)] == [
         (3, 1, 12 * HOUR, 1),

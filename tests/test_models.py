@@ -30,7 +30,9 @@ def minimum_of(loss, size):
 
     point = np.zeros(size)
     for _ in range(12):
-        hessian = [(gradient(point + 1e-5 * axis) - gradient(point - 1e-5 * axis)) / 2e-5 for axis in axes]
+        hessian = [
+            (gradient(point + 1e-5 * axis) - gradient(point - 1e-5 * axis)) / 2e-5 for axis in axes
+        ]
         point = point - np.linalg.solve(hessian, gradient(point))
     assert np.abs(gradient(point)).max() < 1e-7
     return point
@@ -38,7 +40,9 @@ def minimum_of(loss, size):
 
 def logistic_optimum(terms, outcome):
     x, y = np.column_stack([np.ones(len(terms)), terms.to_numpy(float)]), outcome.to_numpy(float)
-    best = minimum_of(lambda b: (np.log(1 + np.exp(x @ b)) - y * (x @ b)).sum() + b[1:] @ b[1:] / 2, x.shape[1])
+    best = minimum_of(
+        lambda b: (np.log(1 + np.exp(x @ b)) - y * (x @ b)).sum() + b[1:] @ b[1:] / 2, x.shape[1]
+    )
     return best[1:], 1 / (1 + np.exp(-x @ best))
 
 
@@ -59,15 +63,21 @@ def complete_cases(folder):
 
 def area_under_curve(score, outcome):
     deaths = outcome.sum()
-    return (score.rank()[outcome == 1].sum() - deaths * (deaths + 1) / 2) / deaths / (len(outcome) - deaths)
+    return (score.rank()[outcome == 1].sum() - deaths * (deaths + 1) / 2) / deaths / (
+        len(outcome) - deaths
+    )
 
 
 def test_odds_ratios_minimise_the_penalised_loss(spark, folder):
     patients = complete_cases(folder)
-    terms = case_mix(patients).join(pd.get_dummies(patients.dx_group, prefix="dx")).drop(columns="dx_TBI", errors="ignore")
+    terms = case_mix(patients).join(pd.get_dummies(patients.dx_group, prefix="dx")).drop(
+        columns="dx_TBI", errors="ignore"
+    )
     coefficients, _ = logistic_optimum(terms, patients.d30)
     model = effects.mortality_odds_model(spark, folder)
-    assert by_key(model, "term", "odds_ratio") == pytest.approx(dict(zip(terms, np.exp(coefficients))), rel=1e-8)
+    assert by_key(model, "term", "odds_ratio") == pytest.approx(
+        dict(zip(terms, np.exp(coefficients))), rel=1e-8
+    )
     assert set(rows_of(model, "n_patients", "n_deaths")) == {(len(patients), patients.d30.sum())}
 
 
@@ -77,17 +87,25 @@ def test_hazard_ratios_minimise_the_penalised_partial_likelihood(spark, folder):
     x, died = terms.to_numpy(float), patients.died.to_numpy()
     group, time = patients.dx_group.to_numpy(), patients.time_days.to_numpy()
     at_risk = (group[died, None] == group) & (time[died, None] <= time)
-    best = minimum_of(lambda b: (np.log(at_risk @ np.exp(x @ b)) - x[died] @ b).sum() + b @ b / 2, 5)
+    best = minimum_of(
+        lambda b: (np.log(at_risk @ np.exp(x @ b)) - x[died] @ b).sum() + b @ b / 2, 5
+    )
     model = effects.survival_hazard_model(spark, folder)
-    assert by_key(model, "term", "hazard_ratio") == pytest.approx(dict(zip(terms, np.exp(best))), rel=1e-8)
+    assert by_key(model, "term", "hazard_ratio") == pytest.approx(
+        dict(zip(terms, np.exp(best))), rel=1e-8
+    )
     assert set(rows_of(model, "n_patients", "n_deaths")) == {(len(patients), died.sum())}
 
 
 def test_overlap_weights_balance_the_discharge_groups(spark, folder):
     stays = stated(folder, "live_discharges").query("saps_total_score.notna()")
-    flags = stays[["any_amv", "dnr", "respiratory_instability_markers", "hemodynamic_instability_markers"]]
-    slopes, propensity = logistic_optimum(flags.assign(saps=stays.saps_total_score / 10), stays.icu_discharge_afterhours)
-    stays = stays.assign(weight=np.where(stays.icu_discharge_afterhours == 1, 1 - propensity, propensity))
+    flags = stays.filter(regex="any_amv|dnr|_instability_markers")
+    slopes, propensity = logistic_optimum(
+        flags.assign(saps=stays.saps_total_score / 10), stays.icu_discharge_afterhours
+    )
+    stays = stays.assign(
+        weight=np.where(stays.icu_discharge_afterhours == 1, 1 - propensity, propensity)
+    )
     expected = [
         (afterhours, len(part), part.weight.sum(), part.returned_72h.mean())
         + tuple(np.average(part[["returned_72h", "saps_total_score"]], axis=0, weights=part.weight))
@@ -142,49 +160,73 @@ def test_raking_gives_no_weight_to_a_value_that_the_population_lacks():
 
 
 def test_risk_is_calibrated_and_discriminates_on_later_stays(spark, sample):
-    truth = stated(sample, "stay_outcomes").merge(stated(sample, "stays_on_arrival"), on="vtfid_lopnr")
+    truth = stated(sample, "stay_outcomes").merge(
+        stated(sample, "stays_on_arrival"), on="vtfid_lopnr"
+    )
     truth = truth.query("start_year >= 2020 and saps3_score.notna()")
     scored = arrival.mortality_risk_scores(spark, sample).toPandas()
     stays = scored.merge(truth, on=["vtfid_lopnr", "died_30d"], validate="1:1")
     assert len(stays) == len(scored) == len(truth) and stays.risk.between(0, 1).all()
     assert stays.risk.mean() == pytest.approx(stays.died_30d.mean(), abs=0.03)
-    assert area_under_curve(stays.risk, stays.died_30d) > area_under_curve(stays.saps3_score, stays.died_30d)
+    assert area_under_curve(stays.risk, stays.died_30d) > area_under_curve(
+        stays.saps3_score, stays.died_30d
+    )
 
 
 def test_risk_does_not_see_the_outcomes_that_it_predicts(spark, crowded):
     tables = read_registers(spark, crowded, SCHEMAS)
     later = f"inskrtidpunkt >= {START_OF_2020} AND lopnr IS NOT NULL"
     stays = tables["sir_basdata"].withColumnRenamed("lopnr", "own")
-    tables["sir_basdata"] = stays.selectExpr("*", f"if({later.replace('lopnr', 'own')}, -77, own) AS lopnr")
+    tables["sir_basdata"] = stays.selectExpr(
+        "*", f"if({later.replace('lopnr', 'own')}, -77, own) AS lopnr"
+    )
     real, immortal = (arrival.mortality_risk_scores(spark, source) for source in (crowded, tables))
     assert rows_of(real, "died_30d") != rows_of(immortal, "died_30d")
-    assert by_key(real, "vtfid_lopnr", "risk") == pytest.approx(by_key(immortal, "vtfid_lopnr", "risk"))
+    assert by_key(real, "vtfid_lopnr", "risk") == pytest.approx(
+        by_key(immortal, "vtfid_lopnr", "risk")
+    )
 
 
 def test_risk_without_earlier_stays_is_even(spark, registers):
     source = registers(
-        sir_basdata=[stay(1, inskrtidpunkt=START_OF_2020)], sir_saps3=[{"vtfid_lopnr": 1, "saps3_score": 50}]
+        sir_basdata=[stay(1, inskrtidpunkt=START_OF_2020)], sir_saps3=[
+            {"vtfid_lopnr": 1, "saps3_score": 50}
+        ]
     )
     assert rows_of(arrival.mortality_risk_scores(spark, source)) == [(1, 0, 0.5)]
 
 
 def test_imputation_beats_the_mean_on_values_that_it_never_saw(spark, sample):
     assessments = read_registers(spark, sample, ["sir_saps3"])["sir_saps3"]
-    truth = assessments.distinct().toPandas().melt("vtfid_lopnr", arrival.VITAL_SIGNS, "variable_name", "truth")
-    hidden = [f"if(pmod(hash(vtfid_lopnr), 8) = {n}, NULL, {s}) AS {s}" for n, s in enumerate(arrival.VITAL_SIGNS)]
+    truth = assessments.distinct().toPandas().melt(
+        "vtfid_lopnr", arrival.VITAL_SIGNS, "variable_name", "truth"
+    )
+    hidden = [
+        f"if(pmod(hash(vtfid_lopnr), 8) = {n}, NULL, {s}) AS {s}"
+        for n, s in enumerate(arrival.VITAL_SIGNS)
+    ]
     masked = assessments.selectExpr(*assessments.drop(*arrival.VITAL_SIGNS).columns, *hidden)
-    filled = arrival.saps_imputation(spark, {"sir_saps3": masked}).toPandas().merge(truth, validate="1:1")
-    assert len(filled) == len(truth) and filled.filled.equals(filled.observed.fillna(filled.predicted))
+    filled = arrival.saps_imputation(spark, {"sir_saps3": masked}).toPandas().merge(
+        truth, validate="1:1"
+    )
+    assert len(filled) == len(truth) and filled.filled.equals(
+        filled.observed.fillna(filled.predicted)
+    )
     errors = []
     for _, sign in filled.groupby("variable_name"):
         assert sign.predicted.between(sign.observed.min(), sign.observed.max()).all()
         unseen = sign.query("observed.isna() and truth.notna()")
-        errors.append(np.sqrt(((unseen.predicted - unseen.truth) ** 2).mean()) / unseen.truth.std(ddof=0))
+        errors.append(
+            np.sqrt(((unseen.predicted - unseen.truth) ** 2).mean()) / unseen.truth.std(ddof=0)
+        )
     assert np.mean(errors) < 0.95
 
 
 def test_imputation_ignores_the_sign_itself_and_leaves_an_unseen_one_null(spark, registers):
-    rows = [{"vtfid_lopnr": n, "saps3_score": 50, "saps3_systbtmin": sbp} for n, sbp in enumerate([80, 140, None])]
+    rows = [
+        {"vtfid_lopnr": n, "saps3_score": 50, "saps3_systbtmin": sbp}
+        for n, sbp in enumerate([80, 140, None])
+    ]
     filled = arrival.saps_imputation(spark, registers(sir_saps3=rows))
     pressures = filled.where("variable_name = 'saps3_systbtmin'")
     assert by_key(pressures, "vtfid_lopnr", "predicted") == pytest.approx({0: 110, 1: 110, 2: 110})
@@ -193,8 +235,12 @@ def test_imputation_ignores_the_sign_itself_and_leaves_an_unseen_one_null(spark,
 
 def test_clusters_are_tight_and_settled(spark, sample):
     measurements = [*arrival.VITAL_SIGNS, "saps3_score"]
-    complete = run_sql(sample, "SELECT DISTINCT * FROM sir_saps3").to_pandas().dropna(subset=measurements)
-    stays = arrival.physiology_clusters(spark, sample).toPandas().merge(complete, how="outer", validate="1:1")
+    complete = run_sql(sample, "SELECT DISTINCT * FROM sir_saps3").to_pandas().dropna(
+        subset=measurements
+    )
+    stays = arrival.physiology_clusters(spark, sample).toPandas().merge(
+        complete, how="outer", validate="1:1"
+    )
     points = (stays[measurements] - stays[measurements].mean()) / stays[measurements].std(ddof=0)
     means = points.groupby(stays.cluster_no).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -205,8 +251,12 @@ def test_clusters_are_tight_and_settled(spark, sample):
 
 
 def test_predicted_groups_are_mostly_right_on_later_stays(spark, sample):
-    recent = stated(sample, "links_ranked_time_first").query(f"dx_order == 1 and inskrtidpunkt >= {START_OF_2020}")
-    expected = dict(zip(recent.vtfid_lopnr, recent.dx_group)) | dict.fromkeys(stated(sample, "unlinked_stays").vtfid_lopnr)
+    recent = stated(sample, "links_ranked_time_first").query(
+        f"dx_order == 1 and inskrtidpunkt >= {START_OF_2020}"
+    )
+    expected = dict(zip(recent.vtfid_lopnr, recent.dx_group)) | dict.fromkeys(
+        stated(sample, "unlinked_stays").vtfid_lopnr
+    )
     rows = rows_of(dx_prediction.dx_group_prediction(spark, sample))
     assert [row[:2] for row in rows] == sorted(expected.items())
     assert all(predicted for _, _, predicted in rows)
@@ -215,9 +265,21 @@ def test_predicted_groups_are_mostly_right_on_later_stays(spark, sample):
 
 def test_prediction_uses_earlier_labels_and_ignores_order_and_repeats(spark, registers):
     in_2021 = 2100
-    codes = {1: ["I601"], 2: ["S061"], 3: ["S065"], 4: ["i60.1", "I601", "NEW"], 5: ["NEW I601"], 6: []}
+    codes = {
+        1: ["I601"],
+        2: ["S061"],
+        3: ["S065"],
+        4: ["i60.1", "I601", "NEW"],
+        5: ["NEW I601"],
+        6: [],
+    }
     source = registers(
-        par=[admission(1, diagnos="I601"), admission(2), admission(3), admission(4, in_2021, "G409")],
+        par=[
+            admission(1, diagnos="I601"),
+            admission(2),
+            admission(3),
+            admission(4, in_2021, "G409"),
+        ],
         sir_basdata=[stay(n, n, (in_2021 * 24 if n == 4 else 0, None)) for n in codes],
         sir_diagnoser=[{"vtfid_lopnr": n, "icd10": code} for n in codes for code in codes[n]],
     )
@@ -229,8 +291,11 @@ def test_pooled_odds_cover_those_of_the_complete_data(spark, sample):
     tables = read_registers(spark, sample, SCHEMAS)
     complete = by_key(effects.mortality_odds_model(spark, tables), "term", "odds_ratio")
     scores = tables["sir_saps3"].withColumnRenamed("saps3_score", "score")
-    tables["sir_saps3"] = scores.selectExpr("*", "if(hash(vtfid_lopnr) % 3 = 0, NULL, score) AS saps3_score")
-    pooled = multiple_imputation.multiply_imputed_mortality_odds(spark, tables).toPandas().set_index("term")
+    tables["sir_saps3"] = scores.selectExpr(
+        "*", "if(hash(vtfid_lopnr) % 3 = 0, NULL, score) AS saps3_score"
+    )
+    model = multiple_imputation.multiply_imputed_mortality_odds(spark, tables)
+    pooled = model.toPandas().set_index("term")
     assert pd.Series(complete)[pooled.index].between(pooled.ci_low, pooled.ci_high).all()
     assert pooled.missing_information.idxmax() == "saps_10"
     assert set(pooled.n_patients) == {len(stated(sample, "cohort_index_stays").query("age <= 120"))}

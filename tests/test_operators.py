@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from math import prod
 
 import numpy as np
@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows_of
 from wardlink.operators import chains, itemsets, joins
+from wardlink.operators.bootstrap import bootstrap_means
 from wardlink.operators.clustering import assign_clusters
-from wardlink.operators.groups import first_per_key, has_hot_key, hot_values, repeat_rows, with_previous
+from wardlink.operators.groups import first_per_key, with_previous
 from wardlink.operators.intervals import with_best_cover, with_count_in_window
 from wardlink.operators.joins import join_within
 from wardlink.operators.numbering import number_rows, number_within
+from wardlink.operators.skew import has_hot_key, hot_values, repeat_rows
 from wardlink.session import session_settings, small_table
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keep Spark from merging the small test tables into one partition."""
-    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with session_settings(spark, settings):
         yield
 
@@ -30,7 +35,10 @@ def many_partitions(spark):
 def timed_rows(seed, count):
     """Rows of an id, a key and a time; keys and times repeat, and some are null or negative."""
     draw = random.Random(seed)
-    return [(n, draw.choice([1, 1, 1, 2, 3, None]), draw.choice([None, *range(-60, 60)])) for n in range(count)]
+    return [
+        (n, draw.choice([1, 1, 1, 2, 3, None]), draw.choice([None, *range(-60, 60)]))
+        for n in range(count)
+    ]
 
 
 def nulls_first(row):
@@ -50,31 +58,44 @@ def test_number_rows_spreads_a_group_of_copies(spark):
     copies = spark.range(0, 7000, numPartitions=14).selectExpr("1 AS key")
     numbered = number_rows(copies, ["key"], "n")
     assert rows_of(numbered, "n") == [(n,) for n in range(1, 7001)]
-    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) <= 2000
+    assert max(
+        count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()
+    ) <= 2000
 
 
 def test_number_within_equals_a_window(spark):
-    table = spark.range(500).selectExpr("id", "id % 3 AS owner", "id * 7 % 5 AS day", "id div 16 AS block")
+    table = spark.range(500).selectExpr(
+        "id", "id % 3 AS owner", "id * 7 % 5 AS day", "id div 16 AS block"
+    )
     numbered = number_within(table, "owner", ["day", "block"], "id", "n")
     expected = table.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY day, id)")
     assert rows_of(numbered) == rows_of(expected)
 
 
 def test_first_per_key_settles_ties_by_the_other_columns(spark):
-    table = small_table(spark, [(1, 5, "b"), (1, 5, "a"), (2, 3, "a"), (2, None, "z")], "k int, t int, v string")
-    assert rows_of(first_per_key(table, ["k"], ["t"], F.count("*"))) == [(1, 2, 5, "a"), (2, 2, None, "z")]
+    table = small_table(
+        spark, [(1, 5, "b"), (1, 5, "a"), (2, 3, "a"), (2, None, "z")], "k int, t int, v string"
+    )
+    assert rows_of(first_per_key(table, ["k"], ["t"], F.count("*"))) == [
+        (1, 2, 5, "a"),
+        (2, 2, None, "z"),
+    ]
 
 
 def test_with_previous_equals_lag(spark):
     table = small_table(spark, timed_rows(2, 300), "id int, key int, time int").dropna()
     paired = with_previous(table, "key", "floor(time / 9)", ["time", "id"], "id")
-    assert rows_of(paired) == rows_of(table.selectExpr("*", "lag(id) OVER (PARTITION BY key ORDER BY time, id)"))
+    assert rows_of(paired) == rows_of(
+        table.selectExpr("*", "lag(id) OVER (PARTITION BY key ORDER BY time, id)")
+    )
 
 
 def test_repeat_rows_spreads_a_large_count(spark):
     counts = {"none": 0, "one": 1, "chunk": 10, "over": 11, "many": 995}
     table = small_table(spark, list(counts.items()), "name string, copies bigint")
-    repeated = rows_of(repeat_rows(table, "copies", spread=True, chunk=10).select("*", F.spark_partition_id()))
+    repeated = rows_of(
+        repeat_rows(table, "copies", spread=True, chunk=10).select("*", F.spark_partition_id())
+    )
     assert Counter(name for name, _ in repeated) == Counter(counts)
     assert len({partition for name, partition in repeated if name == "many"}) > 4
 
@@ -86,7 +107,9 @@ def test_a_hot_key_is_noticed_even_if_it_is_null(spark):
 
 
 def test_hot_values_are_the_common_known_ones(spark):
-    values = spark.range(30_000).selectExpr("CASE id % 10 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id END AS v")
+    values = spark.range(30_000).selectExpr(
+        "CASE id % 10 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id END AS v"
+    )
     assert hot_values(values, "v") == [-7]
     assert hot_values(values.limit(0), "v") == []
 
@@ -98,11 +121,15 @@ def test_join_within_equals_comparing_all_rows(spark, reach):
         (a, b)
         for a, key, time in mine
         for b, other_key, other_time in theirs
-        if None not in (key, time, other_time) and key == other_key and abs(time - other_time) <= reach
+        if None not in (key, time, other_time) and key == other_key and abs(
+            time - other_time
+        ) <= reach
     ]
     left = small_table(spark, mine, "a int, key int, a_time int")
     right = small_table(spark, theirs, "b int, key int, b_time int")
-    assert rows_of(join_within(left, right, ["key"], ("a_time", "b_time"), reach), "a", "b") == pairs
+    assert rows_of(
+        join_within(left, right, ["key"], ("a_time", "b_time"), reach), "a", "b"
+    ) == pairs
     lonely = join_within(left, right, ["key"], ("a_time", "b_time"), reach, "anti")
     assert rows_of(lonely) == [row for row in mine if row[0] not in dict(pairs)]
 
@@ -124,14 +151,18 @@ def test_count_in_window_equals_counting_all_events(spark, width, at_most):
         times = [time for _, k, time in events if k == key and None not in (k, time)]
         return min(sum(first <= time < first + width for time in times), at_most)
 
-    assert by_key(counted, "id", "n") == {n: None if t is None else count(key, t) for n, key, t in windows}
+    assert by_key(counted, "id", "n") == {
+        n: None if t is None else count(key, t) for n, key, t in windows
+    }
 
 
 @pytest.mark.parametrize("crowd_size", [0, 12, 1000])
 def test_best_cover_equals_trying_all_intervals(spark, crowd_size):
     draw = random.Random(8)
     points = timed_rows(7, 250)
-    intervals = [(n, key, t, t + draw.randint(-2, 21)) for n, key, t in timed_rows(8, 110) if t is not None]
+    intervals = [
+        (n, key, t, t + draw.randint(-2, 21)) for n, key, t in timed_rows(8, 110) if t is not None
+    ]
     covered = with_best_cover(
         small_table(spark, points, "id int, key int, time bigint"),
         small_table(spark, intervals, "value int, key int, opens bigint, closes bigint"),
@@ -142,9 +173,18 @@ def test_best_cover_equals_trying_all_intervals(spark, crowd_size):
     )
 
     def best(key, time):
-        return max((value for value, k, opens, closes in intervals if k == key and opens <= time <= closes), default=None)
-
-    assert by_key(covered, "id", "best") == {n: None if None in (k, t) else best(k, t) for n, k, t in points}
+        return max(
+            (
+                value
+                for value, k, opens, closes in intervals
+                if k == key and opens <= time <= closes
+            ),
+            default=None,
+        )
+
+    assert by_key(covered, "id", "best") == {
+        n: None if None in (k, t) else best(k, t) for n, k, t in points
+    }
 
 
 def test_trace_to_roots_follows_a_deep_forest(spark):
@@ -154,7 +194,9 @@ def test_trace_to_roots_follows_a_deep_forest(spark):
     def trace(node, depth=0):
         return trace(parents[node], depth + 1) if node in parents else (node, depth)
 
-    traced = chains.trace_to_roots(small_table(spark, list(parents.items()), "node bigint, parent bigint"))
+    traced = chains.trace_to_roots(
+        small_table(spark, list(parents.items()), "node bigint, parent bigint")
+    )
     assert rows_of(traced, "node", "root", "depth") == [(node, *trace(node)) for node in parents]
 
 
@@ -169,9 +211,13 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, broadc
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(10)
     items = ["A", "A1", "B", "B'", "C", "D", "E", "F", "G", "H"]
-    baskets = [sorted(set(draw.choices(items, range(10, 0, -1), k=draw.randrange(9)))) for _ in range(300)]
+    baskets = [
+        sorted(set(draw.choices(items, range(10, 0, -1), k=draw.randrange(9)))) for _ in range(300)
+    ]
     baskets += [items] * 3
-    counts = Counter(s for basket in baskets for size in range(1, 5) for s in combinations(basket, size))
+    counts = Counter(
+        s for basket in baskets for size in range(1, 5) for s in combinations(basket, size)
+    )
     total = sum(map(bool, baskets))
     expected = {
         " ".join(s): n / total / prod(counts[item,] / total for item in s)
@@ -184,10 +230,22 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, broadc
     assert by_key(found, "item_set", "lift") == pytest.approx(expected)
 
 
+def test_bootstrap_draws_every_resample_as_often_as_it_should(spark):
+    values = [1, 1, 7, 90_000]
+    table = small_table(spark, [(1, value) for value in values] + [(2, -5)], "owner int, value int")
+    mixed, single = rows_of(bootstrap_means(table, "owner", "value", resamples=20_000, seed=1))
+    assert single == (2, 1, -5, [-5] * 20_000) and mixed[:3] == (1, 4, np.mean(values))
+    exact = Counter(np.mean(resample) for resample in product(values, repeat=4))
+    shares = {mean: count / 20_000 for mean, count in Counter(mixed[3]).items()}
+    assert shares == pytest.approx({mean: count / 4**4 for mean, count in exact.items()}, abs=0.008)
+
+
 @pytest.mark.parametrize("distinct_points", [1, 3, 5, 6])
 def test_clusters_are_only_missing_where_points_are(spark, distinct_points):
     points = [(0.1, 0.7)] * 500 + [(0.1 + n / 1000, 0.7) for n in range(distinct_points)]
-    clustered = assign_clusters(small_table(spark, points, "x double, y double"), ["x", "y"], 5, seed=1).toPandas()
+    clustered = assign_clusters(
+        small_table(spark, points, "x double, y double"), ["x", "y"], 5, seed=1
+    ).toPandas()
     assert set(clustered.cluster_no) == set(range(1, min(distinct_points, 5) + 1))
     offsets = clustered[["x", "y"]] - clustered.groupby("cluster_no")[["x", "y"]].transform("mean")
     assert np.allclose(clustered.distance, np.hypot(offsets.x, offsets.y), atol=1e-12)

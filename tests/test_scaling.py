@@ -49,14 +49,18 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_no_plan_pairs_all_rows_gathers_them_or_broadcasts_a_register(spark, crowded, plan_of, name):
+def test_no_plan_pairs_all_rows_gathers_them_or_broadcasts_a_register(
+    spark, crowded, plan_of, name
+):
     plan = plan_of(JOBS[name](spark, crowded))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("SinglePartition" in plan) == (name in WITH_GLOBAL_TOTALS)
     assert plan.count("BroadcastExchange") == (name in WITH_LOOKUP_TABLE)
 
 
-@pytest.mark.parametrize("name", ["cohort_summary", "links_ranked_dx_first", "days_alive_out_of_hospital"])
+@pytest.mark.parametrize(
+    "name", ["cohort_summary", "links_ranked_dx_first", "days_alive_out_of_hospital"]
+)
 def test_shuffled_joins_give_the_same_result(spark, crowded, name):
     assert_same_table(JOBS[name](spark, crowded), run_sql(crowded, plain_sql(name)))
 

@@ -13,7 +13,7 @@ from tests.made_up import admission
 from wardlink.session import small_table
 from wardlink.sources import store as store_module
 from wardlink.sources.delimited import read_delimited, write_delimited
-from wardlink.sources.registers import read_checked_register, read_register
+from wardlink.sources.registers import as_register, read_checked_register, read_register
 from wardlink.sources.schemas import SchemaMismatch
 from wardlink.sources.scratch import new_folder, shared_folder
 from wardlink.sources.store import TableStore
@@ -23,7 +23,9 @@ def test_column_names_may_differ_in_case_and_others_may_follow(spark, tmp_path):
     delivered = {"LopNr": [7], "Ulorsak": ["I609"], "DODSDAT": ["20150101"], "note": ["x"]}
     pq.write_table(pa.table(delivered), tmp_path / "dors.parquet")
     deaths = read_checked_register(spark, str(tmp_path), "dors")
-    assert [row.asDict() for row in deaths.collect()] == [{"lopnr": 7, "ulorsak": "I609", "dodsdat": "20150101"}]
+    assert [row.asDict() for row in deaths.collect()] == [
+        {"lopnr": 7, "ulorsak": "I609", "dodsdat": "20150101"}
+    ]
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -35,13 +37,32 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_register(spark, {"dors": spark.read.parquet(str(tmp_path / "dors.parquet"))}, "dors")
 
 
+def test_rows_from_elsewhere_are_cast_to_the_schema(spark):
+    exported = spark.sql("SELECT 20150101 AS DODSDAT, '7' AS LopNr, 'I609' AS Ulorsak")
+    deaths = read_register(spark, {"dors": as_register(exported, "dors")}, "dors")
+    assert rows_of(deaths) == [(7, "I609", "20150101")]
+
+
 def test_any_text_survives_delimited_files(spark, registers, tmp_path):
     # Made up to be as awkward as possible.
-    pieces = [*' ;",\\\n\r\t#\0åA0', "\r\n", '""', " ", "﻿", " ", "\x85", "NULL", "\\N", "\U0001f600"]
+    pieces = [
+        *' ;",\\\n\r\t#\0åA0',
+        "\r\n",
+        '""',
+        " ",
+        "﻿",
+        " ",
+        "\x85",
+        "NULL",
+        "\\N",
+        "\U0001f600",
+    ]
     draw = random.Random(1)
     texts = [None, "", "046", "x" * 70_000, *pieces, *(a + b for a in pieces for b in pieces)]
     texts += ["".join(draw.choices(pieces, k=5)) for _ in range(500)]
-    rows = [admission(n, diagnos=text, op=draw.choice(texts), kon=text) for n, text in enumerate(texts)]
+    rows = [
+        admission(n, diagnos=text, op=draw.choice(texts), kon=text) for n, text in enumerate(texts)
+    ]
     admissions = read_register(spark, registers(par=[{}, *rows, {}, {}]), "par")
     write_delimited(admissions.repartition(3), str(tmp_path / "files"))
     returned = read_delimited(spark, str(tmp_path / "files"), "par")
@@ -49,8 +70,13 @@ def test_any_text_survives_delimited_files(spark, registers, tmp_path):
 
 
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
-    (tmp_path / "deaths.csv").write_bytes(b'lopnr;ulorsak;dodsdat\r\n1;"";20150101\r\n2;"a\nb";\r\n')
-    assert rows_of(read_delimited(spark, str(tmp_path), "dors")) == [(1, "", "20150101"), (2, "a\nb", None)]
+    (tmp_path / "deaths.csv").write_bytes(
+        b'lopnr;ulorsak;dodsdat\r\n1;"";20150101\r\n2;"a\nb";\r\n'
+    )
+    assert rows_of(read_delimited(spark, str(tmp_path), "dors")) == [
+        (1, "", "20150101"),
+        (2, "a\nb", None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -73,7 +99,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         store.read("numbers")
     store.replace("numbers", spark.range(3), label="good")
     with pytest.raises(Exception, match="made-up failure"):
-        store.replace("numbers", spark.range(9).where("id < 8 OR raise_error('made-up failure') IS NULL"))
+        store.replace(
+            "numbers", spark.range(9).where("id < 8 OR raise_error('made-up failure') IS NULL")
+        )
     assert rows_of(store.read("numbers")) == [(0,), (1,), (2,)]
     assert store.labels("numbers") == ["good"] and len(store.unused_folders("numbers")) == 1
 
@@ -82,7 +110,9 @@ def test_upserts_keep_the_newest_row_also_across_a_rewrite(spark, tmp_path, monk
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     store, expected = TableStore(spark, str(tmp_path)), {}
     for changes in [{1: 9, 2: 9}, {2: 5, 3: 5}, {2: None}, {}, {1: 0, 4: 1}, {4: 7}]:
-        store.upsert("totals", small_table(spark, list(changes.items()), "key int, total int"), ["key"])
+        store.upsert(
+            "totals", small_table(spark, list(changes.items()), "key int, total int"), ["key"]
+        )
         expected |= changes
         assert rows_of(store.read("totals")) == sorted(expected.items())
     assert len(store.unused_folders("totals")) == 4

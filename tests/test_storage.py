@@ -31,8 +31,11 @@ def stop_before_recording(patch, table):
 def test_ingested_files_equal_the_register_and_are_split_by_year(spark, crowded, tmp_path):
     admissions = read_register(spark, crowded, "par")
     write_delimited(admissions, str(tmp_path / "files"))
-    stored = loading.ingest_admission_files(spark, str(tmp_path / "files"), str(tmp_path / "tables"))
-    dated = """SELECT *, DATE '1970-01-01' + indatum AS admission_date, DATE '1970-01-01' + utdatum AS discharge_date,
+    stored = loading.ingest_admission_files(
+        spark, str(tmp_path / "files"), str(tmp_path / "tables")
+    )
+    dated = """SELECT *, DATE '1970-01-01' + indatum AS admission_date,
+                   DATE '1970-01-01' + utdatum AS discharge_date,
                    year(admission_date)::INTEGER AS admission_year FROM par"""
     assert_same_table(stored, run_sql(crowded, dated))
     assert list(tmp_path.glob("tables/admissions/data/*/admission_year=2015"))
@@ -97,7 +100,9 @@ def test_a_refresh_merges_once_and_survives_a_stop(spark, registers, tmp_path, m
         refresh.refresh_cohort(store, everything, second, "second")
     assert rows_of(refresh.stored_cohort(store)) == before
 
-    for delivered, delivery, name in [(everything, second, "second")] * 2 + [(first, first, "first")]:
+    for delivered, delivery, name in [(everything, second, "second")] * 2 + [
+        (first, first, "first")
+    ]:
         refresh.refresh_cohort(store, delivered, delivery, name)
         assert rows_of(refresh.stored_cohort(store)) == [
             (1, 1, WEDNESDAY, "TUM", None, "unchanged"),
@@ -111,7 +116,10 @@ def test_a_refresh_merges_once_and_survives_a_stop(spark, registers, tmp_path, m
 def test_many_refreshes_end_in_the_cohort_of_all_rows(spark, crowded, tmp_path):
     def part(test):
         tables = read_registers(spark, crowded, PATIENT_TABLES)
-        return {table: rows.where(f"pmod(hash({', '.join(rows.columns)}), 3) {test}") for table, rows in tables.items()}
+        return {
+            table: rows.where(f"pmod(hash({', '.join(rows.columns)}), 3) {test}")
+            for table, rows in tables.items()
+        }
 
     store = TableStore(spark, str(tmp_path))
     for number in range(3):

@@ -37,7 +37,9 @@ def follow(spark, crowded, tmp_path):
             with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
                 query = job(*streams, *static_inputs, str(target))
             query.awaitTermination()
-            assert [batch.batchId for batch in query.recentProgress] == sorted({max(part - 1, 0), part})
+            assert [batch.batchId for batch in query.recentProgress] == sorted(
+                {max(part - 1, 0), part}
+            )
         return str(target)
 
     return run
@@ -51,12 +53,16 @@ def test_intake_keeps_each_eligible_admission_once(spark, crowded, follow):
 
 def test_monthly_counts_include_late_admissions(spark, crowded, follow):
     target = follow(admissions.count_dx_groups_by_month, ["par"], crowded)
-    assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("dx_group_monthly_counts")))
+    assert_same_table(
+        read_upserted(spark, target), run_sql(crowded, plain_sql("dx_group_monthly_counts"))
+    )
 
 
 def test_links_appear_whichever_side_comes_first(spark, crowded, follow):
     target = follow(admissions.link_stays_to_admissions, ["sir_basdata", "par"])
-    assert_same_table(read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets")))
+    assert_same_table(
+        read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets"))
+    )
 
 
 def test_links_of_a_busy_patient_stay_whole_when_the_list_changes(spark, crowded, follow):
@@ -66,35 +72,47 @@ def test_links_of_a_busy_patient_stay_whole_when_the_list_changes(spark, crowded
         return admissions.link_stays_to_admissions(*arguments, busy_patients=next(lists))
 
     target = follow(with_next_list, ["sir_basdata", "par"])
-    assert_same_table(read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets")))
+    assert_same_table(
+        read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets"))
+    )
 
 
 def test_worst_scores_cover_all_assessments(spark, crowded, follow):
     target = follow(stays.track_worst_scores, ["sir_sofa"])
-    assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("worst_daily_scores")))
+    assert_same_table(
+        read_upserted(spark, target), run_sql(crowded, plain_sql("worst_daily_scores"))
+    )
 
 
 def test_discharge_windows_include_late_stays(spark, crowded, follow):
     target = follow(stays.monitor_discharges, ["sir_basdata"])
-    assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("discharge_windows")))
+    assert_same_table(
+        read_upserted(spark, target), run_sql(crowded, plain_sql("discharge_windows"))
+    )
 
 
 def test_enrolment_ends_with_the_cohorts_index_stays(spark, crowded, follow):
     target = follow(stays.enrol_patients, ["sir_basdata"], crowded)
-    assert_same_table(read_upserted(spark, target), run_sql(crowded, plain_sql("enrolled_patients")))
+    assert_same_table(
+        read_upserted(spark, target), run_sql(crowded, plain_sql("enrolled_patients"))
+    )
 
 
 def test_a_running_stream_keeps_its_table_current_and_the_session_unchanged(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "target")
     inbox.mkdir()
     settings = [spark.conf.get(name, None) for name in STATE_SETTINGS]
-    query = stays.track_worst_scores(stream_register(spark, str(inbox), "sir_sofa"), target, "200 milliseconds")
+    query = stays.track_worst_scores(
+        stream_register(spark, str(inbox), "sir_sofa"), target, "200 milliseconds"
+    )
     try:
         for count, (score, worst) in enumerate([(3, 3), (2, 3), (7, 7)], 1):
             write_table(tmp_path / "draft", "sir_sofa", [{"vtfid_lopnr": 1, "rls85": score}])
             (tmp_path / "draft").rename(inbox / f"{count}.parquet")
             query.processAllAvailable()
-            assert rows_of(read_upserted(spark, target), "n_assessments", "sofa_worst_rls85") == [(count, worst)]
+            assert rows_of(read_upserted(spark, target), "n_assessments", "sofa_worst_rls85") == [
+                (count, worst)
+            ]
     finally:
         query.stop()
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == settings

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,10 @@ def _refresh(spark: SparkSession, chosen: Namespace) -> DataFrame:
 
 
 def _follow(spark: SparkSession, chosen: Namespace) -> DataFrame:
-    start_stream(
-        spark, chosen.stream, chosen.inbox, chosen.target, chosen.source, chosen.study, chosen.every
-    ).awaitTermination()
+    options = {"every": chosen.every, "registers": chosen.source, "study": chosen.study}
+    if chosen.stream == "stay_links":
+        options["busy_patients"] = chosen.busy_patients
+    start_stream(spark, chosen.stream, chosen.inbox, chosen.target, **options).awaitTermination()
     return STREAMS[chosen.stream].read(spark, chosen.target)
 
 
@@ -82,7 +83,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the batch jobs and say what each returns")
 
-    def command(name: str, action: object, purpose: str) -> ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame], purpose: str) -> ArgumentParser:
         own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(action=action)
         own.add_argument("--study", type=_study_file, default=NEURO_STUDY, help="JSON protocol")
@@ -121,4 +122,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--source", help=f"{registers} that the job treats as static")
     follow.add_argument("--target", required=True, help="folder for its table and checkpoint")
     follow.add_argument("--every", help="keep running with this pause, such as '10 minutes'")
+    follow.add_argument(
+        "--busy-patients", type=int, nargs="+", default=[], help="numbers that stay_links salts"
+    )
     return parser

@@ -46,7 +46,10 @@ class Criteria:
 
     def condition(self) -> str:
         """The criteria as one SQL condition."""
-        tests = [starts_with_any("dx_text", self.primary) if self.primary else "diagnos IS NOT NULL"]
+        if self.primary:
+            tests = [starts_with_any("dx_text", self.primary)]
+        else:
+            tests = ["diagnos IS NOT NULL"]
         if self.died_of_bleed:
             tests.append("died_of_bleed")
         if self.aneurysm_treated is not None:

@@ -6,9 +6,6 @@ same rows both draw the same values. Functions take SQL expressions and return o
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 
 def lottery_number(seed: int, *identity: str) -> str:
     """A 64-bit number that puts identities in random order."""
@@ -24,10 +21,3 @@ def normal(seed: int, *identity: str) -> str:
     """A standard normal number, by the Box-Muller transform."""
     radius, angle = (uniform(seed, *identity, part) for part in ("0", "1"))
     return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
-
-
-def unit_poisson(uniform_number: str) -> str:
-    """A Poisson count with mean 1 from a uniform number, out to the precision of a double."""
-    limits = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(17)))
-    counts = " ".join(f"WHEN {uniform_number} < {limit!r}D THEN {n}" for n, limit in enumerate(limits))
-    return f"CASE {counts} ELSE {len(limits)} END"

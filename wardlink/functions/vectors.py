@@ -23,4 +23,16 @@ def constant(values: ArrayLike) -> str:
 
 def dot(left: str, right: str) -> str:
     """The inner product of two vectors."""
-    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    products = f"zip_with({left}, {right}, (a, b) -> a * b)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"
+
+
+def linear_predictor(coefficients: ArrayLike, terms: Iterable[str]) -> str:
+    """The first coefficient plus each term times its own."""
+    pairs = zip(coefficients, ["1", *terms], strict=True)
+    return " + ".join(f"{constant(coefficient)} * ({term})" for coefficient, term in pairs)
+
+
+def probability(log_odds: str) -> str:
+    """The logistic function."""
+    return f"(1 / (1 + exp(-({log_odds}))))"

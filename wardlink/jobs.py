@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.plans.cohort import admissions, deaths, diagnoses, links, selection
+from wardlink.plans.cohort import admissions, deaths, diagnoses, links, selection, stays
 from wardlink.plans.estimates import sampling, sketches
 from wardlink.plans.icu import descriptives, occupancy, outcomes, transfers
 from wardlink.plans.models import arrival, calibration, dx_prediction, effects, multiple_imputation
@@ -27,7 +27,7 @@ _JOBS = (
     diagnoses.admission_dx_groups,
     diagnoses.dx_rule_members,
     diagnoses.asah_admissions,
-    links.study_unit_stays,
+    stays.study_unit_stays,
     links.stay_admission_links,
     links.links_with_dx_groups,
     links.links_ranked_time_first,
@@ -111,7 +111,7 @@ def takes(name: str, option: str) -> bool:
 def run_job(
     spark: SparkSession, name: str, source: Source, study: Study = NEURO_STUDY, **options: object
 ) -> DataFrame:
-    """The result of the job called `name`. Jobs that are the same for every study ignore `study`."""
+    """The result of the job called `name`. Jobs that need no protocol ignore `study`."""
     if takes(name, "study"):
         options["study"] = study
     return JOBS[name](spark, source, **options)

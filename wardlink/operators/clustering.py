@@ -24,12 +24,11 @@ def standardised(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     summaries = rows.selectExpr(
         *(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in columns)
     ).first()
-    return rows.withColumns(
-        {
-            column: F.expr(f"({column} - {constant(mean)}) / {constant(spread)}" if varies else "0D")
-            for column, (mean, spread, varies) in zip(columns, summaries)
-        }
-    )
+    scaled = {
+        column: F.expr(f"({column} - {constant(mean)}) / {constant(spread)}" if varies else "0D")
+        for column, (mean, spread, varies) in zip(columns, summaries)
+    }
+    return rows.withColumns(scaled)
 
 
 def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> DataFrame:
@@ -41,8 +40,10 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
     if rows.isEmpty():
         return rows.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance")
     point = vector(columns)
-    k_means = KMeans(k=k, seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS)
-    centres = k_means.fit(rows.select(array_to_vector(F.expr(point)).alias("features"))).clusterCenters()
+    features = rows.select(array_to_vector(F.expr(point)).alias("features"))
+    # Random starts, since the default ones favour outliers, which here are mostly placeholders.
+    k_means = KMeans(k=k, initMode="random", seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS)
+    centres = k_means.fit(features).clusterCenters()
     while True:
         placed = rows.selectExpr("*", f"{_nearest(columns, centres)} AS nearest")
         averages = vector(f"avg({column})" for column in columns)
@@ -58,7 +59,9 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
         centres = [*centres, outlier]
     distances = vector(f"sqrt({_squared_gap(columns, means[number])})" for number in sorted(means))
     return placed.selectExpr(
-        *rows.columns, "nearest.number + 1 AS cluster_no", f"{distances}[nearest.number] AS distance"
+        *rows.columns,
+        "nearest.number + 1 AS cluster_no",
+        f"{distances}[nearest.number] AS distance",
     )
 
 

@@ -1,4 +1,4 @@
-"""Choosing, pairing and repeating rows within groups of any size."""
+"""Aggregating, reshaping and ordering rows in groups of any size."""
 
 from __future__ import annotations
 
@@ -8,15 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.session import shuffle_tasks
-
 # Stands in a grouping column of a row that covers all its values.
 TOTAL = "ALL"
 
-COPIES_PER_CHUNK = 10_000
-
-_BUCKETS_PER_TASK = 8
-
 
 def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Group by `keys` and compute named SQL aggregates. A key may be an `expression AS name`."""
@@ -26,7 +20,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFram
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
-    return reduce(lambda all_rows, rows: all_rows.unionByName(rows, allowMissingColumns=True), tables)
+    return reduce(lambda above, rows: above.unionByName(rows, allowMissingColumns=True), tables)
 
 
 def stack(rows: Sequence[Sequence[str]], *names: str) -> str:
@@ -55,7 +49,8 @@ def with_previous(
 
     This is `lag` without sorting a whole key in one task. `block` is an expression that never
     falls along `order`, such as the month of a date, and `value` is never null (use a struct).
-    Rows find their neighbour within the block; only the two end rows of each block then meet.
+    Rows find their neighbour within the block. In a second window the rows inside a block stay
+    apart, and only the two end rows of each block meet.
     """
     by_order = f"ORDER BY {', '.join(order)}"
     in_block = f"OVER (PARTITION BY {key}, _block {by_order})"
@@ -66,40 +61,3 @@ def with_previous(
         .selectExpr("*", "if(_before IS NULL, NULL, _after) AS _inside")
         .selectExpr(*rows.columns, f"coalesce(_before, lag(_value) {across_blocks}) AS previous")
     )
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one value of `keys` may have many rows, more than an even share of a shuffle.
-
-    A "no" is certain. It lets a job skip a shuffle that only a hot key would need. The keys are
-    counted into a fixed number of hash buckets, so this costs a scan of those columns alone.
-    """
-    tasks = shuffle_tasks(rows.sparkSession)
-    bucket = f"pmod(hash({', '.join(keys)}), {_BUCKETS_PER_TASK * tasks})"
-    sizes = [size for _, size in aggregate(rows, [bucket], size="count(*)").collect()]
-    return max(sizes, default=0) > max(sum(sizes) / tasks, COPIES_PER_CHUNK)
-
-
-def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
-    """The non-null values that at least about one of every `one_in` rows has, from one scan."""
-    commonest, total = rows.selectExpr(f"approx_top_k({column}, {one_in:d})", "count(*)").first()
-    return [value for value, count in commonest or () if value is not None and count * one_in >= total]
-
-
-def repeat_rows(
-    rows: DataFrame, copies: str, *, spread: bool, chunk: int = COPIES_PER_CHUNK
-) -> DataFrame:
-    """Write out each row as many times as its column `copies` says, and drop that column.
-
-    Counting equal rows early and repeating them last keeps a large group of copies out of joins
-    and sorts. With `spread`, rows are cut into chunks that are shuffled, so many tasks write such
-    a group. `has_hot_key` tells whether that is needed.
-    """
-    columns = [name for name in rows.columns if name != copies]
-    chunks = rows.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {copies} - 1, {chunk:d}L)) AS _done"
-    )
-    if spread:
-        chunks = chunks.repartition(shuffle_tasks(rows.sparkSession), *columns, "_done")
-    each_copy = f"explode(sequence(1L, least({copies} - _done, {chunk:d}))) AS _copy"
-    return chunks.selectExpr("*", each_copy).drop(copies, "_done", "_copy")

@@ -81,7 +81,9 @@ def with_best_cover(
     covering = f"if({time} BETWEEN opens AND closes, value, NULL) AS value"
     crowded_blocks = crowds.count()
     if not crowded_blocks:
-        candidates = lookup(placed, pieces.hint("merge"), block).selectExpr(*points.columns, covering)
+        candidates = lookup(placed, pieces.hint("merge"), block).selectExpr(
+            *points.columns, covering
+        )
     else:
         crowds = broadcast_if_small(crowds, crowded_blocks)
         sparse = lookup(placed, lookup(pieces, crowds, block, "anti").hint("merge"), block)

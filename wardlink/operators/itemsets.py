@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from wardlink.functions.codes import is_one_of, quoted
+from wardlink.functions.vectors import constant
 from wardlink.operators.groups import aggregate, union_all
 from wardlink.operators.joins import broadcast_if_small, lookup
 from wardlink.session import small_table
@@ -31,7 +32,9 @@ def frequent_itemsets(
     A basket never lists all its subsets. It loses the items that were in no frequent set one
     level down, and it extends only those of its sets that are frequent.
     """
-    baskets = checkpointed(aggregate(baskets, ["items"], weight="count(*)")).where("size(items) > 0")
+    distinct = checkpointed(aggregate(baskets, ["items"], weight="count(*)"))
+    baskets = distinct.where("size(items) > 0")
+    # A null item in every basket counts the baskets in the same pass.
     singles = _count_items(baskets, "array_append(items, NULL)", "sum(weight)")
     total = singles.pop(None, 0)
     threshold = max(min_count, -(-total // one_in))
@@ -43,7 +46,8 @@ def frequent_itemsets(
     for size in range(2, max_size + 1):
         if len(in_play) < size:
             break
-        counts = aggregate(_candidates(baskets, size, in_play, frequent), _slots(size), n="sum(weight)")
+        candidates = _candidates(baskets, size, in_play, frequent)
+        counts = aggregate(candidates, _slots(size), n="sum(weight)")
         level = checkpointed(counts.where(f"n >= {threshold}"))
         uses = _count_items(level, f"array({', '.join(_slots(size))})", "count(*)")
         if uses:
@@ -72,18 +76,19 @@ def _candidates(
 
 
 def _report(level: DataFrame, size: int, shares: Mapping[str, float], total: int) -> DataFrame:
-    share_of = "map(" + ", ".join(f"{quoted(item)}, {share!r}D" for item, share in shares.items()) + ")"
+    entries = ", ".join(f"{quoted(item)}, {constant(share)}" for item, share in shares.items())
     items = f"array({', '.join(_slots(size))})"
     return level.selectExpr(
         f"array_join({items}, ' ') AS item_set",
         f"{size} AS set_size",
         "n AS n_baskets",
-        f"aggregate({items}, n / {total}, (lift, item) -> lift / {share_of}[item]) AS lift",
+        f"aggregate({items}, n / {total}, (lift, item) -> lift / map({entries})[item]) AS lift",
     )
 
 
 def _count_items(rows: DataFrame, items: str, measure: str) -> dict[str | None, int]:
-    return dict(aggregate(rows.selectExpr("*", f"explode({items}) AS item"), ["item"], n=measure).collect())
+    listed = rows.selectExpr("*", f"explode({items}) AS item")
+    return dict(aggregate(listed, ["item"], n=measure).collect())
 
 
 def _slots(size: int) -> list[str]:

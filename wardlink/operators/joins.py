@@ -23,9 +23,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     the join relies on its partitioning. An aggregate on the same key, before or after, breaks
     that. Joining on a hash of the key as well gives the join shuffles of its own.
     """
-    key_hash = F.hash(*keys)
-    facts = facts.withColumn("_key_hash", key_hash)
-    return rows.withColumn("_key_hash", key_hash).join(facts, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = F.expr(f"hash({', '.join(keys)})")
+    rows, facts = (side.withColumn("_key_hash", key_hash) for side in (rows, facts))
+    return rows.join(facts, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def join_within(

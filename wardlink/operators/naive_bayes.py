@@ -35,14 +35,18 @@ def predict_labels(examples: DataFrame, codes: DataFrame, key: str) -> DataFrame
     if not priors:
         return cases.selectExpr("*", "string(NULL) AS predicted")
     columns = {f"label_{number}": label for number, label in enumerate(priors)}
-    counts = {column: f"count_if(label = {quoted(label)}) + {SMOOTHING}D" for column, label in columns.items()}
+    counts = {
+        column: f"count_if(label = {quoted(label)}) + {constant(SMOOTHING)}"
+        for column, label in columns.items()
+    }
     vocabulary = checkpointed(aggregate(codes.where("label IS NOT NULL"), ["code"], **counts))
     totals = vocabulary.selectExpr(*(f"coalesce(sum({column}), 1)" for column in columns)).first()
-    evidence = aggregate(
-        lookup(codes.where("label IS NULL"), vocabulary, ["code"], "inner"),
-        [key],
-        **{column: f"sum(bigint({_UNITS} * ln({column} / {constant(total)})))" for column, total in zip(columns, totals)},
-    )
+    log_likelihoods = {
+        column: f"sum(bigint({_UNITS} * ln({column} / {constant(total)})))"
+        for column, total in zip(columns, totals)
+    }
+    known_codes = lookup(codes.where("label IS NULL"), vocabulary, ["code"], "inner")
+    evidence = aggregate(known_codes, [key], **log_likelihoods)
     scores = ", ".join(
         f"struct(coalesce({column}, 0) + {int(_UNITS * math.log(priors[label]))} AS score, "
         f"{quoted(label)} AS label)"

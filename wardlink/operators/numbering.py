@@ -61,7 +61,9 @@ def number_within(
     among_firsts = f"PARTITION BY {group}, if(_place = 1, NULL, hash({block})) ORDER BY {block}"
     return (
         rows.selectExpr(
-            "*", f"row_number() OVER ({in_block}) AS _place", f"count(*) OVER ({whole_block}) AS _size"
+            "*",
+            f"row_number() OVER ({in_block}) AS _place",
+            f"count(*) OVER ({whole_block}) AS _size",
         )
         .selectExpr("*", f"sum(_size) OVER ({among_firsts}) - _size AS _before")
         .selectExpr(*rows.columns, f"first(_before) OVER ({in_block}) + _place AS {name}")

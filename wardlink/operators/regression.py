@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlink.functions.vectors import constant, vector
+from wardlink.functions.vectors import vector
 from wardlink.operators.groups import aggregate
 from wardlink.sources.scratch import checkpointed
 
@@ -49,22 +49,23 @@ def sum_by_model(rows: DataFrame, summary: Callable[..., np.ndarray]) -> dict[in
     and use NumPy only, so that it travels with the task and they need not have this package.
     """
 
+    def as_numpy(values: pa.Array) -> np.ndarray:
+        if pa.types.is_nested(values.type):
+            return np.asarray(values.flatten()).reshape(len(values), -1)
+        return np.asarray(values)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            columns = {
-                name: np.asarray(values.flatten()).reshape(len(batch), -1)
-                if pa.types.is_nested(values.type)
-                else np.asarray(values)
-                for name, values in zip(batch.column_names, batch.columns)
-            }
+            columns = {name: as_numpy(batch[name]) for name in batch.column_names}
             models = columns.pop("model")
             for model in np.unique(models).tolist():
-                own = models == model
-                totals[model] += summary(model, **{name: values[own] for name, values in columns.items()})
+                own = {name: values[models == model] for name, values in columns.items()}
+                totals[model] += summary(model, **own)
         for model, total in totals.items():
             i, j = np.indices(total.shape).reshape(2, -1)
-            yield pa.record_batch({"model": np.full(total.size, model), "i": i, "j": j, "part": total.ravel()})
+            cells = {"model": np.full(total.size, model), "i": i, "j": j, "part": total.ravel()}
+            yield pa.record_batch(cells)
 
     parts = rows.mapInArrow(add_up, "model bigint, i bigint, j bigint, part double")
     cells = aggregate(parts, ["model", "i", "j"], total="sum(part)").toArrow().to_pandas()
@@ -80,7 +81,7 @@ def ridge(size: int, *, intercept: bool = True) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: DataFrame, terms: Sequence[str], outcome: str, model: str = "0"
+    rows: DataFrame, terms: Sequence[str], outcome: str, *, model: str = "0"
 ) -> list[Fit]:
     """Fit the 0/1 `outcome` on an intercept and the `terms`, all non-null SQL expressions.
 
@@ -88,14 +89,8 @@ def fit_logistic(
     unless every set has both outcomes, and then the list is empty.
     """
     size = len(terms) + 1
-    patterns = checkpointed(
-        aggregate(
-            rows.selectExpr(f"{model} AS model", f"{vector(['1', *terms])} AS x", f"{outcome} AS y"),
-            ["model", "x"],
-            n="count(*)",
-            events="sum(y)",
-        )
-    )
+    keys = [f"int({model}) AS model", f"{vector(['1', *terms])} AS x"]
+    patterns = checkpointed(aggregate(rows, keys, n="count(*)", events=f"sum({outcome})"))
     counts = sorted(aggregate(patterns, ["model"], n="sum(n)", events="sum(events)").collect())
     if not counts or any(count.events in (0, count.n) for count in counts):
         return []
@@ -106,7 +101,9 @@ def fit_logistic(
             log_total = np.logaddexp(0, log_odds)
             risk = np.exp(log_odds - log_total)
             curvature = (n * risk * (1 - risk))[:, None] * x
-            return x.T @ np.column_stack([curvature, n * risk - events, n * log_total - events * log_odds])
+            slope, loss = n * risk - events, n * log_total - events * log_odds
+            # The first term is 1 throughout, so the last column starts with the summed loss.
+            return x.T @ np.column_stack([curvature, slope, loss])
 
         by_model = sum_by_model(patterns, summary)
         sums = np.stack([by_model[count.model] for count in counts])
@@ -121,16 +118,6 @@ def fit_logistic(
     ]
 
 
-def probability(log_odds: str) -> str:
-    """SQL for the logistic function."""
-    return f"(1 / (1 + exp(-({log_odds}))))"
-
-
-def linear_predictor(coefficients: np.ndarray, terms: Sequence[str]) -> str:
-    """SQL for the intercept plus each term times its coefficient."""
-    return " + ".join(f"{constant(b)} * ({term})" for b, term in zip(coefficients, ["1", *terms], strict=True))
-
-
 def minimise(
     derivatives: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

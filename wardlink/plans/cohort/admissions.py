@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.codes import is_one_of, split_codes
 from wardlink.functions.patients import SEX_FEMALE, died_within
-from wardlink.operators.groups import aggregate, has_hot_key, repeat_rows
+from wardlink.operators.groups import aggregate, stack
 from wardlink.operators.joins import lookup
 from wardlink.operators.numbering import number_rows
+from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.plans.cohort.deaths import DEATH_DAY
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 # Hospital codes of the tertiary centres.
@@ -83,7 +84,9 @@ def admission_descriptives(
     contradictory death dates stay visible.
     """
     death_rows = read_register(spark, source, "dors")
-    deaths = aggregate(death_rows, ["lopnr", f"bigint({DEATH_DAY}) AS death_day"], copies="count(*)")
+    deaths = aggregate(
+        death_rows, ["lopnr", f"bigint({DEATH_DAY}) AS death_day"], copies="count(*)"
+    )
     outcomes = lookup(numbered_admissions(spark, source, study), deaths, ["lopnr"]).selectExpr(
         "hadm_id",
         "alder AS age",
@@ -93,17 +96,15 @@ def admission_descriptives(
         "coalesce(copies, 1) AS copies",
     )
     outcomes = repeat_rows(outcomes, "copies", spread=has_hot_key(death_rows, ["lopnr"]))
-    return with_center_name(outcomes, read_register(spark, source, "hospitals")).selectExpr(
+    return with_center_name(outcomes, hospital_list(spark, source)).selectExpr(
         "hadm_id", "age", "par_tertiary_center", "sex_female", *mortality_flags(study), "days_alive"
     )
 
 
 def with_center_name(admissions: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Add `par_tertiary_center`: the name of the hospital's centre, or else the hospital code."""
-    # Hospital codes are unique and have five digits, so the list is at most 100,000 short rows.
-    centers = F.broadcast(hospitals.select("sjukhus", "center_name"))
     return (
-        admissions.join(centers, "sjukhus", "left")
+        admissions.join(hospitals.select("sjukhus", "center_name"), "sjukhus", "left")
         .selectExpr("*", "coalesce(center_name, sjukhus) AS par_tertiary_center")
         .drop("center_name")
     )
@@ -120,9 +121,10 @@ def admission_codes(spark: SparkSession, source: Source) -> DataFrame:
     `code_no` is the code's place in its list; diagnosis 1 is the primary diagnosis.
     """
     admission = ("lopnr", "indatum", "sjukhus")
+    lists = stack([("'diagnosis'", "diagnos"), ("'procedure'", "op")], "code_kind", "list")
     return (
         read_register(spark, source, "par")
-        .selectExpr(*admission, "stack(2, 'diagnosis', diagnos, 'procedure', op) AS (code_kind, list)")
+        .selectExpr(*admission, lists)
         .selectExpr(*admission, "code_kind", f"posexplode({split_codes('list')}) AS (place, code)")
         .selectExpr(*admission, "code_kind", "place + 1 AS code_no", "code")
     )

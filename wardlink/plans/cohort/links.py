@@ -6,37 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.functions.dates import utc_day
 from wardlink.functions.diagnosis import UNCLASSIFIED, dx_rank
 from wardlink.operators.groups import first_per_key
 from wardlink.operators.joins import join_within
 from wardlink.operators.numbering import number_within
 from wardlink.plans.cohort.admissions import ORDER_WITHIN_DAY, study_admissions, with_order_columns
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.sources.registers import Source, read_register
+from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS, study_unit_stays
+from wardlink.sources.registers import Source
 from wardlink.study import NEURO_STUDY, Study, TiePolicy
 
-START_DAY = utc_day("inskrtidpunkt")
-
-STAY_COLUMNS = ("vtfid_lopnr", "lopnr", "inskrtidpunkt", "utskrtidpunkt", "avdnamn")
 LINK_COLUMNS = ("vtfid_lopnr", "hadm_id", *STAY_COLUMNS[1:], "indatum", "utdatum", "mvo", "sjukhus")
 
 # The most links of one stay that are sorted together.
 IDS_PER_BLOCK = 65_536
 
 
-def study_unit_stays(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
-    """Number, patient, times and unit of every stay in a study unit."""
-    stays = read_register(spark, source, "sir_basdata")
-    return stays.where(study.in_study_unit()).select(*STAY_COLUMNS)
-
-
 def link(
     stays: DataFrame, admissions: DataFrame, study: Study, keys: Sequence[str] = ("lopnr",)
 ) -> DataFrame:
     """Pair each stay with its patient's admissions that start within the study's day window.
 
-    The result has the columns of both and the stay's `start_day`. Either may be a stream.
+    The result has the columns of both and the stay's `start_day`. Both may be streams, and `keys`
+    may add a salt to the patient number.
     """
     stays = stays.selectExpr("*", f"{START_DAY} AS start_day")
     return join_within(admissions, stays, keys, ("indatum", "start_day"), study.link_days)
@@ -46,7 +38,9 @@ def without_links(stays: DataFrame, admissions: DataFrame, study: Study) -> Data
     """The stays for which `link` finds no admission."""
     days = admissions.select("lopnr", "indatum").distinct()
     dated = stays.selectExpr("*", f"{START_DAY} AS start_day")
-    unlinked = join_within(dated, days, ["lopnr"], ("start_day", "indatum"), study.link_days, "anti")
+    unlinked = join_within(
+        dated, days, ["lopnr"], ("start_day", "indatum"), study.link_days, "anti"
+    )
     return unlinked.drop("start_day")
 
 
@@ -104,7 +98,8 @@ def best_admission_per_day(classified: DataFrame, keep: Sequence[str] = ()) -> D
     """
     day, result = ["lopnr", "indatum"], ["dx_rank", "dx_group", *keep]
     ties = ["hadm_id"] if "hadm_id" in keep else ORDER_WITHIN_DAY
-    candidates = with_order_columns(_ranked(classified)).select(*dict.fromkeys([*day, *result, *ties]))
+    needed = dict.fromkeys([*day, *result, *ties])
+    candidates = with_order_columns(_ranked(classified)).select(*needed)
     return first_per_key(candidates, day, ["dx_rank", *ties]).select(*day, *result)
 
 

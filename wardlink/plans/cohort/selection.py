@@ -11,9 +11,10 @@ from wardlink.operators.groups import first_per_key
 from wardlink.plans.cohort.admissions import mortality_flags, with_center_name
 from wardlink.plans.cohort.deaths import first_deaths
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import STAY_COLUMNS, best_admission_per_day, link, study_unit_stays
+from wardlink.plans.cohort.links import best_admission_per_day, link
+from wardlink.plans.cohort.stays import STAY_COLUMNS, study_unit_stays
 from wardlink.plans.icu.variables import STAY_VARIABLES, with_stay_variables
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 _INDEX_STAY = ("lopnr", "vtfid_lopnr", "hadm_id", "sir_adm_time")
@@ -97,7 +98,7 @@ def cohort_summary(spark: SparkSession, source: Source, study: Study = NEURO_STU
     Where the death register has several dates for a patient, the earliest counts.
     """
     patients = cohort_patients(spark, source, study, STAY_VARIABLES, with_ids=True)
-    return with_center_name(patients, read_register(spark, source, "hospitals")).selectExpr(
+    return with_center_name(patients, hospital_list(spark, source)).selectExpr(
         "lopnr",
         "vtfid_lopnr",
         "hadm_id",

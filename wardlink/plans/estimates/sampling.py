@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions.dates import year_of
-from wardlink.functions.draws import lottery_number, uniform, unit_poisson
+from wardlink.functions.draws import lottery_number
 from wardlink.functions.patients import SEX_FEMALE
+from wardlink.operators.bootstrap import bootstrap_means
 from wardlink.operators.groups import aggregate, first_per_key
 from wardlink.operators.joins import lookup
 from wardlink.operators.numbering import number_rows
@@ -17,7 +18,6 @@ from wardlink.plans.cohort.admissions import (
 )
 from wardlink.plans.cohort.diagnoses import admission_dx_groups
 from wardlink.plans.cohort.selection import cohort_patients
-from wardlink.session import shuffle_tasks
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
@@ -52,7 +52,11 @@ def chart_review_sample(
 
 
 def matched_controls(
-    spark: SparkSession, source: Source, study: Study = NEURO_STUDY, per_case: int = 3, seed: int = 1
+    spark: SparkSession,
+    source: Source,
+    study: Study = NEURO_STUDY,
+    per_case: int = 3,
+    seed: int = 1,
 ) -> DataFrame:
     """Up to `per_case` controls for each cohort patient, matched on sex, age decade and year.
 
@@ -63,20 +67,19 @@ def matched_controls(
     cases = cohort_patients(spark, source, study).selectExpr(
         "lopnr", *_stratum("sex_female", "age", "par_adm_date"), "true AS is_case", "0L AS lot"
     )
-    admissions = eligible_admissions(spark, source, study).where("lopnr IS NOT NULL")
-    icu_patients = read_register(spark, source, "sir_basdata").select("lopnr").distinct()
-    controls = (
-        first_per_key(with_order_columns(admissions), ["lopnr"], ADMISSION_ORDER[1:])
-        .join(icu_patients, "lopnr", "anti")
-        .selectExpr(
-            "lopnr",
-            *_stratum(SEX_FEMALE, "alder", "indatum"),
-            "false AS is_case",
-            f"{lottery_number(seed, 'lopnr')} AS lot",
-        )
+    controls = _possible_controls(spark, source, study).selectExpr(
+        "*", "false AS is_case", f"{lottery_number(seed, 'lopnr')} AS lot"
+    )
+    # Everyone gets a seat in one row: a stratum's controls in random order, then its cases.
+    seating = [*_STRATUM, "is_case", "lot", "lopnr"]
+    people = number_rows(cases.unionByName(controls), seating, "seat")
+    strata = aggregate(
+        people,
+        _STRATUM,
+        first_seat="min(seat)",
+        n_controls="count_if(NOT is_case)",
+        n_cases="count_if(is_case)",
     )
-    people = number_rows(cases.unionByName(controls), [*_STRATUM, "is_case", "lot", "lopnr"], "seat")
-    strata = aggregate(people, _STRATUM, first_seat="min(seat)", n_controls="count_if(NOT is_case)", n_cases="count_if(is_case)")
     dealt = (
         lookup(people.where("NOT is_case"), strata, _STRATUM, "inner")
         .selectExpr("*", "seat - first_seat AS card")
@@ -92,6 +95,16 @@ def matched_controls(
     return seated_cases.join(dealt, "seat").drop("seat")
 
 
+def _possible_controls(spark: SparkSession, source: Source, study: Study) -> DataFrame:
+    admissions = eligible_admissions(spark, source, study).where("lopnr IS NOT NULL")
+    icu_patients = read_register(spark, source, "sir_basdata").select("lopnr").distinct()
+    return (
+        first_per_key(with_order_columns(admissions), ["lopnr"], ADMISSION_ORDER[1:])
+        .join(icu_patients, "lopnr", "anti")
+        .selectExpr("lopnr", *_stratum(SEX_FEMALE, "alder", "indatum"))
+    )
+
+
 def _stratum(sex_female: str, age: str, day: str) -> list[str]:
     values = (sex_female, f"int(floor({age} / 10))", year_of(day))
     return [f"{value} AS {name}" for value, name in zip(values, _STRATUM)]
@@ -106,38 +119,16 @@ def bootstrap_stay_length_intervals(
 ) -> DataFrame:
     """Each diagnosis group's mean length of index stay, with a 95% bootstrap interval.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): each patient enters a resample a
-    Poisson number of times. Patients draw independently of each other, so resamples are summed
-    where the patients lie and no group is gathered.
+    Lengths of stay are far from normal, so the interval comes from the percentiles of the
+    resampled means and not from their standard error. Negative lengths are left out.
     """
-    patients = cohort_patients(spark, source, study, ["sir_total_time"])
-    patients = patients.where("sir_total_time >= 0").select("lopnr", "dx_group", "sir_total_time")
-    # The cohort is small for the work that follows, so it is spread over more tasks than Spark
-    # would choose. Resample 0 is the cohort itself.
-    draws = (
-        patients.repartition(shuffle_tasks(spark), "lopnr", "dx_group")
-        .selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
-        .selectExpr("*", f"{uniform(seed, 'lopnr', 'resample')} AS chance")
-        .selectExpr("*", f"if(resample = 0, 1, {unit_poisson('chance')}) AS times")
-    )
-    means = aggregate(
-        draws,
-        ["dx_group", "resample"],
-        size="sum(times)",
-        mean="try_divide(sum(bigint(times) * sir_total_time), sum(times))",
-    )
-    # Sorted, so that not even the rounding depends on the order in which the means arrive.
-    groups = aggregate(
-        means,
-        ["dx_group"],
-        n_patients="min_by(size, resample)",
-        mean_minutes="min_by(mean, resample)",
-        means="sort_array(collect_list(mean) FILTER (WHERE resample > 0))",
-    )
+    cohort = cohort_patients(spark, source, study, ["sir_total_time"])
+    patients = cohort.where("sir_total_time >= 0")
+    groups = bootstrap_means(patients, "dx_group", "sir_total_time", resamples=resamples, seed=seed)
     return aggregate(
-        groups.selectExpr("*", "explode_outer(means) AS mean"),
-        ["dx_group", "n_patients", "mean_minutes"],
-        std_error="stddev(mean)",
-        ci_low="percentile(mean, 0.025)",
-        ci_high="percentile(mean, 0.975)",
+        groups.selectExpr("*", "explode(resampled_means) AS resampled"),
+        ["dx_group", "size AS n_patients", "mean AS mean_minutes"],
+        std_error="stddev(resampled)",
+        ci_low="percentile(resampled, 0.025)",
+        ci_high="percentile(resampled, 0.975)",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.dates import year_of
 from wardlink.operators.groups import TOTAL, aggregate, stack
 from wardlink.plans.cohort.admissions import admission_codes, eligible_admissions
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.sources.store import TableStore
 from wardlink.study import NEURO_STUDY, Study
 
@@ -33,11 +33,9 @@ MERGE_GROUPS = 256
 
 def patient_sketches(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """Per listed hospital and year, the eligible admissions and a sketch of their patients."""
-    # Hospital codes are unique and have five digits, so the list is at most 100,000 short rows.
-    listed = F.broadcast(read_register(spark, source, "hospitals").select("sjukhus"))
     admissions = eligible_admissions(spark, source, study).where("lopnr IS NOT NULL")
     return aggregate(
-        admissions.join(listed, "sjukhus", "semi"),
+        admissions.join(hospital_list(spark, source), "sjukhus", "semi"),
         ["sjukhus", f"string({year_of('indatum')}) AS adm_year"],
         admissions="count(*)",
         patients=f"hll_sketch_agg(lopnr, {HLL_BUCKET_BITS})",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.operators.groups import has_hot_key, repeat_rows
+from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.plans.icu.variables import STAY_VARIABLES, with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study

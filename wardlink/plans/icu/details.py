@@ -63,18 +63,18 @@ def procedure_findings(procedures: DataFrame) -> DataFrame:
         "respiratory_procedure": severity.RESPIRATORY_PROCEDURES,
         "circulatory_procedure": severity.CIRCULATORY_PROCEDURES,
     }
-    return _findings(procedures, {kind: is_one_of("kvakod", codes) for kind, codes in kinds.items()})
+    tests = {kind: is_one_of("kvakod", codes) for kind, codes in kinds.items()}
+    return _findings(procedures, tests)
 
 
 def diagnosis_findings(diagnoses: DataFrame) -> DataFrame:
-    """Which kinds of diagnosis a stay had. Codes match by their start, in either case."""
+    """Which kinds of diagnosis a stay had. Codes match by their start, in either ASCII case."""
     kinds = {
         "respiratory_diagnosis": severity.RESPIRATORY_DIAGNOSES,
         "circulatory_diagnosis": severity.CIRCULATORY_DIAGNOSES,
     }
-    return _findings(
-        diagnoses, {kind: f"icd10 RLIKE '(?i)^({'|'.join(codes)})'" for kind, codes in kinds.items()}
-    )
+    tests = {kind: f"icd10 RLIKE '(?i)^({'|'.join(codes)})'" for kind, codes in kinds.items()}
+    return _findings(diagnoses, tests)
 
 
 def _findings(rows: DataFrame, tests: dict[str, str]) -> DataFrame:

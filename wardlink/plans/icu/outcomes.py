@@ -10,7 +10,7 @@ from wardlink.operators.groups import aggregate, stack
 from wardlink.operators.intervals import with_count_in_window
 from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.deaths import first_deaths
-from wardlink.plans.cohort.links import START_DAY
+from wardlink.plans.cohort.stays import START_DAY, traceable_stays
 from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
@@ -30,12 +30,6 @@ SCORE_DIRECTIONS = {
 }
 
 
-def traceable_stays(spark: SparkSession, source: Source) -> DataFrame:
-    """The stays that can be followed over time: those with a patient and a real start."""
-    stays = read_register(spark, source, "sir_basdata")
-    return stays.where("lopnr IS NOT NULL AND inskrtidpunkt > 0")
-
-
 def stays_with_deaths(spark: SparkSession, source: Source) -> DataFrame:
     """The traceable stays with `start_year`, `death_day`, `days_to_death` and `died_30d`."""
     deaths = first_deaths(read_register(spark, source, "dors"))
@@ -70,7 +64,9 @@ def stay_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 def live_discharges(spark: SparkSession, source: Source) -> DataFrame:
     """Stays with a plausible end that the patient outlived, with `end_day` and their outcomes."""
-    stays = stays_with_deaths(spark, source).selectExpr("*", f"{utc_day('utskrtidpunkt')} AS end_day")
+    stays = stays_with_deaths(spark, source).selectExpr(
+        "*", f"{utc_day('utskrtidpunkt')} AS end_day"
+    )
     alive = stays.where("utskrtidpunkt >= inskrtidpunkt AND (death_day > end_day) IS NOT FALSE")
     return with_early_return(spark, source, alive)
 
@@ -127,7 +123,9 @@ def severity_score_discrimination(spark: SparkSession, source: Source) -> DataFr
     The area is the share of pairs of a death and a survivor in which the death scored worse, ties
     counting half. The pairs are counted from the scores' histograms and never formed.
     """
-    stays = with_stay_variables(spark, source, stays_with_deaths(spark, source), [*SCORE_DIRECTIONS])
+    stays = with_stay_variables(
+        spark, source, stays_with_deaths(spark, source), [*SCORE_DIRECTIONS]
+    )
     scores = [(f"'{name}'", f"{sign}L * {name}") for name, sign in SCORE_DIRECTIONS.items()]
     stacked = stays.selectExpr("start_year", "died_30d", stack(scores, "score_name", "severity"))
     histogram = aggregate(

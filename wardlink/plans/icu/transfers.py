@@ -8,7 +8,8 @@ from wardlink.functions.dates import HOUR
 from wardlink.operators.chains import trace_to_roots
 from wardlink.operators.intervals import with_best_cover
 from wardlink.operators.joins import lookup
-from wardlink.plans.icu.outcomes import TRANSFER_SECONDS, traceable_stays
+from wardlink.plans.cohort.stays import traceable_stays
+from wardlink.plans.icu.outcomes import TRANSFER_SECONDS
 from wardlink.sources.registers import Source
 
 # The receiving unit may register a patient this long before the sending unit signs them out.
@@ -39,7 +40,8 @@ def icu_transfer_chains(spark: SparkSession, source: Source) -> DataFrame:
     )
     chains = trace_to_roots(transfers).withColumnRenamed("node", "vtfid_lopnr")
     first_units = stays.selectExpr("vtfid_lopnr AS root", "avdnamn AS root_unit")
-    return stays.join(lookup(chains, first_units, ["root"], "inner"), "vtfid_lopnr", "left").selectExpr(
+    courses = lookup(chains, first_units, ["root"], "inner")
+    return stays.join(courses, "vtfid_lopnr", "left").selectExpr(
         "vtfid_lopnr",
         "parent AS previous_stay",
         "coalesce(root, vtfid_lopnr) AS first_stay",

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.functions.vectors import constant, vector
+from wardlink.functions.vectors import constant, linear_predictor, probability, vector
 from wardlink.operators.clustering import assign_clusters, standardised
 from wardlink.operators.groups import stack
-from wardlink.operators.regression import (
-    fit_logistic,
-    linear_predictor,
-    probability,
-    ridge,
-    sum_by_model,
-)
+from wardlink.operators.regression import fit_logistic, ridge, sum_by_model
 from wardlink.plans.icu.details import arrival_assessment
 from wardlink.plans.icu.outcomes import stays_with_deaths
-from wardlink.plans.models.features import VITAL_SIGNS, arrival_terms
+from wardlink.plans.models.features import VITAL_SIGNS, Term, arrival_terms
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 
@@ -28,53 +24,69 @@ def mortality_risk_scores(spark: SparkSession, source: Source, from_year: int =
     A logistic regression on the arrival measurements is trained on the earlier stays only.
     """
     assessments = arrival_assessment(read_register(spark, source, "sir_saps3"))
-    stays = stays_with_deaths(spark, source).join(assessments.where("saps3_score IS NOT NULL"), "vtfid_lopnr")
-    earlier = stays.where(f"start_year < {from_year:d}")
+    scored = assessments.where("saps3_score IS NOT NULL")
+    stays = stays_with_deaths(spark, source).join(scored, "vtfid_lopnr")
+    risk = _learn_risk(stays.where(f"start_year < {from_year:d}"))
+    later = stays.where(f"start_year >= {from_year:d}")
+    return later.selectExpr("vtfid_lopnr", "died_30d", f"{risk} AS risk")
+
+
+def _learn_risk(stays: DataFrame) -> str:
     terms = [term.sql for term in arrival_terms()]
-    fits = fit_logistic(earlier, terms, "died_30d")
+    fits = fit_logistic(stays, terms, "died_30d")
     if fits:
-        risk = probability(linear_predictor(fits[0].coefficients, terms))
-    else:
-        # The earlier stays all ended alike, or there are none: only their death rate can be learned.
-        risk = constant(earlier.selectExpr("(count_if(died_30d = 1) + 1) / (count(*) + 2)").first()[0])
-    return stays.where(f"start_year >= {from_year:d}").selectExpr("vtfid_lopnr", "died_30d", f"{risk} AS risk")
+        return probability(linear_predictor(fits[0].coefficients, terms))
+    # The stays all ended alike, or there are none. Only a smoothed death rate can be learned.
+    deaths, total = stays.selectExpr("count_if(died_30d = 1)", "count(*)").first()
+    return constant((deaths + 1) / (total + 2))
 
 
 def saps_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """Each stay's four vital signs: `observed`, `predicted` from its other measurements, `filled`.
 
-    Each sign has a linear regression on the stays where it is known. Summing the stays by which
-    signs they have lets one pass serve all four. Predictions stay within the observed range.
+    Each sign has a linear regression on the stays where it is known. Predictions stay within the
+    observed range, and are null only for a sign that was never observed.
     """
     terms = {f"term_{index}": term for index, term in enumerate(arrival_terms())}
     assessments = checkpointed(arrival_assessment(read_register(spark, source, "sir_saps3")))
     stays = assessments.selectExpr("*", *(f"{term.sql} AS {name}" for name, term in terms.items()))
-    known_signs = " + ".join(f"if({sign} IS NULL, 0, {1 << n})" for n, sign in enumerate(VITAL_SIGNS))
-    sums_by_known = sum_by_model(
-        stays.selectExpr(
-            f"{known_signs} AS model",
-            f"{vector(['1', *terms])} AS x",
-            f"{vector(f'coalesce({sign}, 0)' for sign in VITAL_SIGNS)} AS y",
-        ),
-        lambda model, x, y: x.T @ np.hstack([y, x]),
-    )
-    ranges = assessments.selectExpr(*(f"struct(min({s}), max({s}))" for s in VITAL_SIGNS)).first()
+    estimates = _regress_vital_signs(stays, terms)
+    ranges = stays.selectExpr(
+        *(f"struct(min({sign}), max({sign}))" for sign in VITAL_SIGNS)
+    ).first()
+    rows = []
+    for sign, (low, high) in zip(VITAL_SIGNS, ranges):
+        predicted = "double(NULL)"
+        if sign in estimates:
+            predicted = f"least(greatest({estimates[sign]}, {constant(low)}), {constant(high)})"
+        rows.append((f"'{sign}'", f"double({sign})", predicted))
+    signs = stays.selectExpr("vtfid_lopnr", stack(rows, "variable_name", "observed", "predicted"))
+    return signs.selectExpr("*", "coalesce(observed, predicted) AS filled")
 
-    def predicted(number: int, sign: str) -> str:
-        low, high = ranges[number]
-        if low is None:
-            return "double(NULL)"
-        sums = sum(part for known, part in sums_by_known.items() if known >> number & 1)
-        with_signs, with_terms = np.hsplit(sums, [len(VITAL_SIGNS)])
-        others = [name for name, term in terms.items() if term.measurement != sign]
-        used = np.array([True, *(name in others for name in terms)])
-        coefficients = np.linalg.solve(with_terms[used][:, used] + ridge(used.sum()), with_signs[used, number])
-        return f"least(greatest({linear_predictor(coefficients, others)}, {constant(low)}), {constant(high)})"
 
-    rows = [(f"'{sign}'", f"double({sign})", predicted(n, sign)) for n, sign in enumerate(VITAL_SIGNS)]
-    return stays.selectExpr(
-        "vtfid_lopnr", stack(rows, "variable_name", "observed", "predicted")
-    ).selectExpr("*", "coalesce(observed, predicted) AS filled")
+def _regress_vital_signs(stays: DataFrame, terms: Mapping[str, Term]) -> dict[str, str]:
+    """SQL that estimates each observed sign from those of the columns `terms` that do not read it.
+
+    The stays are summed by which signs they have, one bit per sign, so one pass serves all four.
+    """
+    bits = {sign: 1 << number for number, sign in enumerate(VITAL_SIGNS)}
+    design = stays.selectExpr(
+        " + ".join(f"if({sign} IS NULL, 0, {bit})" for sign, bit in bits.items()) + " AS model",
+        vector(["1", *terms]) + " AS x",
+        vector(f"coalesce({sign}, 0)" for sign in VITAL_SIGNS) + " AS y",
+    )
+    sums = sum_by_model(design, lambda model, x, y: x.T @ np.hstack([y, x]))
+    estimates = {}
+    for number, sign in enumerate(VITAL_SIGNS):
+        parts = [part for known, part in sums.items() if known & bits[sign]]
+        if parts:
+            with_signs, with_terms = np.hsplit(sum(parts), [len(VITAL_SIGNS)])
+            others = [name for name, term in terms.items() if term.measurement != sign]
+            used = np.array([True, *(name in others for name in terms)])
+            normal_matrix = with_terms[np.ix_(used, used)] + ridge(used.sum())
+            coefficients = np.linalg.solve(normal_matrix, with_signs[used, number])
+            estimates[sign] = linear_predictor(coefficients, others)
+    return estimates
 
 
 def physiology_clusters(
@@ -87,4 +99,5 @@ def physiology_clusters(
     measurements = [*VITAL_SIGNS, "saps3_score"]
     assessments = read_register(spark, source, "sir_saps3").select("vtfid_lopnr", *measurements)
     stays = standardised(checkpointed(assessments.dropna().distinct()), measurements)
-    return assign_clusters(stays, measurements, clusters, seed).select("vtfid_lopnr", "cluster_no", "distance")
+    clustered = assign_clusters(stays, measurements, clusters, seed)
+    return clustered.select("vtfid_lopnr", "cluster_no", "distance")

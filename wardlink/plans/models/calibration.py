@@ -54,7 +54,9 @@ def rake(
     for _ in range(sweeps):
         for axis in range(len(values)):
             target = _margin(reachable, axis)
-            current = _margin({cell: sample[cell] * weight for cell, weight in weights.items()}, axis)
+            current = _margin(
+                {cell: sample[cell] * weight for cell, weight in weights.items()}, axis
+            )
             for cell in weights:
                 if current[cell[axis]]:
                     weights[cell] *= target[cell[axis]] / current[cell[axis]]

@@ -11,13 +11,8 @@ from wardlink.operators.joins import lookup
 from wardlink.operators.naive_bayes import predict_labels
 from wardlink.plans.cohort.admissions import study_admissions
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import (
-    START_DAY,
-    best_admission_per_day,
-    best_links,
-    study_unit_stays,
-    without_links,
-)
+from wardlink.plans.cohort.links import best_admission_per_day, best_links, without_links
+from wardlink.plans.cohort.stays import START_DAY, study_unit_stays
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 from wardlink.study import NEURO_STUDY, Study
@@ -43,7 +38,9 @@ def dx_group_prediction(
     unlinked = without_links(stays, study_admissions(spark, source, study), study)
     examples = checkpointed(union_all([labelled, unlinked.select("vtfid_lopnr")]))
     entries = union_all(
-        read_register(spark, source, table).selectExpr("vtfid_lopnr", f"{kind} AS kind", f"{column} AS text")
+        read_register(spark, source, table).selectExpr(
+            "vtfid_lopnr", f"{kind} AS kind", f"{column} AS text"
+        )
         for kind, (table, column) in enumerate(_CODE_COLUMNS.items())
     )
     codes = checkpointed(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions.diagnosis import DX_RULES
 from wardlink.functions.patients import MAX_PLAUSIBLE_AGE, died_within
+from wardlink.functions.vectors import linear_predictor, probability
 from wardlink.operators.cox import fit_cox
 from wardlink.operators.groups import aggregate
-from wardlink.operators.regression import fit_logistic, linear_predictor, probability
+from wardlink.operators.regression import fit_logistic
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.plans.icu.outcomes import live_discharges
 from wardlink.plans.icu.variables import with_stay_variables
@@ -65,7 +66,9 @@ def mortality_odds_model(
         for fit in fit_logistic(patients, list(terms.values()), DIED_IN_30_DAYS)
         for term, coefficient in zip(terms, fit.coefficients[1:])
     ]
-    return small_table(spark, rows, "term string, odds_ratio double, n_patients bigint, n_deaths bigint")
+    return small_table(
+        spark, rows, "term string, odds_ratio double, n_patients bigint, n_deaths bigint"
+    )
 
 
 def survival_hazard_model(
@@ -78,10 +81,14 @@ def survival_hazard_model(
     cohort = cohort_patients(spark, source, study, ["saps_total_score", "any_amv", "dnr"])
     patients = with_follow_up(cohort.where(_COMPLETE_CASE), study)
     terms = CASE_MIX_TERMS | {"dnr": "dnr"}
-    fit = fit_cox(patients, list(terms.values()), stratum="dx_group", time="time_days", event="died")
+    fit = fit_cox(
+        patients, list(terms.values()), stratum="dx_group", time="time_days", event="died"
+    )
     ratios = zip(terms, np.exp(fit.coefficients)) if fit else ()
     rows = [(term, ratio, fit.n_rows, fit.n_events) for term, ratio in ratios]
-    return small_table(spark, rows, "term string, hazard_ratio double, n_patients bigint, n_deaths bigint")
+    return small_table(
+        spark, rows, "term string, hazard_ratio double, n_patients bigint, n_deaths bigint"
+    )
 
 
 def after_hours_weighted_effect(
@@ -101,8 +108,8 @@ def after_hours_weighted_effect(
     )
     terms = ["saps_total_score / 10", *_DISCHARGE_FLAGS]
     fits = fit_logistic(stays, terms, "afterhours")
-    propensity = probability(linear_predictor(fits[0].coefficients, terms)) if fits else "double(NULL)"
-    weighted = stays.selectExpr("*", f"abs(afterhours - {propensity}) AS weight")
+    log_odds = linear_predictor(fits[0].coefficients, terms) if fits else "double(NULL)"
+    weighted = stays.selectExpr("*", f"abs(afterhours - {probability(log_odds)}) AS weight")
     return aggregate(
         weighted.where("weight IS NOT NULL"),
         ["afterhours"],

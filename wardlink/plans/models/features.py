@@ -41,7 +41,8 @@ def value_and_gap(measurement: str, plausible: tuple[float, float]) -> tuple[str
     """Two non-null terms: the scaled value or 0, and a flag for an unknown or implausible one."""
     low, high = plausible
     usable = f"({measurement} >= {low} AND {measurement} <= {high})"
-    scaled = f"(coalesce({measurement}, 0) - {(low + high) / 2}D) * {2 * _HALF_WIDTH / (high - low)}D"
+    middle, factor = (low + high) / 2, 2 * _HALF_WIDTH / (high - low)
+    scaled = f"(coalesce({measurement}, 0) - {middle}D) * {factor}D"
     return f"if({usable}, {scaled}, 0D)", f"if({usable}, 0D, 1D)"
 
 

@@ -50,7 +50,9 @@ def multiply_imputed_mortality_odds(
     daily = ("sofa_worst_gcs", "sofa_worst_rls85", "sofa_high_norepi_dose")
     cohort = cohort_patients(spark, source, study, ["saps_total_score", "any_amv", *daily])
     patients = checkpointed(cohort.where(f"age <= {MAX_PLAUSIBLE_AGE}"))
-    groups, n_scored = patients.selectExpr("collect_set(dx_group)", "count(saps_total_score)").first()
+    groups, n_scored = patients.selectExpr(
+        "collect_set(dx_group)", "count(saps_total_score)"
+    ).first()
     terms = mortality_terms(groups)
     fits = []
     if n_scored >= 2:

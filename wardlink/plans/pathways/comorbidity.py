@@ -9,8 +9,7 @@ from wardlink.functions.codes import split_categories, split_codes
 from wardlink.operators.groups import aggregate
 from wardlink.operators.itemsets import frequent_itemsets
 from wardlink.operators.joins import broadcast_if_small, lookup
-from wardlink.plans.cohort.links import START_DAY
-from wardlink.plans.icu.outcomes import traceable_stays
+from wardlink.plans.cohort.stays import START_DAY, traceable_stays
 from wardlink.sources.registers import Source, read_register
 
 
@@ -19,7 +18,9 @@ def match_code_lists(codes: DataFrame, code_lists: DataFrame) -> DataFrame:
 
     The join is on the first characters, as many as the shortest prefix has.
     """
-    entries, shortest = code_lists.selectExpr("count(*)", "coalesce(min(length(code_prefix)), 0)").first()
+    entries, shortest = code_lists.selectExpr(
+        "count(*)", "coalesce(min(length(code_prefix)), 0)"
+    ).first()
     same_start = f"hash(left(code, {shortest})) = hash(left(code_prefix, {shortest}))"
     matches = F.expr(f"{same_start} AND startswith(code, code_prefix)")
     return codes.join(broadcast_if_small(code_lists, entries), matches)
@@ -58,7 +59,9 @@ def comorbidity_lookback(spark: SparkSession, source: Source, days: int = 1825)
     last_of_list = "finding.list_name IS DISTINCT FROM get(found, place + 1).list_name"
     return (
         lookup(stays, histories, ["lopnr"])
-        .selectExpr("vtfid_lopnr", f"filter(coalesce(history, array()), finding -> {in_look_back}) AS found")
+        .selectExpr(
+            "vtfid_lopnr", f"filter(coalesce(history, array()), finding -> {in_look_back}) AS found"
+        )
         .selectExpr("vtfid_lopnr", f"filter(found, (finding, place) -> {last_of_list}) AS scored")
         .selectExpr(
             "vtfid_lopnr",

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlink.functions.dates import year_of
 from wardlink.operators.groups import aggregate, with_previous
 from wardlink.operators.intervals import with_count_in_window
 from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.selection import cohort_patients
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 # An admission up to this many days after a discharge continues the same care.
@@ -29,9 +28,9 @@ def care_episodes(spark: SparkSession, source: Source) -> DataFrame:
     Repeated rows count once. Admissions are summed per starting day first, so the ordered pass
     sees no more rows of a patient than the calendar has days.
     """
-    admissions = read_register(spark, source, "par").where("lopnr IS NOT NULL AND indatum IS NOT NULL")
+    admissions = read_register(spark, source, "par")
     days = aggregate(
-        admissions.distinct(),
+        admissions.where("lopnr IS NOT NULL AND indatum IS NOT NULL").distinct(),
         ["lopnr", "indatum"],
         until=f"max({_LAST_DAY})",
         admissions="count(*)",
@@ -61,14 +60,12 @@ def hospital_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
     A transfer is a visit that starts at another hospital on the day the patient's previous visit
     ended, or on the next. Of visits with the same dates, those at a tertiary centre come last.
     """
-    # Hospital codes are unique and have five digits, so the list is at most 100,000 short rows.
-    hospitals = F.broadcast(read_register(spark, source, "hospitals"))
     visits = (
         read_register(spark, source, "par")
         .where("lopnr IS NOT NULL AND utdatum >= indatum")
         .select("lopnr", "sjukhus", "indatum", "utdatum")
         .distinct()
-        .join(hospitals, "sjukhus")
+        .join(hospital_list(spark, source), "sjukhus")
     )
     moves = with_previous(
         visits,
@@ -150,7 +147,8 @@ def days_alive_out_of_hospital(
         f"& ~{_days_before('enters', first)}))"
         for first in range(0, horizon, _MASK_DAYS)
     )
-    return aggregate(spells, ["lopnr", "dx_group", "days_lived"], days_in_hospital=covered).selectExpr(
+    totals = aggregate(spells, ["lopnr", "dx_group", "days_lived"], days_in_hospital=covered)
+    return totals.selectExpr(
         "lopnr",
         "dx_group",
         f"{horizon:d} - days_lived AS days_dead",

@@ -15,7 +15,8 @@ from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within, lookup
 from wardlink.plans.cohort.admissions import eligible_admissions, study_admissions
 from wardlink.plans.cohort.diagnoses import classified_admissions
-from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, study_unit_stays, without_links
+from wardlink.plans.cohort.links import best_admission_per_day, without_links
+from wardlink.plans.cohort.stays import START_DAY, study_unit_stays
 from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study, TiePolicy
@@ -43,14 +44,16 @@ def cohort_attrition(spark: SparkSession, source: Source, study: Study = NEURO_S
             read_register(spark, source, "sir_basdata").select(
                 "lopnr", F.coalesce(study.in_study_unit(), F.lit(False)).alias("in_study_unit")
             ),
-            eligible_admissions(spark, source, study).selectExpr("lopnr", "true AS eligible"),
+            eligible_admissions(spark, source, study).selectExpr(
+                "lopnr", "lopnr IS NOT NULL AS eligible"
+            ),
             linked_days.drop("day"),
         ]
     )
     stays_left = {
         "all_stays": "count(in_study_unit)",
         "study_units": "count_if(in_study_unit)",
-        "eligible_patient": "if(lopnr IS NOT NULL AND bool_or(eligible), count_if(in_study_unit), 0)",
+        "eligible_patient": "if(bool_or(eligible), count_if(in_study_unit), 0)",
         "linked": "sum(stays)",
         "classified": "sum(stays) FILTER (WHERE has_group)",
         "first_stay": "bigint(bool_or(has_group))",
@@ -63,10 +66,18 @@ def cohort_attrition(spark: SparkSession, source: Source, study: Study = NEURO_S
     )
     steps = list(stays_left)
     rows = [
-        (str(no), f"'{step}'", f"{step}_stays", f"{step}_patients", f"{before}_stays - {step}_stays")
+        (
+            str(no),
+            f"'{step}'",
+            f"{step}_stays",
+            f"{step}_patients",
+            f"{before}_stays - {step}_stays",
+        )
         for no, (step, before) in enumerate(zip(steps, [steps[0], *steps]), 1)
     ]
-    return totals.selectExpr(stack(rows, "step_no", "step_name", "n_stays", "n_patients", "n_dropped"))
+    return totals.selectExpr(
+        stack(rows, "step_no", "step_name", "n_stays", "n_patients", "n_dropped")
+    )
 
 
 def unlinked_stays(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
@@ -196,14 +207,15 @@ def linked_record_clusters(
             f"min(if(admissions > 0, day, NULL)) OVER ({window}) AS run_day",
         )
         .where("stays > 0 AND run_length > 0")
-        .selectExpr("*", f"run_end - run_length >= lag(run_end, 1, 0) OVER ({in_time}) AS is_new")
+        .selectExpr("*", "run_end - run_length AS run_start")
+        .selectExpr("*", f"run_start >= lag(run_end, 1, 0) OVER ({in_time}) AS is_new")
         .selectExpr("*", f"count_if(is_new) OVER ({in_time}) AS cluster_no")
         .selectExpr(
             "lopnr",
             "day",
             f"min(least_stay) OVER ({cluster}) AS cluster_id",
             f"sum(stays) OVER ({cluster}) AS n_stays",
-            f"max(run_end) OVER ({cluster}) - min(run_end - run_length) OVER ({cluster}) AS n_admissions",
+            f"max(run_end) OVER ({cluster}) - min(run_start) OVER ({cluster}) AS n_admissions",
             f"int(min(run_day) OVER ({cluster})) AS first_day",
         )
     )
@@ -220,7 +232,9 @@ def linkage_bias(spark: SparkSession, source: Source, study: Study = NEURO_STUDY
     """
     stays = read_register(spark, source, "sir_basdata").where(study.in_study_unit())
     unlinked = without_links(stays, study_admissions(spark, source, study), study)
-    marked = stays.join(unlinked.selectExpr("vtfid_lopnr", "true AS unlinked"), "vtfid_lopnr", "left")
+    marked = stays.join(
+        unlinked.selectExpr("vtfid_lopnr", "true AS unlinked"), "vtfid_lopnr", "left"
+    )
     measures = [(f"'{name}'", name) for name in BIAS_VARIABLES]
     values = with_stay_variables(spark, source, marked, BIAS_VARIABLES, study).selectExpr(
         "unlinked IS NULL AS linked", stack(measures, "variable_name", "value")

@@ -13,7 +13,8 @@ from wardlink.operators.joins import join_within
 from wardlink.plans.cohort.admissions import eligible_admissions
 from wardlink.plans.cohort.deaths import DEATH_DAY
 from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions, classify
-from wardlink.plans.cohort.links import START_DAY, best_admission_per_day, best_links, study_unit_stays
+from wardlink.plans.cohort.links import best_admission_per_day, best_links
+from wardlink.plans.cohort.stays import START_DAY, study_unit_stays
 from wardlink.plans.icu.variables import with_stay_variables
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
@@ -21,7 +22,9 @@ from wardlink.study import NEURO_STUDY, Study
 
 def dx_rule_overlap(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """Admissions and patients per combination of rules met, with the group that takes them."""
-    members = admission_evidence(spark, source, study).selectExpr("lopnr", f"{rules_met()} AS rules")
+    members = admission_evidence(spark, source, study).selectExpr(
+        "lopnr", f"{rules_met()} AS rules"
+    )
     combinations = aggregate(
         members.where("size(rules) > 0"),
         ["rules"],
@@ -126,7 +129,9 @@ def code_cleaning_impact(
     cleaned = (
         classified_admissions(spark, source, study)
         .withColumnRenamed("dx_group", "literal_group")
-        .withColumns({name: F.expr(f"array_join({split_codes(name)}, ' ')") for name in ("diagnos", "op")})
+        .withColumns(
+            {name: F.expr(f"array_join({split_codes(name)}, ' ')") for name in ("diagnos", "op")}
+        )
     )
     return aggregate(
         classify(cleaned, deaths, study),
@@ -157,14 +162,15 @@ def literal_rule_impact(
         .withColumn("aneurysm_treated", F.expr("aneurysm_treated IS TRUE"))
     )
     admissions = eligible_admissions(spark, source, study)
+    stay_slips = _count_slips(
+        with_stay_variables(spark, source, stays, ["ards", "saps_pfi", "saps_amv"]),
+        morning_discharge=f"{utc_hour('utskrtidpunkt')} IN (8, 9)",
+        hospital_type="sjukhustyp = 'Länsdelssjukhus'",
+        ards_unknown="if(saps_pfi IS NULL, ards = 0, ards IS NULL AND saps_amv IS NOT NULL)",
+    )
     return union_all(
         [
-            _count_slips(
-                with_stay_variables(spark, source, stays, ["ards", "saps_pfi", "saps_amv"]),
-                morning_discharge=f"{utc_hour('utskrtidpunkt')} IN (8, 9)",
-                hospital_type="sjukhustyp = 'Länsdelssjukhus'",
-                ards_unknown="if(saps_pfi IS NULL, ards = 0, ards IS NULL AND saps_amv IS NOT NULL)",
-            ),
+            stay_slips,
             _count_slips(regrouped, null_op=f"op IS NULL AND literal_group != {dx_group()}"),
             _count_slips(admissions, unknown_sex="(kon IN ('1', '2')) IS NOT TRUE"),
             _deaths_before_admission(admissions, read_register(spark, source, "dors")),

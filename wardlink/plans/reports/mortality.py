@@ -29,7 +29,11 @@ def mortality_by_subgroup(
     )
     dimensions = ["dx_group", "consciousness_level", "sex"]
     deaths = [f"sum({died_within('days_alive', n)}) AS deaths_{n}" for n in study.mortality_days]
-    measures = ["count(*) AS n_patients", *deaths, f"avg({died_within('days_alive', 30)}) AS rate_30"]
+    measures = [
+        "count(*) AS n_patients",
+        *deaths,
+        f"avg({died_within('days_alive', 30)}) AS rate_30",
+    ]
     return patients.cube(*dimensions).agg(*map(F.expr, measures)).fillna(TOTAL, dimensions)
 
 
@@ -72,7 +76,9 @@ def underlying_causes(deaths: DataFrame) -> DataFrame:
     causes = deaths.selectExpr(
         "lopnr", f"{DEATH_DAY} AS death_day", f"{category(first_code('ulorsak'))} AS cause_category"
     )
-    dated = causes.where("death_day IS NOT NULL").selectExpr("*", "cause_category IS NULL AS uncoded")
+    dated = causes.where("death_day IS NOT NULL").selectExpr(
+        "*", "cause_category IS NULL AS uncoded"
+    )
     first = first_per_key(dated, ["lopnr"], ["death_day", "uncoded", "cause_category"])
     return first.select("lopnr", "cause_category")
 
@@ -91,6 +97,5 @@ def causes_of_death_by_dx_group(
         ],
         n_deaths="count(*)",
     )
-    return causes.selectExpr(
-        "*", "n_deaths / sum(n_deaths) OVER (PARTITION BY dx_group, death_period) AS share_of_deaths"
-    )
+    in_period = "sum(n_deaths) OVER (PARTITION BY dx_group, death_period)"
+    return causes.selectExpr("*", f"n_deaths / {in_period} AS share_of_deaths")

@@ -45,11 +45,11 @@ def cause_specific_incidence(
     This is the Aalen-Johansen estimate: the two risks and survival add up to 1.
     """
     causes = underlying_causes(read_register(spark, source, "dors"))
-    patients = with_follow_up(cohort_patients(spark, source, study), study).join(causes, "lopnr", "left")
-    neurological = f"count_if(died = 1 AND {starts_with_any('cause_category', NEUROLOGICAL_CAUSES)})"
+    patients = cohort_patients(spark, source, study).join(causes, "lopnr", "left")
+    neurological = f"died = 1 AND {starts_with_any('cause_category', NEUROLOGICAL_CAUSES)}"
     so_far = "OVER (PARTITION BY dx_group ORDER BY time_days)"
     return (
-        _life_table(patients, n_neurological=neurological)
+        _life_table(with_follow_up(patients, study), n_neurological=f"count_if({neurological})")
         .selectExpr(
             "*",
             "n_deaths - n_neurological AS n_other",
@@ -82,6 +82,7 @@ def survival_log_rank(spark: SparkSession, source: Source, study: Study = NEURO_
         all_leaving="count(*)",
         all_deaths="sum(died)",
     )
+    # One row per day of follow-up, with a column per group: every group is at risk on every day.
     from_then_on = "OVER (ORDER BY time_days DESC)"
     at_risk = days.selectExpr(
         "*",
@@ -91,7 +92,9 @@ def survival_log_rank(spark: SparkSession, source: Source, study: Study = NEURO_
     rows = [(f"'{g}'", f"leaving_{g}", f"deaths_{g}", f"at_risk_{g} / everyone") for g in groups]
     variance = "all_deaths * share * (1 - share) * try_divide(everyone - all_deaths, everyone - 1)"
     return aggregate(
-        at_risk.selectExpr("all_deaths", "everyone", stack(rows, "dx_group", "leaving", "deaths", "share")),
+        at_risk.selectExpr(
+            "all_deaths", "everyone", stack(rows, "dx_group", "leaving", "deaths", "share")
+        ),
         ["dx_group"],
         n_patients="sum(leaving)",
         observed="sum(deaths)",
@@ -102,7 +105,9 @@ def survival_log_rank(spark: SparkSession, source: Source, study: Study = NEURO_
 
 def _life_table(patients: DataFrame, **counts: str) -> DataFrame:
     """Per group and day with a death: those at risk, deaths, further `counts`, and survival."""
-    days = aggregate(patients, ["dx_group", "time_days"], leaving="count(*)", n_deaths="sum(died)", **counts)
+    days = aggregate(
+        patients, ["dx_group", "time_days"], leaving="count(*)", n_deaths="sum(died)", **counts
+    )
     at_risk = "sum(leaving) OVER (PARTITION BY dx_group ORDER BY time_days DESC) AS n_at_risk"
     so_far = Window.partitionBy("dx_group").orderBy("time_days")
     return (

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.dates import compact_date, date_of, year_of
-from wardlink.operators.groups import aggregate, has_hot_key, repeat_rows, stack, union_all
+from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import lookup
+from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.session import run_together
 from wardlink.sources.delimited import read_delimited
 from wardlink.sources.registers import Source, read_checked_register
@@ -76,8 +77,9 @@ def with_status(table: str, rows: DataFrame, stays: DataFrame) -> DataFrame:
     if table not in _WITHOUT_REPEATS:
         return _with_faults(table, rows, stays)
     distinct = _with_faults(table, aggregate(rows, rows.columns, copies="count(*)"), stays)
-    first_and_further = [("status", "1L"), (f"if(status = '{ACCEPTED}', 'repeat', status)", "copies - 1")]
-    counted = distinct.selectExpr(*rows.columns, stack(first_and_further, "status", "copies"))
+    first = ("status", "1L")
+    further = (f"if(status = '{ACCEPTED}', 'repeat', status)", "copies - 1")
+    counted = distinct.selectExpr(*rows.columns, stack([first, further], "status", "copies"))
     return repeat_rows(counted, "copies", spread=has_hot_key(rows, _WITHOUT_REPEATS[table]))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardlink.operators.groups import union_all
 from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.admissions import study_admissions
-from wardlink.plans.cohort.links import study_unit_stays
 from wardlink.plans.cohort.selection import cohort_patients
+from wardlink.plans.cohort.stays import study_unit_stays
 from wardlink.sources.registers import Source, read_register, read_registers
 from wardlink.sources.schemas import PATIENT_TABLES
 from wardlink.sources.store import TableStore
@@ -48,7 +48,9 @@ def refresh_cohort(
             .selectExpr("*", "if(stored IS NULL, 'inserted', 'updated') AS change_kind")
         )
     else:
-        changes = cohort_patients(spark, registers, study).selectExpr("*", "'inserted' AS change_kind")
+        changes = cohort_patients(spark, registers, study).selectExpr(
+            "*", "'inserted' AS change_kind"
+        )
     rows = changes.select("lopnr", *_VALUES, "change_kind", F.lit(name).alias("changed_by"))
     store.upsert(COHORT, rows, ["lopnr"], label=name)
 
@@ -67,7 +69,7 @@ def _histories(spark: SparkSession, registers: Source, delivery: Source, study:
         study_unit_stays(spark, delivery, study),
         read_register(spark, delivery, "dors"),
     ]
-    patients = union_all(rows.select("lopnr") for rows in new_rows).where("lopnr IS NOT NULL").distinct()
+    patients = union_all(rows.select("lopnr") for rows in new_rows).dropna().distinct()
     return {
         table: lookup(rows, patients, ["lopnr"], "semi")
         for table, rows in read_registers(spark, registers, PATIENT_TABLES).items()

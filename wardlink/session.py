@@ -78,7 +78,9 @@ def run_together(
     Waits for all of them, and then raises the first failure if there was one.
     """
     with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        pending = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        pending = {
+            name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names
+        }
     return {name: result.result() for name, result in pending.items()}
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlink.sources.schemas import SCHEMAS, check_schema
 
@@ -37,9 +38,15 @@ def read_checked_register(spark: SparkSession, source: Source, table: str) -> Da
     return read_register(spark, source, table)
 
 
+def hospital_list(spark: SparkSession, source: Source) -> DataFrame:
+    """The hospitals, marked for broadcast: their unique five-digit codes bound them to 100,000."""
+    return F.broadcast(read_register(spark, source, "hospitals"))
+
+
 def as_register(rows: DataFrame, table: str) -> DataFrame:
-    """Cast rows from elsewhere, such as a database that holds codes as numbers, to a table's schema."""
-    return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[table]))
+    """Cast rows to a table's schema, such as rows from a database that holds codes as numbers."""
+    columns = [rows[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[table]]
+    return rows.select(*columns)
 
 
 def stream_register(

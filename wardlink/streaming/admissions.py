@@ -88,9 +88,8 @@ def link_stays_to_admissions(
     """
     is_busy = F.col("lopnr").isin(*_first_choice(stays, target, busy_patients))
     salt = F.expr(f"pmod(hash({', '.join(admissions.columns)}, spark_partition_id()), {SALTS})")
-    salted_admissions = admissions.where(study.is_eligible() & study.at_study_hospital()).withColumn(
-        "salt", F.when(is_busy, salt).otherwise(0)
-    )
+    in_study = admissions.where(study.is_eligible() & study.at_study_hospital())
+    salted_admissions = in_study.withColumn("salt", F.when(is_busy, salt).otherwise(0))
     salted_stays = stays.where(study.in_study_unit()).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
     )

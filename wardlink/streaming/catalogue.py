@@ -17,7 +17,7 @@ from wardlink.study import NEURO_STUDY, Study
 
 @dataclass(frozen=True)
 class Stream:
-    """A job, the tables it takes as streams, whether static registers follow them, and its reader."""
+    """A job, the tables it streams, its result's reader, and whether it needs static registers."""
 
     start: Callable[..., StreamingQuery]
     tables: tuple[str, ...]
@@ -27,8 +27,12 @@ class Stream:
 
 STREAMS = {
     "admission_intake": Stream(admissions.take_in_admissions, ("par",), read_appended),
-    "dx_monthly_counts": Stream(admissions.count_dx_groups_by_month, ("par",), read_upserted, static=True),
-    "stay_links": Stream(admissions.link_stays_to_admissions, ("sir_basdata", "par"), read_appended),
+    "dx_monthly_counts": Stream(
+        admissions.count_dx_groups_by_month, ("par",), read_upserted, static=True
+    ),
+    "stay_links": Stream(
+        admissions.link_stays_to_admissions, ("sir_basdata", "par"), read_appended
+    ),
     "worst_scores": Stream(stays.track_worst_scores, ("sir_sofa",), read_upserted),
     "cohort_enrolment": Stream(stays.enrol_patients, ("sir_basdata",), read_upserted, static=True),
     "discharge_windows": Stream(stays.monitor_discharges, ("sir_basdata",), read_upserted),
@@ -42,14 +46,13 @@ def start_stream(
     target: str,
     registers: Source | None = None,
     study: Study = NEURO_STUDY,
-    every: str | None = None,
+    **options: object,
 ) -> StreamingQuery:
     """Start or resume the job called `name` on the files that arrive in `<inbox>/<table>`."""
     job = STREAMS[name]
     streams = [stream_register(spark, f"{inbox}/{table}", table) for table in job.tables]
-    options: dict[str, object] = {"target": target, "every": every}
     if job.static:
         options["registers"] = registers
     if "study" in inspect.signature(job.start).parameters:
         options["study"] = study
-    return job.start(*streams, **options)
+    return job.start(*streams, target=target, **options)

@@ -33,7 +33,8 @@ _TABLE = "table"
 
 def append_to(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append a stream's rows to the table under `target`. Spark's file log hides failed batches."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{target}/{_TABLE}"), rows, target, every)
+    writer = rows.writeStream.format("parquet").option("path", f"{target}/{_TABLE}")
+    return _start(rows.sparkSession, writer, target, every)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
@@ -52,7 +53,8 @@ def upsert_into(
     def write(changed: DataFrame, batch_id: int) -> None:
         TableStore(changed.sparkSession, target).upsert(_TABLE, changed, key, label=str(batch_id))
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(write), totals, target, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(write)
+    return _start(totals.sparkSession, writer, target, every)
 
 
 def add_into(
@@ -81,11 +83,13 @@ def add_into(
         changed = summarise(batch)
         if last_batch is not None:
             stored = store.read(_TABLE).selectExpr(*key, f"struct({', '.join(merged)}) AS stored")
-            values = {name: F.expr(f"if(stored IS NULL, {name}, {sql})") for name, sql in merged.items()}
+            values = {
+                name: F.expr(f"if(stored IS NULL, {name}, {sql})") for name, sql in merged.items()
+            }
             changed = changed.join(stored, list(key), "left").withColumns(values).drop("stored")
         store.upsert(_TABLE, changed, key, label=str(batch_id))
 
-    return _start(rows.writeStream.foreachBatch(write), rows, target, every)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(write), target, every)
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
@@ -94,8 +98,8 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _start(
-    writer: DataStreamWriter, rows: DataFrame, target: str, every: str | None
+    spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(rows.sparkSession, STATE_SETTINGS):
+    with session_settings(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{target}/checkpoint").start()

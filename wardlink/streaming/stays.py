@@ -71,7 +71,11 @@ def enrol_patients(
 
     def first_stays_of(batch: DataFrame) -> DataFrame:
         qualifying = best_links(batch, candidates, study).selectExpr(
-            "lopnr", "vtfid_lopnr", "inskrtidpunkt AS sir_adm_time", "indatum AS par_adm_date", "dx_group"
+            "lopnr",
+            "vtfid_lopnr",
+            "inskrtidpunkt AS sir_adm_time",
+            "indatum AS par_adm_date",
+            "dx_group",
         )
         count = F.expr("count(*) AS n_qualifying_stays")
         first = first_per_key(qualifying, ["lopnr"], ["sir_adm_time", "vtfid_lopnr"], count)
