@@ -119,3 +119,9 @@ def test_beds_are_handed_over_without_overlap_and_carried_through_quiet_days(spa
         (6, 2, 27 * HOUR, 2),
         (8, 1, HOUR, 1),
     ]
+
+
+def test_a_stay_of_several_years_holds_its_bed_every_day(spark, registers):
+    source = registers(sir_basdata=[stay(1, hours=(0, 1100 * 24))])
+    days = by_key(occupancy.icu_daily_occupancy(spark, source), "census_date", "bed_seconds")
+    assert list(days.values()) == [DAY] * 1100

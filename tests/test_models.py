@@ -250,6 +250,12 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert (stays.distance**2).sum() < 0.6 * (points**2).sum().sum()
 
 
+def test_a_single_stay_is_a_cluster_of_its_own(spark, registers):
+    complete = {"vtfid_lopnr": 1, "saps3_score": 50} | dict.fromkeys(arrival.VITAL_SIGNS, 40)
+    source = registers(sir_saps3=[complete, complete, {"vtfid_lopnr": 2, "saps3_score": 50}])
+    assert rows_of(arrival.physiology_clusters(spark, source)) == [(1, 1, 0)]
+
+
 def test_predicted_groups_are_mostly_right_on_later_stays(spark, sample):
     recent = stated(sample, "links_ranked_time_first").query(
         f"dx_order == 1 and inskrtidpunkt >= {START_OF_2020}"

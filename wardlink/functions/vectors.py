@@ -16,6 +16,8 @@ def vector(terms: Iterable[str]) -> str:
 def constant(values: ArrayLike) -> str:
     """A number, a vector or a list of vectors, to full precision."""
     numbers = np.asarray(values, dtype=float)
+    if not np.isfinite(numbers).all():
+        raise ArithmeticError(f"A computed value overflowed: {numbers}")
     if numbers.ndim == 0:
         return f"{numbers.item()!r}D"
     return "array(" + ", ".join(map(constant, numbers)) + ")"

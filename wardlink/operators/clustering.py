@@ -42,7 +42,10 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
     point = vector(columns)
     features = rows.select(array_to_vector(F.expr(point)).alias("features"))
     # Random starts, since the default ones favour outliers, which here are mostly placeholders.
-    k_means = KMeans(k=k, initMode="random", seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS)
+    # Only the row solver copes with starts that coincide.
+    k_means = KMeans(
+        k=k, initMode="random", solver="row", seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS
+    )
     centres = k_means.fit(features).clusterCenters()
     while True:
         placed = rows.selectExpr("*", f"{_nearest(columns, centres)} AS nearest")

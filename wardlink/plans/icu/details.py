@@ -44,7 +44,7 @@ def worst_daily_scores(sofa: DataFrame) -> DataFrame:
         STAY,
         n_assessments="count(*)",
         sofa_worst_rls85="max(rls85)",
-        sofa_worst_gcs="min(gcs_motorik + gcs_ogon + gcs_verbal)",
+        sofa_worst_gcs="try_cast(min(bigint(gcs_motorik) + gcs_ogon + gcs_verbal) AS int)",
         sofa_worst_gcsm="min(gcs_motorik)",
         sofa_high_norepi_dose=f"max({high_dose})",
     )

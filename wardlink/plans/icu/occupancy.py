@@ -20,11 +20,13 @@ def icu_daily_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     days = _daily_changes(read_register(spark, source, "sir_basdata")).selectExpr(
         "*", f"sum(net) {history} AS closing", f"lead(day) {history} AS next_event_day"
     )
-    # Days without events keep the closing level of the last day that had some.
-    calendar = days.selectExpr(
-        "*",
-        "closing - net AS carried",
-        "explode(sequence(day, if(closing > 0, next_event_day - 1, day))) AS census_day",
+    # Days without events keep the closing level of the last day that had some. They are listed a
+    # year at a time, because one mistyped end can put millions of them in a row.
+    calendar = (
+        days.selectExpr("*", "closing - net AS carried")
+        .selectExpr("*", "if(closing > 0, next_event_day - 1, day) AS until")
+        .selectExpr("*", "explode(sequence(day, until, 365L)) AS since")
+        .selectExpr("*", "explode(sequence(since, least(since + 364, until))) AS census_day")
     )
     return calendar.selectExpr(
         "avdnamn",

@@ -24,10 +24,11 @@ def icu_transfer_chains(spark: SparkSession, source: Source) -> DataFrame:
     the one with the greatest number.
     """
     stays = traceable_stays(spark, source)
-    handovers = stays.where("utskrtidpunkt IS NOT NULL").selectExpr(
+    # For each stay, the times at which another could start and count as following it.
+    handovers = stays.where(f"utskrtidpunkt > inskrtidpunkt - {TRANSFER_SECONDS}").selectExpr(
         "lopnr",
-        f"greatest(utskrtidpunkt - {OVERLAP_SECONDS}, inskrtidpunkt + 1) AS opens",
-        f"utskrtidpunkt + {TRANSFER_SECONDS} AS closes",
+        f"greatest(utskrtidpunkt - {OVERLAP_SECONDS}, try_add(inskrtidpunkt, 1)) AS opens",
+        f"try_add(utskrtidpunkt, {TRANSFER_SECONDS}) AS closes",
         "struct(inskrtidpunkt, vtfid_lopnr) AS value",
     )
     arrivals = stays.select("vtfid_lopnr", "lopnr", "inskrtidpunkt")

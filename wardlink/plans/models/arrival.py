@@ -13,7 +13,7 @@ from wardlink.operators.groups import stack
 from wardlink.operators.regression import fit_logistic, ridge, sum_by_model
 from wardlink.plans.icu.details import arrival_assessment
 from wardlink.plans.icu.outcomes import stays_with_deaths
-from wardlink.plans.models.features import VITAL_SIGNS, Term, arrival_terms
+from wardlink.plans.models.features import VITAL_SIGNS, Term, arrival_terms, clipped
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 
@@ -73,7 +73,7 @@ def _regress_vital_signs(stays: DataFrame, terms: Mapping[str, Term]) -> dict[st
     design = stays.selectExpr(
         " + ".join(f"if({sign} IS NULL, 0, {bit})" for sign, bit in bits.items()) + " AS model",
         vector(["1", *terms]) + " AS x",
-        vector(f"coalesce({sign}, 0)" for sign in VITAL_SIGNS) + " AS y",
+        vector(map(clipped, VITAL_SIGNS)) + " AS y",
     )
     sums = sum_by_model(design, lambda model, x, y: x.T @ np.hstack([y, x]))
     estimates = {}

@@ -46,6 +46,12 @@ def value_and_gap(measurement: str, plausible: tuple[float, float]) -> tuple[str
     return f"if({usable}, {scaled}, 0D)", f"if({usable}, 0D, 1D)"
 
 
+def clipped(measurement: str) -> str:
+    """A measurement moved into its plausible range. An unknown one becomes the lower end."""
+    low, high = PLAUSIBLE_RANGES[measurement]
+    return f"least(greatest({measurement}, {low}D), {high}D)"
+
+
 def arrival_terms() -> list[Term]:
     """Every term over an arrival assessment."""
     terms = []
