@@ -64,7 +64,7 @@ _ICU_PROCEDURES = """
     DG021 DG023 dg021 GAA10 TGA35 TGA30 UGC12 SQ351 SS199 DF025 DF027 DF028 FPE96 TFE00 DG0210
     XS007 XS008 XS009 AF034 AF035 AF036
 """.split()
-_SEPARATORS = [" ", " ", " ", " ", ",", ";", "\n", "\r\n", " ", "", '" "']
+_SEPARATORS = [" ", " ", " ", " ", ",", ";", "\n", "\r\n", "\u00a0", "", '" "']
 _ODD_DATES = [
     None,
     "",
@@ -204,7 +204,7 @@ def _stay(draw, number):
                 "Länssjukhus",
                 "Länsdelssjukhu",
                 "Länsdelssjukhus",
-                "Länssjukhus",
+                "La\u0308nssjukhus",
                 "",
             ]
         ),

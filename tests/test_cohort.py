@@ -36,7 +36,7 @@ def test_ids_put_nulls_first_and_tertiary_centres_last(spark, registers):
         admission(1, sjukhus=None),
         admission(1, sjukhus="11001", diagnos="Z000"),
         admission(1, sjukhus="11001", diagnos="a000"),
-        admission(1, sjukhus="11001", diagnos="￮"),
+        admission(1, sjukhus="11001", diagnos="\uffee"),
         admission(1, sjukhus="11001", diagnos="\U0001f600"),
     ]
     numbered = admissions.numbered_admissions(spark, registers(par=in_order[::-1]))

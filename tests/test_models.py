@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows_of, run_sql, stated
 from tests.made_up import admission, stay
@@ -175,11 +176,9 @@ def test_risk_is_calibrated_and_discriminates_on_later_stays(spark, sample):
 
 def test_risk_does_not_see_the_outcomes_that_it_predicts(spark, crowded):
     tables = read_registers(spark, crowded, SCHEMAS)
-    later = f"inskrtidpunkt >= {START_OF_2020} AND lopnr IS NOT NULL"
-    stays = tables["sir_basdata"].withColumnRenamed("lopnr", "own")
-    tables["sir_basdata"] = stays.selectExpr(
-        "*", f"if({later.replace('lopnr', 'own')}, -77, own) AS lopnr"
-    )
+    later = F.expr(f"inskrtidpunkt >= {START_OF_2020} AND lopnr IS NOT NULL")
+    never_dies = F.when(later, -77).otherwise(F.col("lopnr"))
+    tables["sir_basdata"] = tables["sir_basdata"].withColumn("lopnr", never_dies)
     real, immortal = (arrival.mortality_risk_scores(spark, source) for source in (crowded, tables))
     assert rows_of(real, "died_30d") != rows_of(immortal, "died_30d")
     assert by_key(real, "vtfid_lopnr", "risk") == pytest.approx(

@@ -9,6 +9,7 @@ from wardlink.jobs import JOBS
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import join_within, lookup
 from wardlink.plain_sql import plain_sql, statement_files
+from wardlink.plans.cohort import links
 from wardlink.session import session_settings
 
 STATED = [name for name in JOBS if name in statement_files()]
@@ -65,6 +66,12 @@ def test_shuffled_joins_give_the_same_result(spark, crowded, name):
     assert_same_table(JOBS[name](spark, crowded), run_sql(crowded, plain_sql(name)))
 
 
+def test_links_rank_the_same_in_tiny_blocks(spark, crowded, monkeypatch):
+    monkeypatch.setattr(links, "IDS_PER_BLOCK", 2)
+    expected = run_sql(crowded, plain_sql("links_ranked_time_first"))
+    assert_same_table(links.links_ranked_time_first(spark, crowded), expected)
+
+
 def test_an_analysis_scans_admissions_once_with_its_filters_pushed_down(spark, crowded, plan_of):
     plan = plan_of(JOBS["survival_curves"](spark, crowded), "formatted")
     assert plan.count("/par.parquet") == 1 and "ExistingRDD" not in plan
@@ -106,3 +113,11 @@ def test_spark_splits_a_hot_key_between_two_aggregates_on_it(spark, plan_of, ban
     with session_settings(spark, settings):
         totals.collect()
         assert "skew=true" in plan_of(totals)
+
+
+@pytest.mark.parametrize("name", ["cohort_summary", "icu_stay_descriptives", "dx_rule_overlap"])
+def test_the_widest_expressions_stay_small_enough_to_be_compiled(spark, crowded, plan_of, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(JOBS[name](spark, crowded), "codegen")
+    # The JVM only interprets a method of more than 8000 bytes, which is several times slower.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -50,7 +50,7 @@ def test_any_text_survives_delimited_files(spark, registers, tmp_path):
         "\r\n",
         '""',
         " ",
-        "﻿",
+        "\ufeff",
         " ",
         "\x85",
         "NULL",

@@ -18,9 +18,11 @@ def utc_day(seconds: str) -> str:
     return f"floor(({seconds}) / {DAY})"
 
 
-def utc_hour(seconds: str) -> str:
-    """The hour of the day, 0 to 23, of a time in epoch seconds."""
-    return f"(pmod({seconds}, {DAY}) div {HOUR})"
+def within_hours(seconds: str, hours: tuple[int, int]) -> str:
+    """Whether a time lies in the `hours`, first and last included. They may span midnight."""
+    first, last = hours
+    since_first = f"pmod({seconds} % {DAY} - {first * HOUR:d}, {DAY})"
+    return f"({since_first} < {((last - first) % 24 + 1) * HOUR:d})"
 
 
 def is_weekend(day: str) -> str:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from wardlink.functions.dates import is_weekend, utc_day, utc_hour
+from wardlink.functions.codes import quoted
+from wardlink.functions.dates import is_weekend, utc_day, within_hours
 
 # Hospital types in English. The register cuts the second name short.
 HOSPITAL_TYPES = {
@@ -61,8 +62,8 @@ def flag_if_known(*conditions: str) -> str:
 
 def hospital_type(name: str) -> str:
     """The English name of a hospital type; null for any other spelling."""
-    names = " ".join(f"WHEN '{own}' THEN '{english}'" for own, english in HOSPITAL_TYPES.items())
-    return f"CASE {name} {names} END"
+    names = ", ".join(quoted(text) for pair in HOSPITAL_TYPES.items() for text in pair)
+    return f"map({names})[{name}]"
 
 
 def obtunded(gcs: Sequence[str] = (), rls: Sequence[str] = ()) -> str:
@@ -77,12 +78,19 @@ def unconscious(gcs: Sequence[str] = (), rls: Sequence[str] = ()) -> str:
 
 def consciousness_level(gcs: str, rls: str) -> str:
     """The better of the levels that the two scales give; null if neither was used."""
-    levels = " ".join(
-        f"WHEN {rls} BETWEEN {rls_low} AND {rls_high} OR {gcs} BETWEEN {gcs_low} AND {gcs_high} "
-        f"THEN '{level}'"
-        for level, ((rls_low, rls_high), (gcs_low, gcs_high)) in CONSCIOUSNESS_LEVELS.items()
+    rls_ranges, gcs_ranges = zip(*CONSCIOUSNESS_LEVELS.values())
+    best = f"least({_range_number(rls, rls_ranges)}, {_range_number(gcs, gcs_ranges)})"
+    level = f"get(array({', '.join(map(quoted, CONSCIOUSNESS_LEVELS))}), {best})"
+    return f"if({gcs} IS NULL AND {rls} IS NULL, NULL, coalesce({level}, '{OFF_SCALE_LEVEL}'))"
+
+
+def _range_number(score: str, ranges: Sequence[tuple[int, int]]) -> str:
+    entries = (
+        f"{value}, {number}"
+        for number, (low, high) in enumerate(ranges)
+        for value in range(low, high + 1)
     )
-    return f"CASE {levels} WHEN coalesce({gcs}, {rls}) IS NOT NULL THEN '{OFF_SCALE_LEVEL}' END"
+    return f"map({', '.join(entries)})[{score}]"
 
 
 def ards(ratio: str, ventilated: str) -> str:
@@ -99,19 +107,14 @@ def ards(ratio: str, ventilated: str) -> str:
 
 def daytime(seconds: str, office_hours: tuple[int, int]) -> str:
     """Flag for a time within office hours, on any day of the week."""
-    return flag(_in_hours(seconds, office_hours))
+    return flag(within_hours(seconds, office_hours))
 
 
 def night_time(seconds: str) -> str:
     """Flag for a time at night."""
-    first, last = NIGHT_HOURS
-    return flag(f"{utc_hour(seconds)} >= {first} OR {utc_hour(seconds)} <= {last}")
+    return flag(within_hours(seconds, NIGHT_HOURS))
 
 
 def after_hours(seconds: str, office_hours: tuple[int, int]) -> str:
     """Flag for a time outside office hours or at a weekend."""
-    return flag(f"NOT {_in_hours(seconds, office_hours)} OR {is_weekend(utc_day(seconds))}")
-
-
-def _in_hours(seconds: str, hours: tuple[int, int]) -> str:
-    return f"({utc_hour(seconds)} BETWEEN {hours[0]:d} AND {hours[1]:d})"
+    return flag(f"NOT {within_hours(seconds, office_hours)} OR {is_weekend(utc_day(seconds))}")

@@ -61,15 +61,13 @@ def links_with_dx_groups(
     return links.select(*LINK_COLUMNS, "diagnos", "op", "dx_group")
 
 
-def rank_links(
-    links: DataFrame, policy: TiePolicy, ids_per_block: int = IDS_PER_BLOCK
-) -> DataFrame:
+def rank_links(links: DataFrame, policy: TiePolicy) -> DataFrame:
     """Drop the links of group OTHER and add `dx_order`, which numbers each stay's links from 1.
 
     The order is that of `policy`, then `hadm_id`. A stay under a shared patient number can link
     any number of admissions, so the links are ranked in blocks of consecutive ids.
     """
-    blocked = _ranked(links).selectExpr("*", f"hadm_id div {ids_per_block:d} AS id_block")
+    blocked = _ranked(links).selectExpr("*", f"hadm_id div {IDS_PER_BLOCK} AS id_block")
     ranked = number_within(blocked, "vtfid_lopnr", [*policy.value, "id_block"], "hadm_id", "place")
     return ranked.selectExpr(*links.columns, "int(place) AS dx_order")
 

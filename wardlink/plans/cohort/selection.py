@@ -12,11 +12,12 @@ from wardlink.plans.cohort.admissions import mortality_flags, with_center_name
 from wardlink.plans.cohort.deaths import first_deaths
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.links import best_admission_per_day, link
-from wardlink.plans.cohort.stays import STAY_COLUMNS, study_unit_stays
-from wardlink.plans.icu.variables import STAY_VARIABLES, with_stay_variables
+from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS
+from wardlink.plans.icu.variables import STAY_VARIABLES, stay_columns_for, with_stay_variables
 from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.study import NEURO_STUDY, Study
 
+_STAY_ORDER = ("inskrtidpunkt", "vtfid_lopnr")
 _INDEX_STAY = ("lopnr", "vtfid_lopnr", "hadm_id", "sir_adm_time")
 _INDEX_ADMISSION = ("par_adm_date", "par_dsc_date", "age", "sex_female", "dx_group", "days_alive")
 
@@ -28,7 +29,7 @@ def first_stays(stays: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     first, and the patient is left out.
     """
     dated = stays.where("lopnr IS NOT NULL AND inskrtidpunkt IS NOT NULL")
-    first = first_per_key(dated, ["lopnr"], ["inskrtidpunkt", "vtfid_lopnr", *then_by])
+    first = first_per_key(dated, ["lopnr"], [*_STAY_ORDER, *then_by])
     return first.where("inskrtidpunkt != 0")
 
 
@@ -51,14 +52,16 @@ def cohort_patients(
     The columns are those of `all_site_cohort`, followed by the named stay `variables`. `hadm_id`
     is there only `with_ids`: it costs a sort of the whole register, which no analysis needs.
     """
-    if variables:
-        stays = read_register(spark, source, "sir_basdata").where(study.in_study_unit())
-    else:
-        stays = study_unit_stays(spark, source, study)
-    admissions = classified_admissions(spark, source, study, with_ids=with_ids)
     ids = ["hadm_id"] if with_ids else []
-    candidates = best_admission_per_day(admissions, [*ids, "utdatum", "sjukhus", "alder", "kon"])
-    links = link(stays, candidates, study)
+    stays = read_register(spark, source, "sir_basdata").where(study.in_study_unit())
+    admissions = classified_admissions(spark, source, study, with_ids=with_ids)
+    # Spark cannot prune columns through the choice of a first row, so it is done here.
+    needed = dict.fromkeys(["lopnr", *_STAY_ORDER, "avdnamn", *stay_columns_for(variables, study)])
+    links = link(
+        _first_stay_per_day(stays.select(*needed)),
+        best_admission_per_day(admissions, [*ids, "utdatum", "sjukhus", "alder", "kon"]),
+        study,
+    )
     deaths = first_deaths(read_register(spark, source, "dors"))
     patients = first_stays(links, study.tie_policy.value).join(deaths, "lopnr", "left")
     return with_stay_variables(spark, source, patients, variables, study).selectExpr(
@@ -78,6 +81,12 @@ def cohort_patients(
     )
 
 
+def _first_stay_per_day(stays: DataFrame) -> DataFrame:
+    """A patient's stays on one day all have the same links, so only the first can be the index."""
+    dated = stays.selectExpr("*", f"{START_DAY} AS day")
+    return first_per_key(dated, ["lopnr", "day"], _STAY_ORDER).drop("day")
+
+
 def cohort_index_stays(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:

@@ -23,12 +23,16 @@ ARRIVAL_MEASUREMENTS = tuple(
 
 
 def arrival_assessment(saps3: DataFrame) -> DataFrame:
-    """The measurements on arrival, `ventilated`, and how many copies of the row were delivered."""
+    """The measurements on arrival, ventilation, PaO2/FiO2, and how often the row was delivered.
+
+    A stay's rows are copies, so any aggregate that picks one of their values will do.
+    """
     return aggregate(
         saps3,
         STAY,
         **{name: f"max({name})" for name in ARRIVAL_MEASUREMENTS},
         ventilated=f"max(saps3_ventilator = '{severity.VENTILATED}')",
+        oxygenation="max(try_divide(saps3_pao2, saps3_fio2 / 100))",
         arrival_copies="count(*)",
     )
 

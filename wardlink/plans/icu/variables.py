@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from wardlink.functions import severity
 from wardlink.functions.severity import flag, flag_if_known
 from wardlink.plans.icu.details import PER_STAY
 from wardlink.sources.registers import Source, read_register
+from wardlink.sources.schemas import SCHEMAS
 from wardlink.study import NEURO_STUDY, Study
 
 SAPS = "sir_saps3"
@@ -34,7 +36,6 @@ def catalogue(study: Study) -> dict[str, Variable]:
     """
     on_arrival = {"gcs": ["saps3_gcs"], "rls": ["saps3_rls85"]}
     ever = {"gcs": ["saps3_gcs", "sofa_worst_gcs"], "rls": ["saps3_rls85", "sofa_worst_rls85"]}
-    oxygenation = "try_divide(saps3_pao2, saps3_fio2 / 100)"
     hours = study.office_hours
     return {
         # The stay itself.
@@ -75,10 +76,10 @@ def catalogue(study: Study) -> dict[str, Variable]:
         "any_amv": Variable(
             flag("ventilated OR invasive_ventilation OR non_invasive_ventilation"), SAPS, PROCEDURES
         ),
-        "saps_pfi": Variable(oxygenation, SAPS),
+        "saps_pfi": Variable("oxygenation", SAPS),
         "saps_pao2": Variable("saps3_pao2", SAPS),
         "saps_hypoxia": Variable(flag_if_known("saps3_pao2 < 8"), SAPS),
-        "ards": Variable(severity.ards(oxygenation, "ventilated"), SAPS),
+        "ards": Variable(severity.ards("oxygenation", "ventilated"), SAPS),
         "respiratory_instability_markers": Variable(
             flag("respiratory_diagnosis OR respiratory_procedure"), PROCEDURES, DIAGNOSES
         ),
@@ -105,6 +106,13 @@ def catalogue(study: Study) -> dict[str, Variable]:
 STAY_VARIABLES = tuple(catalogue(NEURO_STUDY))
 
 
+def stay_columns_for(names: Sequence[str], study: Study) -> list[str]:
+    """The columns of the stay table that the named variables read."""
+    known = catalogue(study)
+    words = {word for name in names for word in re.findall(r"\w+", known[name].sql)}
+    return [column for column in SCHEMAS["sir_basdata"].names if column in words]
+
+
 def with_stay_variables(
     spark: SparkSession,
     source: Source,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.codes import NO_CODE, first_code, split_categories, split_codes
-from wardlink.functions.dates import utc_hour
+from wardlink.functions.dates import within_hours
 from wardlink.functions.diagnosis import UNCLASSIFIED, dx_group, rules_met
 from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within
@@ -164,7 +164,7 @@ def literal_rule_impact(
     admissions = eligible_admissions(spark, source, study)
     stay_slips = _count_slips(
         with_stay_variables(spark, source, stays, ["ards", "saps_pfi", "saps_amv"]),
-        morning_discharge=f"{utc_hour('utskrtidpunkt')} IN (8, 9)",
+        morning_discharge=within_hours("utskrtidpunkt", (8, 9)),
         hospital_type="sjukhustyp = 'Länsdelssjukhus'",
         ards_unknown="if(saps_pfi IS NULL, ards = 0, ards IS NULL AND saps_amv IS NOT NULL)",
     )
