@@ -1,5 +1,6 @@
 """Reading registers and text files, the table store and the shared working space."""
 
+import os
 import random
 from collections import Counter
 from types import SimpleNamespace
@@ -122,6 +123,16 @@ def test_working_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
 
 
+def test_a_single_machine_gets_a_temporary_folder_if_it_names_none():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+    assert os.path.isdir(chosen[1])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

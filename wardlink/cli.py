@@ -25,8 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     chosen = parser.parse_args(arguments)
     if chosen.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        print("".join(f"{name}\n    {purpose}\n" for name, purpose in purposes.items()), end="")
         return
     if chosen.command == "run" and takes(chosen.job, "target") != bool(chosen.target):
         parser.error(f"{chosen.job} {'takes no' if chosen.target else 'needs'} --target")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from wardlink.functions.draws import lottery_number
 from wardlink.operators.groups import aggregate
-from wardlink.session import shuffle_tasks
 
 VALUES_PER_RANGE = 4096
 
@@ -42,7 +41,7 @@ def bootstrap_means(
         f"row_number() OVER ({in_order}) - 1 AS place",
         f"collect_list(size) OVER ({whole_group}) AS sizes",
         f"shiftrightunsigned({lottery_number(seed, group)}, 1) AS seed",
-    ).repartition(shuffle_tasks(rows.sparkSession), group, "range")
+    ).repartition(rows.sparkSession.sparkContext.defaultParallelism, group, "range")
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.sources.scratch import checkpointed
+from wardlink.sources.scratch import written_out
 
 # `monotonically_increasing_id` puts the partition above this many bits of position within it.
 _POSITION_BITS = 33
@@ -23,13 +23,13 @@ def number_rows(
     The rows are sorted across range partitions; a row's number is its place in its partition plus
     the sizes of the partitions before. Ranges are cut on the whole order and then on the input
     partition, so they split a hot key and even a group of equal rows. Spark draws the ranges from
-    a sample, which is why the sorted rows are checkpointed: sizes and places must come from the
+    a sample, which is why the sorted rows are written out: sizes and places must come from the
     same sort. That makes this an action.
 
     Rows that fail `keep` use up their number but are neither stored nor returned.
     """
     row = F.struct(*rows.columns)
-    placed = checkpointed(
+    placed = written_out(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*order, "_origin")
         .select(

@@ -34,3 +34,7 @@ class SharedFiles:
             stream.write(text.encode())
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"Could not create {path}; is another job writing there?")
+
+    def discard_at_exit(self, folder: str) -> None:
+        """Have a working folder removed when the program ends. Only for one that this run made."""
+        self._system.deleteOnExit(self._path(folder))

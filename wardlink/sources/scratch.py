@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlink.sources.files import SharedFiles
+
 _choosing_folder = threading.Lock()
 
 
@@ -40,14 +42,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written_out(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as a Parquet table, whose real size Spark knows.
+    """Like `checkpointed`, but as a Parquet table in a new folder that lasts for this run.
 
-    A checkpoint keeps the size that was estimated for its plan. Where a loop joins a table with
-    itself, that estimate would be squared in every pass.
+    This takes a moment longer to set up and suits large results: it needs a third of the space,
+    readers can skip columns, and Spark plans with the real size instead of an inherited estimate.
     """
-    folder = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "working-table")
+    rows.write.parquet(folder, mode="errorifexists")
+    SharedFiles(spark, folder).discard_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _temporary_folder(master: str) -> str:
