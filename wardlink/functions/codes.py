@@ -22,11 +22,11 @@ def quoted(text: str) -> str:
 def ascii_upper(text: str) -> str:
     """Upper-case a to z and nothing else.
 
-    `upper` alone would turn letters such as the dotless i into ASCII, and so invent codes. It is
-    the faster of the two ways, and is used for texts of single-byte characters.
+    `upper` would turn letters such as the dotless i into ASCII, and so invent codes. Most texts
+    have no lower-case letter, and finding that out is cheaper than translating them.
     """
-    exact = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
-    return f"if(octet_length({text}) = length({text}), upper({text}), {exact})"
+    translated = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if({text} RLIKE '[a-z]', {translated}, {text})"
 
 
 def starts_with_any(text: str, prefixes: Iterable[str]) -> str:
