@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql
 from wardlink.jobs import JOBS
+from wardlink.operators import skew
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import join_within, lookup
 from wardlink.plain_sql import plain_sql, statement_files
 from wardlink.plans.cohort import links
 from wardlink.session import session_settings
+from wardlink.sources.registers import read_registers
+from wardlink.sources.schemas import SCHEMAS
 
 STATED = [name for name in JOBS if name in statement_files()]
 
@@ -31,6 +35,19 @@ WITH_LOOKUP_TABLE = {
     "hospital_transfer_flows",
 }
 
+# These join rows of the busy patient that cannot be aggregated first.
+WITH_HOT_JOIN_KEYS = [
+    "admission_descriptives",
+    "cohort_summary",
+    "comorbidity_lookback",
+    "days_alive_out_of_hospital",
+    "linkage_bias",
+    "links_ranked_dx_first",
+    "register_dx_agreement",
+    "stay_outcomes",
+    "unclassified_primary_codes",
+]
+
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
@@ -50,20 +67,23 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_no_plan_pairs_all_rows_gathers_them_or_broadcasts_a_register(
-    spark, crowded, plan_of, name
-):
-    plan = plan_of(JOBS[name](spark, crowded))
+def test_the_cluster_plan_is_distributed_and_gives_the_same_result(spark, crowded, plan_of, name):
+    result = JOBS[name](spark, crowded)
+    plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("SinglePartition" in plan) == (name in WITH_GLOBAL_TOTALS)
     assert plan.count("BroadcastExchange") == (name in WITH_LOOKUP_TABLE)
+    assert_same_table(result, run_sql(crowded, plain_sql(name)))
 
 
-@pytest.mark.parametrize(
-    "name", ["cohort_summary", "links_ranked_dx_first", "days_alive_out_of_hospital"]
-)
-def test_shuffled_joins_give_the_same_result(spark, crowded, name):
-    assert_same_table(JOBS[name](spark, crowded), run_sql(crowded, plain_sql(name)))
+@pytest.mark.parametrize("name", WITH_HOT_JOIN_KEYS)
+def test_salted_joins_give_the_same_result(spark, crowded, plan_of, monkeypatch, name):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    tables = read_registers(spark, crowded, SCHEMAS)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        result = JOBS[name](spark, {table: rows.repartition(3) for table, rows in tables.items()})
+        assert "_salt" in plan_of(result)
+        assert_same_table(result, run_sql(crowded, plain_sql(name)))
 
 
 def test_links_rank_the_same_in_tiny_blocks(spark, crowded, monkeypatch):
@@ -94,25 +114,24 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, crowded,
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, crowded)))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("banded", [False, True])
-def test_spark_splits_a_hot_key_between_two_aggregates_on_it(spark, plan_of, banded):
-    settings = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "id % 5 AS day", "xxhash64(id) AS payload"
+def test_a_third_of_the_rows_as_copies_is_spread_over_the_tasks(spark, banded, hot_key):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    rows = spark.range(0, 90_000, numPartitions=32).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) AS key", "if(id % 3 = 0, 0, id % 9) AS day"
     )
     facts = aggregate(spark.range(5000), ["id % 1000 AS key"], other_day="count(*)")
-    if banded:
-        joined = join_within(rows, facts, ["key"], ("day", "other_day"), 14)
-    else:
-        joined = lookup(rows, facts, ["key"])
-    totals = aggregate(joined, ["key", "day"], most="max(payload div other_day)").where("most != 0")
     with session_settings(spark, settings):
-        totals.collect()
-        assert "skew=true" in plan_of(totals)
+        if banded:
+            joined = join_within(
+                rows, facts, ["key"], ("day", "other_day"), 14, "left", crowded=True
+            )
+        else:
+            joined = lookup(rows, facts, ["key"])
+        assert rows_of(joined) == rows_of(rows.join(facts, "key", "left"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("other_day"))
+        assert max(size for _, size, _ in tasks.collect()) < 90_000 / 8
 
 
 @pytest.mark.parametrize("name", ["cohort_summary", "icu_stay_descriptives", "dx_rule_overlap"])

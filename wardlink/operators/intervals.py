@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import broadcast_if_small, lookup
+from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import checkpointed
 
 # The most intervals that a point is compared with one by one.
@@ -79,24 +79,16 @@ def with_best_cover(
         aggregate(pieces, block, _size="count(*)").where(f"_size > {crowd_size:d}").select(*block)
     )
     covering = f"if({time} BETWEEN opens AND closes, value, NULL) AS value"
-    crowded_blocks = crowds.count()
-    if not crowded_blocks:
-        candidates = lookup(placed, pieces.hint("merge"), block).selectExpr(
-            *points.columns, covering
-        )
-    else:
-        crowds = broadcast_if_small(crowds, crowded_blocks)
-        sparse = lookup(placed, lookup(pieces, crowds, block, "anti").hint("merge"), block)
-        crowded = _best_by_halving(
-            lookup(placed, crowds, block, "semi"),
-            lookup(pieces, crowds, block, "semi"),
-            key,
-            time,
-            levels,
-        )
-        candidates = sparse.selectExpr(*points.columns, covering).unionByName(
-            crowded.select(*points.columns, "value")
-        )
+    n_crowds = crowds.count()
+
+    def in_crowds(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return lookup(rows, crowds, block, how, counted_facts=n_crowds)
+
+    sparse = in_crowds(pieces, "anti") if n_crowds else pieces
+    candidates = lookup(placed, sparse.hint("merge"), block).selectExpr(*points.columns, covering)
+    if n_crowds:
+        halved = _best_by_halving(in_crowds(placed), in_crowds(pieces), key, time, levels)
+        candidates = candidates.unionByName(halved.select(*candidates.columns))
     return aggregate(candidates, points.columns, best="max(value)")
 
 

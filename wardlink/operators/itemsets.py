@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from wardlink.functions.codes import is_one_of, quoted
 from wardlink.functions.vectors import constant
 from wardlink.operators.groups import aggregate, union_all
-from wardlink.operators.joins import broadcast_if_small, lookup
+from wardlink.operators.joins import lookup
 from wardlink.session import small_table
 from wardlink.sources.scratch import checkpointed
 
 _RESULT = "item_set string, set_size int, n_baskets bigint, lift double"
 
+_Level = tuple[DataFrame, int]
+"""The frequent sets of one size, and their number."""
+
 
 def frequent_itemsets(
     baskets: DataFrame, *, max_size: int, min_count: int, one_in: int
@@ -41,7 +44,7 @@ def frequent_itemsets(
     shares = {item: count / total for item, count in singles.items() if count >= threshold}
 
     results = [small_table(baskets.sparkSession, [], _RESULT)]
-    frequent: dict[int, DataFrame] = {}
+    frequent: dict[int, _Level] = {}
     in_play: Collection[str] = shares
     for size in range(2, max_size + 1):
         if len(in_play) < size:
@@ -52,13 +55,13 @@ def frequent_itemsets(
         uses = _count_items(level, f"array({', '.join(_slots(size))})", "count(*)")
         if uses:
             results.append(_report(level, size, {item: shares[item] for item in uses}, total))
-        frequent[size] = broadcast_if_small(level, sum(uses.values()) // size)
+        frequent[size] = (level, sum(uses.values()) // size)
         in_play = uses
     return union_all(results)
 
 
 def _candidates(
-    baskets: DataFrame, size: int, in_play: Collection[str], frequent: Mapping[int, DataFrame]
+    baskets: DataFrame, size: int, in_play: Collection[str], frequent: Mapping[int, _Level]
 ) -> DataFrame:
     """Each basket's sets of `size` items whose shorter beginnings are all frequent."""
     useful = f"filter(items, item -> {is_one_of('item', in_play)})"
@@ -71,7 +74,8 @@ def _candidates(
             "weight", "items", "place + step + 1 AS place", *slots
         )
         if len(slots) in frequent:
-            sets = lookup(sets, frequent[len(slots)], slots, "semi")
+            level, count = frequent[len(slots)]
+            sets = lookup(sets, level, slots, "semi", counted_facts=count)
     return sets
 
 

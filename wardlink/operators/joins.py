@@ -7,25 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
+from wardlink.operators.skew import salted
+from wardlink.session import fits_broadcast
 
-def broadcast_if_small(table: DataFrame, counted_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few rows; a larger one is left to be shuffled."""
-    return F.broadcast(table) if counted_rows <= MAX_BROADCAST_ROWS else table
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    counted_facts: int | None = None,
+) -> DataFrame:
     """Join `rows`, where a key may be hot, to `facts`, which has few rows per key.
 
-    Spark broadcasts `facts` if it measures them as small. Otherwise adaptive execution splits the
-    partitions of hot keys, but only if both sides come straight from a shuffle and nothing after
-    the join relies on its partitioning. An aggregate on the same key, before or after, breaks
-    that. Joining on a hash of the key as well gives the join shuffles of its own.
+    Small `facts` are broadcast, and then no key matters. They are small by Spark's own estimate,
+    or by `counted_facts` if the caller has counted these narrow rows. Otherwise the keys of `rows`
+    are scanned first and the hot ones salted.
+
+    Adaptive execution cannot be left to do this: it does not split a join that shares its shuffle
+    with an aggregate, and it overlooks copies, which compress to almost nothing.
     """
-    key_hash = F.expr(f"hash({', '.join(keys)})")
-    rows, facts = (side.withColumn("_key_hash", key_hash) for side in (rows, facts))
-    return rows.join(facts, [*keys, "_key_hash"], how).drop("_key_hash")
+    if counted_facts is not None and counted_facts <= MAX_BROADCAST_ROWS:
+        facts = F.broadcast(facts)
+    elif not fits_broadcast(facts):
+        rows, facts, keys = salted(rows, facts, keys)
+    return rows.join(facts, list(keys), how).drop("_salt")
 
 
 def join_within(
@@ -35,25 +44,29 @@ def join_within(
     positions: tuple[str, str],
     reach: int,
     how: str = "inner",
+    *,
+    crowded: bool = False,
 ) -> DataFrame:
     """Join rows with equal `keys` whose whole-number positions are at most `reach` apart.
 
     `positions` names the column in `rows` and the one in `others`. Positions are cut into bands
     as wide as the window, and the band is part of the join key. So a hot key is spread over its
     bands, and each row is compared only with its neighbours. A row of `others` reaches into two
-    bands and is shuffled twice; make it the smaller side.
+    bands and is shuffled twice. Say `crowded` if `rows` can have any number of rows for one key
+    and position; hot bands are then salted as in `lookup`.
 
     Works for inner, left, semi and anti joins, and for the inner join of two streams.
     """
     mine, theirs = positions
     width = 2 * reach + 1
     first, last = (f"floor((bigint({theirs}) + {shift:d}) / {width})" for shift in (-reach, reach))
-    renamed = {key: f"_other_{key}" for key in (*keys, "_band")}
+    rows = rows.selectExpr("*", f"floor({mine} / {width}) AS _band")
     others = others.selectExpr("*", f"explode(sequence({first}, {last})) AS _band")
+    keys = [*keys, "_band"]
+    if crowded and not fits_broadcast(others):
+        rows, others, keys = salted(rows, others, keys)
+    renamed = {key: f"_other_{key}" for key in keys}
     tests = [f"{key} = {other}" for key, other in renamed.items()]
     tests.append(f"abs(bigint({mine}) - {theirs}) <= {reach:d}")
-    return (
-        rows.selectExpr("*", f"floor({mine} / {width}) AS _band")
-        .join(others.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
-        .drop("_band", *renamed.values())
-    )
+    joined = rows.join(others.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop("_band", "_salt", *renamed.values())

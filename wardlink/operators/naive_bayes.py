@@ -40,12 +40,14 @@ def predict_labels(examples: DataFrame, codes: DataFrame, key: str) -> DataFrame
         for column, label in columns.items()
     }
     vocabulary = checkpointed(aggregate(codes.where("label IS NOT NULL"), ["code"], **counts))
-    totals = vocabulary.selectExpr(*(f"coalesce(sum({column}), 1)" for column in columns)).first()
+    sums = [f"coalesce(sum({column}), 1)" for column in columns]
+    size, *totals = vocabulary.selectExpr("count(*)", *sums).first()
     log_likelihoods = {
         column: f"sum(bigint({_UNITS} * ln({column} / {constant(total)})))"
         for column, total in zip(columns, totals)
     }
-    known_codes = lookup(codes.where("label IS NULL"), vocabulary, ["code"], "inner")
+    own_codes = codes.where("label IS NULL")
+    known_codes = lookup(own_codes, vocabulary, ["code"], "inner", counted_facts=size)
     evidence = aggregate(known_codes, [key], **log_likelihoods)
     scores = ", ".join(
         f"struct(coalesce({column}, 0) + {int(_UNITS * math.log(priors[label]))} AS score, "

@@ -1,4 +1,4 @@
-"""Finding hot keys, and writing out a large group of copies from many tasks."""
+"""Finding hot keys, salting them for a join, and writing out a large group of copies."""
 
 from __future__ import annotations
 
@@ -9,21 +9,56 @@ from pyspark.sql import DataFrame
 from wardlink.operators.groups import aggregate
 from wardlink.session import shuffle_tasks
 
-COPIES_PER_CHUNK = 10_000
+# No task minds this many rows.
+FEW_ROWS = 10_000
 
 _BUCKETS_PER_TASK = 8
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one value of `keys` may have many rows, more than an even share of a shuffle.
+def ways_to_split(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of parts that a row's key should be split into; None if no key is hot.
 
-    A "no" is certain. It lets a job skip a shuffle that only a hot key would need. The keys are
-    counted into a fixed number of hash buckets, so this costs a scan of those columns alone.
+    The keys are counted into a fixed number of hash buckets, which costs a scan of those columns
+    and misses none. A bucket is hot if it has more than half a task's even share of the rows. It
+    gets parts of the size of an ordinary bucket, so there are never more parts than buckets.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    bucket = f"pmod(hash({', '.join(keys)}), {_BUCKETS_PER_TASK * tasks})"
-    sizes = [size for _, size in aggregate(rows, [bucket], size="count(*)").collect()]
-    return max(sizes, default=0) > max(sum(sizes) / tasks, COPIES_PER_CHUNK)
+    buckets = _BUCKETS_PER_TASK * tasks
+    bucket = f"pmod(hash({', '.join(keys)}), {buckets})"
+    sizes = dict(aggregate(rows, [bucket], size="count(*)").collect())
+    total = sum(sizes.values())
+    limit = max(total / tasks / 2, FEW_ROWS)
+    hot = {number: size * buckets // total for number, size in sizes.items() if size > limit}
+    if not hot:
+        return None
+    parts = ", ".join(f"{number}, {count}" for number, count in hot.items())
+    return f"if({bucket} IN ({', '.join(map(str, hot))}), map({parts})[{bucket}], 1)"
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some value of `keys` may be hot. A "no" is certain."""
+    return ways_to_split(rows, keys) is not None
+
+
+def salted(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with `_salt` added if `rows` has a hot key.
+
+    Such a key's rows get different salts, and its partners are repeated for each of them. The
+    salt comes from the input partition, so it also splits equal rows and is the same on a retry.
+    The keys must have the same types on both sides.
+    """
+    parts = ways_to_split(rows, keys)
+    if parts is None:
+        return rows, others, list(keys)
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        raise TypeError(f"The join keys {keys} differ in type, and so would their hashes.")
+    return (
+        rows.selectExpr("*", f"spark_partition_id() % {parts} AS _salt"),
+        others.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt"),
+        [*keys, "_salt"],
+    )
 
 
 def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
@@ -33,9 +68,7 @@ def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
     return [value for value, count in counts.items() if count * one_in >= total]
 
 
-def repeat_rows(
-    rows: DataFrame, copies: str, *, spread: bool, chunk: int = COPIES_PER_CHUNK
-) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, *, spread: bool, chunk: int = FEW_ROWS) -> DataFrame:
     """Write out each row as many times as its column `copies` says, and drop that column.
 
     Counting equal rows early and repeating them last keeps a large group of copies out of joins

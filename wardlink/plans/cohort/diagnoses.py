@@ -40,7 +40,7 @@ def with_evidence(admissions: DataFrame, deaths: DataFrame, study: Study) -> Dat
 
 
 def classify(admissions: DataFrame, deaths: DataFrame, study: Study = NEURO_STUDY) -> DataFrame:
-    """Add `dx_group` to admissions, which may be a stream."""
+    """Add `dx_group` to any admissions, given the rows of the death register."""
     evidence = with_evidence(admissions, deaths, study)
     return evidence.selectExpr(*admissions.columns, f"{dx_group()} AS dx_group")
 

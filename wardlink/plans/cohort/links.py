@@ -23,25 +23,26 @@ IDS_PER_BLOCK = 65_536
 
 
 def link(
-    stays: DataFrame, admissions: DataFrame, study: Study, keys: Sequence[str] = ("lopnr",)
+    stays: DataFrame,
+    admissions: DataFrame,
+    study: Study,
+    *,
+    keys: Sequence[str] = ("lopnr",),
+    crowded: bool = False,
 ) -> DataFrame:
     """Pair each stay with its patient's admissions that start within the study's day window.
 
-    The result has the columns of both and the stay's `start_day`. Both may be streams, and `keys`
-    may add a salt to the patient number.
+    The result has the columns of both and the stay's `start_day`. Say `crowded` if a patient can
+    have any number of admissions on one day. Two streams bring their own salt in `keys` instead.
     """
-    stays = stays.selectExpr("*", f"{START_DAY} AS start_day")
-    return join_within(admissions, stays, keys, ("indatum", "start_day"), study.link_days)
+    days = ("indatum", "start_day")
+    return join_within(admissions, _dated(stays), keys, days, study.link_days, crowded=crowded)
 
 
 def without_links(stays: DataFrame, admissions: DataFrame, study: Study) -> DataFrame:
     """The stays for which `link` finds no admission."""
     days = admissions.select("lopnr", "indatum").distinct()
-    dated = stays.selectExpr("*", f"{START_DAY} AS start_day")
-    unlinked = join_within(
-        dated, days, ["lopnr"], ("start_day", "indatum"), study.link_days, "anti"
-    )
-    return unlinked.drop("start_day")
+    return _join_admission_days(stays, days, study, "anti")
 
 
 def stay_admission_links(
@@ -49,7 +50,8 @@ def stay_admission_links(
 ) -> DataFrame:
     """Every link between a study-unit stay and an eligible admission at a study hospital."""
     admissions = study_admissions(spark, source, study, with_ids=True)
-    return link(study_unit_stays(spark, source, study), admissions, study).select(*LINK_COLUMNS)
+    links = link(study_unit_stays(spark, source, study), admissions, study, crowded=True)
+    return links.select(*LINK_COLUMNS)
 
 
 def links_with_dx_groups(
@@ -57,7 +59,7 @@ def links_with_dx_groups(
 ) -> DataFrame:
     """Every link with its admission's code lists and diagnosis group, OTHER included."""
     admissions = classified_admissions(spark, source, study, with_ids=True)
-    links = link(study_unit_stays(spark, source, study), admissions, study)
+    links = link(study_unit_stays(spark, source, study), admissions, study, crowded=True)
     return links.select(*LINK_COLUMNS, "diagnos", "op", "dx_group")
 
 
@@ -106,7 +108,18 @@ def best_links(stays: DataFrame, candidates: DataFrame, study: Study) -> DataFra
 
     `candidates` is a result of `best_admission_per_day`.
     """
-    return first_per_key(link(stays, candidates, study), ["vtfid_lopnr"], study.tie_policy.value)
+    links = _join_admission_days(stays, candidates, study, "inner")
+    return first_per_key(links, ["vtfid_lopnr"], study.tie_policy.value)
+
+
+def _join_admission_days(stays: DataFrame, days: DataFrame, study: Study, how: str) -> DataFrame:
+    positions, reach = ("start_day", "indatum"), study.link_days
+    joined = join_within(_dated(stays), days, ["lopnr"], positions, reach, how, crowded=True)
+    return joined.drop("start_day")
+
+
+def _dated(stays: DataFrame) -> DataFrame:
+    return stays.selectExpr("*", f"{START_DAY} AS start_day")
 
 
 def _ranked(classified: DataFrame) -> DataFrame:

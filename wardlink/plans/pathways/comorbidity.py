@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlink.functions.codes import split_categories, split_codes
 from wardlink.operators.groups import aggregate
 from wardlink.operators.itemsets import frequent_itemsets
-from wardlink.operators.joins import broadcast_if_small, lookup
+from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.stays import START_DAY, traceable_stays
 from wardlink.sources.registers import Source, read_register
 
@@ -21,9 +20,14 @@ def match_code_lists(codes: DataFrame, code_lists: DataFrame) -> DataFrame:
     entries, shortest = code_lists.selectExpr(
         "count(*)", "coalesce(min(length(code_prefix)), 0)"
     ).first()
-    same_start = f"hash(left(code, {shortest})) = hash(left(code_prefix, {shortest}))"
-    matches = F.expr(f"{same_start} AND startswith(code, code_prefix)")
-    return codes.join(broadcast_if_small(code_lists, entries), matches)
+    candidates = lookup(
+        codes.selectExpr("*", f"hash(left(code, {shortest})) AS start"),
+        code_lists.selectExpr("*", f"hash(left(code_prefix, {shortest})) AS start"),
+        ["start"],
+        "inner",
+        counted_facts=entries,
+    )
+    return candidates.where("startswith(code, code_prefix)").drop("start")
 
 
 def comorbidity_lookback(spark: SparkSession, source: Source, days: int = 1825) -> DataFrame:

@@ -10,7 +10,7 @@ from wardlink.functions.dates import within_hours
 from wardlink.functions.diagnosis import UNCLASSIFIED, dx_group, rules_met
 from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within
-from wardlink.plans.cohort.admissions import eligible_admissions
+from wardlink.plans.cohort.admissions import eligible_admissions, study_admissions
 from wardlink.plans.cohort.deaths import DEATH_DAY
 from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions, classify
 from wardlink.plans.cohort.links import best_admission_per_day, best_links
@@ -47,13 +47,15 @@ def unclassified_primary_codes(
 
     `n_null_op` shows where the cause may be a missing procedure list rather than a missing code.
     """
-    missed = classified_admissions(spark, source, study).where(f"dx_group = '{UNCLASSIFIED}'")
-    stay_days = study_unit_stays(spark, source, study).selectExpr("lopnr", f"{START_DAY} AS day")
+    admissions = study_admissions(spark, source, study)
+    stays = study_unit_stays(spark, source, study)
+    days = stays.selectExpr("lopnr", f"{START_DAY} AS day").distinct()
     linked = join_within(
-        missed, stay_days.distinct(), ["lopnr"], ("indatum", "day"), study.link_days, "semi"
+        admissions, days, ["lopnr"], ("indatum", "day"), study.link_days, "semi", crowded=True
     )
+    classified = classify(linked, read_register(spark, source, "dors"), study)
     codes = aggregate(
-        linked,
+        classified.where(f"dx_group = '{UNCLASSIFIED}'"),
         [f"coalesce({first_code('diagnos')}, '{NO_CODE}') AS primary_code"],
         n_admissions="count(*)",
         n_null_op="count_if(op IS NULL)",

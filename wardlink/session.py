@@ -19,9 +19,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
+    # Adaptive execution sizes the shuffles and splits what skew the operators leave. With more
+    # than 2000 partitions it sees skew only if the sizes of large blocks are kept exactly.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark removes a checkpoint once the DataFrame that made it is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -54,6 +56,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for a broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate <= limit
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a while. A stream keeps those that it was started with."""

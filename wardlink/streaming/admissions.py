@@ -83,7 +83,7 @@ def link_stays_to_admissions(
     Every patient's rows are spread by their dates. Spark cannot split a key any further while it
     holds state, so name as `busy_patients` the numbers that have many rows even on one day, such
     as the one for unidentified patients. Their admissions are salted, and their stays meet every
-    salt. `operators.groups.hot_values` finds such numbers in earlier deliveries. The state depends
+    salt. `operators.skew.hot_values` finds such numbers in earlier deliveries. The state depends
     on the list, so the one given at the first start is kept.
     """
     is_busy = F.col("lopnr").isin(*_first_choice(stays, target, busy_patients))

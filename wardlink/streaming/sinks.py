@@ -71,8 +71,8 @@ def add_into(
     columns and the struct `stored`. The table is the only state, and it records the number of
     the last batch in the same write, so a batch that runs again is skipped.
 
-    This suits summaries that join a large static table: Spark splits a hot join key only in
-    plans without streaming state.
+    This suits summaries that join a large static table, because a batch can be searched for hot
+    join keys and a stream cannot.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
