@@ -86,6 +86,18 @@ def test_salted_joins_give_the_same_result(spark, crowded, plan_of, monkeypatch,
         assert_same_table(result, run_sql(crowded, plain_sql(name)))
 
 
+@pytest.mark.parametrize("name", ["matched_controls", "dx_group_prediction"])
+def test_draws_and_predictions_do_not_depend_on_the_kind_of_join(spark, crowded, name):
+    shuffled = rows_of(JOBS[name](spark, crowded))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rows_of(JOBS[name](spark, crowded)) == shuffled
+
+
+def test_keys_of_different_types_are_not_salted_apart(spark):
+    with pytest.raises(TypeError, match="differ in type"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_links_rank_the_same_in_tiny_blocks(spark, crowded, monkeypatch):
     monkeypatch.setattr(links, "IDS_PER_BLOCK", 2)
     expected = run_sql(crowded, plain_sql("links_ranked_time_first"))

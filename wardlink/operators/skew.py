@@ -49,11 +49,11 @@ def salted(
     salt comes from the input partition, so it also splits equal rows and is the same on a retry.
     The keys must have the same types on both sides.
     """
+    if any(rows.schema[key].dataType != others.schema[key].dataType for key in keys):
+        raise TypeError(f"The join keys {keys} differ in type, and so would their hashes.")
     parts = ways_to_split(rows, keys)
     if parts is None:
         return rows, others, list(keys)
-    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
-        raise TypeError(f"The join keys {keys} differ in type, and so would their hashes.")
     return (
         rows.selectExpr("*", f"spark_partition_id() % {parts} AS _salt"),
         others.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt"),
