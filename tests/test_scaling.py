@@ -93,9 +93,23 @@ def test_draws_and_predictions_do_not_depend_on_the_kind_of_join(spark, crowded,
         assert rows_of(JOBS[name](spark, crowded)) == shuffled
 
 
-def test_keys_of_different_types_are_not_salted_apart(spark):
-    with pytest.raises(TypeError, match="differ in type"):
-        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_keys_of_different_types_meet_at_any_size(spark, broadcast_limit):
+    rows = spark.range(60_000).selectExpr("int(if(id % 3 = 0, 7, id)) AS key", "id")
+    facts = spark.range(5000).selectExpr("id AS key", "-id AS fact")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        expected = rows.join(facts, "key", "left").toArrow()
+        assert_same_table(lookup(rows, facts, ["key"]), expected)
+
+
+def test_a_hot_key_that_lies_in_one_partition_is_spread_over_the_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    rows = spark.range(0, 90_000, numPartitions=3).selectExpr("greatest(id, 29999) AS key", "id")
+    facts = spark.range(90_000).selectExpr("id + 1 AS key", "id AS fact")
+    with session_settings(spark, settings):
+        joined = lookup(rows, facts, ["key"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("fact"))
+        assert max(size for _, size, _ in tasks.collect()) < 90_000 / 8
 
 
 def test_links_rank_the_same_in_tiny_blocks(spark, crowded, monkeypatch):

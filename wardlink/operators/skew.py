@@ -46,16 +46,18 @@ def salted(
     """Both sides of a join and its keys, with `_salt` added if `rows` has a hot key.
 
     Such a key's rows get different salts, and its partners are repeated for each of them. The
-    salt comes from the input partition, so it also splits equal rows and is the same on a retry.
-    The keys must have the same types on both sides.
+    salt is a hash of the row and its input partition, so it splits a key that lies in one
+    partition as well as equal rows that lie in many.
     """
-    if any(rows.schema[key].dataType != others.schema[key].dataType for key in keys):
-        raise TypeError(f"The join keys {keys} differ in type, and so would their hashes.")
-    parts = ways_to_split(rows, keys)
+    # Equal numbers of different widths have different hashes, so both sides hash a common type.
+    common = rows.select(*keys).union(others.select(*keys)).dtypes
+    parts = ways_to_split(rows, [f"CAST({key} AS {kind})" for key, kind in common])
     if parts is None:
         return rows, others, list(keys)
+    hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    salt = f"if({parts} = 1, 0, pmod(hash({hashable}, spark_partition_id()), {parts}))"
     return (
-        rows.selectExpr("*", f"spark_partition_id() % {parts} AS _salt"),
+        rows.selectExpr("*", f"{salt} AS _salt"),
         others.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt"),
         [*keys, "_salt"],
     )
