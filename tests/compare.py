@@ -1,18 +1,18 @@
 """Read results as plain rows, from Spark and from the SQL statements, and compare them."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
 from wardlink.plain_sql import plain_sql
-from wardlink.sources.schemas import SCHEMAS
 
 
 def run_sql(folder, sql):
-    """The result of a statement over the register tables in `folder`, as an Arrow table."""
+    """The result of a statement over the tables in `folder`, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

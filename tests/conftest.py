@@ -25,9 +25,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    """The sample registers, with about 30,000 admissions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folder():
+    """The folder with the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_folder):
+    """The sample tables, with about 30,000 admissions."""
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,10 @@ class SharedFiles:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, for readers that lack Hadoop's defaults."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
@@ -29,12 +33,21 @@ class SharedFiles:
 
     def create(self, path: str, text: str) -> None:
         """Add a new file. It is written under another name first, so nobody sees it in part."""
-        final, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        self.commit(draft, path)
+
+    def commit(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        final = self._path(path)
+        if self._system.exists(final) or not self._system.rename(self._path(draft), final):
             raise FileExistsError(f"Could not create {path}; is another job writing there?")
 
+    def discard(self, folder: str) -> None:
+        """Remove a working folder. Only for one that this run made."""
+        self._system.delete(self._path(folder), True)
+
     def discard_at_exit(self, folder: str) -> None:
         """Have a working folder removed when the program ends. Only for one that this run made."""
         self._system.deleteOnExit(self._path(folder))

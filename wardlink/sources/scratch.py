@@ -7,11 +7,15 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.sources.files import SharedFiles
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -47,11 +51,25 @@ def written_out(rows: DataFrame) -> DataFrame:
     This takes a moment longer to set up and suits large results: it needs a third of the space,
     readers can skip columns, and Spark plans with the real size instead of an inherited estimate.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "working-table")
+    folder = new_folder(rows.sparkSession, "working-table")
+    table = _write_and_reread(rows, folder)
+    SharedFiles(rows.sparkSession, folder).discard_at_exit(folder)
+    return table
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A `written_out` for the steps of a job, whose tables are removed when the block ends."""
+    folder = new_folder(spark, "working-tables")
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        SharedFiles(spark, folder).discard(folder)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="errorifexists")
-    SharedFiles(spark, folder).discard_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _temporary_folder(master: str) -> str:
