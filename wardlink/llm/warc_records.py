@@ -52,7 +52,8 @@ def page_record(
             "WARC-Refers-To-Page-ID": original["id"],
         }
     http = _lines({"Content-Type": content_type, "Content-Length": len(payload)})
-    return _member(headers, b"HTTP/1.1 200 OK\r\n" + http + b"\r\n" + (b"" if original else payload))
+    body = b"" if original else payload
+    return _member(headers, b"HTTP/1.1 200 OK\r\n" + http + b"\r\n" + body)
 
 
 def read_records(compressed: BinaryIO) -> Iterator[dict]:
