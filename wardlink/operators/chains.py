@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardlink.operators.joins import lookup
-from wardlink.sources.scratch import written_out
+from wardlink.sources.scratch import working_tables, written_out
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 MAX_PASSES = 48
@@ -18,16 +18,17 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     In every pass each unfinished node jumps to where its ancestor has got to, so the number of
     passes is the logarithm of the longest chain. Each pass is stored in the shared folder.
     """
-    state = written_out(links).selectExpr("*", "parent AS root", "1L AS depth", "false AS _done")
-    for _ in range(MAX_PASSES):
-        ahead = state.selectExpr("node AS root", "struct(root, depth, _done) AS _ahead")
-        jumped = lookup(state.where("NOT _done"), ahead, ["root"]).selectExpr(
-            *links.columns,
-            "coalesce(_ahead.root, root) AS root",
-            "depth + coalesce(_ahead.depth, 0) AS depth",
-            "coalesce(_ahead._done, true) AS _done",
-        )
-        state = written_out(state.where("_done").unionByName(jumped))
-        if state.where("NOT _done").isEmpty():
-            return state.drop("_done")
+    with working_tables(links.sparkSession) as stage:
+        state = stage(links).selectExpr("*", "parent AS root", "1L AS depth", "false AS _done")
+        for _ in range(MAX_PASSES):
+            ahead = state.selectExpr("node AS root", "struct(root, depth, _done) AS _ahead")
+            jumped = lookup(state.where("NOT _done"), ahead, ["root"]).selectExpr(
+                *links.columns,
+                "coalesce(_ahead.root, root) AS root",
+                "depth + coalesce(_ahead.depth, 0) AS depth",
+                "coalesce(_ahead._done, true) AS _done",
+            )
+            state = stage(state.where("_done").unionByName(jumped))
+            if state.where("NOT _done").isEmpty():
+                return written_out(state.drop("_done"))
     raise ValueError("The parent links contain a cycle.")

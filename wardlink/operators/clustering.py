@@ -16,7 +16,12 @@ Point = Sequence[float]
 
 # K-means stops when no centre moves further than this, in standard deviations.
 SETTLED = 0.02
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
+
+# The best of this many random starts is kept.
+STARTS = 2
+
+_POINTS_PER_TASK = 1_000_000
 
 
 def standardised(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,13 +45,7 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
     if rows.isEmpty():
         return rows.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance")
     point = vector(columns)
-    features = rows.select(array_to_vector(F.expr(point)).alias("features"))
-    # Random starts, since the default ones favour outliers, which here are mostly placeholders.
-    # Only the row solver copes with starts that coincide.
-    k_means = KMeans(
-        k=k, initMode="random", solver="row", seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS
-    )
-    centres = k_means.fit(features).clusterCenters()
+    centres = _k_means(rows.selectExpr(f"{point} AS point"), k, seed)
     while True:
         placed = rows.selectExpr("*", f"{_nearest(columns, centres)} AS nearest")
         averages = vector(f"avg({column})" for column in columns)
@@ -68,6 +67,21 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
     )
 
 
+def _k_means(points: DataFrame, k: int, seed: int) -> list[Point]:
+    # The starts are drawn by place, so the points get places that depend on their values alone.
+    tasks = points.count() // _POINTS_PER_TASK + 1
+    placed = points.repartition(tasks, "point").sortWithinPartitions("point")
+    features = placed.select(array_to_vector("point").alias("features"))
+    # Random starts, since the default ones favour outliers, which here are mostly placeholders.
+    # Only the row solver copes with starts that coincide.
+    k_means = KMeans(k=k, initMode="random", solver="row", tol=SETTLED, maxIter=MAX_ITERATIONS)
+    fits = [k_means.setSeed(seed + start).fit(features) for start in range(STARTS)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"K-means did not settle in {MAX_ITERATIONS} iterations.")
+    return best.clusterCenters()
+
+
 def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> str:
     options = (
         f"struct({_squared_gap(columns, centre)} AS gap, {number} AS number)"

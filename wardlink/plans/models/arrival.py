@@ -13,26 +13,36 @@ from wardlink.operators.groups import stack
 from wardlink.operators.regression import fit_logistic, ridge, sum_by_model
 from wardlink.plans.icu.details import arrival_assessment
 from wardlink.plans.icu.outcomes import stays_with_deaths
-from wardlink.plans.models.features import VITAL_SIGNS, Term, arrival_terms, clipped
+from wardlink.plans.models.features import (
+    PLAUSIBLE_RANGES,
+    VITAL_SIGNS,
+    Ranges,
+    Term,
+    arrival_terms,
+    clipped,
+)
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.scratch import checkpointed
 
 
-def mortality_risk_scores(spark: SparkSession, source: Source, from_year: int = 2020) -> DataFrame:
+def mortality_risk_scores(
+    spark: SparkSession, source: Source, from_year: int = 2020, ranges: Ranges = PLAUSIBLE_RANGES
+) -> DataFrame:
     """The risk of death within 30 days for scored stays from `from_year` on, with what happened.
 
-    A logistic regression on the arrival measurements is trained on the earlier stays only.
+    A logistic regression on the arrival measurements is trained on the earlier stays only. A
+    measurement outside its entry in `ranges` counts as unknown.
     """
     assessments = arrival_assessment(read_register(spark, source, "sir_saps3"))
     scored = assessments.where("saps3_score IS NOT NULL")
     stays = stays_with_deaths(spark, source).join(scored, "vtfid_lopnr")
-    risk = _learn_risk(stays.where(f"start_year < {from_year:d}"))
+    risk = _learn_risk(stays.where(f"start_year < {from_year:d}"), ranges)
     later = stays.where(f"start_year >= {from_year:d}")
     return later.selectExpr("vtfid_lopnr", "died_30d", f"{risk} AS risk")
 
 
-def _learn_risk(stays: DataFrame) -> str:
-    terms = [term.sql for term in arrival_terms()]
+def _learn_risk(stays: DataFrame, ranges: Ranges) -> str:
+    terms = [term.sql for term in arrival_terms(ranges)]
     fits = fit_logistic(stays, terms, "died_30d")
     if fits:
         return probability(linear_predictor(fits[0].coefficients, terms))
@@ -41,16 +51,19 @@ def _learn_risk(stays: DataFrame) -> str:
     return constant((deaths + 1) / (total + 2))
 
 
-def saps_imputation(spark: SparkSession, source: Source) -> DataFrame:
+def saps_imputation(
+    spark: SparkSession, source: Source, ranges: Ranges = PLAUSIBLE_RANGES
+) -> DataFrame:
     """Each stay's four vital signs: `observed`, `predicted` from its other measurements, `filled`.
 
     Each sign has a linear regression on the stays where it is known. Predictions stay within the
-    observed range, and are null only for a sign that was never observed.
+    observed range, and are null only for a sign that was never observed. While learning, a value
+    outside its entry in `ranges` is unknown as a term, and moved to the nearer end as a target.
     """
-    terms = {f"term_{index}": term for index, term in enumerate(arrival_terms())}
+    terms = {f"term_{index}": term for index, term in enumerate(arrival_terms(ranges))}
     assessments = checkpointed(arrival_assessment(read_register(spark, source, "sir_saps3")))
     stays = assessments.selectExpr("*", *(f"{term.sql} AS {name}" for name, term in terms.items()))
-    estimates = _regress_vital_signs(stays, terms)
+    estimates = _regress_vital_signs(stays, terms, ranges)
     ranges = stays.selectExpr(
         *(f"struct(min({sign}), max({sign}))" for sign in VITAL_SIGNS)
     ).first()
@@ -64,7 +77,9 @@ def saps_imputation(spark: SparkSession, source: Source) -> DataFrame:
     return signs.selectExpr("*", "coalesce(observed, predicted) AS filled")
 
 
-def _regress_vital_signs(stays: DataFrame, terms: Mapping[str, Term]) -> dict[str, str]:
+def _regress_vital_signs(
+    stays: DataFrame, terms: Mapping[str, Term], ranges: Ranges
+) -> dict[str, str]:
     """SQL that estimates each observed sign from those of the columns `terms` that do not read it.
 
     The stays are summed by which signs they have, one bit per sign, so one pass serves all four.
@@ -73,7 +88,7 @@ def _regress_vital_signs(stays: DataFrame, terms: Mapping[str, Term]) -> dict[st
     design = stays.selectExpr(
         " + ".join(f"if({sign} IS NULL, 0, {bit})" for sign, bit in bits.items()) + " AS model",
         vector(["1", *terms]) + " AS x",
-        vector(map(clipped, VITAL_SIGNS)) + " AS y",
+        vector(clipped(sign, ranges) for sign in VITAL_SIGNS) + " AS y",
     )
     sums = sum_by_model(design, lambda model, x, y: x.T @ np.hstack([y, x]))
     estimates = {}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
+Ranges = Mapping[str, tuple[float, float]]
+
 GCS_RANGE = (3, 15)
 RLS_RANGE = (1, 8)
 
@@ -46,16 +49,16 @@ def value_and_gap(measurement: str, plausible: tuple[float, float]) -> tuple[str
     return f"if({usable}, {scaled}, 0D)", f"if({usable}, 0D, 1D)"
 
 
-def clipped(measurement: str) -> str:
+def clipped(measurement: str, ranges: Ranges) -> str:
     """A measurement moved into its plausible range. An unknown one becomes the lower end."""
-    low, high = PLAUSIBLE_RANGES[measurement]
+    low, high = ranges[measurement]
     return f"least(greatest({measurement}, {low}D), {high}D)"
 
 
-def arrival_terms() -> list[Term]:
+def arrival_terms(ranges: Ranges) -> list[Term]:
     """Every term over an arrival assessment."""
     terms = []
-    for measurement, plausible in PLAUSIBLE_RANGES.items():
+    for measurement, plausible in ranges.items():
         value, gap = value_and_gap(measurement, plausible)
         curve = [f"pow({value}, 2)"] if measurement in VITAL_SIGNS else []
         terms += [Term(measurement, sql) for sql in (value, gap, *curve)]
