@@ -11,19 +11,21 @@ import pytest
 
 from tests.compare import rows_of
 from tests.made_up import admission
+from wardlink.operators import joins
 from wardlink.session import small_table
+from wardlink.sources import footers
 from wardlink.sources import store as store_module
 from wardlink.sources.delimited import read_delimited, write_delimited
-from wardlink.sources.registers import as_register, read_checked_register, read_register
+from wardlink.sources.registers import as_register, read_register
 from wardlink.sources.schemas import SchemaMismatch
-from wardlink.sources.scratch import new_folder, shared_folder
+from wardlink.sources.scratch import new_folder, shared_folder, working_tables
 from wardlink.sources.store import TableStore
 
 
 def test_column_names_may_differ_in_case_and_others_may_follow(spark, tmp_path):
     delivered = {"LopNr": [7], "Ulorsak": ["I609"], "DODSDAT": ["20150101"], "note": ["x"]}
     pq.write_table(pa.table(delivered), tmp_path / "dors.parquet")
-    deaths = read_checked_register(spark, str(tmp_path), "dors")
+    deaths = read_register(spark, str(tmp_path), "dors")
     assert [row.asDict() for row in deaths.collect()] == [
         {"lopnr": 7, "ulorsak": "I609", "dodsdat": "20150101"}
     ]
@@ -33,11 +35,31 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"lopnr": ["7"], "ulorsak": ["I609"]}), tmp_path / "dors.parquet")
     message = "dors: lopnr is string, not bigint; dodsdat is missing"
     with pytest.raises(SchemaMismatch, match=message):
-        read_checked_register(spark, str(tmp_path), "dors")
+        read_register(spark, str(tmp_path), "dors")
     with pytest.raises(SchemaMismatch, match=message):
         read_register(spark, {"dors": spark.read.parquet(str(tmp_path / "dors.parquet"))}, "dors")
 
 
+@pytest.mark.parametrize("few_files", [0, 16])
+def test_one_bad_file_among_good_ones_is_noticed(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(footers, "FEW_FILES", few_files)
+    folder = tmp_path / "dors.parquet"
+    folder.mkdir()
+    good = {"lopnr": [7], "ulorsak": pa.array([None], pa.string()), "dodsdat": ["20150101"]}
+    pq.write_table(pa.table(good), folder / "a.parquet")
+    pq.write_table(pa.table(good | {"Note": [1.5]}), folder / "c.parquet")
+    deaths = read_register(spark, str(tmp_path), "dors", further=True)
+    assert rows_of(deaths, "ulorsak", "note") == [(None, None), (None, 1.5)]
+
+    for column in ("lopnr", "ulorsak"):
+        pq.write_table(pa.table(good).drop_columns(column), folder / "b.parquet")
+        with pytest.raises(SchemaMismatch, match=f"{column} is missing in .*b.parquet"):
+            read_register(spark, str(tmp_path), "dors")
+    pq.write_table(pa.table(good | {"lopnr": ["7"]}), folder / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="lopnr is string|differ in a column's type"):
+        read_register(spark, str(tmp_path), "dors")
+
+
 def test_rows_from_elsewhere_are_cast_to_the_schema(spark):
     exported = spark.sql("SELECT 20150101 AS DODSDAT, '7' AS LopNr, 'I609' AS Ulorsak")
     deaths = read_register(spark, {"dors": as_register(exported, "dors")}, "dors")
@@ -119,6 +141,40 @@ def test_upserts_keep_the_newest_row_also_across_a_rewrite(spark, tmp_path, monk
     assert len(store.unused_folders("totals")) == 4
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store = TableStore(spark, str(tmp_path))
+    store.upsert("totals", spark.range(100_000).selectExpr("id", "xxhash64(id) AS total"), ["id"])
+    large = set(store.read("totals").inputFiles())
+    for total in range(5):
+        store.upsert("totals", spark.range(10).selectExpr("id", f"{total}L AS total"), ["id"])
+        assert large < set(store.read("totals").inputFiles())
+    assert store.unused_folders("totals") and store.read("totals").count() == 100_000
+    assert rows_of(store.read("totals").where("id < 10"), "total") == [(4,)] * 10
+
+
+@pytest.mark.parametrize(("listed", "cut"), [(10, "PushedFilters: [In(id"), (0, "LeftSemi")])
+def test_each_folder_is_cut_to_the_batch_where_it_is_read(
+    spark, tmp_path, monkeypatch, capsys, listed, cut
+):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    store = TableStore(spark, str(tmp_path))
+    for size in (50_000, 5):
+        store.upsert("totals", spark.range(size).selectExpr("id", f"{size} AS total"), ["id"])
+    own = store.read("totals", only=joins.cut_to(spark.range(10), "id"))
+    own.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count(cut) >= 3 and "SortMergeJoin LeftSemi" not in plan
+    assert rows_of(own, "total") == [(5,)] * 5 + [(50_000,)] * 5
+
+
+def test_working_tables_are_removed_when_their_block_ends(spark):
+    with working_tables(spark) as stage:
+        files = [file.removeprefix("file://") for file in stage(spark.range(3)).inputFiles()]
+        assert all(map(os.path.exists, files))
+    assert files and not any(map(os.path.exists, files))
+
+
 def test_working_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from wardlink.operators.skew import salted
 from wardlink.session import fits_broadcast
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a hash table needs for a row besides its values.
+_ROW_BYTES = 48
+
+# Up to this many keys are written into a filter, which lets a scan skip files and pages.
+MAX_LISTED_KEYS = 500
 
 
 def lookup(
@@ -24,19 +30,39 @@ def lookup(
     """Join `rows`, where a key may be hot, to `facts`, which has few rows per key.
 
     Small `facts` are broadcast, and then no key matters. They are small by Spark's own estimate,
-    or by `counted_facts` if the caller has counted these narrow rows. Otherwise the keys of `rows`
-    are scanned first and the hot ones salted.
+    or by `counted_facts` and their width if the caller has counted them. Otherwise the keys of
+    `rows` are scanned first and the hot ones salted.
 
     Adaptive execution cannot be left to do this: it does not split a join that shares its shuffle
     with an aggregate, and it overlooks copies, which compress to almost nothing.
     """
-    if counted_facts is not None and counted_facts <= MAX_BROADCAST_ROWS:
+    if counted_facts is not None and fits_counted(facts, counted_facts):
         facts = F.broadcast(facts)
     elif not fits_broadcast(facts):
         rows, facts, keys = salted(rows, facts, keys)
     return rows.join(facts, list(keys), how).drop("_salt")
 
 
+def lookup_counted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` for stored `facts`, which are cheap to count."""
+    return lookup(rows, facts, keys, how, counted_facts=facts.count())
+
+
+def cut_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large table whose `key` occurs in `batch`.
+
+    Unless the batch is very large too, the table is cut where it is read and is not shuffled.
+    """
+    keys = batch.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda table: table.where(F.col(key).isin(listed))
+    count = keys.count()
+    return lambda table: lookup(table, keys, [key], "semi", counted_facts=count)
+
+
 def join_within(
     rows: DataFrame,
     others: DataFrame,
@@ -70,3 +96,8 @@ def join_within(
     tests.append(f"abs(bigint({mine}) - {theirs}) <= {reach:d}")
     joined = rows.join(others.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
     return joined.drop("_band", "_salt", *renamed.values())
+
+
+def fits_counted(rows: DataFrame, count: int) -> bool:
+    """Whether `count` rows as wide as these may be broadcast."""
+    return count * (rows._jdf.schema().defaultSize() + _ROW_BYTES) <= MAX_BROADCAST_BYTES

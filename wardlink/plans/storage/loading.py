@@ -11,8 +11,8 @@ from wardlink.operators.joins import lookup
 from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.session import run_together
 from wardlink.sources.delimited import read_delimited
-from wardlink.sources.registers import Source, read_checked_register
-from wardlink.sources.schemas import PATIENT_TABLES, REGISTER_TABLES
+from wardlink.sources.registers import Source, read_files, read_register
+from wardlink.sources.schemas import PATIENT_TABLES, REGISTER_TABLES, SCHEMAS, SchemaMismatch
 from wardlink.sources.store import TableStore
 
 ACCEPTED = "accepted"
@@ -48,16 +48,36 @@ def ingest_admission_files(spark: SparkSession, files: str, target: str | None =
     return store.read("admissions")
 
 
+def load_admission_delivery(store: TableStore, files: str, name: str) -> list[str]:
+    """Add a delivery of Parquet files to the stored table "par"; return the columns that it adds.
+
+    Columns are matched by name in any order and case. Undeclared ones are kept with their types,
+    and are null in the rows of deliveries without them. A missing declared column, or a type that
+    differs from the declared or stored one, raises `SchemaMismatch` before anything is written. A
+    delivery whose `name` has been loaded before is skipped.
+    """
+    loaded = store.labels("par")
+    if name in loaded:
+        return []
+    rows = read_files(store.spark, files, "par", further=True)
+    known = store.read("par") if loaded else rows.select(*SCHEMAS["par"].names)
+    if clashes := [n for n, kind in rows.dtypes if dict(known.dtypes).get(n, kind) != kind]:
+        raise SchemaMismatch(f"par: {name} changes the type of {', '.join(clashes)}")
+    store.append("par", union_all([known.limit(0), rows]), label=name)
+    return [column for column in rows.columns if column not in known.columns]
+
+
 def registry_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Validate the eight register tables, store them under `target`, and count the stored rows.
 
-    A missing or mistyped column stops the load before anything is written. Each row gets the
-    first status that applies: 'missing_key', 'bad_date', 'orphan' (a detail of an unknown stay),
-    'repeat' (a further copy of a row), else 'accepted'. A table's accepted rows and its
-    quarantine are two folders of one write, so a rerun replaces both at once.
+    A column that is missing or mistyped in any file stops the load before anything is written,
+    and undeclared columns are kept. Each row gets the first status that applies: 'missing_key',
+    'bad_date', 'orphan' (a detail of an unknown stay), 'repeat' (a further copy of a row), else
+    'accepted'. A table's accepted rows and its quarantine are two folders of one write, so a rerun
+    replaces both at once.
     """
     delivered = run_together(
-        spark, lambda table: read_checked_register(spark, source, table), REGISTER_TABLES
+        spark, lambda table: read_register(spark, source, table, further=True), REGISTER_TABLES
     )
     store = TableStore(spark, target)
 

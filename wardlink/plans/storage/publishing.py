@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.groups import union_all
@@ -15,7 +18,7 @@ from wardlink.plans.cohort.links import (
 from wardlink.plans.cohort.selection import cohort_summary
 from wardlink.plans.icu.descriptives import icu_stay_descriptives
 from wardlink.session import run_together
-from wardlink.sources.registers import Source, read_registers
+from wardlink.sources.registers import Source, read_register
 from wardlink.sources.schemas import REGISTER_TABLES
 from wardlink.sources.store import TableStore
 from wardlink.study import NEURO_STUDY, Study
@@ -45,12 +48,15 @@ def study_tables_publish(
     """Store `STUDY_TABLES` under `target`; return each one's rows, admissions and stays as stored.
 
     Admissions are numbered once, so an id means the same in every table. Each finished table is
-    recorded in its manifest with the `release` and the protocol. Running the same release again
-    writes only the tables that are missing; name a new release when the registers have changed.
+    recorded in its manifest with the `release`, the protocol and a fingerprint of the registers'
+    rows. A rerun writes only the tables that are missing, unless one of the three has changed.
     """
     store = TableStore(spark, target)
-    inputs = read_registers(spark, source, (*REGISTER_TABLES, "hospitals"))
-    label = f"{release}: {study}"
+    inputs = {
+        table: read_register(spark, source, table, further=table == "par")
+        for table in (*REGISTER_TABLES, "hospitals")
+    }
+    label = f"{release}: {study} over {_fingerprint(inputs)}"
 
     def publish(table: str) -> DataFrame:
         if store.label(table) != label:
@@ -63,6 +69,19 @@ def study_tables_publish(
     return union_all(_count_rows(table, stored[table]) for table in STUDY_TABLES)
 
 
+def _fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of all rows, whatever their order and however they are spread over files."""
+    sums = union_all(
+        rows.selectExpr(
+            f"'{table}' AS name",
+            "count(*) AS n_rows",
+            "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28))) AS total",
+        )
+        for table, rows in tables.items()
+    )
+    return hashlib.sha256(repr(sorted(sums.collect())).encode()).hexdigest()
+
+
 def _count_rows(table: str, rows: DataFrame) -> DataFrame:
     def distinct(column: str) -> str:
         return f"count(DISTINCT {column})" if column in rows.columns else "bigint(NULL)"

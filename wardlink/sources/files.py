@@ -26,6 +26,10 @@ class SharedFiles:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read(self, path: str) -> str:
         """The text of a file."""
         with closing(self._system.open(self._path(path))) as stream:

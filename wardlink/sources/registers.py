@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import UserDict
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlink.sources.footers import check_files, lacks_column, marked_schema
 from wardlink.sources.schemas import SCHEMAS, check_schema
 
 Source = str | Mapping[str, DataFrame]
 """A folder that holds `<table>.parquet` for each table, or the tables themselves by name."""
 
 
-def read_register(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of one table. Files are not opened until a job runs."""
-    if isinstance(source, Mapping):
-        check_schema(table, source[table].schema)
-        return source[table].select(*SCHEMAS[table].names)
-    return spark.read.schema(SCHEMAS[table]).parquet(_table_path(source, table))
+def read_register(
+    spark: SparkSession, source: Source, table: str, *, further: bool = False
+) -> DataFrame:
+    """The declared columns of one table and, if asked for, its `further` ones in lower case.
+
+    Raises `SchemaMismatch` if any of its files lacks a declared column or has another type for it.
+    """
+    if not isinstance(source, Mapping):
+        return read_files(spark, f"{source}/{table}.parquet", table, further=further)
+    rows, declared = source[table], SCHEMAS[table].names
+    check_schema(table, rows.schema)
+    others = [name for name in map(str.lower, rows.columns) if further and name not in declared]
+    return rows.select(*declared, *others)
+
+
+def read_files(spark: SparkSession, path: str, table: str, *, further: bool = False) -> DataFrame:
+    """Like `read_register`, for the Parquet files of one table at any path."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    others = check_files(spark, path, rows.inputFiles(), table)
+    if further and others:
+        return spark.read.schema(StructType([*SCHEMAS[table], *others])).parquet(path)
+    return rows
 
 
 def read_registers(
@@ -28,14 +48,20 @@ def read_registers(
     return {table: read_register(spark, source, table) for table in tables}
 
 
-def read_checked_register(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Like `read_register`, but first compare the files' own schema with the declared one.
+def with_tables(
+    spark: SparkSession, source: Source, tables: Mapping[str, Callable[[], DataFrame]]
+) -> Source:
+    """The source with more or other tables. Each is made or opened once, when it is first read."""
+    if isinstance(source, Mapping):
+        given = {table: partial(source.__getitem__, table) for table in source}
+    else:
+        given = {t: partial(read_register, spark, source, t, further=True) for t in SCHEMAS}
+    return _OnDemand({table: cache(make) for table, make in {**given, **tables}.items()})
 
-    Spark reads a declared column that the files lack as null, which would pass for missing data.
-    """
-    if not isinstance(source, Mapping):
-        check_schema(table, spark.read.parquet(_table_path(source, table), mergeSchema=True).schema)
-    return read_register(spark, source, table)
+
+class _OnDemand(UserDict):
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.data[table]()
 
 
 def hospital_list(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,10 +78,11 @@ def as_register(rows: DataFrame, table: str) -> DataFrame:
 def stream_register(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The rows of `table` as a stream of the Parquet files that arrive in the folder `inbox`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
+    """The rows of `table` as a stream of the Parquet files that arrive in the folder `inbox`.
 
-def _table_path(folder: str, table: str) -> str:
-    return f"{folder}/{table}.parquet"
+    A file that lacks a declared column stops the stream before its batch is stored.
+    """
+    reader = spark.readStream.schema(marked_schema(table))
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    stop = f"raise_error('{table}: a declared column is missing in ' || _metadata.file_path)"
+    return as_register(rows.where(f"if({lacks_column(table)}, {stop}, true)"), table)

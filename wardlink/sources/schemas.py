@@ -92,7 +92,7 @@ class SchemaMismatch(ValueError):
     """A delivered table lacks a declared column, or has it with another type."""
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, file: str | None = None) -> None:
     """Raise `SchemaMismatch` unless `found` has every declared column of `table`.
 
     Names are compared without regard to case, as Spark does. Further columns are allowed.
@@ -106,4 +106,4 @@ def check_schema(table: str, found: StructType) -> None:
             delivered, declared = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {delivered}, not {declared}")
     if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}" + (f" in {file}" if file else ""))

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and only then is an entry that names the table's current folders
 added to its manifest. A job that stops half-way leaves the earlier table readable. Nothing is ever
-overwritten or removed. One job at a time may write to a table.
+overwritten, and no folder of another run is removed. One job at a time may write to a table.
 
     <root>/<table>/data/<random name>/    Parquet files of one write
     <root>/<table>/manifest/<n>.json      the table after its n-th write
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,8 +22,18 @@ from wardlink.operators.groups import first_per_key, union_all
 from wardlink.sources.files import SharedFiles
 from wardlink.sources.scratch import new_folder
 
-# A table is rewritten as one folder rather than growing beyond this many.
+# A table that would have more folders has its newest ones merged. An older folder is rewritten with
+# them only if they have reached this share of its size, so small writes never rewrite a large one.
 MAX_FOLDERS = 16
+MERGE_SHARE = 0.5
+
+_written_in_this_run: set[str] = set()
+
+Cut = Callable[[DataFrame], DataFrame]
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -53,20 +63,21 @@ class TableStore:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], *, label: str = "") -> None:
         """Insert or replace rows by their unique, non-null `key`, writing only those rows."""
-        current = self._current(table)
-        folders = [*(current.folders if current else []), self._write(table, rows)]
-        version = Version(label, rows.schema.jsonValue(), folders, list(key))
-        if len(folders) > MAX_FOLDERS:
-            self.replace(table, self._rows(table, version), label=label)
-        else:
-            self._commit(table, version)
+        self._extend(table, rows.sortWithinPartitions(*key), key, label)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as its last finished write left it."""
+    def append(self, table: str, rows: DataFrame, *, label: str = "") -> None:
+        """Add rows. The table takes their columns, and older rows are null in any that are new."""
+        self._extend(table, rows, [], label)
+
+    def read(self, table: str, only: Cut = _whole) -> DataFrame:
+        """The table as its last finished write left it.
+
+        `only` keeps the rows of some keys. It is applied to each folder before any shuffle.
+        """
         current = self._current(table)
         if current is None:
             raise FileNotFoundError(f"No finished table {table} under {self.root}")
-        return self._rows(table, current)
+        return self._rows(table, current, only)
 
     def label(self, table: str) -> str | None:
         """The label of the table's last finished write; None if there was none."""
@@ -84,13 +95,34 @@ class TableStore:
         used = current.folders if current else []
         return [self._data_path(table, folder) for folder in written if folder not in used]
 
-    def _rows(self, table: str, version: Version) -> DataFrame:
+    def discard_own_unused(self, table: str) -> None:
+        """Remove those of the unused folders that this run wrote. Nobody may be reading them."""
+        for folder in _written_in_this_run.intersection(self.unused_folders(table)):
+            self._files.discard(folder)
+
+    def _extend(self, table: str, rows: DataFrame, key: Sequence[str], label: str) -> None:
+        current = self._current(table)
+        folders = [*(current.folders if current else []), self._write(table, rows)]
+        version = Version(label, rows.schema.jsonValue(), folders, list(key))
+        if len(folders) > MAX_FOLDERS:
+            sizes = [self._files.size(self._data_path(table, folder)) for folder in folders]
+            first = len(folders) - 2
+            while first > 0 and sum(sizes[first:]) >= MERGE_SHARE * sizes[first - 1]:
+                first -= 1
+            merged = self._rows(table, replace(version, folders=folders[first:])).hint("rebalance")
+            merged = merged.sortWithinPartitions(*key) if key else merged
+            version = replace(version, folders=[*folders[:first], self._write(table, merged)])
+        self._commit(table, version)
+
+    def _rows(self, table: str, version: Version, only: Cut = _whole) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         base, *changes = (
-            self.spark.read.schema(schema).parquet(self._data_path(table, folder))
+            only(self.spark.read.schema(schema).parquet(self._data_path(table, folder)))
             for folder in version.folders
         )
-        if changes:
+        if not version.key:
+            base = union_all([base, *changes])
+        elif changes:
             aged = (rows.selectExpr("*", f"{-n} AS _age") for n, rows in enumerate(changes))
             newest = first_per_key(union_all(aged), version.key, ["_age"]).drop("_age")
             base = base.join(union_all(changes), version.key, "anti").unionByName(newest)
@@ -98,6 +130,7 @@ class TableStore:
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = uuid.uuid4().hex
+        _written_in_this_run.add(self._data_path(table, folder))
         rows.write.parquet(self._data_path(table, folder), partitionBy=list(partition_by))
         return folder
 
