@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows_of
-from wardlink.operators import chains, itemsets, joins
+from wardlink.operators import chains, clustering, itemsets, joins, skew
 from wardlink.operators.bootstrap import bootstrap_means
 from wardlink.operators.clustering import assign_clusters
 from wardlink.operators.groups import first_per_key, with_previous
 from wardlink.operators.intervals import with_best_cover, with_count_in_window
 from wardlink.operators.joins import join_within
-from wardlink.operators.numbering import number_rows, number_within
-from wardlink.operators.skew import has_hot_key, hot_values, repeat_rows
+from wardlink.operators.numbering import number_in_ranges, number_rows, number_within
+from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.session import session_settings, small_table
 
 
@@ -54,6 +54,18 @@ def test_number_rows_equals_a_single_sort(spark):
     assert rows_of(kept, "n", "key", "time") == [row for row in expected if row[2] == 7]
 
 
+@pytest.mark.parametrize(("shift", "copies"), [(-2, 0), (10**6, 0), (10**6, 400)])
+def test_numbers_from_ranges_equal_a_single_sort(spark, monkeypatch, shift, copies):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    rows = [row[1:] for row in timed_rows(1, 400)] + [(1, 5)] * copies
+    position = f"{shift} + key + (nvl(time, -61) + 61) / 200"
+    table = small_table(spark, rows, "key int, time int")
+    numbered = number_in_ranges(table, position, ["key", "time"], "n")
+    expected = [(n, *row) for n, row in enumerate(sorted(rows, key=nulls_first), 1)]
+    assert rows_of(numbered, "n", "key", "time") == expected
+    assert bool(numbered.inputFiles()) == bool(copies)
+
+
 def test_number_rows_spreads_a_group_of_copies(spark):
     copies = spark.range(0, 7000, numPartitions=14).selectExpr("1 AS key")
     numbered = number_rows(copies, ["key"], "n")
@@ -106,14 +118,6 @@ def test_a_hot_key_is_noticed_even_if_it_is_null(spark):
     assert not has_hot_key(keys, ["even"])
 
 
-def test_hot_values_are_the_common_known_ones(spark):
-    values = spark.range(30_000).selectExpr(
-        "CASE id % 10 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id END AS v"
-    )
-    assert hot_values(values, "v") == [-7]
-    assert hot_values(values.limit(0), "v") == []
-
-
 @pytest.mark.parametrize("reach", [0, 3, 14])
 def test_join_within_equals_comparing_all_rows(spark, reach):
     mine, theirs = timed_rows(3, 80), timed_rows(4, 40)
@@ -206,9 +210,9 @@ def test_trace_to_roots_reports_a_cycle(spark, monkeypatch):
         chains.trace_to_roots(small_table(spark, [(1, 2), (2, 1)], "node bigint, parent bigint"))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
 def test_frequent_itemsets_equal_counting_all_subsets(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     draw = random.Random(10)
     items = ["A", "A1", "B", "B'", "C", "D", "E", "F", "G", "H"]
     baskets = [
@@ -249,3 +253,12 @@ def test_clusters_are_only_missing_where_points_are(spark, distinct_points):
     assert set(clustered.cluster_no) == set(range(1, min(distinct_points, 5) + 1))
     offsets = clustered[["x", "y"]] - clustered.groupby("cluster_no")[["x", "y"]].transform("mean")
     assert np.allclose(clustered.distance, np.hypot(offsets.x, offsets.y), atol=1e-12)
+
+
+def test_clusters_do_not_depend_on_partitioning_and_must_settle(spark, monkeypatch):
+    points = small_table(spark, np.random.default_rng(1).random((300, 2)), "x double, y double")
+    found = [assign_clusters(points.repartition(n), ["x", "y"], 4, seed=1) for n in (2, 7)]
+    assert rows_of(found[0], "x", "cluster_no") == rows_of(found[1], "x", "cluster_no")
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        assign_clusters(points, ["x", "y"], 4, seed=1)

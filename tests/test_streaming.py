@@ -4,14 +4,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import BUSY_PATIENT, write_table
+from tests.made_up import BUSY_PATIENT, admission, stay, write_table
 from wardlink.plain_sql import plain_sql
 from wardlink.session import session_settings
 from wardlink.sources.registers import stream_register
 from wardlink.streaming import admissions, stays
-from wardlink.streaming.sinks import STATE_SETTINGS, read_appended, read_upserted
+from wardlink.streaming.catalogue import start_stream
+from wardlink.streaming.sinks import STATE_SETTINGS, read_appended, read_stored
 
 PARTS = 3
 
@@ -48,13 +50,13 @@ def follow(spark, crowded, tmp_path):
 def test_intake_keeps_each_eligible_admission_once(spark, crowded, follow):
     target = follow(admissions.take_in_admissions, ["par"])
     expected = run_sql(crowded, f"SELECT DISTINCT * FROM ({plain_sql('eligible_admissions')})")
-    assert_same_table(read_appended(spark, target), expected)
+    assert_same_table(read_stored(spark, target), expected)
 
 
 def test_monthly_counts_include_late_admissions(spark, crowded, follow):
     target = follow(admissions.count_dx_groups_by_month, ["par"], crowded)
     assert_same_table(
-        read_upserted(spark, target), run_sql(crowded, plain_sql("dx_group_monthly_counts"))
+        read_stored(spark, target), run_sql(crowded, plain_sql("dx_group_monthly_counts"))
     )
 
 
@@ -65,36 +67,46 @@ def test_links_appear_whichever_side_comes_first(spark, crowded, follow):
     )
 
 
-def test_links_of_a_busy_patient_stay_whole_when_the_list_changes(spark, crowded, follow):
-    lists = iter([[BUSY_PATIENT], [], [BUSY_PATIENT, *range(90)]])
+def test_a_patient_who_turns_busy_in_a_later_batch_is_spread_over_the_tasks(spark, tmp_path):
+    busy = [admission(BUSY_PATIENT, mvo=str(n)) for n in range(4000)]
+    target = tmp_path / "target"
+    for table in ("par", "sir_basdata"):
+        (tmp_path / table).mkdir()
+    write_table(tmp_path / "sir_basdata" / "0.parquet", "sir_basdata", [stay(1, BUSY_PATIENT)])
+    for number, rows in enumerate([[admission(2)], busy]):
+        write_table(tmp_path / "par" / f"{number}.parquet", "par", rows)
+        start_stream(spark, "stay_links", str(tmp_path), str(target)).awaitTermination()
+    per_task = [pq.read_metadata(file).num_rows for file in target.glob("table/*.parquet")]
+    assert sum(per_task) == len(busy) and max(per_task) < 0.6 * len(busy)
 
-    def with_next_list(*arguments):
-        return admissions.link_stays_to_admissions(*arguments, busy_patients=next(lists))
 
-    target = follow(with_next_list, ["sir_basdata", "par"])
-    assert_same_table(
-        read_appended(spark, target), run_sql(crowded, plain_sql("links_with_day_offsets"))
-    )
+def test_a_file_without_a_column_stops_the_stream(spark, tmp_path):
+    (tmp_path / "par").mkdir()
+    file = tmp_path / "par" / "0.parquet"
+    write_table(file, "par", [admission()])
+    pq.write_table(pq.read_table(file).drop_columns("alder"), file)
+    with pytest.raises(StreamingQueryException, match="a declared column is missing"):
+        start_stream(spark, "admission_intake", str(tmp_path), f"{tmp_path}/out").awaitTermination()
 
 
 def test_worst_scores_cover_all_assessments(spark, crowded, follow):
     target = follow(stays.track_worst_scores, ["sir_sofa"])
     assert_same_table(
-        read_upserted(spark, target), run_sql(crowded, plain_sql("worst_daily_scores"))
+        read_stored(spark, target), run_sql(crowded, plain_sql("worst_daily_scores"))
     )
 
 
 def test_discharge_windows_include_late_stays(spark, crowded, follow):
     target = follow(stays.monitor_discharges, ["sir_basdata"])
     assert_same_table(
-        read_upserted(spark, target), run_sql(crowded, plain_sql("discharge_windows"))
+        read_stored(spark, target), run_sql(crowded, plain_sql("discharge_windows"))
     )
 
 
 def test_enrolment_ends_with_the_cohorts_index_stays(spark, crowded, follow):
     target = follow(stays.enrol_patients, ["sir_basdata"], crowded)
     assert_same_table(
-        read_upserted(spark, target), run_sql(crowded, plain_sql("enrolled_patients"))
+        read_stored(spark, target), run_sql(crowded, plain_sql("enrolled_patients"))
     )
 
 
@@ -110,7 +122,7 @@ def test_a_running_stream_keeps_its_table_current_and_the_session_unchanged(spar
             write_table(tmp_path / "draft", "sir_sofa", [{"vtfid_lopnr": 1, "rls85": score}])
             (tmp_path / "draft").rename(inbox / f"{count}.parquet")
             query.processAllAvailable()
-            assert rows_of(read_upserted(spark, target), "n_assessments", "sofa_worst_rls85") == [
+            assert rows_of(read_stored(spark, target), "n_assessments", "sofa_worst_rls85") == [
                 (count, worst)
             ]
     finally:

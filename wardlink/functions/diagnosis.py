@@ -1,6 +1,6 @@
 """The thirteen neurological diagnosis groups, as rules over an admission's codes.
 
-The expressions read `diagnos` and three columns that `plans.cohort.diagnoses.with_evidence` adds:
+The expressions read `diagnos`, `op` and three columns from `plans.cohort.diagnoses.with_evidence`:
 
 - `dx_text`: the packed diagnosis list in upper case, primary diagnosis first; never null;
 - `aneurysm_treated`: whether an aneurysm was clipped or coiled; null without a procedure list;
@@ -11,9 +11,11 @@ Rules test the list as delivered. It is not trimmed or split, so a dotted or pad
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from wardlink.functions.codes import contains_any, starts_with_any
+from wardlink.functions.codes import ascii_upper, contains_any, starts_with_any
 
 UNCLASSIFIED = "OTHER"
 
@@ -23,6 +25,8 @@ ANEURYSM_PROCEDURES = ("AAC00", "AAL00")
 # Start of the ICD-10 codes for subarachnoid haemorrhage as a cause of death.
 BLEED_CAUSES = ("I60",)
 
+_CODE = re.compile("[A-Z0-9.]+")
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -33,6 +37,7 @@ class Criteria:
         not_primary: the list starts with none of these.
         has: one of these occurs anywhere in the list.
         lacks: none of these occurs anywhere in the list.
+        procedures: one of these occurs anywhere in the procedure list.
         aneurysm_treated: the required answer. An admission without a procedure list gives neither.
         died_of_bleed: an early death from subarachnoid haemorrhage is required.
     """
@@ -41,9 +46,20 @@ class Criteria:
     not_primary: tuple[str, ...] = ()
     has: tuple[str, ...] = ()
     lacks: tuple[str, ...] = ()
+    procedures: tuple[str, ...] = ()
     aneurysm_treated: bool | None = None
     died_of_bleed: bool = False
 
+    def __post_init__(self) -> None:
+        for codes in (self.primary, self.not_primary, self.has, self.lacks, self.procedures):
+            if not isinstance(codes, tuple) or not all(map(_CODE.fullmatch, codes)):
+                raise ValueError(f"{codes!r} is not a list of upper-case codes")
+        flags = (self.aneurysm_treated, self.died_of_bleed)
+        if not all(isinstance(flag, bool | None) for flag in flags):
+            raise ValueError("aneurysm_treated and died_of_bleed must be true or false")
+        if not any((self.primary, self.has, self.procedures, *flags)):
+            raise ValueError("criteria must require a code, a treatment or a death")
+
     def condition(self) -> str:
         """The criteria as one SQL condition."""
         if self.primary:
@@ -58,13 +74,17 @@ class Criteria:
             tests.append("NOT " + starts_with_any("dx_text", self.not_primary))
         if self.has:
             tests.append(contains_any("dx_text", self.has))
+        if self.procedures:
+            tests.append(f"{contains_any(ascii_upper('op'), self.procedures)} IS TRUE")
         if self.lacks:
             tests.append("NOT " + contains_any("dx_text", self.lacks))
         return "(" + " AND ".join(tests) + ")"
 
 
+Rules = Mapping[str, Sequence[Criteria]]
+
 # The protocol's ICD-10 definitions, in order of precedence. Any one set of criteria is enough.
-DX_RULES: dict[str, list[Criteria]] = {
+DX_RULES: Rules = {
     # Aneurysmal subarachnoid haemorrhage. With a head injury it takes both code and treatment.
     "ASAH": [
         Criteria(primary=("I60", "I671"), lacks=("S06",)),
@@ -107,26 +127,27 @@ DX_RULES: dict[str, list[Criteria]] = {
 
 # Which group wins when a stay links several admissions. Groups not listed share the last place.
 DX_HIERARCHY = ("TBI", "ASAH", "AIS", "ICH", "ABM", "CFX", "ENC", "TUM", "SEP", "HC")
+TIE_RANKS = {group: place for place, group in enumerate(DX_HIERARCHY, 1)}
 
 
-def meets_rule(group: str) -> str:
+def meets_rule(rule: Sequence[Criteria]) -> str:
     """Whether an admission meets the rule of one group, whatever other rules it meets."""
-    return "(" + " OR ".join(criteria.condition() for criteria in DX_RULES[group]) + ")"
+    return "(" + " OR ".join(criteria.condition() for criteria in rule) + ")"
 
 
-def dx_group() -> str:
+def dx_group(rules: Rules) -> str:
     """The first group whose rule an admission meets, or OTHER."""
-    branches = " ".join(f"WHEN {meets_rule(group)} THEN '{group}'" for group in DX_RULES)
+    branches = " ".join(f"WHEN {meets_rule(rule)} THEN '{group}'" for group, rule in rules.items())
     return f"CASE {branches} ELSE '{UNCLASSIFIED}' END"
 
 
-def rules_met() -> str:
+def rules_met(rules: Rules) -> str:
     """All groups whose rule an admission meets, as an array in order of precedence."""
-    names = ", ".join(f"if({meets_rule(group)}, '{group}', '')" for group in DX_RULES)
+    names = ", ".join(f"if({meets_rule(rule)}, '{group}', '')" for group, rule in rules.items())
     return f"array_remove(array({names}), '')"
 
 
-def dx_rank(group: str) -> str:
-    """The place of a group in the hierarchy, from 1."""
-    places = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(DX_HIERARCHY, 1))
-    return f"CASE {group} {places} ELSE {len(DX_HIERARCHY) + 1} END"
+def dx_rank(group: str, ranks: Mapping[str, int]) -> str:
+    """The rank of a group. Those without one come after all others."""
+    places = " ".join(f"WHEN '{name}' THEN {rank:d}" for name, rank in ranks.items())
+    return f"CASE {group} {places} ELSE {max(ranks.values()) + 1:d} END" if ranks else "1"

@@ -22,11 +22,13 @@ def with_count_in_window(
     width: int,
     at_most: int,
     name: str,
+    crowded: bool = True,
 ) -> DataFrame:
     """Add `name`: how many of the key's events, counting up to `at_most`, lie in the row's window.
 
     `events` has the columns `key` and `time`. A window holds the `width` whole numbers from the
-    expression `opens` on; the count is null where that is null.
+    expression `opens` on; the count is null where that is null. Unset `crowded` if `rows` has only
+    a few rows per key and time, which spares the search for hot keys.
 
     Cut time into buckets as wide as the window. A window then covers the end of one bucket and
     the start of the next, so only the last and first few events of each bucket can matter.
@@ -46,7 +48,9 @@ def with_count_in_window(
     witnesses = aggregate(sides, [key, "_bucket"], _times=nearest).hint("merge")
     windows = rows.selectExpr("*", f"{opens} AS _opens", f"floor(({opens}) / {width:d}) AS _bucket")
     inside = f"filter(coalesce(_times, array()), t -> t >= _opens AND t < _opens + {width:d})"
-    return lookup(windows, witnesses, [key, "_bucket"]).selectExpr(
+    keys = [key, "_bucket"]
+    met = lookup(windows, witnesses, keys) if crowded else windows.join(witnesses, keys, "left")
+    return met.selectExpr(
         *rows.columns, f"if(_opens IS NULL, NULL, least(size({inside}), {at_most:d})) AS {name}"
     )
 

@@ -2,18 +2,58 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlink.operators import skew
+from wardlink.session import shuffle_tasks
 from wardlink.sources.scratch import written_out
 
 # `monotonically_increasing_id` puts the partition above this many bits of position within it.
 _POSITION_BITS = 33
 
+# The first ranges each span a thousandth of their positions' size, which suits any scale and bounds
+# their number for 64-bit keys. Each later scan shares `_NEW_RANGES` among those that are too large.
+_FIRST_RANGES = "signum({0}) * log1p(abs({0})) * 1024"
+_NEW_RANGES = 32_768
+MAX_SCANS = 4
+
+
+def number_in_ranges(
+    rows: DataFrame, position: str, order: Sequence[str], name: str, keep: Column | None = None
+) -> DataFrame:
+    """Like `number_rows`, but without storing the rows. They must be the same at every reading.
+
+    `position` is SQL for a number that never falls along `order`. A scan of its columns counts the
+    rows in fixed ranges of it, and further scans split any range that has too many. A row's number
+    is then its place in its range plus the sizes of the ranges before, and a plan that does not use
+    the number sorts nothing. If too many rows share a position, `number_rows` takes over.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    placed = rows.selectExpr("*", f"{_FIRST_RANGES.format(position)} AS _at")
+    for _ in range(MAX_SCANS):
+        sizes = dict(placed.groupBy(F.expr("floor(_at)")).count().collect())
+        limit = max(2 * sum(sizes.values()) / tasks, skew.FEW_ROWS)
+        unplaced = sizes.pop(None, 0)
+        if unplaced > limit:
+            break
+        lowest = min(sizes, default=0)
+        sizes = [sizes.get(number, 0) for number in range(lowest, max(sizes, default=0) + 1)]
+        own, crowded = f"int(floor(_at) - {lowest})", sum(size > limit for size in sizes)
+        if not crowded:
+            before = f"coalesce({_constants(accumulate(sizes, initial=unplaced))}[{own}], 0)"
+            place = f"row_number() OVER (PARTITION BY floor(_at) ORDER BY {', '.join(order)})"
+            numbered = placed.selectExpr("*", f"{before} + {place} AS {name}").drop("_at")
+            return numbered if keep is None else numbered.where(keep)
+        parts = [_NEW_RANGES // crowded + 2 if size > limit else min(size, 1) for size in sizes]
+        first = f"{_constants(accumulate(parts, initial=0))}[{own}]"
+        finer = f"{first} + (_at - floor(_at)) * {_constants(parts)}[{own}]"
+        placed = placed.withColumn("_at", F.expr(finer))
+    return number_rows(rows, order, name, keep)
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, keep: Column | None = None
@@ -40,7 +80,7 @@ def number_rows(
     partition = f"int(shiftright(_place, {_POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = f"from_json('{json.dumps(list(firsts))}', 'array<bigint>')[{partition}]"
+    first = f"{_constants(firsts)}[{partition}]"
     return placed.where("_row IS NOT NULL").selectExpr(
         "_row.*", f"{first} + (_place & {2**_POSITION_BITS - 1}) AS {name}"
     )
@@ -68,3 +108,8 @@ def number_within(
         .selectExpr("*", f"sum(_size) OVER ({among_firsts}) - _size AS _before")
         .selectExpr(*rows.columns, f"first(_before) OVER ({in_block}) + _place AS {name}")
     )
+
+
+def _constants(values: Iterable[int]) -> str:
+    """SQL for an array of any length that is quick to parse."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<bigint>)"

@@ -63,13 +63,6 @@ def salted(
     )
 
 
-def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
-    """The non-null values that at least about one of every `one_in` rows has, from one scan."""
-    commonest, total = rows.selectExpr(f"approx_top_k({column}, {one_in:d})", "count(*)").first()
-    counts = {value: count for value, count in commonest or () if value is not None}
-    return [value for value, count in counts.items() if count * one_in >= total]
-
-
 def repeat_rows(rows: DataFrame, copies: str, *, spread: bool, chunk: int = FEW_ROWS) -> DataFrame:
     """Write out each row as many times as its column `copies` says, and drop that column.
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.codes import is_one_of, split_codes
 from wardlink.functions.patients import SEX_FEMALE, died_within
 from wardlink.operators.groups import aggregate, stack
 from wardlink.operators.joins import lookup
-from wardlink.operators.numbering import number_rows
+from wardlink.operators.numbering import number_in_ranges
 from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.plans.cohort.deaths import DEATH_DAY
-from wardlink.sources.registers import Source, hospital_list, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register, with_tables
+from wardlink.sources.schemas import SCHEMAS
+from wardlink.sources.scratch import written_out
 from wardlink.study import NEURO_STUDY, Study
 
 # Hospital codes of the tertiary centres.
@@ -26,6 +28,11 @@ _DETAILS = ("alder", "mvo", "diagnos", "op", "kon")
 ORDER_WITHIN_DAY = ("utdatum", "at_center", "sjukhus", *_DETAILS)
 ADMISSION_ORDER = ("lopnr", "indatum", *ORDER_WITHIN_DAY)
 
+# Patient and day as one number, so that the rows of a shared patient number can be split by day.
+_POSITION = "(lopnr + least(greatest(indatum, 0), 65535) / 65536)"
+
+NUMBERED = "numbered_admissions"
+
 
 def eligible_admissions(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
@@ -47,12 +54,21 @@ def numbered_admissions(
 
     The register has no row id. This one depends only on the rows, so every run gives the same.
     Numbering sorts the whole register; a source that already holds this result under the name
-    "numbered_admissions" spares every job that sort.
+    "numbered_admissions" spares every job that sort. Columns of the register that are not declared
+    pass through, and play no part in the order.
     """
     if _is_numbered(source):
-        return source["numbered_admissions"]
-    admissions = with_order_columns(eligible_admissions(spark, source, study))
-    return number_rows(admissions, ADMISSION_ORDER, "hadm_id").drop("at_center")
+        return source[NUMBERED]
+    admissions = read_register(spark, source, "par", further=True).where(study.is_eligible())
+    return _with_ids(admissions)
+
+
+def numbered_once(spark: SparkSession, source: Source, study: Study) -> Source:
+    """A source for several jobs. The first that needs admission ids stores them for the others."""
+    if _is_numbered(source):
+        return source
+    numbering = {NUMBERED: lambda: written_out(numbered_admissions(spark, source, study))}
+    return with_tables(spark, source, numbering)
 
 
 def study_admissions(
@@ -67,12 +83,17 @@ def study_admissions(
     if not with_ids:
         return eligible_admissions(spark, source, study).where(in_study)
     if _is_numbered(source):
-        return numbered_admissions(spark, source, study).where(in_study)
+        return source[NUMBERED].where(in_study).select(*SCHEMAS["par"].names, "hadm_id")
     slim = eligible_admissions(spark, source, study).withColumns(
         {name: F.when(in_study, F.col(name)) for name in _DETAILS}
     )
-    numbered = number_rows(with_order_columns(slim), ADMISSION_ORDER, "hadm_id", keep=in_study)
-    return numbered.drop("at_center")
+    return _with_ids(slim, keep=in_study)
+
+
+def admission_days(spark: SparkSession, source: Source, study: Study) -> DataFrame:
+    """The patient and day of each study admission, from where a job that needs ids reads them."""
+    admissions = study_admissions(spark, source, study, with_ids=_is_numbered(source))
+    return admissions.select("lopnr", "indatum")
 
 
 def admission_descriptives(
@@ -87,7 +108,10 @@ def admission_descriptives(
     deaths = aggregate(
         death_rows, ["lopnr", f"bigint({DEATH_DAY}) AS death_day"], copies="count(*)"
     )
-    outcomes = lookup(numbered_admissions(spark, source, study), deaths, ["lopnr"]).selectExpr(
+    admissions = numbered_admissions(spark, source, study).select(
+        "hadm_id", "lopnr", "indatum", "alder", "sjukhus", "kon"
+    )
+    outcomes = lookup(admissions, deaths, ["lopnr"]).selectExpr(
         "hadm_id",
         "alder AS age",
         "sjukhus",
@@ -130,5 +154,10 @@ def admission_codes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _with_ids(admissions: DataFrame, keep: Column | None = None) -> DataFrame:
+    ordered = with_order_columns(admissions)
+    return number_in_ranges(ordered, _POSITION, ADMISSION_ORDER, "hadm_id", keep).drop("at_center")
+
+
 def _is_numbered(source: Source) -> bool:
-    return isinstance(source, Mapping) and "numbered_admissions" in source
+    return isinstance(source, Mapping) and NUMBERED in source

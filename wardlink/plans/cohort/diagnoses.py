@@ -1,64 +1,66 @@
-"""Put admissions into diagnosis groups. All thirteen rules are tested in one pass."""
+"""Put admissions into diagnosis groups. All rules are tested in one pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlink.functions.codes import ascii_upper, contains_any, starts_with_any
-from wardlink.functions.diagnosis import (
-    ANEURYSM_PROCEDURES,
-    BLEED_CAUSES,
-    dx_group,
-    meets_rule,
-    rules_met,
-)
+from wardlink.functions.codes import ascii_upper, contains_any
+from wardlink.functions.diagnosis import ANEURYSM_PROCEDURES, dx_group, meets_rule, rules_met
 from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.admissions import study_admissions
-from wardlink.plans.cohort.deaths import first_deaths
+from wardlink.plans.cohort.deaths import death_facts
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 
+def with_code_evidence(admissions: DataFrame) -> DataFrame:
+    """Add or renew what the rules read of the code lists: `dx_text` and `aneurysm_treated`."""
+    dx_text = f"coalesce({ascii_upper('diagnos')}, '')"
+    treated = contains_any(ascii_upper("op"), ANEURYSM_PROCEDURES)
+    return admissions.withColumns({"dx_text": F.expr(dx_text), "aneurysm_treated": F.expr(treated)})
+
+
 def with_evidence(admissions: DataFrame, deaths: DataFrame, study: Study) -> DataFrame:
-    """Add what the diagnosis rules read: `dx_text`, `aneurysm_treated` and `died_of_bleed`.
+    """Add all that the rules read, and `death_day` if `deaths`, a result of `death_facts`, has it.
 
     The texts are folded before the join. After it, Spark would copy the folding into each of the
     fifty tests of a later filter on the group.
     """
-    folded = admissions.selectExpr(
-        "*",
-        f"coalesce({ascii_upper('diagnos')}, '') AS dx_text",
-        f"{contains_any(ascii_upper('op'), ANEURYSM_PROCEDURES)} AS aneurysm_treated",
-    )
-    bleed_deaths = first_deaths(deaths.where(starts_with_any(ascii_upper("ulorsak"), BLEED_CAUSES)))
-    died_soon = f"(death_day - indatum <= {study.bleed_death_days:d}) IS TRUE"
+    died_soon = f"(bleed_death_day - indatum <= {study.bleed_death_days:d}) IS TRUE"
     return (
-        lookup(folded, bleed_deaths, ["lopnr"])
+        lookup(with_code_evidence(admissions), deaths, ["lopnr"])
         .selectExpr("*", f"{died_soon} AS died_of_bleed")
-        .drop("death_day")
+        .drop("bleed_death_day")
     )
 
 
 def classify(admissions: DataFrame, deaths: DataFrame, study: Study = NEURO_STUDY) -> DataFrame:
-    """Add `dx_group` to any admissions, given the rows of the death register."""
+    """Add `dx_group` to any admissions, and `death_day` if these `death_facts` have it."""
+    kept = [*admissions.columns, *{"death_day"}.intersection(deaths.columns)]
     evidence = with_evidence(admissions, deaths, study)
-    return evidence.selectExpr(*admissions.columns, f"{dx_group()} AS dx_group")
+    return evidence.selectExpr(*kept, f"{dx_group(study.dx_rules)} AS dx_group")
 
 
 def classified_admissions(
-    spark: SparkSession, source: Source, study: Study, *, with_ids: bool = False
+    spark: SparkSession,
+    source: Source,
+    study: Study,
+    *,
+    with_ids: bool = False,
+    with_deaths: bool = False,
 ) -> DataFrame:
-    """The study hospitals' eligible admissions, with all their columns and `dx_group`."""
-    admissions = study_admissions(spark, source, study, with_ids=with_ids)
-    return classify(admissions, read_register(spark, source, "dors"), study)
+    """The study hospitals' eligible admissions with `dx_group`, and `death_day` if asked for."""
+    deaths = death_facts(read_register(spark, source, "dors"), all_causes=with_deaths)
+    return classify(study_admissions(spark, source, study, with_ids=with_ids), deaths, study)
 
 
 def admission_evidence(
     spark: SparkSession, source: Source, study: Study, *, with_ids: bool = False
 ) -> DataFrame:
     """The study hospitals' eligible admissions, ready to be tested against single rules."""
-    admissions = study_admissions(spark, source, study, with_ids=with_ids)
-    return with_evidence(admissions, read_register(spark, source, "dors"), study)
+    deaths = death_facts(read_register(spark, source, "dors"), all_causes=False)
+    return with_evidence(study_admissions(spark, source, study, with_ids=with_ids), deaths, study)
 
 
 def admission_dx_groups(
@@ -72,7 +74,8 @@ def admission_dx_groups(
 def dx_rule_members(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """One row per admission and rule that it meets, without precedence among the rules."""
     evidence = admission_evidence(spark, source, study, with_ids=True)
-    return evidence.selectExpr(f"explode({rules_met()}) AS dx_rule", "hadm_id", "lopnr")
+    rules = rules_met(study.dx_rules)
+    return evidence.selectExpr(f"explode({rules}) AS dx_rule", "hadm_id", "lopnr")
 
 
 def rule_admissions(
@@ -80,7 +83,7 @@ def rule_admissions(
 ) -> DataFrame:
     """The admissions that meet the rule of one `group`, for a study of a single disease."""
     evidence = admission_evidence(spark, source, study, with_ids=True)
-    return evidence.where(meets_rule(group)).select("hadm_id", "lopnr", "alder")
+    return evidence.where(meets_rule(study.dx_rules[group])).select("hadm_id", "lopnr", "alder")
 
 
 def asah_admissions(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:

@@ -10,7 +10,13 @@ from wardlink.functions.diagnosis import UNCLASSIFIED, dx_rank
 from wardlink.operators.groups import first_per_key
 from wardlink.operators.joins import join_within
 from wardlink.operators.numbering import number_within
-from wardlink.plans.cohort.admissions import ORDER_WITHIN_DAY, study_admissions, with_order_columns
+from wardlink.operators.skew import has_hot_key
+from wardlink.plans.cohort.admissions import (
+    ORDER_WITHIN_DAY,
+    admission_days,
+    study_admissions,
+    with_order_columns,
+)
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS, study_unit_stays
 from wardlink.sources.registers import Source
@@ -63,14 +69,22 @@ def links_with_dx_groups(
     return links.select(*LINK_COLUMNS, "diagnos", "op", "dx_group")
 
 
-def rank_links(links: DataFrame, policy: TiePolicy) -> DataFrame:
-    """Drop the links of group OTHER and add `dx_order`, which numbers each stay's links from 1.
+def ranked_links(spark: SparkSession, source: Source, study: Study, policy: TiePolicy) -> DataFrame:
+    """The links outside group OTHER with `dx_order`, which numbers each stay's links from 1.
 
     The order is that of `policy`, then `hadm_id`. A stay under a shared patient number can link
-    any number of admissions, so the links are ranked in blocks of consecutive ids.
+    any number of admissions. If a patient has that many in one window, the links are ranked in
+    blocks of consecutive ids, which takes three shuffles instead of one.
     """
-    blocked = _ranked(links).selectExpr("*", f"hadm_id div {IDS_PER_BLOCK} AS id_block")
-    ranked = number_within(blocked, "vtfid_lopnr", [*policy.value, "id_block"], "hadm_id", "place")
+    links = links_with_dx_groups(spark, source, study)
+    ranked = _ranked(links, study)
+    window = ["lopnr", f"floor(indatum / {2 * study.link_days + 1:d})"]
+    if has_hot_key(admission_days(spark, source, study), window):
+        blocked = ranked.selectExpr("*", f"hadm_id div {IDS_PER_BLOCK} AS block")
+        ranked = number_within(blocked, "vtfid_lopnr", [*policy.value, "block"], "hadm_id", "place")
+    else:
+        order = f"PARTITION BY vtfid_lopnr ORDER BY {', '.join(policy.value)}, hadm_id"
+        ranked = ranked.selectExpr("*", f"row_number() OVER ({order}) AS place")
     return ranked.selectExpr(*links.columns, "int(place) AS dx_order")
 
 
@@ -78,17 +92,19 @@ def links_ranked_time_first(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:
     """Each stay's classified links, earliest admission first, then by the diagnosis hierarchy."""
-    return rank_links(links_with_dx_groups(spark, source, study), TiePolicy.TIME_FIRST)
+    return ranked_links(spark, source, study, TiePolicy.TIME_FIRST)
 
 
 def links_ranked_dx_first(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:
     """Each stay's classified links by the diagnosis hierarchy, then earliest admission first."""
-    return rank_links(links_with_dx_groups(spark, source, study), TiePolicy.DX_FIRST)
+    return ranked_links(spark, source, study, TiePolicy.DX_FIRST)
 
 
-def best_admission_per_day(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def best_admission_per_day(
+    classified: DataFrame, study: Study, keep: Sequence[str] = ()
+) -> DataFrame:
     """Of a patient's classified admissions on one day, the only one that can be a best link.
 
     Both tie policies order a day's admissions alike. Linking these instead of all admissions
@@ -99,7 +115,7 @@ def best_admission_per_day(classified: DataFrame, keep: Sequence[str] = ()) -> D
     day, result = ["lopnr", "indatum"], ["dx_rank", "dx_group", *keep]
     ties = ["hadm_id"] if "hadm_id" in keep else ORDER_WITHIN_DAY
     needed = dict.fromkeys([*day, *result, *ties])
-    candidates = with_order_columns(_ranked(classified)).select(*needed)
+    candidates = with_order_columns(_ranked(classified, study)).select(*needed)
     return first_per_key(candidates, day, ["dx_rank", *ties]).select(*day, *result)
 
 
@@ -122,7 +138,7 @@ def _dated(stays: DataFrame) -> DataFrame:
     return stays.selectExpr("*", f"{START_DAY} AS start_day")
 
 
-def _ranked(classified: DataFrame) -> DataFrame:
+def _ranked(classified: DataFrame, study: Study) -> DataFrame:
     return classified.where(f"dx_group != '{UNCLASSIFIED}'").selectExpr(
-        "*", f"{dx_rank('dx_group')} AS dx_rank"
+        "*", f"{dx_rank('dx_group', study.tie_ranks)} AS dx_rank"
     )

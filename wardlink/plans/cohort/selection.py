@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlink.functions.patients import SEX_FEMALE
 from wardlink.operators.groups import first_per_key
+from wardlink.operators.joins import fits_counted
 from wardlink.plans.cohort.admissions import mortality_flags, with_center_name
-from wardlink.plans.cohort.deaths import first_deaths
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.links import best_admission_per_day, link
-from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS
+from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS, study_unit_stays
 from wardlink.plans.icu.variables import STAY_VARIABLES, stay_columns_for, with_stay_variables
-from wardlink.sources.registers import Source, hospital_list, read_register
+from wardlink.sources.registers import Source, hospital_list, read_register, with_tables
+from wardlink.sources.schemas import STAY_DETAIL_TABLES
 from wardlink.study import NEURO_STUDY, Study
 
 _STAY_ORDER = ("inskrtidpunkt", "vtfid_lopnr")
@@ -54,16 +57,16 @@ def cohort_patients(
     """
     ids = ["hadm_id"] if with_ids else []
     stays = read_register(spark, source, "sir_basdata").where(study.in_study_unit())
-    admissions = classified_admissions(spark, source, study, with_ids=with_ids)
+    admissions = classified_admissions(spark, source, study, with_ids=with_ids, with_deaths=True)
     # Spark cannot prune columns through the choice of a first row, so it is done here.
     needed = dict.fromkeys(["lopnr", *_STAY_ORDER, "avdnamn", *stay_columns_for(variables, study)])
+    kept = [*ids, "utdatum", "sjukhus", "alder", "kon", "death_day"]
     links = link(
         _first_stay_per_day(stays.select(*needed)),
-        best_admission_per_day(admissions, [*ids, "utdatum", "sjukhus", "alder", "kon"]),
+        best_admission_per_day(admissions, study, kept),
         study,
     )
-    deaths = first_deaths(read_register(spark, source, "dors"))
-    patients = first_stays(links, study.tie_policy.value).join(deaths, "lopnr", "left")
+    patients = first_stays(links, study.tie_policy.value)
     return with_stay_variables(spark, source, patients, variables, study).selectExpr(
         "lopnr",
         "vtfid_lopnr",
@@ -106,6 +109,7 @@ def cohort_summary(spark: SparkSession, source: Source, study: Study = NEURO_STU
 
     Where the death register has several dates for a patient, the earliest counts.
     """
+    source = _with_study_details(spark, source, study)
     patients = cohort_patients(spark, source, study, STAY_VARIABLES, with_ids=True)
     return with_center_name(patients, hospital_list(spark, source)).selectExpr(
         "lopnr",
@@ -122,3 +126,15 @@ def cohort_summary(spark: SparkSession, source: Source, study: Study = NEURO_STU
         *mortality_flags(study),
         "days_alive",
     )
+
+
+def _with_study_details(spark: SparkSession, source: Source, study: Study) -> Source:
+    """The source with the detail tables cut to the study units, if that takes no shuffle."""
+    stays = study_unit_stays(spark, source, study).select("vtfid_lopnr")
+    if study.units is None or not fits_counted(stays, stays.count()):
+        return source
+
+    def details(table: str) -> DataFrame:
+        return read_register(spark, source, table).join(F.broadcast(stays), "vtfid_lopnr", "semi")
+
+    return with_tables(spark, source, {t: partial(details, t) for t in STAY_DETAIL_TABLES})

@@ -29,7 +29,7 @@ def dx_group_prediction(
     stays carry their label as `known_group`, which shows how far the suggestions can be trusted.
     """
     stays = study_unit_stays(spark, source, study)
-    candidates = best_admission_per_day(classified_admissions(spark, source, study))
+    candidates = best_admission_per_day(classified_admissions(spark, source, study), study)
     labelled = best_links(stays, candidates, study).selectExpr(
         "vtfid_lopnr",
         "dx_group AS known_group",

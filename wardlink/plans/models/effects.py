@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.functions.diagnosis import DX_RULES
 from wardlink.functions.patients import MAX_PLAUSIBLE_AGE, died_within
 from wardlink.functions.vectors import linear_predictor, probability
 from wardlink.operators.cox import fit_cox
@@ -45,9 +44,9 @@ _DISCHARGE_FLAGS = (
 )
 
 
-def mortality_terms(groups: Sequence[str]) -> dict[str, str]:
+def mortality_terms(groups: Sequence[str], study: Study) -> dict[str, str]:
     """The mortality model's terms by name: case mix, and an indicator for each of the `groups`."""
-    compared = [group for group in DX_RULES if group in groups and group != BASELINE_GROUP]
+    compared = [group for group in study.dx_rules if group in groups and group != BASELINE_GROUP]
     return CASE_MIX_TERMS | {f"dx_{group}": f"int(dx_group = '{group}')" for group in compared}
 
 
@@ -60,7 +59,7 @@ def mortality_odds_model(
     """
     cohort = cohort_patients(spark, source, study, ["saps_total_score", "any_amv"])
     patients = checkpointed(cohort.where(_COMPLETE_CASE))
-    terms = mortality_terms(patients.selectExpr("collect_set(dx_group)").first()[0])
+    terms = mortality_terms(patients.selectExpr("collect_set(dx_group)").first()[0], study)
     rows = [
         (term, np.exp(coefficient), fit.n_rows, fit.n_events)
         for fit in fit_logistic(patients, list(terms.values()), DIED_IN_30_DAYS)

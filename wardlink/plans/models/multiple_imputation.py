@@ -53,7 +53,7 @@ def multiply_imputed_mortality_odds(
     groups, n_scored = patients.selectExpr(
         "collect_set(dx_group)", "count(saps_total_score)"
     ).first()
-    terms = mortality_terms(groups)
+    terms = mortality_terms(groups, study)
     fits = []
     if n_scored >= 2:
         predictors = [

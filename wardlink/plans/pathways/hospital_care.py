@@ -111,6 +111,7 @@ def hospital_readmissions(spark: SparkSession, source: Source, within_days: int
         width=within_days - HANDOVER_DAYS,
         at_most=1,
         name="readmitted",
+        crowded=False,
     )
     return aggregate(
         followed,

@@ -165,7 +165,7 @@ def tie_policy_comparison(
 
     `mean_shift_days` is how much later the admission chosen by diagnosis starts.
     """
-    admissions = best_admission_per_day(classified_admissions(spark, source, study))
+    admissions = best_admission_per_day(classified_admissions(spark, source, study), study)
     choices = aggregate(
         _near_stay_days(spark, source, study, admissions, study.link_days),
         _STAY_DAY,

@@ -11,8 +11,13 @@ from wardlink.functions.diagnosis import UNCLASSIFIED, dx_group, rules_met
 from wardlink.operators.groups import aggregate, stack, union_all
 from wardlink.operators.joins import join_within
 from wardlink.plans.cohort.admissions import eligible_admissions, study_admissions
-from wardlink.plans.cohort.deaths import DEATH_DAY
-from wardlink.plans.cohort.diagnoses import admission_evidence, classified_admissions, classify
+from wardlink.plans.cohort.deaths import DEATH_DAY, death_facts
+from wardlink.plans.cohort.diagnoses import (
+    admission_evidence,
+    classified_admissions,
+    classify,
+    with_code_evidence,
+)
 from wardlink.plans.cohort.links import best_admission_per_day, best_links
 from wardlink.plans.cohort.stays import START_DAY, study_unit_stays
 from wardlink.plans.icu.variables import with_stay_variables
@@ -23,7 +28,7 @@ from wardlink.study import NEURO_STUDY, Study
 def dx_rule_overlap(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """Admissions and patients per combination of rules met, with the group that takes them."""
     members = admission_evidence(spark, source, study).selectExpr(
-        "lopnr", f"{rules_met()} AS rules"
+        "lopnr", f"{rules_met(study.dx_rules)} AS rules"
     )
     combinations = aggregate(
         members.where("size(rules) > 0"),
@@ -53,7 +58,8 @@ def unclassified_primary_codes(
     linked = join_within(
         admissions, days, ["lopnr"], ("indatum", "day"), study.link_days, "semi", crowded=True
     )
-    classified = classify(linked, read_register(spark, source, "dors"), study)
+    deaths = death_facts(read_register(spark, source, "dors"), all_causes=False)
+    classified = classify(linked, deaths, study)
     codes = aggregate(
         classified.where(f"dx_group = '{UNCLASSIFIED}'"),
         [f"coalesce({first_code('diagnos')}, '{NO_CODE}') AS primary_code"],
@@ -100,7 +106,8 @@ def register_dx_agreement(
     Codes are compared by three-character category, which also bounds the size of a stay's set.
     A stay without any code of its own has an overlap of 0, even if its admission has none either.
     """
-    candidates = best_admission_per_day(classified_admissions(spark, source, study), ["diagnos"])
+    classified = classified_admissions(spark, source, study)
+    candidates = best_admission_per_day(classified, study, ["diagnos"])
     links = best_links(study_unit_stays(spark, source, study), candidates, study).selectExpr(
         "vtfid_lopnr", "dx_group", f"{split_categories('diagnos')} AS hospital"
     )
@@ -127,17 +134,17 @@ def code_cleaning_impact(
     The rules read the lists as delivered. Where the two groups differ, a dot, a quote or a leading
     blank has decided the group.
     """
-    deaths = read_register(spark, source, "dors")
+    group = dx_group(study.dx_rules)
     cleaned = (
-        classified_admissions(spark, source, study)
-        .withColumnRenamed("dx_group", "literal_group")
+        admission_evidence(spark, source, study)
+        .withColumn("literal_group", F.expr(group))
         .withColumns(
             {name: F.expr(f"array_join({split_codes(name)}, ' ')") for name in ("diagnos", "op")}
         )
     )
     return aggregate(
-        classify(cleaned, deaths, study),
-        ["literal_group", "dx_group AS cleaned_group"],
+        with_code_evidence(cleaned).withColumn("cleaned_group", F.expr(group)),
+        ["literal_group", "cleaned_group"],
         n_admissions="count(*)",
         n_patients="count(DISTINCT lopnr)",
     )
@@ -158,9 +165,10 @@ def literal_rule_impact(
     - death_before_admission: such a death counts as a death within every horizon.
     """
     stays = read_register(spark, source, "sir_basdata")
+    group = dx_group(study.dx_rules)
     regrouped = (
         admission_evidence(spark, source, study)
-        .withColumn("literal_group", F.expr(dx_group()))
+        .withColumn("literal_group", F.expr(group))
         .withColumn("aneurysm_treated", F.expr("aneurysm_treated IS TRUE"))
     )
     admissions = eligible_admissions(spark, source, study)
@@ -173,7 +181,7 @@ def literal_rule_impact(
     return union_all(
         [
             stay_slips,
-            _count_slips(regrouped, null_op=f"op IS NULL AND literal_group != {dx_group()}"),
+            _count_slips(regrouped, null_op=f"op IS NULL AND literal_group != {group}"),
             _count_slips(admissions, unknown_sex="(kon IN ('1', '2')) IS NOT TRUE"),
             _deaths_before_admission(admissions, read_register(spark, source, "dors")),
         ]

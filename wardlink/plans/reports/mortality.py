@@ -9,8 +9,7 @@ from wardlink.functions.codes import NO_CODE, category, first_code
 from wardlink.functions.dates import year_of
 from wardlink.functions.patients import SEX_FEMALE, age_band, died_within
 from wardlink.operators.groups import TOTAL, aggregate, first_per_key
-from wardlink.operators.joins import lookup
-from wardlink.plans.cohort.deaths import DEATH_DAY, first_deaths
+from wardlink.plans.cohort.deaths import DEATH_DAY
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.sources.registers import Source, read_register
@@ -45,9 +44,8 @@ def standardised_mortality_trend(
     The standard population is the group's own mix of sex and age band over all years, so a trend
     in the standardised rate is not one of ageing patients.
     """
-    deaths = first_deaths(read_register(spark, source, "dors"))
     strata = aggregate(
-        lookup(classified_admissions(spark, source, study), deaths, ["lopnr"]),
+        classified_admissions(spark, source, study, with_deaths=True),
         [
             "dx_group",
             f"{year_of('indatum')} AS adm_year",

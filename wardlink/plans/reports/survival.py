@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlink.functions.codes import starts_with_any
-from wardlink.functions.diagnosis import DX_RULES
 from wardlink.operators.groups import aggregate, stack
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.plans.reports.mortality import underlying_causes
@@ -73,7 +72,7 @@ def survival_log_rank(spark: SparkSession, source: Source, study: Study = NEURO_
     `expected` is the number of deaths that the group would have if all groups had the same
     hazard. A `z_score` beyond 1.96 either way is significant at 5%; above 0 means more deaths.
     """
-    groups = list(DX_RULES)
+    groups = list(study.dx_rules)
     days = aggregate(
         with_follow_up(cohort_patients(spark, source, study), study),
         ["time_days"],

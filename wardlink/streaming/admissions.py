@@ -2,46 +2,29 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.functions.dates import date_of
 from wardlink.functions.patients import died_within
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import lookup
-from wardlink.plans.cohort.deaths import first_deaths
+from wardlink.operators.joins import cut_to
+from wardlink.plans.cohort.deaths import death_facts
 from wardlink.plans.cohort.diagnoses import classify
 from wardlink.plans.cohort.links import link
-from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import Source, read_register
-from wardlink.streaming.sinks import add_into, append_to
+from wardlink.streaming.sinks import add_into, append_distinct, append_to, by_patient
 from wardlink.study import NEURO_STUDY, Study
 
-# The admissions of a busy patient number are spread over this many join keys.
-SALTS = 64
+# Every patient's admissions are spread over this many join keys. A stream's state depends on it.
+SALTS = 8
 
 
 def take_in_admissions(
     admissions: DataFrame, target: str, study: Study = NEURO_STUDY, every: str | None = None
 ) -> StreamingQuery:
-    """Append each eligible admission once, however often and however late it is delivered.
-
-    On a stream, `dropDuplicates` sends every copy of a row to the task that remembers it. So
-    copies that lie close together are thinned out first, where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    eligible = admissions.where(study.is_eligible())
-    return append_to(eligible.mapInArrow(thin_out, eligible.schema).dropDuplicates(), target, every)
+    """Append each eligible admission once, however often and however late it is delivered."""
+    return append_distinct(admissions.where(study.is_eligible()), target, every)
 
 
 def count_dx_groups_by_month(
@@ -53,13 +36,15 @@ def count_dx_groups_by_month(
 ) -> StreamingQuery:
     """Keep the study hospitals' admissions and 30-day deaths per month and diagnosis group.
 
-    `registers` holds the static death register.
+    `registers` holds the static death register. It is reduced to a row per patient once per start
+    of the stream, and a batch joins only those of its own patients.
     """
     deaths = read_register(admissions.sparkSession, registers, "dors")
+    deaths = by_patient(death_facts(deaths, all_causes=True))
 
     def count(batch: DataFrame) -> DataFrame:
         return aggregate(
-            lookup(classify(batch, deaths, study), first_deaths(deaths), ["lopnr"]),
+            classify(batch, cut_to(batch, "lopnr")(deaths), study),
             [f"trunc({date_of('indatum')}, 'month') AS adm_month", "dx_group"],
             n_admissions="count(*)",
             n_died_30d=f"sum({died_within('death_day - indatum', 30)})",
@@ -76,23 +61,18 @@ def link_stays_to_admissions(
     target: str,
     study: Study = NEURO_STUDY,
     every: str | None = None,
-    busy_patients: Collection[int] = (),
 ) -> StreamingQuery:
     """Append each link between a stay and an admission as soon as both have been reported.
 
-    Every patient's rows are spread by their dates. Spark cannot split a key any further while it
-    holds state, so name as `busy_patients` the numbers that have many rows even on one day, such
-    as the one for unidentified patients. Their admissions are salted, and their stays meet every
-    salt. `operators.skew.hot_values` finds such numbers in earlier deliveries. The state depends
-    on the list, so the one given at the first start is kept.
+    Spark cannot split a key once it holds state, and nobody knows in advance which patient number
+    will be busy. So every admission gets a salt from its own values, and the stays, which are far
+    fewer, meet every salt.
     """
-    is_busy = F.col("lopnr").isin(*_first_choice(stays, target, busy_patients))
-    salt = F.expr(f"pmod(hash({', '.join(admissions.columns)}, spark_partition_id()), {SALTS})")
+    salt = f"pmod(hash({', '.join(admissions.columns)}, spark_partition_id()), {SALTS}) AS salt"
     in_study = admissions.where(study.is_eligible() & study.at_study_hospital())
-    salted_admissions = in_study.withColumn("salt", F.when(is_busy, salt).otherwise(0))
-    salted_stays = stays.where(study.in_study_unit()).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0)))
-    )
+    salted_admissions = in_study.selectExpr("*", salt)
+    every_salt = f"explode(sequence(0, {SALTS - 1})) AS salt"
+    salted_stays = stays.where(study.in_study_unit()).selectExpr("*", every_salt)
     links = link(salted_stays, salted_admissions, study, keys=("lopnr", "salt")).selectExpr(
         "vtfid_lopnr",
         "lopnr",
@@ -104,10 +84,3 @@ def link_stays_to_admissions(
         "int(indatum - start_day) AS day_offset",
     )
     return append_to(links, target, every)
-
-
-def _first_choice(stream: DataFrame, target: str, busy_patients: Collection[int]) -> list[int]:
-    files, name = SharedFiles(stream.sparkSession, target), "busy_patients.json"
-    if name not in files.names(target):
-        files.create(f"{target}/{name}", json.dumps(sorted(busy_patients)))
-    return json.loads(files.read(f"{target}/{name}"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.sources.registers import Source, stream_register
 from wardlink.streaming import admissions, stays
-from wardlink.streaming.sinks import read_appended, read_upserted
+from wardlink.streaming.sinks import read_appended, read_stored
 from wardlink.study import NEURO_STUDY, Study
 
 
@@ -26,16 +26,16 @@ class Stream:
 
 
 STREAMS = {
-    "admission_intake": Stream(admissions.take_in_admissions, ("par",), read_appended),
+    "admission_intake": Stream(admissions.take_in_admissions, ("par",), read_stored),
     "dx_monthly_counts": Stream(
-        admissions.count_dx_groups_by_month, ("par",), read_upserted, static=True
+        admissions.count_dx_groups_by_month, ("par",), read_stored, static=True
     ),
     "stay_links": Stream(
         admissions.link_stays_to_admissions, ("sir_basdata", "par"), read_appended
     ),
-    "worst_scores": Stream(stays.track_worst_scores, ("sir_sofa",), read_upserted),
-    "cohort_enrolment": Stream(stays.enrol_patients, ("sir_basdata",), read_upserted, static=True),
-    "discharge_windows": Stream(stays.monitor_discharges, ("sir_basdata",), read_upserted),
+    "worst_scores": Stream(stays.track_worst_scores, ("sir_sofa",), read_stored),
+    "cohort_enrolment": Stream(stays.enrol_patients, ("sir_basdata",), read_stored, static=True),
+    "discharge_windows": Stream(stays.monitor_discharges, ("sir_basdata",), read_stored),
 }
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlink.operators.joins import cut_to
 from wardlink.session import session_settings
+from wardlink.sources.scratch import working_tables, written_out
 from wardlink.sources.store import TableStore
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -42,6 +44,27 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/{_TABLE}")
 
 
+def append_distinct(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Add each distinct row to the table under `target` in the batch that first brings it.
+
+    `dropDuplicates` would send every copy to the task that remembers the row. An aggregate merges
+    copies where they are read, and a row is new if it has been seen at only one batch time.
+    """
+
+    def write(seen: DataFrame, batch_id: int) -> None:
+        store, new = TableStore(seen.sparkSession, target), seen.where("_new").drop("_new")
+        if store.label(_TABLE) == str(batch_id):
+            # The rows are stored already, but the state only advances if the batch is computed.
+            new.write.format("noop").mode("append").save()
+        else:
+            store.append(_TABLE, new, label=str(batch_id))
+
+    timed = rows.withColumn("_time", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg(F.expr("min(_time) = max(_time) AS _new"))
+    writer = seen.writeStream.outputMode("update").foreachBatch(write)
+    return _start(rows.sparkSession, writer, target, every)
+
+
 def upsert_into(
     totals: DataFrame, key: Sequence[str], target: str, every: str | None = None
 ) -> StreamingQuery:
@@ -69,7 +92,8 @@ def add_into(
 
     For a key that is stored already, `merged` gives each other column as SQL over the batch's
     columns and the struct `stored`. The table is the only state, and it records the number of
-    the last batch in the same write, so a batch that runs again is skipped.
+    the last batch in the same write, so a batch that runs again is skipped. Only the stored rows
+    that share the first key column with the batch are joined.
 
     This suits summaries that join a large static table, because a batch can be searched for hot
     join keys and a stream cannot.
@@ -80,20 +104,29 @@ def add_into(
         last_batch = store.label(_TABLE)
         if last_batch == str(batch_id):
             return
-        changed = summarise(batch)
-        if last_batch is not None:
-            stored = store.read(_TABLE).selectExpr(*key, f"struct({', '.join(merged)}) AS stored")
-            values = {
-                name: F.expr(f"if(stored IS NULL, {name}, {sql})") for name, sql in merged.items()
-            }
-            changed = changed.join(stored, list(key), "left").withColumns(values).drop("stored")
-        store.upsert(_TABLE, changed, key, label=str(batch_id))
+        with working_tables(batch.sparkSession) as stage:
+            changed = summarise(batch)
+            if last_batch is not None:
+                changed = with_stored(stage(changed), store)
+            store.upsert(_TABLE, changed, key, label=str(batch_id))
+
+    def with_stored(changed: DataFrame, store: TableStore) -> DataFrame:
+        stored = store.read(_TABLE, only=cut_to(changed, key[0]))
+        stored = stored.selectExpr(*key, f"struct({', '.join(merged)}) AS stored")
+        values = {name: F.expr(f"if(stored IS NULL, {name}, {merged[name]})") for name in merged}
+        return changed.join(stored, list(key), "left").withColumns(values).drop("stored")
 
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(write), target, every)
 
 
-def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows that `upsert_into` or `add_into` has stored under `target`."""
+def by_patient(static: DataFrame) -> DataFrame:
+    """Store a stream's static side once, sorted so that a batch reads only its patients' pages."""
+    with working_tables(static.sparkSession) as stage:
+        return written_out(stage(static).orderBy("lopnr"))
+
+
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    """The current rows that any sink but `append_to` has stored under `target`."""
     return TableStore(spark, target).read(_TABLE)
 
 

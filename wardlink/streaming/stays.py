@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlink.functions.dates import date_of, utc_day
 from wardlink.functions.severity import after_hours, night_time
 from wardlink.operators.groups import aggregate, first_per_key
+from wardlink.operators.joins import cut_to
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.links import best_admission_per_day, best_links
 from wardlink.plans.icu.details import worst_daily_scores
 from wardlink.sources.registers import Source
-from wardlink.sources.scratch import checkpointed
-from wardlink.streaming.sinks import add_into, upsert_into
+from wardlink.streaming.sinks import add_into, by_patient, upsert_into
 from wardlink.study import NEURO_STUDY, Study
 
 WEEK_DAYS = 7
@@ -64,13 +64,13 @@ def enrol_patients(
     """Keep each patient's index stay, replacing it when an earlier one is reported late.
 
     `registers` holds the static admissions and deaths. They are classified once per start of the
-    stream, and each batch of stays is linked to the result.
+    stream, and each batch of stays is linked to its own patients' part of the result.
     """
     classified = classified_admissions(stays.sparkSession, registers, study)
-    candidates = checkpointed(best_admission_per_day(classified))
+    candidates = by_patient(best_admission_per_day(classified, study))
 
     def first_stays_of(batch: DataFrame) -> DataFrame:
-        qualifying = best_links(batch, candidates, study).selectExpr(
+        qualifying = best_links(batch, cut_to(batch, "lopnr")(candidates), study).selectExpr(
             "lopnr",
             "vtfid_lopnr",
             "inskrtidpunkt AS sir_adm_time",

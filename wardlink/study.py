@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlink.functions.diagnosis import DX_RULES, TIE_RANKS, UNCLASSIFIED, Criteria, Rules
+
 
 class TiePolicy(Enum):
     """Which admission a stay belongs to when it links several. Values are the sort columns."""
@@ -36,6 +41,8 @@ class Study:
             admission marks it as such a haemorrhage.
         mortality_days: horizons of the crude mortality flags, each named like `d30`.
         office_hours: first and last UTC hour of a daytime discharge.
+        dx_rules: each diagnosis group's alternative criteria, in order of precedence.
+        tie_ranks: which groups win a tie, lowest first; the others share the last place.
     """
 
     min_age: int = 18
@@ -48,19 +55,46 @@ class Study:
     bleed_death_days: int = 30
     mortality_days: tuple[int, ...] = (7, 30, 90, 365)
     office_hours: tuple[int, int] = (10, 16)
+    dx_rules: Rules = field(default_factory=lambda: DX_RULES, hash=False)
+    tie_ranks: Mapping[str, int] = field(default_factory=lambda: TIE_RANKS, hash=False)
 
     def __post_init__(self) -> None:
         if self.link_days < 0:
             raise ValueError(f"link_days must not be negative, got {self.link_days}")
+        for group, rule in self.dx_rules.items():
+            if not re.fullmatch(r"\w+", group, re.ASCII) or group == UNCLASSIFIED or not rule:
+                raise ValueError(f"the group {group!r} needs a plain name of its own and criteria")
+        for group, rank in self.tie_ranks.items():
+            if group not in self.dx_rules or type(rank) is not int:
+                raise ValueError(f"the tie rank of {group!r} needs a rule and a whole number")
+        if not self.dx_rules:
+            raise ValueError("a study needs at least one diagnosis rule")
 
     @classmethod
     def from_dict(cls, changes: Mapping[str, Any]) -> Study:
-        """The default protocol with `changes` as read from JSON; a tie policy is given by name."""
-        values = {name: tuple(v) if isinstance(v, list) else v for name, v in changes.items()}
+        """The default protocol with `changes` as read from JSON; a tie policy is given by name.
+
+        `dx_rules` replaces all rules. Groups keep their default tie ranks unless those are given.
+        """
+        values = _with_tuples(changes)
         if "tie_policy" in values:
             values["tie_policy"] = TiePolicy[values["tie_policy"].upper()]
+        if "dx_rules" in values:
+            rules = values["dx_rules"] = {
+                group: [Criteria(**_with_tuples(criteria)) for criteria in rule]
+                for group, rule in values["dx_rules"].items()
+            }
+            values.setdefault("tie_ranks", {g: rank for g, rank in TIE_RANKS.items() if g in rules})
         return cls(**values)
 
+    @classmethod
+    def from_file(cls, path: str | Path) -> Study:
+        """The protocol in a JSON file. Raises `ValueError` if it is unreadable or malformed."""
+        try:
+            return cls.from_dict(json.loads(Path(path).read_text("utf-8")))
+        except (OSError, AttributeError, KeyError, TypeError, ValueError) as problem:
+            raise ValueError(f"{path} is not a study protocol: {problem}") from problem
+
     def at_all_sites(self) -> Study:
         """The same protocol without its lists of units and hospitals."""
         return replace(self, units=None, hospitals=None)
@@ -78,6 +112,10 @@ class Study:
         return _listed("avdnamn", self.units)
 
 
+def _with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
+    return {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}
+
+
 def _listed(column: str, values: tuple[str, ...] | None) -> Column:
     return F.lit(True) if values is None else F.col(column).isin(*values)
 
