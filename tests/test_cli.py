@@ -10,6 +10,7 @@ from tests.made_up import admission, stay
 from wardlink import cli
 from wardlink.jobs import JOBS
 from wardlink.plain_sql import plain_sql
+from wardlink.sources.store import TableStore
 
 
 @pytest.fixture
@@ -50,6 +51,24 @@ def test_sql_joins_views_under_a_changed_protocol(wardlink, registers, tmp_path)
     assert written.read_text() == "vtfid_lopnr;dx_group;diagnos\n5;TBI;S061\n"
 
 
+def test_publishing_follows_source_and_release(spark, wardlink, registers, tmp_path, capsys):
+    store = TableStore(spark, str(tmp_path))
+
+    def publish(diagnos, *options):
+        source = registers(par=[admission(diagnos=diagnos)], sir_basdata=[stay(5)])
+        wardlink("run", "study_tables_publish", "--source", source, "--target", tmp_path, *options)
+        groups = rows_of(store.read("cohort_summary"), "dx_group")
+        return groups, len(store.labels("cohort_summary"))
+
+    assert publish("S061") == publish("S061") == ([("TBI",)], 1)
+    assert publish("I610") == ([("ICH",)], 2)
+    assert publish("I610", "--release", "autumn") == ([("ICH",)], 3)
+
+    view = ("--view", "admission_dx_groups", "--source", registers(), "--published", tmp_path)
+    wardlink("sql", "SELECT dx_group FROM admission_dx_groups", *view)
+    assert "ICH" in capsys.readouterr().out
+
+
 def test_ingest_reports_rows_per_year(wardlink, tmp_path, capsys):
     header = "lopnr;indatum;utdatum;sjukhus;alder;mvo;diagnos;op;kon"
     (tmp_path / "par.csv").write_text(f"{header}\n1;14610;;11001;50;046;I601;;1\n")

@@ -5,6 +5,7 @@ import pytest
 from tests.compare import by_key, rows_of
 from tests.made_up import WEDNESDAY, admission, death, stay
 from wardlink.plans.pathways import comorbidity, hospital_care
+from wardlink.plans.pathways.timelines import patient_timelines
 
 
 def spell(lopnr, first, last, sjukhus="11001"):
@@ -88,3 +89,24 @@ def test_a_long_list_counts_to_its_end(spark, registers):
     rows = [admission(diagnos="Y10 Z99")] * 9 + [admission(diagnos=f"{long_list} y10.1 Z991")]
     sets = comorbidity.frequent_diagnosis_sets(spark, registers(par=rows + [admission()] * 10))
     assert rows_of(sets) == [("Y10 Z99", 2, 10, 2)]
+
+
+def test_a_timeline_orders_a_day_by_kind_and_counts_each_event_once(spark, registers):
+    source = registers(
+        par=[admission(diagnos="s06.1 A01", op=None)] * 2 + [admission(None)],
+        sir_basdata=[stay(7, hours=(13, 40)), stay(8, inskrtidpunkt=0, utskrtidpunkt=None)],
+        sir_diagnoser=[{"vtfid_lopnr": n, "icd10": "S061"} for n in (7, 8)],
+        sir_atgarder=[{"vtfid_lopnr": 7, "kvakod": "dg021"}],
+        dors=[death(day=9), death(day=2)],
+    )
+    events = rows_of(patient_timelines(spark, source).drop("lopnr", "event_day"))
+    assert events == [
+        (1, "admission", "11001", None),
+        (2, "icu_start", "S-NIVA", 0),
+        (3, "diagnosis", "A01", 0),
+        (4, "diagnosis", "S061", 0),
+        (5, "procedure", "DG021", 0),
+        (6, "icu_end", "S-NIVA", 1),
+        (7, "death", None, 1),
+        (8, "discharge", "11001", 1),
+    ]

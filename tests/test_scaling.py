@@ -22,6 +22,7 @@ STATED = [name for name in JOBS if name in statement_files()]
 WITH_GLOBAL_TOTALS = {
     "cohort_attrition",
     "literal_rule_impact",
+    "patient_erasure",
     "registry_reference_audit",
     "study_tables_publish",
     "survival_log_rank",
@@ -35,6 +36,9 @@ WITH_LOOKUP_TABLE = {
     "hospital_transfer_flows",
 }
 
+# The study units' stays are counted, and then cut each of the five detail tables.
+COUNTED_BROADCASTS = {"cohort_summary": 5}
+
 # These join rows of the busy patient that cannot be aggregated first.
 WITH_HOT_JOIN_KEYS = [
     "admission_descriptives",
@@ -72,7 +76,8 @@ def test_the_cluster_plan_is_distributed_and_gives_the_same_result(spark, crowde
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert ("SinglePartition" in plan) == (name in WITH_GLOBAL_TOTALS)
-    assert plan.count("BroadcastExchange") == (name in WITH_LOOKUP_TABLE)
+    counted = COUNTED_BROADCASTS.get(name, 0)
+    assert plan.count("BroadcastExchange") == (name in WITH_LOOKUP_TABLE) + counted
     assert_same_table(result, run_sql(crowded, plain_sql(name)))
 
 
@@ -112,10 +117,39 @@ def test_a_hot_key_that_lies_in_one_partition_is_spread_over_the_tasks(spark):
         assert max(size for _, size, _ in tasks.collect()) < 90_000 / 8
 
 
-def test_links_rank_the_same_in_tiny_blocks(spark, crowded, monkeypatch):
+def test_links_are_ranked_in_blocks_only_for_a_busy_patient(spark, crowded, plan_of, monkeypatch):
+    by_stay = "Exchange hashpartitioning(vtfid_lopnr"
+    assert plan_of(links.links_ranked_time_first(spark, crowded)).count(by_stay) == 1
     monkeypatch.setattr(links, "IDS_PER_BLOCK", 2)
-    expected = run_sql(crowded, plain_sql("links_ranked_time_first"))
-    assert_same_table(links.links_ranked_time_first(spark, crowded), expected)
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        ranked = links.links_ranked_time_first(spark, crowded)
+        assert plan_of(ranked).count(by_stay) == 3
+        assert_same_table(ranked, run_sql(crowded, plain_sql("links_ranked_time_first")))
+
+
+@pytest.mark.parametrize(
+    "name", ["standardised_mortality_trend", "code_cleaning_impact", "hospital_readmissions"]
+)
+def test_building_and_running_scans_admissions_twice_and_deaths_once(
+    spark, crowded, plan_of, monkeypatch, name
+):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recording(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    JOBS[name](spark, crowded).collect()
+    assert "".join(plans).count("/par.parquet") == 2
+    assert "".join(plans).count("/dors.parquet") <= 1
+
+
+def test_the_study_table_reads_deaths_once_and_stores_no_admissions(spark, crowded, plan_of):
+    plan = plan_of(JOBS["cohort_summary"](spark, crowded), "formatted")
+    assert plan.count("/dors.parquet") == plan.count("/par.parquet") == 1
 
 
 def test_an_analysis_scans_admissions_once_with_its_filters_pushed_down(spark, crowded, plan_of):

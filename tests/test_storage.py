@@ -1,14 +1,21 @@
 """Jobs that store tables: what they store, and what a stop or a rerun does to it."""
 
+import hmac
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.made_up import WEDNESDAY, admission, death, stay
+from wardlink.jobs import create_views
 from wardlink.plain_sql import plain_sql
-from wardlink.plans.cohort.selection import cohort_index_stays
-from wardlink.plans.storage import loading, publishing, refresh
+from wardlink.plans.cohort import admissions as admission_jobs
+from wardlink.plans.cohort.selection import cohort_index_stays, cohort_summary
+from wardlink.plans.storage import erasure, loading, publishing, refresh, release
+from wardlink.sources import store as store_module
 from wardlink.sources.delimited import write_delimited
 from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import read_register, read_registers
@@ -59,6 +66,98 @@ def test_a_bad_schema_stops_the_load_before_any_write(spark, crowded, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_one_file_without_a_column_stops_the_load_and_the_cohort(spark, crowded, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    (source / "par.parquet").mkdir(parents=True)
+    for table in Path(crowded).iterdir():
+        if table.stem != "par":
+            (source / table.name).symlink_to(table)
+    rows = pq.read_table(f"{crowded}/par.parquet")
+    pq.write_table(rows[:500], source / "par.parquet" / "a.parquet")
+    pq.write_table(rows[500:].drop_columns("op"), source / "par.parquet" / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="op is missing"):
+        loading.registry_load(spark, str(source), str(target))
+    with pytest.raises(SchemaMismatch, match="op is missing"):
+        cohort_summary(spark, str(source))
+    assert not target.exists()
+
+
+def test_deliveries_may_add_columns_but_not_change_their_types(spark, registers, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    row = pq.read_table(registers(par=[{}]) + "/par.parquet")
+
+    def load(name, rows):
+        pq.write_table(rows, tmp_path / name)
+        return loading.load_admission_delivery(store, str(tmp_path / name), name)
+
+    assert load("wide", row.add_column(0, "Ward", pa.array(["A"]))) == ["ward"]
+    assert load("plain", row) == load("plain", row) == []
+    with pytest.raises(SchemaMismatch, match="changes the type of ward"):
+        load("other", row.add_column(0, "ward", pa.array([1])))
+    assert rows_of(store.read("par"), "ward") == [(None,), ("A",)]
+
+
+def test_views_number_the_admissions_once_and_only_if_needed(spark, crowded, monkeypatch):
+    numbering, calls = admission_jobs.number_in_ranges, []
+    monkeypatch.setattr(
+        admission_jobs, "number_in_ranges", lambda *given: calls.append(1) or numbering(*given)
+    )
+    create_views(spark, ["death_dates", "dx_rule_overlap"], crowded)
+    assert not calls
+    create_views(spark, ["stay_admission_links", "admission_dx_groups"], crowded)
+    assert len(calls) == 1
+
+
+def test_an_erasure_resumes_and_leaves_no_row_in_any_file(spark, registers, tmp_path, monkeypatch):
+    source = registers(
+        par=[admission(1), admission(2), admission(2), admission(None)],
+        sir_basdata=[stay(10, 1), stay(20, 2)],
+        sir_sofa=[{"vtfid_lopnr": number} for number in (10, 10, 20, 99)],
+    )
+    listed = spark.sql("VALUES (1), (1), (NULL) AS listed(lopnr)")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_recording(patch, "sir_sofa")
+        erasure.patient_erasure(spark, source, str(tmp_path), listed)
+    counts = erasure.patient_erasure(spark, source, str(tmp_path), listed)
+    assert rows_of(counts.where("n_before > 0")) == [
+        ("par", 4, 1, 3, 1),
+        ("sir_basdata", 2, 1, 1, 1),
+        ("sir_sofa", 4, 2, 2, 2),
+    ]
+    files = list(tmp_path.rglob("*.parquet"))
+    assert {key for f in files for key in pq.read_table(f)[0].to_pylist()} == {None, 2, 20, 99}
+
+    monkeypatch.setattr(store_module, "_written_in_this_run", set())
+    with pytest.raises(erasure.ErasureIncomplete, match="Remove these older versions"):
+        erasure.erase_patients(TableStore(spark, str(tmp_path)), listed)
+    assert all(file.exists() for file in files)
+
+
+def test_a_release_blanks_values_until_five_patients_share_them(spark, registers, tmp_path):
+    # The secret is made up for the test.
+    secret = b"not a real secret"
+    people = [(0, 55, "1", "S061")] * 5 + [(365 * n, 61, "1", "S061") for n in range(5)]
+    people += [(0, 20 + 10 * n, "2", "S061") for n in range(5)]
+    people += [(0, 55, "12"[n % 2], "I610") for n in range(5)] + [(0, 55, "1", "G409")] * 4
+    source = registers(
+        par=[admission(n, d, dx, alder=age, kon=sex) for n, (d, age, sex, dx) in enumerate(people)],
+        sir_basdata=[stay(n, n, (24 * day, 24 * day + 5)) for n, (day, *_) in enumerate(people)],
+        dors=[death(0, 30)],
+    )
+    rows = rows_of(release.deidentified_cohort_release(spark, source, secret, target=str(tmp_path)))
+    assert [row[2:7] for row in rows] == [
+        *[(0, 2015, 5, 0, "TBI")] * 5,
+        *[(1, None, 6, 0, "TBI")] * 5,
+        *[(2, None, None, 1, "TBI")] * 5,
+        *[(3, None, None, None, "ICH")] * 5,
+        *[(None,) * 5] * 4,
+    ]
+    assert [row[7] for row in rows] == [1] + [0] * 19 + [None] * 4
+    names = [hmac.new(secret, b"%d" % lopnr, "sha256").hexdigest() for lopnr in range(20)]
+    assert [row[1] for row in rows] == names + [None] * 4
+    assert "lopnr" not in TableStore(spark, str(tmp_path)).read(release.RELEASE).columns
+
+
 def test_publishing_resumes_with_the_unfinished_table(spark, crowded, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -11,14 +10,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.jobs import JOBS, create_views, run_job, takes
-from wardlink.plans.storage.loading import ingest_admission_files
+from wardlink.plans.storage.loading import ingest_admission_files, load_admission_delivery
 from wardlink.plans.storage.refresh import refresh_cohort, stored_cohort
-from wardlink.session import build_session
+from wardlink.plans.storage.release import deidentified_cohort_release
+from wardlink.plans.storage.views import with_published_numbering
+from wardlink.session import build_session, small_table
 from wardlink.sources.delimited import write_delimited
 from wardlink.sources.store import TableStore
 from wardlink.streaming.catalogue import STREAMS, start_stream
 from wardlink.study import NEURO_STUDY, Study
 
+# Options of `run` that only some jobs take.
+_JOB_OPTIONS = ("target", "release", "protocol", "patients")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in `arguments`, or on the command line."""
@@ -28,8 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
         print("".join(f"{name}\n    {purpose}\n" for name, purpose in purposes.items()), end="")
         return
-    if chosen.command == "run" and takes(chosen.job, "target") != bool(chosen.target):
-        parser.error(f"{chosen.job} {'takes no' if chosen.target else 'needs'} --target")
+    if chosen.command == "run":
+        for option in _JOB_OPTIONS:
+            if getattr(chosen, option) and not takes(chosen.job, option):
+                parser.error(f"{chosen.job} takes no --{option}")
+        if takes(chosen.job, "target") and not chosen.target:
+            parser.error(f"{chosen.job} needs --target")
     if chosen.command == "follow" and STREAMS[chosen.stream].static and not chosen.source:
         parser.error(f"{chosen.stream} needs --source")
 
@@ -43,12 +51,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, chosen: Namespace) -> DataFrame:
-    options = {"target": chosen.target} if chosen.target else {}
+    options = {name: getattr(chosen, name) for name in _JOB_OPTIONS if getattr(chosen, name)}
+    if chosen.patients:
+        options["patients"] = spark.read.parquet(chosen.patients)
     return run_job(spark, chosen.job, chosen.source, chosen.study, **options)
 
 
 def _sql(spark: SparkSession, chosen: Namespace) -> DataFrame:
-    create_views(spark, chosen.view, chosen.source, chosen.study)
+    source = chosen.source
+    if chosen.published:
+        source = with_published_numbering(spark, source, chosen.published)
+    create_views(spark, chosen.view, source, chosen.study)
     return spark.sql(chosen.statement)
 
 
@@ -57,6 +70,17 @@ def _ingest(spark: SparkSession, chosen: Namespace) -> DataFrame:
     return stored.groupBy("admission_year").count().orderBy("admission_year")
 
 
+def _append(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    added = load_admission_delivery(TableStore(spark, chosen.target), chosen.files, chosen.name)
+    return small_table(spark, [(column,) for column in added], "added_column string")
+
+
+def _release(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    secret = Path(chosen.secret_file).read_bytes()
+    rows = deidentified_cohort_release(spark, chosen.source, secret, chosen.study, chosen.target)
+    return rows.groupBy("release_round").count().orderBy("release_round")
+
+
 def _refresh(spark: SparkSession, chosen: Namespace) -> DataFrame:
     store = TableStore(spark, chosen.target)
     refresh_cohort(store, chosen.source, chosen.delivery, chosen.name, chosen.study)
@@ -65,17 +89,15 @@ def _refresh(spark: SparkSession, chosen: Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, chosen: Namespace) -> DataFrame:
     options = {"every": chosen.every, "registers": chosen.source, "study": chosen.study}
-    if chosen.stream == "stay_links":
-        options["busy_patients"] = chosen.busy_patients
     start_stream(spark, chosen.stream, chosen.inbox, chosen.target, **options).awaitTermination()
     return STREAMS[chosen.stream].read(spark, chosen.target)
 
 
 def _study_file(path: str) -> Study:
     try:
-        return Study.from_dict(json.loads(Path(path).read_text("utf-8")))
-    except (OSError, KeyError, TypeError, ValueError) as problem:
-        raise ArgumentTypeError(f"{path} is not a study protocol: {problem}") from problem
+        return Study.from_file(path)
+    except ValueError as problem:
+        raise ArgumentTypeError(str(problem)) from problem
 
 
 def _parser() -> ArgumentParser:
@@ -98,14 +120,28 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--source", required=True, help=registers)
     run.add_argument("--target", help=f"{tables}, for a job that stores some")
+    run.add_argument("--release", help="name under which study_tables_publish records its tables")
+    run.add_argument("--protocol", help="JSON protocol that own_protocol_cohort compares")
+    run.add_argument("--patients", help="Parquet table of the lopnr that patient_erasure erases")
 
     sql = command("sql", _sql, "query the results of batch jobs")
     sql.add_argument("statement", help="a Spark SQL query")
     sql.add_argument("--source", required=True, help=registers)
+    sql.add_argument("--published", help=f"{tables}, whose numbered admissions replace par")
     sql.add_argument(
         "--view", action="append", required=True, choices=JOBS, metavar="JOB", help="a job it reads"
     )
 
+    append = command("append", _append, "add a Parquet delivery of admissions to a stored table")
+    append.add_argument("name", help="name of the delivery; each is added once")
+    append.add_argument("files", help="folder with its files, which may have further columns")
+    append.add_argument("--target", required=True, help=tables)
+
+    release = command("release", _release, "store the cohort under pseudonyms, and their key")
+    release.add_argument("--source", required=True, help=registers)
+    release.add_argument("--secret-file", required=True, help="at least 16 random bytes")
+    release.add_argument("--target", required=True, help=tables)
+
     ingest = command("ingest", _ingest, "store delimited admission files as a typed table")
     ingest.add_argument("files", help="folder with the text files")
     ingest.add_argument("--target", required=True, help=tables)
@@ -122,7 +158,4 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--source", help=f"{registers} that the job treats as static")
     follow.add_argument("--target", required=True, help="folder for its table and checkpoint")
     follow.add_argument("--every", help="keep running with this pause, such as '10 minutes'")
-    follow.add_argument(
-        "--busy-patients", type=int, nargs="+", default=[], help="numbers that stay_links salts"
-    )
     return parser

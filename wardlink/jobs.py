@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.plans.cohort import admissions, deaths, diagnoses, links, selection, stays
+from wardlink.plans.cohort import admissions, deaths, diagnoses, links, protocols, selection, stays
 from wardlink.plans.estimates import sampling, sketches
 from wardlink.plans.icu import descriptives, occupancy, outcomes, transfers
 from wardlink.plans.models import arrival, calibration, dx_prediction, effects, multiple_imputation
-from wardlink.plans.pathways import comorbidity, hospital_care
+from wardlink.plans.pathways import comorbidity, hospital_care, timelines
 from wardlink.plans.quality import linkage, registers, rules
 from wardlink.plans.reports import baseline, mortality, survival
-from wardlink.plans.storage import loading, publishing
+from wardlink.plans.storage import erasure, loading, publishing, views
 from wardlink.sources.registers import Source
 from wardlink.study import NEURO_STUDY, Study
 
@@ -36,6 +37,7 @@ _JOBS = (
     selection.cohort_index_stays,
     selection.all_site_cohort,
     selection.cohort_summary,
+    protocols.own_protocol_cohort,
     descriptives.icu_stay_descriptives,
     descriptives.stay_basics,
     descriptives.discharge_time_flags,
@@ -81,6 +83,7 @@ _JOBS = (
     hospital_care.days_alive_out_of_hospital,
     comorbidity.comorbidity_lookback,
     comorbidity.frequent_diagnosis_sets,
+    timelines.patient_timelines,
     sketches.approx_patient_counts,
     sketches.approx_stay_length_quantiles,
     sketches.approx_frequent_codes,
@@ -98,6 +101,8 @@ _JOBS = (
     dx_prediction.dx_group_prediction,
     loading.registry_load,
     publishing.study_tables_publish,
+    views.admission_trace,
+    erasure.patient_erasure,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
@@ -120,6 +125,9 @@ def run_job(
 def create_views(
     spark: SparkSession, names: Iterable[str], source: Source, study: Study = NEURO_STUDY
 ) -> None:
-    """Make the named jobs' results available to `spark.sql` as temporary views."""
-    for name in names:
-        run_job(spark, name, source, study).createOrReplaceTempView(name)
+    """Make the named jobs' results temporary views that share one numbering of the admissions."""
+    relations = {
+        name: partial(JOBS[name], study=study) if takes(name, "study") else JOBS[name]
+        for name in names
+    }
+    views.offer_views(spark, relations, source, study)
