@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardlink.llm.components import connected_components
 from wardlink.llm.minhash import TensoredMinHash
 from wardlink.operators.groups import aggregate, union_all
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import fits_counted, lookup, lookup_counted
 from wardlink.sources.scratch import Stage, working_tables, written_out
 
 # A block holds about this many shingles, and a task compares at most two blocks at once.
@@ -100,7 +100,7 @@ def _buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
     halves = nodes.selectExpr("node", "explode(halves) AS half")
     shared = stage(aggregate(halves, ["half"], holders="count(*)").where("holders > 1"))
     profiles = aggregate(
-        lookup(halves, shared, ["half"], "inner"),
+        lookup_counted(halves, shared, ["half"], "inner"),
         ["node"],
         halves="sort_array(collect_list(half))",
         popularity="sum(holders)",
@@ -113,7 +113,7 @@ def _buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
     )
     filled = aggregate(entries, ["bucket"], best="max((popularity, node))", entries="count(*)")
     filled = stage(filled.where("entries > 1").drop("entries"))
-    return stage(lookup(entries.drop("popularity"), filled, ["bucket"], "inner"))
+    return stage(lookup_counted(entries.drop("popularity"), filled, ["bucket"], "inner"))
 
 
 def _verified_links(
@@ -121,12 +121,12 @@ def _verified_links(
 ) -> DataFrame:
     """Links (`a`, `b`) that connect every two nodes that share a bucket and are similar."""
     leaders = stage(aggregate(buckets, ["node"], leader="max(best).node"))
-    texts = lookup(texts, leaders.select("node"), ["node"], "semi", counted_facts=leaders.count())
+    texts = lookup_counted(texts, leaders.select("node"), ["node"], "semi")
     sets = stage(_described(texts.distinct(), hashing, "node", "size", "halves", "shingles"))
     nodes = stage(sets.select("node", "size").join(leaders, "node"))
 
     def verified(visits: DataFrame) -> DataFrame:
-        cells = visits.join(sets.drop("size"), "node").groupBy("cell")
+        cells = _by_node(sets.drop("size"), stage(visits)).groupBy("cell")
         return cells.applyInArrow(lambda cell: hashing.verify(cell), "a bigint, b bigint")
 
     joined = connected_components(verified(_visits_to_leaders(nodes)))
@@ -134,6 +134,12 @@ def _verified_links(
     return union_all([joined.toDF("a", "b"), verified(remaining)])
 
 
+def _by_node(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join by `node`, which is never hot in `rows`. They stay put if `stored` is small enough."""
+    is_small = fits_counted(stored, stored.count())
+    return rows.join(F.broadcast(stored) if is_small else stored, "node")
+
+
 def _in_blocks(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `block`, which cuts the nodes with equal `keys` into parts of bounded size."""
     parts = aggregate(nodes, keys, parts=f"ceil(sum(size) / {BLOCK_SHINGLES})")
@@ -169,10 +175,10 @@ def _remaining_visits(
     )
     members = buckets.select("bucket", "node")
     mixed = aggregate(
-        members.join(nodes, "node"), ["bucket"], mixed="min(component) < max(component)"
+        _by_node(members, nodes), ["bucket"], mixed="min(component) < max(component)"
     )
-    members = stage(lookup(members, stage(mixed.where("mixed")), ["bucket"], "semi"))
-    hopeful = stage(_with_reach(nodes.join(members, "node", "semi"), sets, percent, stage))
+    members = stage(lookup_counted(members, stage(mixed.where("mixed")), ["bucket"], "semi"))
+    hopeful = stage(_with_reach(stage(nodes.join(members, "node", "semi")), sets, percent, stage))
     # Nodes that did not join their leader are few, and fill few blocks if they are kept together.
     members = stage(members.join(_in_blocks(hopeful, ["leader", "with_leader"]), "node"))
     offers = aggregate(
@@ -196,7 +202,7 @@ def _with_reach(nodes: DataFrame, sets: DataFrame, percent: int, stage: Stage) -
 
     Such a link's overlap is made of shingles that occur in more than one component.
     """
-    sets = stage(sets.select("node", "shingles").join(nodes.select("node", "component"), "node"))
+    sets = stage(_by_node(sets.select("node", "shingles"), nodes.select("node", "component")))
     shingles = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
     spread = aggregate(shingles, ["shingle"], spread="min(component) < max(component)")
     bridges = lookup(shingles.drop("component"), stage(spread.where("spread")), ["shingle"], "semi")
