@@ -8,12 +8,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of the text that they describe.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a chunk at a time, unless the session sets a size of its own.
+
+    Spark's default batch of 64 MB is held several times over outside the heap. The setting is read
+    when a job runs, so it stays on the session. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns. Needs the session, so call it outside tasks."""

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlink.llm.batches import limit_batches
 from wardlink.llm.components import connected_components
 from wardlink.llm.minhash import TensoredMinHash
 from wardlink.operators.groups import aggregate, union_all
@@ -89,6 +90,7 @@ def drop_near_duplicates(
 
 
 def _described(texts: DataFrame, hashing: TensoredMinHash, *columns: str) -> DataFrame:
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(
         lambda batches: (batch.select(columns) for batch in hashing.describe(batches)),
         ", ".join(f"{name} {_DESCRIPTIONS[name]}" for name in columns),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.batches import as_lists, flattened, ranges, starts_of, text_chunks
+from wardlink.llm.batches import as_lists, flattened, limit_batches, ranges, starts_of, text_chunks
 from wardlink.llm.ordinal import Sparse, fit_ordinal
 from wardlink.llm.words import non_empty, split_words
 from wardlink.operators.groups import aggregate
@@ -85,6 +85,7 @@ def fit_severity(
     repeated counts once, with its highest grade. If one grade is all there is, the model gives it
     to every text, and without labels that grade is 0. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     labels = labels.select(labels[id_column], labels[grade_column].cast("long")).toDF("id", "grade")
     texts = docs.select(id_column, text_column).toDF("id", "text").where("text IS NOT NULL")
     graded = aggregate(labels.dropna(), ["id"], grade="max(grade)")
@@ -123,11 +124,13 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
     above 0, and `toxic` says that it is over a half. Every row is scored on its own, from its whole
     text. A null or blank text has no terms and so the lowest severity.
     """
+    limit_batches(docs.sparkSession)
     return docs.withColumns(_judgements(model, docs[text_column]))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
     """The rows that `with_severity` does not call toxic, with their columns unchanged."""
+    limit_batches(docs.sparkSession)
     return docs.where(~_judgements(model, docs[text_column])["toxic"])
 
 
