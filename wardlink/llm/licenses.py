@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlink.llm.batches import limit_batches
 from wardlink.llm.license_texts import RESERVED, TEMPLATES
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup
@@ -56,6 +57,7 @@ def scan_licenses(
     neither inherits nor passes on. Repeated rows are each returned. Other columns are ignored,
     and no rows give no rows.
     """
+    limit_batches(files.sparkSession)
     matcher = _Matcher(templates, min_cosine)
 
     @F.arrow_udf("license string, cosine double")
