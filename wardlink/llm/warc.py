@@ -22,7 +22,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlink.llm.batches import arrow_schema, in_batches, text_chunks
+from wardlink.llm.batches import arrow_schema, in_batches, limit_batches, text_chunks
 from wardlink.llm.warc_records import info_record, page_record, read_records
 from wardlink.operators.groups import aggregate, union_all
 from wardlink.operators.joins import lookup
@@ -81,6 +81,7 @@ def write_warc(
     files = SharedFiles(spark, folder)
     if MANIFEST in files.names(folder):
         raise FileExistsError(f"{folder} holds a finished archive.")
+    limit_batches(spark)
     payload = F.coalesce(pages[payload_column].cast("binary"), F.lit(b""))
     page = F.struct(
         pages[id_column].isNull().alias("unnamed"),
