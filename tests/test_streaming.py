@@ -80,6 +80,12 @@ def test_a_patient_who_turns_busy_in_a_later_batch_is_spread_over_the_tasks(spar
     assert sum(per_task) == len(busy) and max(per_task) < 0.6 * len(busy)
 
 
+def test_links_do_not_resume_from_state_with_other_salts(spark, tmp_path):
+    (tmp_path / "busy_patients.json").write_text("[]")
+    with pytest.raises(ValueError, match="other salts"):
+        admissions.link_stays_to_admissions(spark.range(0), spark.range(0), str(tmp_path))
+
+
 def test_a_file_without_a_column_stops_the_stream(spark, tmp_path):
     (tmp_path / "par").mkdir()
     file = tmp_path / "par" / "0.parquet"

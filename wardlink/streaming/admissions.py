@@ -12,6 +12,7 @@ from wardlink.operators.joins import cut_to
 from wardlink.plans.cohort.deaths import death_facts
 from wardlink.plans.cohort.diagnoses import classify
 from wardlink.plans.cohort.links import link
+from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import Source, read_register
 from wardlink.streaming.sinks import add_into, append_distinct, append_to, by_patient
 from wardlink.study import NEURO_STUDY, Study
@@ -68,6 +69,9 @@ def link_stays_to_admissions(
     will be busy. So every admission gets a salt from its own values, and the stays, which are far
     fewer, meet every salt.
     """
+    # That file marks a stream that salted listed patients only. Its state would miss new links.
+    if "busy_patients.json" in SharedFiles(stays.sparkSession, target).names(target):
+        raise ValueError(f"{target} holds state with other salts; start on a new target.")
     salt = f"pmod(hash({', '.join(admissions.columns)}, spark_partition_id()), {SALTS}) AS salt"
     in_study = admissions.where(study.is_eligible() & study.at_study_hospital())
     salted_admissions = in_study.selectExpr("*", salt)
