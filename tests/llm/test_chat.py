@@ -1,6 +1,7 @@
 """Prefix trees against a worked example and round trips. All turns are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from wardlink.llm import chat_trees
+from wardlink.llm.chat_digests import digest_conversations
 from wardlink.llm.chat_template import ChatTemplate, read_ranks
 from wardlink.llm.chat_trees import format_trees, read_trees
 from wardlink.session import small_table
@@ -36,7 +38,7 @@ def test_shared_turns_are_written_once_with_positions_and_ancestors(spark):
     assert tree.position_ids == [*range(16), *range(11, 16)]
     assert {n: w for n, w in enumerate(tree.loss_weights) if w} == {8: 3, 9: 3, 14: 1, 19: 1}
     assert tree.nodes == [(0, 5, []), (5, 11, [(0, 5)]), (11, 16, [(0, 11)]), (16, 21, [(0, 11)])]
-    assert tree.leaves[0] == (3, 1)
+    assert tree.leaves[0].asDict() == {"conv_id": 3, "part": 0, "parts": 1, "node": 1}
 
 
 def test_conversations_survive_packing_however_they_are_partitioned(spark, monkeypatch):
@@ -74,7 +76,39 @@ def test_nulls_ties_long_texts_and_clashing_columns(spark):
         (1, ["user"] * 4, ["a", "a", "b", "last"]),
         (2, ["assistant"], [long]),
     ]
-    assert read_trees(format_trees(turns.limit(0), BYTES), BYTES).collect() == []
+    nothing = read_trees(format_trees(turns.limit(0), BYTES), BYTES)
+    assert nothing.collect() == digest_conversations(nothing).collect() == []
+
+
+def test_a_conversation_with_a_third_of_the_rows_is_spread_and_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat_trees, "SHARD_CONVERSATIONS", 4)
+    roles = ("user", "assistant")
+    chats = {
+        conv_id: [(n, roles[n % 2], f"é{conv_id}</s>{n}") for n in range(length)]
+        for conv_id, length in {1: 205, 2: 10, 3: 11, 4: 1, None: 30}.items()
+    }
+    chats[5] = [(None, "assistant", "again")] * 200
+    rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
+    table = small_table(spark, random.Random(2).sample(rows, len(rows)), TURNS).repartition(3)
+    trees = format_trees(table, BYTES, max_turns=10)
+
+    packed = trees.collect()
+    assert max(len(tree.nodes) for tree in packed) <= 4 * 10
+    assert sum(any(leaf.conv_id == 1 for leaf in tree.leaves) for tree in packed) >= 6
+    leaves = [leaf for tree in packed for leaf in tree.leaves]
+    parts = {1: 21, 2: 1, 3: 2, 4: 1, 5: 20, None: 3}
+    assert {leaf.conv_id: leaf.parts for leaf in leaves} == parts
+
+    def digests(turns):
+        spelled = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        formatted = "".join(f"<s>{role}\n{TEMPLATE.escape(text)}</s>" for _, role, text in turns)
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (spelled, learned))
+        return len(turns), of_turns, len(learned), of_loss, len(formatted)
+
+    found = digest_conversations(read_trees(trees, BYTES)).collect()
+    assert len(found) == len(chats)
+    assert {row[0]: row[1:] for row in found} == {n: digests(turns) for n, turns in chats.items()}
 
 
 def test_a_template_that_could_not_be_escaped_is_refused():

@@ -3,6 +3,7 @@
 Sorting conversations by their turns lists the leaves of their prefix tree depth-first. That list is
 cut into shards of equal length, so an opening that any number of conversations share never gathers
 in one task. Each conversation then adds only the turns that the one before it does not have.
+A conversation of very many turns is cut into parts first, so it does not gather in one task either.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from pyspark.sql import functions as F
 from wardlink.llm.batches import arrow_schema, in_batches
 from wardlink.llm.chat_template import ChatTemplate, TurnCodec
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import lookup, lookup_counted
 from wardlink.operators.numbering import number_rows
-from wardlink.sources.scratch import working_tables
+from wardlink.sources.scratch import working_tables, written_out
 
 SHARD_CONVERSATIONS = 512
 
 _TREE = """tree_id bigint, token_ids array<int>, position_ids array<int>, loss_weights array<int>,
     nodes array<struct<start int, stop int, ancestors array<struct<start int, stop int>>>>,
-    leaves array<struct<conv_id {id}, node int>>"""
+    leaves array<struct<conv_id {id}, part bigint, parts bigint, node int>>"""
 
-_CONVERSATION = """conv_id {id}, formatted string, loss_text string,
+_CONVERSATION = """conv_id {id}, part bigint, parts bigint, formatted string, loss_text string,
     turns array<struct<role string, text string>>"""
 
 Turn = tuple[str, str]
@@ -40,6 +41,7 @@ def format_trees(
     ranks: dict[bytes, int],
     template: ChatTemplate = ChatTemplate(),
     max_tokens: int = 8192,
+    max_turns: int = 1024,
 ) -> DataFrame:
     """Pack rows of `conv_id`, `turn`, `role` and `text` into training sequences, one per row.
 
@@ -49,11 +51,16 @@ def format_trees(
     the intervals of its `ancestors`: a token attends to those and to its own node up to itself.
     `leaves` names each conversation's last node. The result does not depend on the partitioning.
 
-    A sequence has at most `max_tokens` tokens, unless one conversation is longer; none is cut.
+    A conversation of more than `max_turns` turns is written whole, as several `parts` of that many
+    turns. Each `part`, counted from 0, is packed like a conversation of its own. A sequence has at
+    most `max_tokens` tokens, unless one part is longer; no text is cut.
+
     Turns are ordered by `turn` with nulls last, then by role and text, and repeated rows stay. A
     null role or text is empty, and rows without a `conv_id` are one conversation. Other columns
     are ignored, and no rows give no rows.
     """
+    if max_turns < 1:
+        raise ValueError("A part needs at least one turn.")
     spark = turns.sparkSession
     columns = _TREE.format(id=turns.schema["conv_id"].dataType.simpleString())
     schema, vocabulary = arrow_schema(columns), spark.sparkContext.broadcast(ranks)
@@ -63,6 +70,7 @@ def format_trees(
         "nvl(role, '') AS role",
         "nvl(text, '') AS text",
     )
+    turns = _in_parts(turns, max_turns)
     path = "sort_array(collect_list((place, xxhash64(role, text) AS turn))).turn"
     with working_tables(spark) as stage:
         paths = stage(aggregate(turns, ["conversation"], path=path))
@@ -80,7 +88,7 @@ def format_trees(
         ranked.withColumn("shard", F.expr(f"(rank - 1) div {SHARD_CONVERSATIONS}"))
         .repartition("shard")
         .sortWithinPartitions("rank", "place", "role", "text")
-        .select("shard", "rank", "conversation.conv_id", "role", "text")
+        .select("shard", "rank", "conversation", "role", "text")
         .mapInArrow(pack, columns)
     )
 
@@ -88,10 +96,11 @@ def format_trees(
 def read_trees(
     trees: DataFrame, ranks: dict[bytes, int], template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Each conversation as a model sees it, from the tokens that its last node attends to.
+    """Each part of a conversation as a model sees it: the tokens that its last node attends to.
 
-    Returns `conv_id`, the `formatted` text, its `turns` as `role` and `text`, and `loss_text`: all
-    text under the loss mask, unescaped. Raises if the position ids do not count up from 0.
+    Returns `conv_id`, `part`, `parts`, the `formatted` text, its `turns` as `role` and `text`, and
+    `loss_text`: all text under the loss mask, unescaped. Raises if the position ids do not count
+    up from 0.
     """
     id_type = trees.schema["leaves"].dataType.elementType["conv_id"].dataType
     columns = _CONVERSATION.format(id=id_type.simpleString())
@@ -108,6 +117,29 @@ def read_trees(
     return trees.mapInArrow(lambda batches: in_batches(read(batches), schema), columns)
 
 
+def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add the `part` of each turn, and the number of `parts`, to its `conversation`.
+
+    Only the turns of long conversations need numbers, which a sort over many tasks gives them.
+    """
+
+    def placed(rows: DataFrame, part: str, parts: str) -> DataFrame:
+        key = f"(conversation.conv_id, {part} AS part, {parts} AS parts)"
+        return rows.withColumn("conversation", F.expr(key)).select(*turns.columns)
+
+    lengths = aggregate(turns, ["conversation"], length="count(*)")
+    long = written_out(lengths.where(f"length > {max_turns:d}"))
+    if long.isEmpty():
+        return placed(turns, "0L", "1L")
+    whole, cut = (lookup_counted(turns, long, ["conversation"], how) for how in ("anti", "semi"))
+    numbered = number_rows(cut, ["conversation", "place", "role", "text"], "number")
+    extents = aggregate(numbered, ["conversation"], first="min(number)", length="count(*)")
+    cut = lookup_counted(numbered, written_out(extents), ["conversation"])
+    return placed(whole, "0L", "1L").union(
+        placed(cut, f"(number - first) div {max_turns:d}", f"ceil(length / {max_turns:d})")
+    )
+
+
 class _Tree:
     """A sequence that grows by conversations in depth-first order."""
 
@@ -128,7 +160,7 @@ class _Tree:
         same = [turn == known for turn, (known, _) in zip(turns, self._branch)]
         return [*same, False].index(False)
 
-    def add(self, conv_id: object, turns: list[Turn], new: list[tuple[list[int], slice]]) -> None:
+    def add(self, leaf: dict, turns: list[Turn], new: list[tuple[list[int], slice]]) -> None:
         """Add a conversation, given the encoded form of its last turns: those that are new."""
         del self._branch[len(turns) - len(new) :]
         for turn, (tokens, learned) in zip(turns[len(self._branch) :], new):
@@ -141,7 +173,7 @@ class _Tree:
             self._positions += range(seen, seen + len(tokens))
         for _, number in self._branch:
             self._nodes[number]["uses"] += 1
-        self._leaves.append({"conv_id": conv_id, "node": self._branch[-1][1]})
+        self._leaves.append({**leaf, "node": self._branch[-1][1]})
 
     def as_row(self) -> dict:
         """The finished sequence."""
@@ -170,7 +202,7 @@ class _Tree:
 
 def _grow_trees(rows: Iterable[dict], codec: TurnCodec, max_tokens: int) -> Iterator[_Tree]:
     tree = None
-    for (rank, conv_id), own in groupby(rows, itemgetter("rank", "conv_id")):
+    for (rank, conversation), own in groupby(rows, itemgetter("rank", "conversation")):
         turns = [(row["role"], row["text"]) for row in own]
         tree = tree or _Tree(rank)
         shared = tree.shared_turns(turns)
@@ -178,7 +210,7 @@ def _grow_trees(rows: Iterable[dict], codec: TurnCodec, max_tokens: int) -> Iter
         if len(tree) and new and len(tree) + sum(len(tokens) for tokens, _ in new) > max_tokens:
             yield tree
             tree, new = _Tree(rank), [codec.encode(*turn) for turn in turns[:shared]] + new
-        tree.add(conv_id, turns, new)
+        tree.add(conversation, turns, new)
     yield tree
 
 
@@ -200,7 +232,7 @@ def _conversations(
         runs = np.split(tokens[seen], np.flatnonzero(np.diff(weights[seen] > 0)) + 1)
         learned = [codec.decode(run.tolist()) for run in runs[1::2]]
         yield {
-            "conv_id": leaf["conv_id"],
+            **leaf,
             "formatted": formatted,
             "loss_text": "".join(map(template.unescape, learned)),
             "turns": template.turns(formatted),
