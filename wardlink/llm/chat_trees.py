@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.batches import arrow_schema, in_batches
+from wardlink.llm.batches import arrow_schema, in_batches, limit_batches
 from wardlink.llm.chat_template import ChatTemplate, TurnCodec
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup, lookup_counted
@@ -62,6 +62,7 @@ def format_trees(
     if max_turns < 1:
         raise ValueError("A part needs at least one turn.")
     spark = turns.sparkSession
+    limit_batches(spark)
     columns = _TREE.format(id=turns.schema["conv_id"].dataType.simpleString())
     schema, vocabulary = arrow_schema(columns), spark.sparkContext.broadcast(ranks)
     turns = turns.selectExpr(
@@ -102,6 +103,7 @@ def read_trees(
     `loss_text`: all text under the loss mask, unescaped. Raises if the position ids do not count
     up from 0.
     """
+    limit_batches(trees.sparkSession)
     id_type = trees.schema["leaves"].dataType.elementType["conv_id"].dataType
     columns = _CONVERSATION.format(id=id_type.simpleString())
     schema, vocabulary = arrow_schema(columns), trees.sparkSession.sparkContext.broadcast(ranks)
