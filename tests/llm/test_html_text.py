@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -16,6 +17,8 @@ BLOCKS = ["Flood", FIRST.strip(), "Nobody was hurt.", SECOND.strip(), "More soon
 TITLE, PARAGRAPHS = "<h1>Flood</h1>", "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
 LINKS = "<ul>" + "<li><a href='/x'>Another story</a></li>" * 6 + "</ul>"
 OTHER = "<p>" + "This sentence is not part of the article at all. " * 30 + "</p>"
+REMARK = "<p>I disagree with this piece, which is wrong about nearly everything it says.</p>"
+THREAD = f"<div class=c><b>ann</b> <i>today</i>{REMARK * 2}</div>" * 12
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
@@ -33,6 +36,19 @@ LAYOUTS = {
         <section><p>{SECOND}<p>{BLOCKS[4]}</section></div>{LINKS}<div>Made in 2020</div>""",
     "inside a form": f"""<form>{LINKS}<div>{TITLE}{PARAGRAPHS}<form>Your mail: <input></form>
         <p hidden>Secret</p><script>var end = "</p>";</script><![odd]><!-- note --></div></form>""",
+    "comments under a heading": f"""<div>{TITLE}{PARAGRAPHS}</div>
+        <div><h3>12 Comments</h3>{THREAD}</div>""",
+    "nameless comments": f"<div class=a>{TITLE}{PARAGRAPHS}</div><div class=b>{THREAD}</div>",
+    "comments as inner articles": f"""<article>{TITLE}{PARAGRAPHS}
+        <section><article>{REMARK}</article><article>{REMARK}</article></section></article>""",
+    "comments as later articles": f"""<article><h2>Flood</h2>{PARAGRAPHS}</article>
+        <div>{f"<article>{REMARK * 2}</article>" * 8}</div>""",
+    "article named after its comments": f"""<article class="post comments-open">{TITLE}
+        {PARAGRAPHS}</article><div id=comments>{OTHER}</div>""",
+    "header of a post": f"""<header><h1>Site</h1></header>
+        <div class=post><header>{TITLE}</header>{PARAGRAPHS}</div>""",
+    "advert inside a paragraph": f"""<article>{TITLE}
+        {PARAGRAPHS.replace("</p>", "<span class=advert>Buy now</span></p>")}</article>""",
 }
 
 
@@ -42,6 +58,25 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_a_summary_beside_the_title_does_not_hide_the_body():
+    page = f"<div class=top>{TITLE}<p>{FIRST * 2}</p></div><div class=rest>{OTHER}</div>"
+    assert main_text(OTHER) in main_text(page)
+
+
+def test_comments_end_at_the_next_heading_of_their_rank():
+    page = f"<article>{TITLE}<h2>Comments</h2>{REMARK}<h2>Later</h2>{PARAGRAPHS}</article>"
+    assert main_text(page).split("\n") == ["Flood", "Later", *BLOCKS[1:]]
+
+
+@pytest.mark.parametrize(
+    "tail", ["<b><div>" + "<i>" * 20_000 + "</b>" * 20_000, "<a " * 50_000], ids=["stray", "open"]
+)
+def test_malformed_pages_are_read_in_linear_time(tail):
+    started = time.process_time()
+    assert main_text(f"<p>Some words.</p>{tail}") == "Some words."
+    assert time.process_time() - started < 10
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;b\n\t<b>&lt;c</b>&#62; <i>é</i>t&eacute;<br>next <p>&amp;amp;"
     assert main_text(page) == "a&b <c> été\nnext\n&amp;"

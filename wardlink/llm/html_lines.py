@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -19,11 +19,13 @@ _FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form alert dialog "
     "alertdialog".split()
 )
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset(
+    "ad adv advert advertisement advertising adsbygoogle sponsor sponsored promo".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb crumb pagination pager toolbar topbar "
     "header masthead footer copyright sidebar aside widget related recommended "
     "notice alert banner cookie consent gdpr popup modal newsletter subscribe signup login "
-    "ad adv advert advertisement advertising adsbygoogle sponsor sponsored promo "
     "share sharing social comment reply replies discussion disqus".split()
 )
 
@@ -31,8 +33,10 @@ _FURNITURE_WORDS = frozenset(
 _HARMLESS_NAME = re.compile(
     r"(has|with|no|tag|category)[-_]|(article|entry|post|story|content)[-_]*header$", re.IGNORECASE
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 _BLOCKS = PROSE | REGIONS | _FURNITURE_TAGS
 _BLOCKS |= frozenset("br hr ul ol dl table tr th figure address details summary fieldset".split())
@@ -58,7 +62,7 @@ class Block:
     """A block element, which holds the lines from `first` up to `stop`.
 
     `kind` is its tag, class and id. It is `furniture` if its tag or role says so, and `suspect` if
-    only its name does.
+    only its name or its place does. Unless it is a region itself, `region` is the one it lies in.
     """
 
     tag: str
@@ -69,6 +73,7 @@ class Block:
     first: int = 0
     stop: int = 0
     is_leaf: bool = True
+    region: Block | None = None
 
 
 @dataclass
@@ -83,8 +88,10 @@ class Line:
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines of a page and its blocks, in page order. The first block is the page."""
+    # Browsers drop a tag that the page ends in. The parser would retry it from each "<" in it.
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(html[: unfinished.start()] if unfinished else html)
     reader.close()
     return reader.lines, reader.blocks
 
@@ -96,7 +103,8 @@ class _LineReader(HTMLParser):
         self.blocks = [Block("html")]
         # Per open element: its tag, its block, and whether its text is unseen or part of a link.
         self._open = [("", self.blocks[0], False, False)]
-        self._open_tags: Counter[str] = Counter()
+        # Per tag: the block of each of its open elements.
+        self._open_tags: defaultdict[str, list[Block]] = defaultdict(list, {"": self.blocks[:1]})
         self._pieces: list[str] = []
         self._plain = self._tags = 0
 
@@ -112,10 +120,12 @@ class _LineReader(HTMLParser):
         named = {name: value or "" for name, value in attrs}
         if tag in _BLOCKS:
             block = self._new_block(tag, named, block)
+        elif "class" in named:
+            unseen = unseen or not _ADVERT_WORDS.isdisjoint(named["class"].split())
         hidden = "hidden" in named or "style" in named and _HIDING_STYLE.search(named["style"])
         unseen = unseen or tag in _UNSEEN or bool(hidden) and tag not in ("html", "body")
         self._open.append((tag, block, unseen, linked or tag == "a" and "href" in named))
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(block)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -150,10 +160,13 @@ class _LineReader(HTMLParser):
             for form in (word.lower(), word.lower().removesuffix("s"))
         }
         furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        if self._open_tags["article"] or self._open_tags["main"]:
+        in_article = bool(self._open_tags["article"])
+        heads_post = tag == "header" and _ARTICLE_NAMES.intersection(" ".join(parent.kind).split())
+        if in_article or heads_post or self._open_tags["main"]:
             words.discard("header")
             furniture = furniture and tag != "header"
-        suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        # An article inside another is how HTML marks a reader's comment.
+        suspect = tag == "form" or tag == "article" and in_article or bool(words & _FURNITURE_WORDS)
         block = Block(
             "main" if role == "main" and tag in ("div", "section") else tag,
             (tag, classes, name.rstrip("0123456789")),
@@ -162,19 +175,19 @@ class _LineReader(HTMLParser):
             suspect and tag not in ("html", "body"),
             len(self.lines),
         )
+        block.region = None if tag in REGIONS else parent.region or parent
         parent.is_leaf = False
         self.blocks.append(block)
         return block
 
     def _open_inline(self, tag: str) -> bool:
-        inner = (name for name, *_ in reversed(self._open))
-        return next(name for name in inner if name == tag or name in _BLOCKS) == tag
+        return self._open_tags[tag][-1] is self._open[-1][1]
 
     def _close_through(self, tag: str) -> None:
         name = None
         while name != tag:
             name, block, *_ = self._open.pop()
-            self._open_tags[name] -= 1
+            self._open_tags[name].pop()
             block.stop = len(self.lines)
 
     def _end_line(self) -> None:

@@ -7,6 +7,9 @@ The high lines mark the content region, which is returned with the short lines t
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,16 @@ SMOOTHING = 1.0
 # A title may stand this many lines above the region, with a date or an author in between.
 _TITLE_REACH = 3
 
+# A title with this many characters of dense text beside it heads an article, not just a summary.
+_STORY_CHARS = 500
+
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ (comment|reply|replies|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add `text`, each page's article as `main_text` gives it, in place of a column of that name.
@@ -43,7 +56,7 @@ def main_text(html: str) -> str:
         return ""
     ratios = _smoothed(np.log1p(counted / [max(line.tags, 1) for line in lines]))
     dense = (counted > 0) & (ratios >= min(_threshold(ratios), ratios[counted > 0].max()))
-    region = _content_region(blocks, counted, dense)
+    region = _content_region(lines, blocks, counted, dense)
 
     inside = region.first + np.flatnonzero(dense[region.first : region.stop])
     kinds = {lines[number].block.kind for number in inside}
@@ -69,11 +82,13 @@ def _counted_text(lines: list[Line], blocks: list[Block]) -> np.ndarray:
         # A wrapper of the whole layout may be named after the sidebar that it makes room for.
         wraps_page = block.suspect and (
             any(block.first <= main.first and main.stop <= block.stop for main in mains)
-            or _within(titles, block) > 0 and 2 * _within(text, block) > text[-1]
+            or _within(titles, block) > 0
+            and (block.tag == "article" or 2 * _within(text, block) > text[-1])
         )
         if block.parent in muted or block.furniture or block.suspect and not wraps_page:
             muted.add(block)
     counted[[line.block in muted for line in lines]] = 0
+    counted[_under_comments_heading(lines, counted)] = 0
 
     # What lies outside the part that a page declares as its content is furniture too.
     titled = [block for block in blocks if block.tag == "article" and _within(titles, block)]
@@ -86,6 +101,19 @@ def _counted_text(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     return counted
 
 
+def _under_comments_heading(lines: list[Line], counted: np.ndarray) -> list[int]:
+    """The lines from such a heading to the end of its block, or to a heading that ranks as high."""
+    found, stop, rank = [], 0, ""
+    for number, line in enumerate(lines):
+        tag = line.block.tag
+        if tag in HEADINGS and counted[number] and (number >= stop or tag <= rank):
+            opens = tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text)
+            stop, rank = line.block.parent.stop if opens else 0, tag
+        if number < stop:
+            found.append(number)
+    return found
+
+
 def _own_text(line: Line) -> int:
     """A line that is mostly links is a menu entry, unless it is a paragraph or a heading."""
     if line.block.tag == "p" or line.block.tag in HEADINGS:
@@ -107,14 +135,16 @@ def _threshold(values: np.ndarray) -> float:
     return ordered[gain.argmax() + 1]
 
 
-def _content_region(blocks: list[Block], counted: np.ndarray, dense: np.ndarray) -> Block:
+def _content_region(
+    lines: list[Line], blocks: list[Block], counted: np.ndarray, dense: np.ndarray
+) -> Block:
     """The innermost region with most of the dense text, widened to the whole that it is part of."""
     text, dense_text = _running(counted), _running(counted * dense)
     holders = [block for block in blocks if 2 * _within(dense_text, block) > dense_text[-1]]
     for block in holders:
         if block.tag == "article":
             return block
-    region = next(block for block in reversed(holders) if block.tag in REGIONS)
+    region = _titled_story(lines, counted, dense) or _region_of(holders[-1])
 
     def continues(part: Block) -> bool:
         if (part.kind, part.is_leaf) == (region.kind, region.is_leaf):
@@ -129,6 +159,25 @@ def _content_region(blocks: list[Block], counted: np.ndarray, dense: np.ndarray)
     return region
 
 
+def _titled_story(lines: list[Line], counted: np.ndarray, dense: np.ndarray) -> Block | None:
+    """The region with the longest running text of its own, if it also has the page's title.
+
+    That is the article even if many short records, such as comments, add up to more text.
+    """
+    own: Counter[Block] = Counter()
+    for number in np.flatnonzero(dense):
+        own[_region_of(lines[number].block)] += counted[number]
+    ((story, length),) = own.most_common(1)
+    headings = ((line.block.tag, n) for n, line in enumerate(lines) if counted[n])
+    _, title = min((found for found in headings if found[0] in ("h1", "h2")), default=("", -1))
+    is_story = length >= _STORY_CHARS and title >= 0 and _region_of(lines[title].block) is story
+    return story if is_story else None
+
+
+def _region_of(block: Block) -> Block:
+    return block.region or block
+
+
 def _running(values: np.ndarray | list[bool]) -> list[int]:
     return [0, *np.cumsum(values).tolist()]
 
