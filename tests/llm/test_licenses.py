@@ -59,3 +59,14 @@ def test_odd_rows_and_clashing_columns(spark):
         *[(2, "MIT", "inherited")] * 2,
     ]
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_a_file_that_names_an_unknown_licence_does_not_inherit(spark):
+    tagged = f"# SPDX-License-Identifier: BUSL-1.1\n{CODE}"
+    rows = [(1, "r/LICENSE", MIT), (2, "r/a.py", tagged), (3, "r/b.py", CODE)]
+    scanned = scan_licenses(small_table(spark, rows, FILES))
+    assert rows_of(scanned, "doc_id", "license", "origin") == [
+        (1, "MIT", "own"),
+        (2, UNRECOGNISED, "own"),
+        (3, "MIT", "inherited"),
+    ]

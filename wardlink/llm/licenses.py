@@ -24,10 +24,11 @@ from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import written_out
 
-# A licence file that matches no template. It still hides the licence files farther up.
+# A licence file or an SPDX tag that matches no template. It hides the licence files farther up.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+_SPDX_TAG = "SPDX-License-Identifier:"
 _LEGAL_WORD = (
     "licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|"
     "creative commons|cc[ -]by|cc0"
@@ -128,7 +129,7 @@ class _Matcher:
                 postings[term].append((number, weight / self._norms[-1]))
         self._postings = {term: tuple(map(np.array, zip(*p))) for term, p in postings.items()}
 
-    def best(self, text: str) -> tuple[str, float] | None:
+    def best(self, text: str) -> tuple[str, float | None] | None:
         """The licence and cosine of the matching passage that has the most template text in it."""
         matches = []
         for passage in set(_passages(text)):
@@ -143,7 +144,9 @@ class _Matcher:
                 if cosine >= self._min_cosine:
                     evidence = cosine * self._norms[number]
                     matches.append((name != RESERVED, evidence, name, round(float(cosine), 6)))
-        return max(matches)[2:] if matches else None
+        if matches:
+            return max(matches)[2:]
+        return (UNRECOGNISED, None) if _SPDX_TAG in text else None
 
     def _vector(self, text: str) -> dict[str, float]:
         return {
