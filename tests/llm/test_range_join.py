@@ -12,10 +12,15 @@ from wardlink.session import small_table
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-@pytest.mark.parametrize(("dimensions", "min_cosine"), [(3, 0.98), (24, 0.6)])
-def test_links_across_cells_and_blocks_are_counted_once(spark, monkeypatch, dimensions, min_cosine):
+@pytest.mark.parametrize(
+    ("dimensions", "min_cosine", "block_rows"), [(3, 0.98, 25), (24, 0.6, 25), (8, 0.9, 1000)]
+)
+def test_links_across_cells_blocks_and_strips_are_counted_once(
+    spark, monkeypatch, dimensions, min_cosine, block_rows
+):
     monkeypatch.setattr(range_join, "ROWS_PER_PIVOT", 20)
-    monkeypatch.setattr(range_join, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(range_join, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(range_join, "STRIP_COSINES", 300)
     draw = np.random.default_rng(dimensions)
     vectors = draw.normal(size=(700, dimensions))
     vectors[:200] = vectors[0] + 0.1 * draw.normal(size=(200, dimensions))

@@ -24,11 +24,15 @@ from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import working_tables, written_out
 
 # One vector in this many becomes a pivot, as long as all pivots hold at most so many numbers.
-ROWS_PER_PIVOT = 256
+# Smaller cells have more borders, and shuffling a visitor costs as much as a thousand cosines.
+ROWS_PER_PIVOT = 1024
 PIVOT_NUMBERS = 2_000_000
 
-# Crowded cells are cut into blocks of about this many vectors, compared two blocks at a time.
-BLOCK_ROWS = 1024
+# Crowded cells are cut into blocks of about this many vectors, or of fewer if they would hold more
+# than so many numbers. A task gets two blocks, and computes a strip of their cosines at a time.
+BLOCK_ROWS = 8192
+BLOCK_NUMBERS = 2_000_000
+STRIP_COSINES = 500_000
 
 # Rounding errors must only ever add visits.
 _SLACK = 1e-6
@@ -81,9 +85,11 @@ def near_duplicate_vectors(
                 vector="first(vector)",
             )
         )
-        placed = stage(_placed(points, math.sqrt(2 - 2 * min_cosine)))
+        count, longest = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+        pivots = _pivots(points, count, min(count // ROWS_PER_PIVOT, PIVOT_NUMBERS // longest))
+        placed = stage(_placed(points, pivots, math.sqrt(2 - 2 * min_cosine)))
         found = stage(
-            _tiles(placed)
+            _tiles(placed, min(BLOCK_ROWS, math.ceil(BLOCK_NUMBERS / longest)))
             .groupBy("space", "cell", "tile")
             .applyInArrow(
                 lambda tile: _join_tile(tile, min_cosine),
@@ -105,19 +111,17 @@ def near_duplicate_vectors(
     )
 
 
-def _pivots(points: DataFrame) -> dict[int, np.ndarray]:
+def _pivots(points: DataFrame, count: int, wanted: int) -> dict[int, np.ndarray]:
     """Pivots drawn by hash, so each `space` of comparable vectors gets its share, or none."""
-    count, longest = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    wanted = min(count // ROWS_PER_PIVOT, PIVOT_NUMBERS // longest)
     # Thinning first keeps the number of rows that meet for the limit near the limit.
     thinned = points.where(f"pmod(point.low, {max(count, 1)}) < {2 * wanted}")
     drawn = thinned.orderBy("point").limit(wanted).select("space", "vector").toArrow()
     return {space: _unit(drawn["vector"].take(rows)) for space, rows in _by_space(drawn)}
 
 
-def _placed(points: DataFrame, radius: float) -> DataFrame:
+def _placed(points: DataFrame, drawn: dict[int, np.ndarray], radius: float) -> DataFrame:
     """Add each point's `home` cell and the other cells that it `visits`."""
-    pivots = points.sparkSession.sparkContext.broadcast(_pivots(points))
+    pivots = points.sparkSession.sparkContext.broadcast(drawn)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,49 +155,69 @@ def _with_cells(batch: pa.RecordBatch, home: np.ndarray, visits: np.ndarray) ->
     return pa.record_batch(columns, [*batch.schema.names, "home", "visits"])
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Each point once for every `tile` it is in: a block of a cell's residents and any block."""
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Each point once for every `tile` it is in: a block of a cell's residents and any block.
+
+    The last block of visitors goes to the tiles in which residents meet their own block. So a cell
+    with one block of each kind is a single tile, and its members are shuffled once.
+    """
     members = placed.selectExpr("*", "explode(array_prepend(visits, home)) AS cell")
     blocks = aggregate(
         members,
         ["space", "cell"],
-        resident=f"ceil(count_if(cell = home) / {BLOCK_ROWS})",
-        visiting=f"ceil(count_if(cell != home) / {BLOCK_ROWS})",
+        resident=f"ceil(count_if(cell = home) / {block_rows})",
+        visiting=f"greatest(ceil(count_if(cell != home) / {block_rows}), 1)",
     )
     block = "if(cell = home, pmod(point.high, resident), resident + pmod(point.high, visiting))"
+    last = "resident + visiting - 1"
     return (
         lookup(members, blocks.where("resident > 0"), ["space", "cell"], "inner")
         .selectExpr(
             "*",
             f"{block} AS block",
-            "explode(sequence(0, resident + if(cell = home, visiting, 0) - 1)) AS other",
+            f"explode(sequence(0, if(cell = home, {last}, resident) - 1)) AS other",
+        )
+        .selectExpr(
+            *members.drop("visits").columns,
+            "if(cell = home, filter(visits, visit -> visit < cell), array()) AS lower_visits",
+            "block",
+            f"array_sort(array(if(block = {last}, other, block), other)) AS tile",
         )
-        .selectExpr(*members.columns, "block", "array_sort(array(block, other)) AS tile")
     )
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """The points with `links` in this tile, and edges (`a`, `b`) that connect them as those do."""
-    blocks, block = tile["tile"][0].as_py(), tile["block"].to_numpy()
-    mine, theirs = (np.flatnonzero(block == number) for number in blocks)
-    vectors, copies = _unit(tile["vector"]), tile["copies"].to_numpy()
-    linked = vectors[mine] @ vectors[theirs].T >= min_cosine
-    if blocks[0] == blocks[1]:
-        linked = np.triu(linked, 1)
-    left, right = np.nonzero(linked)
-    left, right = mine[left], theirs[right]
-
-    # Two points that visit each other meet twice. The cell with the lower number counts them.
-    cell, home = tile["cell"][0].as_py(), tile["home"].to_numpy()
-    visited, lengths = flattened(tile["visits"])
+    copies, nodes = tile["copies"].to_numpy(), tile["node"]
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in _links(tile, min_cosine):
+        np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
+        roots = smallest_reachable(len(tile), roots[left], roots[right])[roots]
+    found = {"point": tile["point"], "links": links, "a": nodes, "b": nodes.take(roots)}
+    return pa.table(found).filter(links > 0)
+
+
+def _links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows whose link this tile counts, for a strip of its first block at a time."""
+    (first, second), block = tile["tile"][0].as_py(), tile["block"].to_numpy()
+    mine, theirs = np.flatnonzero(block == first), np.flatnonzero(block != first)
+    if first == second:
+        theirs = np.r_[mine, theirs]
+    vectors, home = _unit(tile["vector"]), tile["home"].to_numpy()
+    others = vectors[theirs]
+    visited, lengths = flattened(tile["lower_visits"])
     visits = visited * len(tile) + np.repeat(np.arange(len(tile)), lengths)
-    here = ~np.isin(home[right] * len(tile) + left, visits[visited < cell])
-    left, right = left[here], right[here]
 
-    links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile))
-    roots = tile["node"].take(smallest_reachable(len(tile), left, right))
-    found = {"point": tile["point"], "links": links.astype(np.int64), "a": tile["node"], "b": roots}
-    return pa.table(found).filter(links > 0)
+    height = math.ceil(STRIP_COSINES / len(tile))
+    for top in range(0, len(mine), height):
+        done = top if first == second else 0
+        linked = vectors[mine[top : top + height]] @ others[done:].T >= min_cosine
+        row, column = np.divmod(np.flatnonzero(linked), linked.shape[1])
+        left, right = mine[top + row], theirs[done + column]
+        # Two points that visit each other meet twice. The cell with the lower number counts them.
+        here = ~np.isin(home[right] * len(tile) + left, visits)
+        here &= (first != second) | (row < column)
+        yield left[here], right[here]
 
 
 def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
