@@ -9,7 +9,8 @@ from tests.compare import rows_of
 from tests.llm.made_up import DOCUMENTS, edited, words
 from wardlink.llm import decontamination
 from wardlink.llm.decontamination import Overlap, find_contamination
-from wardlink.session import small_table
+from wardlink.operators import skew
+from wardlink.session import session_settings, small_table
 
 ITEMS = "item_id bigint, text string"
 
@@ -57,6 +58,30 @@ def test_every_occurrence_is_found_and_nothing_else(spark, monkeypatch, overlap,
         assert row.n_hit == len(hit)
 
 
+def test_a_large_benchmark_shuffles_few_shingles_and_salts_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "FILTER_SLOTS", 50)
+    joined, ways_to_split = [], skew.ways_to_split
+
+    def watched(rows, keys):
+        parts = ways_to_split(rows, keys)
+        if "text" in rows.columns:
+            joined.append((rows.count(), parts))
+        return parts
+
+    monkeypatch.setattr(skew, "ways_to_split", watched)
+    item = [f"i{n}" for n in range(300)]
+    texts = [" ".join(f"d{doc}x{n}" for n in range(1000)) for doc in range(30)]
+    texts += ["z " * 1000] * 12 + [" ".join(["a", *item[50:70], "b"]), None]
+    docs = small_table(spark, list(enumerate(texts)), DOCUMENTS)
+    items = small_table(spark, [(1, " ".join(item)), (2, "z " * 10)], ITEMS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(find_contamination(docs, items), "doc_id", "n_hit")
+    assert found == list(enumerate([0] * 30 + [1000] * 12 + [20, 0]))
+    ((shuffled, parts),) = joined
+    assert parts is not None and shuffled - 12 * 996 < 0.05 * 30 * 996
+
+
 def test_long_texts_odd_ids_and_clashing_columns(spark):
     item = " ".join(words(random.Random(4), 10))
     rows = [(None, item), (None, "a"), (1, item), (1, item), (1, "b"), (2, "z " * 200_000 + item)]

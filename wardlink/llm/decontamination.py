@@ -18,8 +18,10 @@ from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import Stage, working_tables, written_out
 
-# The benchmark's shingles are broadcast up to this size. Beyond it the documents' are shuffled.
+# The benchmark's shingles are broadcast up to this size. Beyond it a Bloom filter of at most so
+# many 64-bit slots is, and only the documents' shingles that pass the filter are shuffled.
 MAX_BROADCAST_BYTES = 128 << 20
+FILTER_SLOTS = 2_000_000
 
 # What a hash table needs for an entry besides its text.
 _ENTRY_BYTES = 64
@@ -105,7 +107,7 @@ def _search(
     """The postings, and every occurrence as its `doc`, `start`, `stop` and `item_ids`."""
     windows = stage(_windows(items, overlap))
     docs = docs.select(_identity(docs, id_column, text_column), _words(docs[text_column]))
-    postings = stage(_postings(docs, windows))
+    postings = stage(_postings(docs, windows, stage))
     matches = postings.where("shingle IS NOT NULL").drop("is_first")
 
     candidates = stage(
@@ -159,7 +161,7 @@ def _windows(items: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _postings(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _postings(docs: DataFrame, windows: DataFrame, stage: Stage) -> DataFrame:
     """Each `position` at which a `doc` has a `shingle` of some window, from one pass.
 
     Every document also has one row that `is_first`, perhaps without a shingle, to carry `n_words`.
@@ -179,13 +181,28 @@ def _postings(docs: DataFrame, windows: DataFrame) -> DataFrame:
         "size(words) AS n_words",
         f"posexplode_outer(arrays_zip({following})) AS (position, run)",
     ).selectExpr("doc", "n_words", "position", f"posexplode(array({joined})) AS (variant, text)")
+    shingles = shingles.selectExpr("*", "nvl(position, 0) = 0 AND variant = 0 AS is_first")
     if size <= MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
+        found = shingles.join(F.broadcast(wanted), F.expr("text = shingle"), "left")
+    else:
+        likely = stage(_likely(shingles, wanted))
+        found = lookup(likely, wanted.selectExpr("shingle", "shingle AS text"), ["text"])
+    return found.where("is_first OR shingle IS NOT NULL").drop("variant", "text")
+
+
+def _likely(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row that `is_first` or whose `text` is a wanted `shingle`, and few others."""
+
+    def marks(text: str) -> tuple[str, str]:
+        bits = (f"shiftleft(1L, shiftright(hash({text}), {shift}) & 63)" for shift in (0, 6, 12))
+        return f"pmod(xxhash64({text}), {FILTER_SLOTS}) AS slot", f"{' | '.join(bits)} AS bits"
+
+    slots = aggregate(wanted.selectExpr(*marks("shingle")), ["slot"], known="bit_or(bits)")
     return (
-        shingles.join(wanted, F.expr("text = shingle"), "left")
-        .selectExpr("*", "nvl(position, 0) = 0 AND variant = 0 AS is_first")
-        .where("is_first OR shingle IS NOT NULL")
-        .drop("variant", "text")
+        shingles.selectExpr("*", *marks("text"))
+        .join(F.broadcast(slots), "slot", "left")
+        .where("is_first OR text IS NOT NULL AND (bits & known) = bits")
+        .select(*shingles.columns)
     )
 
 
