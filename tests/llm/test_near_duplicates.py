@@ -67,6 +67,18 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     ]
 
 
+def test_the_row_kept_for_a_shared_id_does_not_depend_on_the_order(spark):
+    def kept(rows):
+        docs = small_table(spark, rows, DOCUMENTS).selectExpr("*", "map(1, 2) row", "3 id")
+        left = near_duplicates.drop_near_duplicates(docs.coalesce(1))
+        assert left.dtypes == docs.dtypes
+        return rows_of(left, "doc_id", "text")
+
+    rows = [(None, "a"), (5, "a"), (5, "b"), (5, None), (7, "b")]
+    forwards = kept(rows)
+    assert [doc_id for doc_id, _ in forwards] == [None, 5] and kept(rows[::-1]) == forwards
+
+
 def test_texts_without_words_have_no_shingles_and_no_keys():
     found = described([None, "", " "])
     assert found["size"].to_pylist() == [0, 0, 0] and found["halves"].to_pylist() == [[], [], []]

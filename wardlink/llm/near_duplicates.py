@@ -82,11 +82,17 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of each group of near copies, with all its columns, and every row without an id."""
+    """One row of each group of near copies, with all its columns, and every row without an id.
+
+    That row has the group's smallest id. If different rows share it, a hash of their values picks
+    one, so a rerun or a retried task keeps the same.
+    """
     groups = near_duplicates(docs, hashing, id_column=id_column, text_column=text_column)
-    named = docs.where(docs[id_column].isNotNull()).dropDuplicates([id_column])
-    kept = named.join(groups.where("NOT kept").select(id_column), id_column, "anti")
-    return docs.where(docs[id_column].isNull()).unionByName(kept)
+    rows = docs.select(docs[id_column].alias("id"), F.struct("*").alias("row"))
+    pick = "min_by(row, xxhash64(string(row)))"
+    named = aggregate(rows.where("id IS NOT NULL"), ["id"], row=pick)
+    kept = named.join(groups.where("NOT kept").select(id_column).toDF("id"), "id", "anti")
+    return rows.where("id IS NULL").unionByName(kept).select("row.*")
 
 
 def _described(texts: DataFrame, hashing: TensoredMinHash, *columns: str) -> DataFrame:
