@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from wardlink.llm import chat_trees
 from wardlink.llm.chat_digests import digest_conversations
-from wardlink.llm.chat_template import ChatTemplate, read_ranks
+from wardlink.llm.chat_template import ChatTemplate, TurnCodec, read_ranks
 from wardlink.llm.chat_trees import format_trees, read_trees
 from wardlink.session import small_table
 
@@ -27,6 +27,14 @@ def test_escaping_removes_control_strings_and_is_reversible(text):
     assert TEMPLATE.unescape(escaped) == text
 
 
+@given(st.lists(st.tuples(*[st.lists(st.sampled_from(PIECES)).map("".join)] * 2)))
+def test_any_roles_and_texts_are_read_back_from_their_tokens(turns):
+    for template in (TEMPLATE, ChatTemplate(opens="[INST]", closes="[/INST]", reserved=())):
+        codec = TurnCodec(template, BYTES)
+        tokens = [token for turn in turns for token in codec.encode(*turn)[0]]
+        assert template.turns(codec.decode(tokens)) == turns
+
+
 def test_shared_turns_are_written_once_with_positions_and_ancestors(spark):
     opening = [(0, "u", "q"), (1, "a", "xy")]
     rows = [(conv_id, *turn) for conv_id in (1, 2, 3) for turn in opening]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 from urllib.parse import quote, unquote
 
@@ -34,11 +34,21 @@ class ChatTemplate:
     closes: str = "</s>"
     reserved: tuple[str, ...] = ("[INST]", "[/INST]", "<|endoftext|>")
     learned_roles: tuple[str, ...] = ("assistant",)
+    _patterns: dict[str, re.Pattern] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def __post_init__(self) -> None:
         simple = all(re.fullmatch(r"[<\[][^<\[\\]+", control) for control in self.controls)
         if not simple or self.opens == self.closes:
             raise ValueError("Control strings must differ, start with < or [ and hold no other.")
+        opens, first, rest = map(re.escape, (self.opens, self.closes[0], self.closes[1:]))
+        text = f"[^{first}]*(?:{first}(?!{rest})[^{first}]*)*"
+        self._patterns.update(
+            control=re.compile(self._openings("")),
+            escaped=re.compile(self._openings(r"\\")),
+            turn=re.compile(f"{opens}(.*)\n({text}){first}{rest}"),
+        )
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -47,16 +57,15 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """The text without any control string."""
-        return re.sub(self._openings(""), r"\g<0>\\", text)
+        return self._patterns["control"].sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """The text that `escape` was given."""
-        return re.sub(self._openings(r"\\"), lambda match: match[0][0], text)
+        return self._patterns["escaped"].sub(lambda hit: hit[0][0], text) if "\\" in text else text
 
     def turns(self, formatted: str) -> list[tuple[str, str]]:
         """The role and text of each turn of a formatted conversation."""
-        turn = f"{re.escape(self.opens)}(.*?)\n(.*?){re.escape(self.closes)}"
-        found = re.findall(turn, formatted, re.DOTALL)
+        found = self._patterns["turn"].findall(formatted)
         return [(unquote(role), self.unescape(text)) for role, text in found]
 
     def _openings(self, then: str) -> str:
@@ -76,19 +85,20 @@ class TurnCodec:
         self._encoding = tiktoken.Encoding(
             "chat", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=controls
         )
+        self._role = lru_cache(lambda role: self._encoding.encode_ordinary(f"{quote(role)}\n"))
 
     def encode(self, role: str, text: str) -> tuple[list[int], slice]:
         """The tokens of a turn, and which of them are under the loss mask."""
-        tokens = [self._opens, *self._encoding.encode_ordinary(f"{quote(role)}\n")]
+        tokens = [self._opens, *self._role(role)]
         header = len(tokens)
         for part in _PARTS.findall(self._template.escape(text)):
             tokens += self._encoding.encode_ordinary(part)
         learned = slice(header, len(tokens) if role in self._template.learned_roles else header)
         return [*tokens, self._opens + 1], learned
 
-    def decode(self, tokens: Iterable[int]) -> str:
+    def decode(self, tokens: list[int]) -> str:
         """The formatted text of some tokens."""
-        return self._encoding.decode(list(tokens), errors="strict")
+        return self._encoding.decode(tokens, errors="strict")
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.batches import arrow_schema, in_batches, limit_batches
+from wardlink.llm.batches import arrow_schema, in_batches, limit_batches, ranges
 from wardlink.llm.chat_template import ChatTemplate, TurnCodec
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup, lookup_counted
@@ -148,7 +148,6 @@ class _Tree:
     def __init__(self, tree_id: int) -> None:
         self._id = tree_id
         self._tokens: list[int] = []
-        self._positions: list[int] = []
         self._nodes: list[dict] = []
         self._leaves: list[dict] = []
         # The turns of the latest conversation, with the numbers of their nodes.
@@ -168,11 +167,10 @@ class _Tree:
         for turn, (tokens, learned) in zip(turns[len(self._branch) :], new):
             ancestors = self._intervals()
             seen = sum(stop - start for start, stop in ancestors)
-            span = {"start": len(self), "stop": len(self) + len(tokens)}
+            span = {"start": len(self), "stop": len(self) + len(tokens), "seen": seen}
             self._branch.append((turn, len(self._nodes)))
             self._nodes.append({**span, "ancestors": ancestors, "learned": learned, "uses": 0})
             self._tokens += tokens
-            self._positions += range(seen, seen + len(tokens))
         for _, number in self._branch:
             self._nodes[number]["uses"] += 1
         self._leaves.append({**leaf, "node": self._branch[-1][1]})
@@ -182,10 +180,11 @@ class _Tree:
         weights = np.zeros(len(self), np.int32)
         for node in self._nodes:
             weights[node["start"] :][node["learned"]] = node["uses"]
+        start, stop, seen = np.array([*map(itemgetter("start", "stop", "seen"), self._nodes)]).T
         return {
             "tree_id": self._id,
             "token_ids": np.array(self._tokens, np.int32),
-            "position_ids": np.array(self._positions, np.int32),
+            "position_ids": ranges(seen, stop - start).astype(np.int32),
             "loss_weights": weights,
             "nodes": self._nodes,
             "leaves": self._leaves,
@@ -222,17 +221,18 @@ def _conversations(
     tokens, positions, weights = (
         tree[name].values.to_numpy() for name in ("token_ids", "position_ids", "loss_weights")
     )
-    nodes = tree["nodes"].as_py()
+    nodes = tree["nodes"].values
     for leaf in tree["leaves"].as_py():
-        last = nodes[leaf["node"]]
+        last = nodes[leaf["node"]].as_py()
         spans = (*last["ancestors"], last)
         seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in spans])
         if not np.array_equal(positions[seen], np.arange(len(seen))):
             raise ValueError(f"Conversation {leaf['conv_id']} has a gap in its position ids.")
-        formatted = codec.decode(tokens[seen].tolist())
-        # A turn starts outside the mask, so every second run of tokens is under it.
-        runs = np.split(tokens[seen], np.flatnonzero(np.diff(weights[seen] > 0)) + 1)
-        learned = [codec.decode(run.tolist()) for run in runs[1::2]]
+        own = tokens[seen].tolist()
+        formatted = codec.decode(own)
+        # A turn starts and ends outside the mask, so the mask's edges come in pairs.
+        edges = np.flatnonzero(np.diff(weights[seen] > 0)) + 1
+        learned = [codec.decode(own[start:stop]) for start, stop in edges.reshape(-1, 2).tolist()]
         yield {
             **leaf,
             "formatted": formatted,
