@@ -35,9 +35,13 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of about `CHUNK_BYTES` that cover all texts. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    _, firsts = np.unique(starts_of(sizes) // CHUNK_BYTES, return_index=True)
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    return chunks_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), CHUNK_BYTES)
+
+
+def chunks_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive runs of items that cover them all, with sizes that add up to about `total`."""
+    _, firsts = np.unique(starts_of(sizes) // total, return_index=True)
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
 def in_batches(rows: Iterable[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -63,7 +67,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut values into lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 

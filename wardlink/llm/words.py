@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case and all else unchanged, so that no result depends on Unicode tables."""
@@ -18,7 +20,7 @@ def ascii_lower(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
