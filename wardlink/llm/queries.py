@@ -14,6 +14,8 @@ from wardlink.llm.decontamination import find_contamination
 from wardlink.llm.html_text import with_main_text
 from wardlink.llm.mixing import Mixture, capped_targets, group_sizes, plan_mixture
 from wardlink.llm.near_duplicates import near_duplicates
+from wardlink.llm.quality_ledger import write_ledger
+from wardlink.llm.quality_rules import BASE_POLICY
 from wardlink.llm.range_join import near_duplicate_vectors
 from wardlink.llm.toxicity import SeverityModel, Training, fit_severity, with_severity
 from wardlink.llm.url_filter import ALLOW, BLOCK, glob_rules, site_rules, with_verdicts
@@ -145,3 +147,29 @@ def archived_pages(spark: SparkSession, folder: str, target: str | None = None)
         SharedFiles(spark, archive).discard_at_exit(archive)
     records = read_warc(spark, archive, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main measurements, the rules it fails, and the current policy's verdict.
+
+    `base_failed` says that even the base policy rejects it, as too short or too repetitive.
+    """
+    ledger = write_ledger(read_table(spark, folder, "documents"))
+    return ledger.verdicts().selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        f"NOT {ledger.keeps(BASE_POLICY)} AS base_failed",
+        "kept",
+        "failed_bits",
+        "array_join(failed_rules, ' ') AS failed_rules",
+        "policy_version",
+    )
+
+
+def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents and words the current quality policy loses to each rule alone."""
+    return write_ledger(read_table(spark, folder, "documents")).ablations()
