@@ -54,3 +54,15 @@ def empty(tmp_path_factory):
 def registers(tmp_path_factory):
     """Write the given rows as register tables, the other tables empty; return their folder."""
     return lambda **tables: write_registers(tmp_path_factory.mktemp("registers"), **tables)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """The text of a result's physical plan."""
+
+    def explain(result, mode="simple"):
+        capsys.readouterr()
+        result.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

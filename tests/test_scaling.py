@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, rows_of, run_sql
 from wardlink.jobs import JOBS
-from wardlink.operators import skew
+from wardlink.operators import joins, skew
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import join_within, lookup
+from wardlink.operators.joins import join_within, lookup, lookup_counted
 from wardlink.plain_sql import plain_sql, statement_files
 from wardlink.plans.cohort import links
 from wardlink.session import session_settings
@@ -45,6 +45,7 @@ WITH_HOT_JOIN_KEYS = [
     "cohort_summary",
     "comorbidity_lookback",
     "days_alive_out_of_hospital",
+    "last_discharge_before_stay",
     "linkage_bias",
     "links_ranked_dx_first",
     "register_dx_agreement",
@@ -60,16 +61,6 @@ def nothing_is_small(spark):
         yield
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result, mode="simple"):
-        capsys.readouterr()
-        result.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_the_cluster_plan_is_distributed_and_gives_the_same_result(spark, crowded, plan_of, name):
     result = JOBS[name](spark, crowded)
@@ -200,3 +191,12 @@ def test_the_widest_expressions_stay_small_enough_to_be_compiled(spark, crowded,
         code = plan_of(JOBS[name](spark, crowded), "codegen")
     # The JVM only interprets a method of more than 8000 bytes, which is several times slower.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_few_rows_with_long_values_are_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    for length, is_broadcast in ((10, True), (10_000, False)):
+        facts = spark.range(100).selectExpr("id", f"array(repeat('x', {length})) AS texts")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+            plan = plan_of(lookup_counted(spark.range(1000), facts, ["id"]))
+        assert ("Broadcast" in plan) == is_broadcast

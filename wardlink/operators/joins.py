@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -46,8 +47,16 @@ def lookup(
 def lookup_counted(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """`lookup` for stored `facts`, which are cheap to count."""
-    return lookup(rows, facts, keys, how, counted_facts=facts.count())
+    """`lookup` for stored `facts`, which are cheap to count. Texts and lists are measured too."""
+    varying = [name for name, kind in facts.dtypes if re.search("string|binary|array|map", kind)]
+    # A list needs up to eight bytes for an element that takes three when it is spelled out.
+    lengths = " + ".join(["0L", *(f"3 * nvl(octet_length(string(`{n}`)), 0)" for n in varying)])
+    count, varying_bytes = facts.selectExpr("count(*)", f"nvl(sum({lengths}), 0)").first()
+    if fits_counted(facts, count, varying_bytes):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    rows, facts, keys = salted(rows, facts, keys)
+    # Spark sizes a table by its compressed files, and might broadcast either side after all.
+    return rows.join(facts.hint("merge"), keys, how).drop("_salt")
 
 
 def cut_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -98,6 +107,7 @@ def join_within(
     return joined.drop("_band", "_salt", *renamed.values())
 
 
-def fits_counted(rows: DataFrame, count: int) -> bool:
-    """Whether `count` rows as wide as these may be broadcast."""
-    return count * (rows._jdf.schema().defaultSize() + _ROW_BYTES) <= MAX_BROADCAST_BYTES
+def fits_counted(rows: DataFrame, count: int, varying_bytes: int = 0) -> bool:
+    """Whether `count` such rows, with so many bytes in texts and lists, may be broadcast."""
+    fixed_bytes = count * (rows._jdf.schema().defaultSize() + _ROW_BYTES)
+    return fixed_bytes + varying_bytes <= MAX_BROADCAST_BYTES
