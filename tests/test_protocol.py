@@ -8,7 +8,7 @@ from tests.compare import by_key, rows_of
 from tests.made_up import admission, death, stay
 from wardlink import NEURO_STUDY, Study
 from wardlink.plans.cohort import diagnoses, links
-from wardlink.plans.cohort.protocols import own_protocol_cohort
+from wardlink.plans.cohort.protocols import own_definitions_stays, own_protocol_cohort
 from wardlink.plans.icu import descriptives
 
 PRIMARY_CODES = {
@@ -154,3 +154,53 @@ def test_a_malformed_protocol_is_refused_before_any_register_is_read(tmp_path, c
     protocol.write_text(json.dumps(changes))
     with pytest.raises(ValueError, match="is not a study protocol"):
         own_protocol_cohort(None, "nowhere", protocol=protocol)
+
+
+def test_a_protocol_file_changes_what_it_names_and_nothing_else(spark, registers, tmp_path):
+    source = registers(
+        par=[
+            admission(1, diagnos="I610", op="aac40"),
+            admission(1, diagnos="Z000", sjukhus="71110"),
+            admission(2, diagnos="G409"),
+        ],
+        dors=[death(2, 3, "I619")],
+        sir_basdata=[stay(1, 1), stay(2, 2)],
+        sir_saps3=[{"vtfid_lopnr": 1, "saps3_pao2": 8.5, "saps3_phmin": 7.27}] * 2,
+        sir_sofa=[{"vtfid_lopnr": 1, "noradrenalin": ">0,1"}],
+        sir_diagnoser=[{"vtfid_lopnr": 1, "icd10": "j690"}, {"vtfid_lopnr": 2, "icd10": "I509"}],
+    )
+    columns = """vtfid_lopnr hadm_id dx_group saps_hypoxia saps_acidosis sofa_high_norepi_dose
+        respiratory_instability_markers hemodynamic_instability_markers""".split()
+    assert rows_of(own_definitions_stays(spark, source), *columns) == [
+        (1, 1, "ASAH", 1, 1, 1, 1, 0),
+        (2, 3, "ASAH", None, None, 0, 0, 0),
+    ]
+    file = tmp_path / "protocol.json"
+    changes = {"limits": {"hypoxia": 9}, "markers": {"high_doses": []}, "bleed_causes": []}
+    file.write_text(json.dumps(changes))
+    assert rows_of(own_definitions_stays(spark, source, file), *columns) == [
+        (1, 2, "ICH", 1, 0, 0, 0, 0),
+        (2, 3, "SEP", None, None, 0, 0, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"limits": {"hypoxia": "9"}},
+        {"limits": {"hypoxia": True}},
+        {"limits": {"hypoxia": float("nan")}},
+        {"limits": {"fever": 38}},
+        {"limits": [9]},
+        {"markers": {"respiratory_diagnoses": "J96"}},
+        {"markers": {"circulatory_procedures": ["x') OR true"]}},
+        {"markers": {"high_doses": [1]}},
+        {"aneurysm_procedures": None},
+        {"tertiary_hospitals": [11001]},
+    ],
+)
+def test_malformed_definitions_stop_the_job_before_it_reads(spark, tmp_path, changes):
+    file = tmp_path / "protocol.json"
+    file.write_text(json.dumps(changes))
+    with pytest.raises(ValueError, match="not a study protocol"):
+        own_definitions_stays(spark, str(tmp_path / "nowhere"), file)

@@ -5,6 +5,7 @@ Functions take a column name, or any SQL expression, and return a SQL expression
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,6 +13,7 @@ CATEGORY_LENGTH = 3
 NO_CODE = "(none)"
 
 _CODE = "[A-Z0-9]+"
+_LISTED_CODE = re.compile("[A-Z0-9.]+")
 
 
 def quoted(text: str) -> str:
@@ -31,17 +33,25 @@ def ascii_upper(text: str) -> str:
 
 def starts_with_any(text: str, prefixes: Iterable[str]) -> str:
     """Whether the text starts with one of the prefixes; null for a null text."""
-    return "(" + " OR ".join(f"startswith({text}, {quoted(prefix)})" for prefix in prefixes) + ")"
+    return _any(text, [f"startswith({text}, {quoted(prefix)})" for prefix in prefixes])
 
 
 def contains_any(text: str, parts: Iterable[str]) -> str:
     """Whether one of the parts occurs anywhere in the text; null for a null text."""
-    return "(" + " OR ".join(f"contains({text}, {quoted(part)})" for part in parts) + ")"
+    return _any(text, [f"contains({text}, {quoted(part)})" for part in parts])
 
 
 def is_one_of(text: str, values: Iterable[str]) -> str:
     """Whether the text is exactly one of the values; null for a null text."""
-    return f"({text} IN ({', '.join(map(quoted, values))}))"
+    listed = ", ".join(map(quoted, values))
+    return _any(text, [f"{text} IN ({listed})"] if listed else [])
+
+
+def check_codes(*lists: object) -> None:
+    """Raise `ValueError` unless each is a tuple of upper-case codes or starts of codes."""
+    for codes in lists:
+        if not isinstance(codes, tuple) or not all(map(_LISTED_CODE.fullmatch, codes)):
+            raise ValueError(f"{codes!r} is not a list of upper-case codes")
 
 
 def split_codes(text: str) -> str:
@@ -68,5 +78,9 @@ def split_categories(text: str) -> str:
     return f"array_distinct(regexp_extract_all({_cleaned(text)}, '{pattern}', 1))"
 
 
+def _any(text: str, tests: list[str]) -> str:
+    return f"({' OR '.join(tests)})" if tests else f"if({text} IS NULL, NULL, false)"
+
+
 def _cleaned(text: str) -> str:
     return f"replace({ascii_upper(text)}, '.', '')"

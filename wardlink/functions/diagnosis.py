@@ -11,11 +11,10 @@ Rules test the list as delivered. It is not trimmed or split, so a dotted or pad
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from wardlink.functions.codes import ascii_upper, contains_any, starts_with_any
+from wardlink.functions.codes import ascii_upper, check_codes, contains_any, starts_with_any
 
 UNCLASSIFIED = "OTHER"
 
@@ -25,8 +24,6 @@ ANEURYSM_PROCEDURES = ("AAC00", "AAL00")
 # Start of the ICD-10 codes for subarachnoid haemorrhage as a cause of death.
 BLEED_CAUSES = ("I60",)
 
-_CODE = re.compile("[A-Z0-9.]+")
-
 
 @dataclass(frozen=True)
 class Criteria:
@@ -51,9 +48,7 @@ class Criteria:
     died_of_bleed: bool = False
 
     def __post_init__(self) -> None:
-        for codes in (self.primary, self.not_primary, self.has, self.lacks, self.procedures):
-            if not isinstance(codes, tuple) or not all(map(_CODE.fullmatch, codes)):
-                raise ValueError(f"{codes!r} is not a list of upper-case codes")
+        check_codes(self.primary, self.not_primary, self.has, self.lacks, self.procedures)
         flags = (self.aneurysm_treated, self.died_of_bleed)
         if not all(isinstance(flag, bool | None) for flag in flags):
             raise ValueError("aneurysm_treated and died_of_bleed must be true or false")

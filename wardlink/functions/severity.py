@@ -6,9 +6,11 @@ A flag is the integer 1 or 0; where "unknown" is a meaningful answer it can also
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from wardlink.functions.codes import quoted
+from wardlink.functions.codes import check_codes, quoted
 from wardlink.functions.dates import is_weekend, utc_day, within_hours
 
 # Hospital types in English. The register cuts the second name short.
@@ -42,13 +44,55 @@ CIRCULATORY_PROCEDURES = ("SQ351", "SS199", "DF025", "DF027", "DF028", "FPE96",
 VENTILATED = "Ja"
 HIGH_NORADRENALINE_DOSE = "> 0,1"
 
-# PaO2/FiO2 in kPa below which a ventilated patient counts as having ARDS.
-ARDS_RATIO = 26.6
-
 # First and last hour of the night.
 NIGHT_HOURS = (22, 6)
 
 
+@dataclass(frozen=True)
+class SeverityLimits:
+    """Where each flag of the arrival assessment begins. A value at the limit does not raise it.
+
+    Attributes:
+        hypoxia: PaO2 in kPa below this.
+        ards: PaO2/FiO2 in kPa below this, under ventilation.
+        tachycardia, bradycardia: the highest heart rate above, or below, this.
+        hypotension, hypertension: the lowest systolic pressure below, or above, this.
+        acidosis: the lowest pH below this.
+        hypothermia: the highest temperature in °C below this.
+    """
+
+    hypoxia: float = 8
+    ards: float = 26.6
+    tachycardia: float = 110
+    bradycardia: float = 50
+    hypotension: float = 90
+    hypertension: float = 180
+    acidosis: float = 7.25
+    hypothermia: float = 35
+
+    def __post_init__(self) -> None:
+        for limit in astuple(self):
+            if type(limit) not in (int, float) or not math.isfinite(limit):
+                raise ValueError(f"the limit {limit!r} is not a number")
+
+
+@dataclass(frozen=True)
+class Markers:
+    """What shows unstable breathing or circulation: starts of diagnoses, procedures, dose bands."""
+
+    respiratory_diagnoses: tuple[str, ...] = RESPIRATORY_DIAGNOSES
+    respiratory_procedures: tuple[str, ...] = RESPIRATORY_PROCEDURES
+    circulatory_diagnoses: tuple[str, ...] = CIRCULATORY_DIAGNOSES
+    circulatory_procedures: tuple[str, ...] = CIRCULATORY_PROCEDURES
+    high_doses: tuple[str, ...] = (HIGH_NORADRENALINE_DOSE,)
+
+    def __post_init__(self) -> None:
+        *codes, doses = astuple(self)
+        check_codes(*codes)
+        if not isinstance(doses, tuple) or not all(isinstance(dose, str) for dose in doses):
+            raise ValueError(f"{doses!r} is not a list of dose bands")
+
+
 def flag(condition: str) -> str:
     """1 if the condition is known to hold, else 0."""
     return f"int(({condition}) IS TRUE)"
@@ -93,14 +137,14 @@ def _range_number(score: str, ranges: Sequence[tuple[int, int]]) -> str:
     return f"map({', '.join(entries)})[{score}]"
 
 
-def ards(ratio: str, ventilated: str) -> str:
+def ards(ratio: str, ventilated: str, limit: float) -> str:
     """Flag for a low oxygenation ratio under ventilation.
 
     The protocol gives 0 only where ventilation is known and the ratio is missing or zero, and
     leaves every other negative answer null. `literal_rule_impact` counts the stays this affects.
     """
     return (
-        f"CASE WHEN {ventilated} AND {ratio} < {ARDS_RATIO}D THEN 1 "
+        f"CASE WHEN {ventilated} AND {ratio} < {limit}D THEN 1 "
         f"WHEN {ventilated} IS NOT NULL AND coalesce({ratio}, 0) = 0 THEN 0 END"
     )
 

@@ -2,10 +2,11 @@
 
 They are written for DuckDB over views named like the register tables, for the default study and
 with no regard for scale. They are a second, independent definition that the tests compare the
-Spark jobs with. Two kinds of comment tie them together:
+Spark jobs with. Three kinds of comment tie them together:
 
     -- uses: a, b            the file reads the statements a and b as if they were tables
     -- replaces: a by b      wherever those statements read a, they read FROM b instead
+    -- reads: x as y         wherever those statements have the text x, they have y instead
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _REPLACES = re.compile(r"^-- replaces: (\w+) by (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads: (.+) as (.+)$", re.MULTILINE)
 
 
 def statement_files(*more_folders: Path) -> dict[str, Path]:
@@ -26,7 +28,8 @@ def statement_files(*more_folders: Path) -> dict[str, Path]:
 def plain_sql(name: str, *more_folders: Path) -> str:
     """The statement called `name`, preceded by those it uses, ready to run."""
     files = statement_files(*more_folders)
-    replaced = dict(_REPLACES.findall(files[name].read_text("utf-8")))
+    own = files[name].read_text("utf-8")
+    replaced = dict(_REPLACES.findall(own))
     steps = {old: f"SELECT * FROM {new}" for old, new in replaced.items() if old not in files}
 
     def add(step: str) -> None:
@@ -37,6 +40,8 @@ def plain_sql(name: str, *more_folders: Path) -> str:
             for used in ", ".join(_USES.findall(text)).split(", "):
                 if used and used not in steps:
                     add(used)
+        for old, new in _READS.findall(own) if step != name else ():
+            text = text.replace(old, new)
         steps[step] = f"SELECT * FROM {replaced[step]}" if step in replaced else text
 
     add(name)

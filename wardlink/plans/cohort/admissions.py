@@ -19,9 +19,6 @@ from wardlink.sources.schemas import SCHEMAS
 from wardlink.sources.scratch import written_out
 from wardlink.study import NEURO_STUDY, Study
 
-# Hospital codes of the tertiary centres.
-TERTIARY_HOSPITALS = ("11001", "11003", "51001", "12001", "21001", "64001", "41001", "41002")
-
 # The order of admission ids. Of two admissions with the same dates, the one at a tertiary centre
 # comes last, as after a referral. The other columns only make the order reproducible.
 _DETAILS = ("alder", "mvo", "diagnos", "op", "kon")
@@ -41,9 +38,9 @@ def eligible_admissions(
     return read_register(spark, source, "par").where(study.is_eligible())
 
 
-def with_order_columns(admissions: DataFrame) -> DataFrame:
+def with_order_columns(admissions: DataFrame, study: Study) -> DataFrame:
     """Add `at_center`, the one column of `ADMISSION_ORDER` that the register lacks."""
-    at_center = f"{is_one_of('sjukhus', TERTIARY_HOSPITALS)} IS NOT FALSE"
+    at_center = f"{is_one_of('sjukhus', study.tertiary_hospitals)} IS NOT FALSE"
     return admissions.selectExpr("*", f"{at_center} AS at_center")
 
 
@@ -60,7 +57,7 @@ def numbered_admissions(
     if _is_numbered(source):
         return source[NUMBERED]
     admissions = read_register(spark, source, "par", further=True).where(study.is_eligible())
-    return _with_ids(admissions)
+    return _with_ids(admissions, study)
 
 
 def numbered_once(spark: SparkSession, source: Source, study: Study) -> Source:
@@ -87,7 +84,7 @@ def study_admissions(
     slim = eligible_admissions(spark, source, study).withColumns(
         {name: F.when(in_study, F.col(name)) for name in _DETAILS}
     )
-    return _with_ids(slim, keep=in_study)
+    return _with_ids(slim, study, keep=in_study)
 
 
 def admission_days(spark: SparkSession, source: Source, study: Study) -> DataFrame:
@@ -154,8 +151,8 @@ def admission_codes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_ids(admissions: DataFrame, keep: Column | None = None) -> DataFrame:
-    ordered = with_order_columns(admissions)
+def _with_ids(admissions: DataFrame, study: Study, keep: Column | None = None) -> DataFrame:
+    ordered = with_order_columns(admissions, study)
     return number_in_ranges(ordered, _POSITION, ADMISSION_ORDER, "hadm_id", keep).drop("at_center")
 
 

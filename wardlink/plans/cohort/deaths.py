@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions.codes import ascii_upper, starts_with_any
 from wardlink.functions.dates import compact_date
-from wardlink.functions.diagnosis import BLEED_CAUSES
 from wardlink.operators.groups import aggregate
 from wardlink.sources.registers import Source, read_register
+from wardlink.study import Study
 
 DEATH_DAY = f"unix_date({compact_date('dodsdat')})"
 
@@ -40,13 +40,13 @@ def first_deaths(deaths: DataFrame) -> DataFrame:
     return aggregate(deaths, ["lopnr"], death_day=f"bigint(min({DEATH_DAY}))")
 
 
-def death_facts(deaths: DataFrame, *, all_causes: bool) -> DataFrame:
+def death_facts(deaths: DataFrame, study: Study, *, all_causes: bool) -> DataFrame:
     """Per patient the earliest `bleed_death_day`, and with `all_causes` the earliest `death_day`.
 
     The diagnosis rules need only the first, which few patients have. A job that also needs the
     second gets both from one scan and one join.
     """
-    of_bleed = starts_with_any(ascii_upper("ulorsak"), BLEED_CAUSES)
+    of_bleed = starts_with_any(ascii_upper("ulorsak"), study.bleed_causes)
     if not all_causes:
         return first_deaths(deaths.where(of_bleed)).toDF("lopnr", "bleed_death_day")
     days = deaths.selectExpr("lopnr", f"bigint({DEATH_DAY}) AS day", f"{of_bleed} AS of_bleed")

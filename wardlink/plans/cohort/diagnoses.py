@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.codes import ascii_upper, contains_any
-from wardlink.functions.diagnosis import ANEURYSM_PROCEDURES, dx_group, meets_rule, rules_met
+from wardlink.functions.diagnosis import dx_group, meets_rule, rules_met
 from wardlink.operators.joins import lookup
 from wardlink.plans.cohort.admissions import study_admissions
 from wardlink.plans.cohort.deaths import death_facts
@@ -14,10 +14,10 @@ from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 
-def with_code_evidence(admissions: DataFrame) -> DataFrame:
+def with_code_evidence(admissions: DataFrame, study: Study) -> DataFrame:
     """Add or renew what the rules read of the code lists: `dx_text` and `aneurysm_treated`."""
     dx_text = f"coalesce({ascii_upper('diagnos')}, '')"
-    treated = contains_any(ascii_upper("op"), ANEURYSM_PROCEDURES)
+    treated = contains_any(ascii_upper("op"), study.aneurysm_procedures)
     return admissions.withColumns({"dx_text": F.expr(dx_text), "aneurysm_treated": F.expr(treated)})
 
 
@@ -29,7 +29,7 @@ def with_evidence(admissions: DataFrame, deaths: DataFrame, study: Study) -> Dat
     """
     died_soon = f"(bleed_death_day - indatum <= {study.bleed_death_days:d}) IS TRUE"
     return (
-        lookup(with_code_evidence(admissions), deaths, ["lopnr"])
+        lookup(with_code_evidence(admissions, study), deaths, ["lopnr"])
         .selectExpr("*", f"{died_soon} AS died_of_bleed")
         .drop("bleed_death_day")
     )
@@ -51,7 +51,7 @@ def classified_admissions(
     with_deaths: bool = False,
 ) -> DataFrame:
     """The study hospitals' eligible admissions with `dx_group`, and `death_day` if asked for."""
-    deaths = death_facts(read_register(spark, source, "dors"), all_causes=with_deaths)
+    deaths = death_facts(read_register(spark, source, "dors"), study, all_causes=with_deaths)
     return classify(study_admissions(spark, source, study, with_ids=with_ids), deaths, study)
 
 
@@ -59,7 +59,7 @@ def admission_evidence(
     spark: SparkSession, source: Source, study: Study, *, with_ids: bool = False
 ) -> DataFrame:
     """The study hospitals' eligible admissions, ready to be tested against single rules."""
-    deaths = death_facts(read_register(spark, source, "dors"), all_causes=False)
+    deaths = death_facts(read_register(spark, source, "dors"), study, all_causes=False)
     return with_evidence(study_admissions(spark, source, study, with_ids=with_ids), deaths, study)
 
 

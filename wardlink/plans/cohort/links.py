@@ -115,7 +115,7 @@ def best_admission_per_day(
     day, result = ["lopnr", "indatum"], ["dx_rank", "dx_group", *keep]
     ties = ["hadm_id"] if "hadm_id" in keep else ORDER_WITHIN_DAY
     needed = dict.fromkeys([*day, *result, *ties])
-    candidates = with_order_columns(_ranked(classified, study)).select(*needed)
+    candidates = with_order_columns(_ranked(classified, study), study).select(*needed)
     return first_per_key(candidates, day, ["dx_rank", *ties]).select(*day, *result)
 
 

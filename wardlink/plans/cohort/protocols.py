@@ -1,4 +1,4 @@
-"""What another protocol does to the cohort."""
+"""What another protocol does to the cohort and to the description of its stays."""
 
 from __future__ import annotations
 
@@ -7,15 +7,37 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.plans.cohort.admissions import numbered_once
+from wardlink.plans.cohort.diagnoses import classified_admissions
+from wardlink.plans.cohort.links import best_admission_per_day, best_links
 from wardlink.plans.cohort.selection import cohort_index_stays
+from wardlink.plans.cohort.stays import study_unit_stays
+from wardlink.plans.icu.descriptives import describe_stays
 from wardlink.sources.registers import Source
 from wardlink.study import NEURO_STUDY, Study
 
 # Adds a group for decompressive craniectomy, widens three rules and leaves out hydrocephalus.
 CRANIECTOMY_PROTOCOL = Path(__file__).parents[2] / "protocols" / "craniectomy.json"
 
+# Flags milder disturbances, and knows further markers, treatments, causes of death and a centre.
+WIDER_DEFINITIONS = CRANIECTOMY_PROTOCOL.with_name("wider_definitions.json")
+
 _CHOICE = ("vtfid_lopnr", "hadm_id", "dx_group")
 
+# The stay variables that a protocol's `limits` and `markers` decide.
+_DEFINED_FLAGS = (
+    "saps_hypoxia",
+    "ards",
+    "saps_tachycardia",
+    "saps_bradycardia",
+    "saps_hypotension",
+    "saps_hypertension",
+    "saps_acidosis",
+    "saps_hypothermia",
+    "respiratory_instability_markers",
+    "hemodynamic_instability_markers",
+    "sofa_high_norepi_dose",
+)
+
 
 def own_protocol_cohort(
     spark: SparkSession,
@@ -28,13 +50,30 @@ def own_protocol_cohort(
     The study's own choice is in the columns `default_*`. A side is null for a patient outside its
     cohort, so the result shows who enters, leaves or changes group. A malformed file raises
     `ValueError` before any register is opened. The two sides share their admission ids unless the
-    file changes the limits on age or period.
+    file changes the limits on age or period, or the tertiary hospitals.
     """
     own = Study.from_file(protocol)
     numbered = numbered_once(spark, source, study)
-    same_ids = (own.min_age, own.first_day) == (study.min_age, study.first_day)
-    changed = cohort_index_stays(spark, numbered if same_ids else source, own)
+    changed = cohort_index_stays(spark, numbered if own.numbers_like(study) else source, own)
     default = cohort_index_stays(spark, numbered, study).selectExpr(
         "lopnr", *(f"{name} AS default_{name}" for name in _CHOICE)
     )
     return changed.select("lopnr", *_CHOICE).join(default, "lopnr", "full")
+
+
+def own_definitions_stays(
+    spark: SparkSession, source: Source, protocol: str | Path = WIDER_DEFINITIONS
+) -> DataFrame:
+    """Every stay's severity flags, best link and diagnosis group under a protocol file.
+
+    What the file does not name keeps the default study's value. `hadm_id` and `dx_group` are null
+    for a stay outside the study units or without a classified link. A malformed file raises
+    `ValueError` before any register is opened.
+    """
+    study = Study.from_file(protocol)
+    classified = classified_admissions(spark, source, study, with_ids=True)
+    candidates = best_admission_per_day(classified, study, ["hadm_id"])
+    stays = study_unit_stays(spark, source, study).select("vtfid_lopnr", "lopnr", "inskrtidpunkt")
+    links = best_links(stays, candidates, study).select(*_CHOICE)
+    flags = describe_stays(spark, source, *_DEFINED_FLAGS, study=study)
+    return flags.join(links, "vtfid_lopnr", "left").select(*_CHOICE, *_DEFINED_FLAGS)

@@ -99,7 +99,7 @@ def _possible_controls(spark: SparkSession, source: Source, study: Study) -> Dat
     admissions = eligible_admissions(spark, source, study).where("lopnr IS NOT NULL")
     icu_patients = read_register(spark, source, "sir_basdata").select("lopnr").distinct()
     return (
-        first_per_key(with_order_columns(admissions), ["lopnr"], ADMISSION_ORDER[1:])
+        first_per_key(with_order_columns(admissions, study), ["lopnr"], ADMISSION_ORDER[1:])
         .join(icu_patients, "lopnr", "anti")
         .selectExpr("lopnr", *_stratum(SEX_FEMALE, "alder", "indatum"))
     )

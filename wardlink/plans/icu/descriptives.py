@@ -94,7 +94,9 @@ def consciousness_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def respiratory_status(spark: SparkSession, source: Source) -> DataFrame:
+def respiratory_status(
+    spark: SparkSession, source: Source, study: Study = NEURO_STUDY
+) -> DataFrame:
     """Ventilation, oxygenation ratio, hypoxia and ARDS of each stay."""
     return describe_stays(
         spark,
@@ -107,10 +109,11 @@ def respiratory_status(spark: SparkSession, source: Source) -> DataFrame:
         "saps_pao2",
         "saps_hypoxia",
         "ards",
+        study=study,
     )
 
 
-def saps_vital_flags(spark: SparkSession, source: Source) -> DataFrame:
+def saps_vital_flags(spark: SparkSession, source: Source, study: Study = NEURO_STUDY) -> DataFrame:
     """Each stay's vital signs on arrival, with a yes, no or unknown for each threshold."""
     return describe_stays(
         spark,
@@ -126,10 +129,13 @@ def saps_vital_flags(spark: SparkSession, source: Source) -> DataFrame:
         "saps_max_temp",
         "saps_acidosis",
         "saps_hypothermia",
+        study=study,
     )
 
 
-def instability_markers(spark: SparkSession, source: Source) -> DataFrame:
+def instability_markers(
+    spark: SparkSession, source: Source, study: Study = NEURO_STUDY
+) -> DataFrame:
     """Whether a stay's diagnoses, procedures or doses show unstable breathing or circulation."""
     return describe_stays(
         spark,
@@ -137,4 +143,5 @@ def instability_markers(spark: SparkSession, source: Source) -> DataFrame:
         "respiratory_instability_markers",
         "hemodynamic_instability_markers",
         "sofa_high_norepi_dose",
+        study=study,
     )

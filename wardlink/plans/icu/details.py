@@ -6,7 +6,9 @@ nothing extra, and all the results share the partitioning that joins them to the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +16,7 @@ from wardlink.functions import severity
 from wardlink.functions.codes import is_one_of
 from wardlink.operators.groups import aggregate
 from wardlink.sources.schemas import SCHEMAS
+from wardlink.study import Study
 
 STAY = ["vtfid_lopnr"]
 
@@ -37,12 +40,12 @@ def arrival_assessment(saps3: DataFrame) -> DataFrame:
     )
 
 
-def worst_daily_scores(sofa: DataFrame) -> DataFrame:
+def worst_daily_scores(sofa: DataFrame, study: Study) -> DataFrame:
     """The worst scores of the daily assessments, which may be a stream.
 
     A GCS total needs all three of its parts in the same assessment.
     """
-    high_dose = severity.flag(f"noradrenalin = '{severity.HIGH_NORADRENALINE_DOSE}'")
+    high_dose = severity.flag(is_one_of("noradrenalin", study.markers.high_doses))
     return aggregate(
         sofa,
         STAY,
@@ -59,26 +62,29 @@ def treatment_limits(orders: DataFrame) -> DataFrame:
     return orders.distinct().selectExpr("*", "true AS treatment_limited")
 
 
-def procedure_findings(procedures: DataFrame) -> DataFrame:
+def procedure_findings(procedures: DataFrame, study: Study) -> DataFrame:
     """Which kinds of procedure a stay had. Codes must match exactly."""
     kinds = {
         "invasive_ventilation": (severity.INVASIVE_VENTILATION,),
         "non_invasive_ventilation": (severity.NON_INVASIVE_VENTILATION,),
-        "respiratory_procedure": severity.RESPIRATORY_PROCEDURES,
-        "circulatory_procedure": severity.CIRCULATORY_PROCEDURES,
+        "respiratory_procedure": study.markers.respiratory_procedures,
+        "circulatory_procedure": study.markers.circulatory_procedures,
     }
     tests = {kind: is_one_of("kvakod", codes) for kind, codes in kinds.items()}
     return _findings(procedures, tests)
 
 
-def diagnosis_findings(diagnoses: DataFrame) -> DataFrame:
+def diagnosis_findings(diagnoses: DataFrame, study: Study) -> DataFrame:
     """Which kinds of diagnosis a stay had. Codes match by their start, in either ASCII case."""
     kinds = {
-        "respiratory_diagnosis": severity.RESPIRATORY_DIAGNOSES,
-        "circulatory_diagnosis": severity.CIRCULATORY_DIAGNOSES,
+        "respiratory_diagnosis": study.markers.respiratory_diagnoses,
+        "circulatory_diagnosis": study.markers.circulatory_diagnoses,
     }
-    tests = {kind: f"icd10 RLIKE '(?i)^({'|'.join(codes)})'" for kind, codes in kinds.items()}
-    return _findings(diagnoses, tests)
+    return _findings(diagnoses, {kind: _starts_like(codes) for kind, codes in kinds.items()})
+
+
+def _starts_like(codes: Sequence[str]) -> str:
+    return f"icd10 RLIKE r'(?i)^({'|'.join(map(re.escape, codes))})'" if codes else "false"
 
 
 def _findings(rows: DataFrame, tests: dict[str, str]) -> DataFrame:
@@ -86,10 +92,12 @@ def _findings(rows: DataFrame, tests: dict[str, str]) -> DataFrame:
     return aggregate(relevant, STAY, **{kind: f"bool_or({test})" for kind, test in tests.items()})
 
 
-PER_STAY: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "sir_saps3": arrival_assessment,
-    "sir_sofa": worst_daily_scores,
-    "sir_begransningar": treatment_limits,
-    "sir_atgarder": procedure_findings,
-    "sir_diagnoser": diagnosis_findings,
-}
+def reductions(study: Study) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """For each detail table, the function that reduces it to one row per stay."""
+    return {
+        "sir_saps3": arrival_assessment,
+        "sir_sofa": partial(worst_daily_scores, study=study),
+        "sir_begransningar": treatment_limits,
+        "sir_atgarder": partial(procedure_findings, study=study),
+        "sir_diagnoser": partial(diagnosis_findings, study=study),
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions import severity
 from wardlink.functions.severity import flag, flag_if_known
-from wardlink.plans.icu.details import PER_STAY
+from wardlink.plans.icu.details import reductions
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.schemas import SCHEMAS
 from wardlink.study import NEURO_STUDY, Study
@@ -36,7 +36,11 @@ def catalogue(study: Study) -> dict[str, Variable]:
     """
     on_arrival = {"gcs": ["saps3_gcs"], "rls": ["saps3_rls85"]}
     ever = {"gcs": ["saps3_gcs", "sofa_worst_gcs"], "rls": ["saps3_rls85", "sofa_worst_rls85"]}
-    hours = study.office_hours
+    hours, limits = study.office_hours, study.limits
+
+    def beyond(measurement: str, side: str, limit: float) -> Variable:
+        return Variable(flag_if_known(f"{measurement} {side} {limit}D"), SAPS)
+
     return {
         # The stay itself.
         "sir_icu_name": Variable("avdnamn"),
@@ -78,18 +82,18 @@ def catalogue(study: Study) -> dict[str, Variable]:
         ),
         "saps_pfi": Variable("oxygenation", SAPS),
         "saps_pao2": Variable("saps3_pao2", SAPS),
-        "saps_hypoxia": Variable(flag_if_known("saps3_pao2 < 8"), SAPS),
-        "ards": Variable(severity.ards("oxygenation", "ventilated"), SAPS),
+        "saps_hypoxia": beyond("saps3_pao2", "<", limits.hypoxia),
+        "ards": Variable(severity.ards("oxygenation", "ventilated", limits.ards), SAPS),
         "respiratory_instability_markers": Variable(
             flag("respiratory_diagnosis OR respiratory_procedure"), PROCEDURES, DIAGNOSES
         ),
         # Circulation. The register keeps only the lowest pressure and the highest heart rate.
         "saps_min_sbp": Variable("saps3_systbtmin", SAPS),
         "saps_max_hr": Variable("saps3_hjartfrekvmax", SAPS),
-        "saps_tachycardia": Variable(flag_if_known("saps3_hjartfrekvmax > 110"), SAPS),
-        "saps_bradycardia": Variable(flag_if_known("saps3_hjartfrekvmax < 50"), SAPS),
-        "saps_hypotension": Variable(flag_if_known("saps3_systbtmin < 90"), SAPS),
-        "saps_hypertension": Variable(flag_if_known("saps3_systbtmin > 180"), SAPS),
+        "saps_tachycardia": beyond("saps3_hjartfrekvmax", ">", limits.tachycardia),
+        "saps_bradycardia": beyond("saps3_hjartfrekvmax", "<", limits.bradycardia),
+        "saps_hypotension": beyond("saps3_systbtmin", "<", limits.hypotension),
+        "saps_hypertension": beyond("saps3_systbtmin", ">", limits.hypertension),
         "hemodynamic_instability_markers": Variable(
             flag("circulatory_diagnosis OR circulatory_procedure"), PROCEDURES, DIAGNOSES
         ),
@@ -98,8 +102,8 @@ def catalogue(study: Study) -> dict[str, Variable]:
         "saps_total_score": Variable("saps3_score", SAPS),
         "saps_min_ph": Variable("saps3_phmin", SAPS),
         "saps_max_temp": Variable("saps3_kroppstempmax", SAPS),
-        "saps_acidosis": Variable(flag_if_known("saps3_phmin < 7.25"), SAPS),
-        "saps_hypothermia": Variable(flag_if_known("saps3_kroppstempmax < 35"), SAPS),
+        "saps_acidosis": beyond("saps3_phmin", "<", limits.acidosis),
+        "saps_hypothermia": beyond("saps3_kroppstempmax", "<", limits.hypothermia),
     }
 
 
@@ -127,7 +131,7 @@ def with_stay_variables(
     """
     known = catalogue(study)
     variables = {name: known[name] for name in names}
-    for table, per_stay in PER_STAY.items():
+    for table, per_stay in reductions(study).items():
         if any(table in variable.tables for variable in variables.values()):
             stays = stays.join(per_stay(read_register(spark, source, table)), "vtfid_lopnr", "left")
     others = [column for column in stays.columns if column not in variables]

@@ -58,7 +58,7 @@ def unclassified_primary_codes(
     linked = join_within(
         admissions, days, ["lopnr"], ("indatum", "day"), study.link_days, "semi", crowded=True
     )
-    deaths = death_facts(read_register(spark, source, "dors"), all_causes=False)
+    deaths = death_facts(read_register(spark, source, "dors"), study, all_causes=False)
     classified = classify(linked, deaths, study)
     codes = aggregate(
         classified.where(f"dx_group = '{UNCLASSIFIED}'"),
@@ -143,7 +143,7 @@ def code_cleaning_impact(
         )
     )
     return aggregate(
-        with_code_evidence(cleaned).withColumn("cleaned_group", F.expr(group)),
+        with_code_evidence(cleaned, study).withColumn("cleaned_group", F.expr(group)),
         ["literal_group", "cleaned_group"],
         n_admissions="count(*)",
         n_patients="count(DISTINCT lopnr)",
@@ -173,7 +173,7 @@ def literal_rule_impact(
     )
     admissions = eligible_admissions(spark, source, study)
     stay_slips = _count_slips(
-        with_stay_variables(spark, source, stays, ["ards", "saps_pfi", "saps_amv"]),
+        with_stay_variables(spark, source, stays, ["ards", "saps_pfi", "saps_amv"], study),
         morning_discharge=within_hours("utskrtidpunkt", (8, 9)),
         hospital_type="sjukhustyp = 'Länsdelssjukhus'",
         ards_unknown="if(saps_pfi IS NULL, ards = 0, ards IS NULL AND saps_amv IS NOT NULL)",

@@ -24,10 +24,10 @@ _INDEX_STAY = ("vtfid_lopnr", "sir_adm_time", "par_adm_date", "dx_group")
 
 
 def track_worst_scores(
-    assessments: DataFrame, target: str, every: str | None = None
+    assessments: DataFrame, target: str, every: str | None = None, study: Study = NEURO_STUDY
 ) -> StreamingQuery:
     """Keep each stay's worst consciousness scores and high-dose flag as assessments arrive."""
-    return upsert_into(worst_daily_scores(assessments), ["vtfid_lopnr"], target, every)
+    return upsert_into(worst_daily_scores(assessments, study), ["vtfid_lopnr"], target, every)
 
 
 def monitor_discharges(

@@ -7,13 +7,27 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from operator import attrgetter
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlink.functions.diagnosis import DX_RULES, TIE_RANKS, UNCLASSIFIED, Criteria, Rules
+from wardlink.functions.codes import check_codes
+from wardlink.functions.diagnosis import (
+    ANEURYSM_PROCEDURES,
+    BLEED_CAUSES,
+    DX_RULES,
+    TIE_RANKS,
+    UNCLASSIFIED,
+    Criteria,
+    Rules,
+)
+from wardlink.functions.severity import Markers, SeverityLimits
+
+# Hospital codes of the tertiary centres.
+TERTIARY_HOSPITALS = ("11001", "11003", "51001", "12001", "21001", "64001", "41001", "41002")
 
 
 class TiePolicy(Enum):
@@ -43,6 +57,11 @@ class Study:
         office_hours: first and last UTC hour of a daytime discharge.
         dx_rules: each diagnosis group's alternative criteria, in order of precedence.
         tie_ranks: which groups win a tie, lowest first; the others share the last place.
+        aneurysm_procedures: the procedures that count as treatment of an aneurysm, in every rule.
+        bleed_causes: starts of the causes of death that count as subarachnoid haemorrhage.
+        tertiary_hospitals: of two admissions with the same dates, the one here is numbered last.
+        limits: where the flags of the arrival assessment begin.
+        markers: the codes and doses that show unstable breathing or circulation.
     """
 
     min_age: int = 18
@@ -57,8 +76,14 @@ class Study:
     office_hours: tuple[int, int] = (10, 16)
     dx_rules: Rules = field(default_factory=lambda: DX_RULES, hash=False)
     tie_ranks: Mapping[str, int] = field(default_factory=lambda: TIE_RANKS, hash=False)
+    aneurysm_procedures: tuple[str, ...] = ANEURYSM_PROCEDURES
+    bleed_causes: tuple[str, ...] = BLEED_CAUSES
+    tertiary_hospitals: tuple[str, ...] = TERTIARY_HOSPITALS
+    limits: SeverityLimits = SeverityLimits()
+    markers: Markers = Markers()
 
     def __post_init__(self) -> None:
+        check_codes(self.aneurysm_procedures, self.bleed_causes, self.tertiary_hospitals)
         if self.link_days < 0:
             raise ValueError(f"link_days must not be negative, got {self.link_days}")
         for group, rule in self.dx_rules.items():
@@ -75,8 +100,12 @@ class Study:
         """The default protocol with `changes` as read from JSON; a tie policy is given by name.
 
         `dx_rules` replaces all rules. Groups keep their default tie ranks unless those are given.
+        Of `limits` and `markers`, those that are not named keep their values.
         """
         values = _with_tuples(changes)
+        for name, kind in (("limits", SeverityLimits), ("markers", Markers)):
+            if name in values:
+                values[name] = kind(**_with_tuples(values[name]))
         if "tie_policy" in values:
             values["tie_policy"] = TiePolicy[values["tie_policy"].upper()]
         if "dx_rules" in values:
@@ -99,6 +128,11 @@ class Study:
         """The same protocol without its lists of units and hospitals."""
         return replace(self, units=None, hospitals=None)
 
+    def numbers_like(self, other: Study) -> bool:
+        """Whether the two protocols give every admission the same id."""
+        deciding = attrgetter("min_age", "first_day", "tertiary_hospitals")
+        return deciding(self) == deciding(other)
+
     def is_eligible(self) -> Column:
         """Whether an admission meets the limits on age and period."""
         return F.expr(f"alder >= {self.min_age:d} AND indatum >= {self.first_day:d}")
