@@ -11,7 +11,7 @@ from tests.made_up import BUSY_PATIENT, admission, stay, write_table
 from wardlink.plain_sql import plain_sql
 from wardlink.session import session_settings
 from wardlink.sources.registers import stream_register
-from wardlink.streaming import admissions, stays
+from wardlink.streaming import admissions, alerts, stays
 from wardlink.streaming.catalogue import start_stream
 from wardlink.streaming.sinks import STATE_SETTINGS, read_appended, read_stored
 
@@ -134,3 +134,17 @@ def test_a_running_stream_keeps_its_table_current_and_the_session_unchanged(spar
     finally:
         query.stop()
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == settings
+
+
+def test_alerts_stand_for_the_overdue_stays_and_no_event_is_repeated(spark, crowded, follow):
+    # Without the batches that only fire timers, each batch that runs again is one with rows.
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        target = follow(alerts.alert_overdue_assessments, ["sir_basdata", "sir_saps3"])
+    inbox = Path(target).parent
+    write_table(inbox / "sir_saps3" / "nothing.parquet", "sir_saps3", [])
+    start_stream(spark, "overdue_saps_alerts", str(inbox), target).awaitTermination()
+    expected = run_sql(crowded, plain_sql("assessment_statuses"))
+    assert_same_table(alerts.assessment_statuses(spark, target), expected)
+    log = rows_of(read_stored(spark, target), "vtfid_lopnr", "event")
+    alerted, withdrawn = ({n for n, event in log if event == e} for e in ("alert", "withdrawal"))
+    assert len(log) == len(set(log)) and len(withdrawn) > 20 and withdrawn < alerted

@@ -16,6 +16,8 @@ from wardlink.sources.schemas import SCHEMAS, check_schema
 Source = str | Mapping[str, DataFrame]
 """A folder that holds `<table>.parquet` for each table, or the tables themselves by name."""
 
+FILES_PER_BATCH = 1000
+
 
 def read_register(
     spark: SparkSession, source: Source, table: str, *, further: bool = False
@@ -76,13 +78,14 @@ def as_register(rows: DataFrame, table: str) -> DataFrame:
 
 
 def stream_register(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of `table` as a stream of the Parquet files that arrive in the folder `inbox`.
 
-    A file that lacks a declared column stops the stream before its batch is stored.
+    Without `files_per_batch`, a batch is all that has arrived. A file that lacks a declared column
+    stops the stream before its batch is stored.
     """
-    reader = spark.readStream.schema(marked_schema(table))
-    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    rows = spark.readStream.schema(marked_schema(table)).options(**limit).parquet(inbox)
     stop = f"raise_error('{table}: a declared column is missing in ' || _metadata.file_path)"
     return as_register(rows.where(f"if({lacks_column(table)}, {stop}, true)"), table)

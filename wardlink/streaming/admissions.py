@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.functions.dates import date_of
 from wardlink.functions.patients import died_within
-from wardlink.operators.groups import aggregate
+from wardlink.operators.groups import aggregate, union_all
 from wardlink.operators.joins import cut_to
 from wardlink.plans.cohort.deaths import death_facts
 from wardlink.plans.cohort.diagnoses import classify
 from wardlink.plans.cohort.links import link
 from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import Source, read_register
+from wardlink.streaming import closing
 from wardlink.streaming.sinks import add_into, append_distinct, append_to, by_patient
 from wardlink.study import NEURO_STUDY, Study
 
 # Every patient's admissions are spread over this many join keys. A stream's state depends on it.
 SALTS = 8
 
+ADMISSION_WEEKS = closing.Periods("indatum", days=7, grace_days=14)
+
 
 def take_in_admissions(
     admissions: DataFrame, target: str, study: Study = NEURO_STUDY, every: str | None = None
@@ -41,7 +44,7 @@ def count_dx_groups_by_month(
     of the stream, and a batch joins only those of its own patients.
     """
     deaths = read_register(admissions.sparkSession, registers, "dors")
-    deaths = by_patient(death_facts(deaths, all_causes=True))
+    deaths = by_patient(death_facts(deaths, study, all_causes=True))
 
     def count(batch: DataFrame) -> DataFrame:
         return aggregate(
@@ -88,3 +91,32 @@ def link_stays_to_admissions(
         "int(indatum - start_day) AS day_offset",
     )
     return append_to(links, target, every)
+
+
+def close_weeks(admissions: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Publish each hospital's admissions in a week once, when the week closes.
+
+    A week closes when any hospital has reported an admission more than 14 days after its end.
+    Admissions that are reported for it later go to a side table. Each batch is a delivery, so open
+    the stream without a limit on its files. Rows without a hospital or a real day are left out.
+    """
+    dated = admissions.where("sjukhus IS NOT NULL AND indatum > 0")
+    return closing.count_until_closed(dated, ["sjukhus"], ADMISSION_WEEKS, target, every)
+
+
+def weekly_admissions(spark: SparkSession, target: str) -> DataFrame:
+    """What `close_weeks` has counted so far per hospital and week, on time and late."""
+    counted = ("sjukhus", "first_day", "n AS on_time")
+    late = ("sjukhus", f"{ADMISSION_WEEKS.first_day()} AS first_day", "1 AS late")
+    parts = [
+        closing.closed_counts(spark, target).selectExpr(*counted),
+        closing.open_counts(spark, target).selectExpr(*counted, "1 AS open"),
+        closing.late_rows(spark, target).selectExpr(*late),
+    ]
+    return aggregate(
+        union_all(parts),
+        ["sjukhus", f"{date_of('first_day')} AS week_start"],
+        n_on_time="coalesce(sum(on_time), 0)",
+        n_late="count(late)",
+        is_closed="int(count(open) = 0)",
+    )

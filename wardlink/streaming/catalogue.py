@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlink.sources.registers import Source, stream_register
-from wardlink.streaming import admissions, stays
+from wardlink.sources.registers import FILES_PER_BATCH, Source, stream_register
+from wardlink.streaming import admissions, alerts, stays
 from wardlink.streaming.sinks import read_appended, read_stored
 from wardlink.study import NEURO_STUDY, Study
 
@@ -23,6 +23,7 @@ class Stream:
     tables: tuple[str, ...]
     read: Callable[[SparkSession, str], DataFrame]
     static: bool = False
+    files_per_batch: int | None = FILES_PER_BATCH
 
 
 STREAMS = {
@@ -36,6 +37,12 @@ STREAMS = {
     "worst_scores": Stream(stays.track_worst_scores, ("sir_sofa",), read_stored),
     "cohort_enrolment": Stream(stays.enrol_patients, ("sir_basdata",), read_stored, static=True),
     "discharge_windows": Stream(stays.monitor_discharges, ("sir_basdata",), read_stored),
+    "weekly_closing": Stream(
+        admissions.close_weeks, ("par",), admissions.weekly_admissions, files_per_batch=None
+    ),
+    "overdue_saps_alerts": Stream(
+        alerts.alert_overdue_assessments, ("sir_basdata", "sir_saps3"), alerts.assessment_statuses
+    ),
 }
 
 
@@ -50,7 +57,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume the job called `name` on the files that arrive in `<inbox>/<table>`."""
     job = STREAMS[name]
-    streams = [stream_register(spark, f"{inbox}/{table}", table) for table in job.tables]
+    streams = [stream_register(spark, f"{inbox}/{t}", t, job.files_per_batch) for t in job.tables]
     if job.static:
         options["registers"] = registers
     if "study" in inspect.signature(job.start).parameters:

@@ -1,7 +1,7 @@
 """Write a stream to a stored table so that a restart neither loses nor doubles a row.
 
-Register rows can be years late, so no job sets a watermark and state is never dropped. It is kept
-in RocksDB, on the executors' disks and in the checkpoint, where it can outgrow their memory.
+Register rows can be years late, so most jobs can never drop their state. It is kept in RocksDB, on
+the executors' disks and in the checkpoint, where it can outgrow their memory.
 
 By default a stream works through what has arrived and then ends, which suits a scheduled job.
 With `every`, such as "10 minutes", it keeps running. Either way, starting it again on the same
@@ -11,6 +11,7 @@ With `every`, such as "10 minutes", it keeps running. Either way, starting it ag
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ _TABLE = "table"
 def append_to(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append a stream's rows to the table under `target`. Spark's file log hides failed batches."""
     writer = rows.writeStream.format("parquet").option("path", f"{target}/{_TABLE}")
-    return _start(rows.sparkSession, writer, target, every)
+    return start_writer(rows.sparkSession, writer, target, every)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
@@ -50,19 +51,22 @@ def append_distinct(rows: DataFrame, target: str, every: str | None = None) -> S
     `dropDuplicates` would send every copy to the task that remembers the row. An aggregate merges
     copies where they are read, and a row is new if it has been seen at only one batch time.
     """
-
-    def write(seen: DataFrame, batch_id: int) -> None:
-        store, new = TableStore(seen.sparkSession, target), seen.where("_new").drop("_new")
-        if store.label(_TABLE) == str(batch_id):
-            # The rows are stored already, but the state only advances if the batch is computed.
-            new.write.format("noop").mode("append").save()
-        else:
-            store.append(_TABLE, new, label=str(batch_id))
-
     timed = rows.withColumn("_time", F.current_timestamp())
     seen = timed.groupBy(*rows.columns).agg(F.expr("min(_time) = max(_time) AS _new"))
-    writer = seen.writeStream.outputMode("update").foreachBatch(write)
-    return _start(rows.sparkSession, writer, target, every)
+    writer = seen.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: _append_batch(batch.where("_new").drop("_new"), batch_id, target)
+    )
+    return start_writer(rows.sparkSession, writer, target, every)
+
+
+def append_into(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Like `append_to`, for a stream with a watermark. Read the result with `read_stored`.
+
+    Spark's file sink does not compute a batch that it has stored before, so after a stop the
+    watermark would never learn of that batch's rows.
+    """
+    writer = rows.writeStream.foreachBatch(partial(_append_batch, target=target))
+    return start_writer(rows.sparkSession, writer, target, every)
 
 
 def upsert_into(
@@ -77,7 +81,7 @@ def upsert_into(
         TableStore(changed.sparkSession, target).upsert(_TABLE, changed, key, label=str(batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
-    return _start(totals.sparkSession, writer, target, every)
+    return start_writer(totals.sparkSession, writer, target, every)
 
 
 def add_into(
@@ -116,7 +120,7 @@ def add_into(
         values = {name: F.expr(f"if(stored IS NULL, {name}, {merged[name]})") for name in merged}
         return changed.join(stored, list(key), "left").withColumns(values).drop("stored")
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(write), target, every)
+    return start_writer(rows.sparkSession, rows.writeStream.foreachBatch(write), target, every)
 
 
 def by_patient(static: DataFrame) -> DataFrame:
@@ -130,9 +134,24 @@ def read_stored(spark: SparkSession, target: str) -> DataFrame:
     return TableStore(spark, target).read(_TABLE)
 
 
-def _start(
+def checkpoint_of(target: str) -> str:
+    """The folder with the progress and the state of the stream that writes to `target`."""
+    return f"{target}/checkpoint"
+
+
+def start_writer(
     spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None
 ) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint under `target`."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_settings(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{target}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint_of(target)).start()
+
+
+def _append_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    store = TableStore(batch.sparkSession, target)
+    if store.label(_TABLE) == str(batch_id):
+        # The rows are stored already, but the state only advances if the batch is computed.
+        batch.write.format("noop").mode("append").save()
+    else:
+        store.append(_TABLE, batch, label=str(batch_id))
