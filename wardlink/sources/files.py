@@ -19,6 +19,10 @@ class SharedFiles:
         """The path with its file system spelled out, for readers that lack Hadoop's defaults."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """Like `uri`, but unescaped, as Spark's own readers and its catalog take a path."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
