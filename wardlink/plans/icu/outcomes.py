@@ -19,7 +19,8 @@ from wardlink.study import NEURO_STUDY, Study
 TRANSFER_SECONDS = 4 * HOUR
 RETURN_SECONDS = 72 * HOUR
 
-SCORE_BAND_WIDTH = 5
+# Stays whose SAPS 3 scores lie in one five-point band count as equally severe.
+SCORE_BAND = "floor(saps_total_score / 5)"
 
 # The severity scores, with 1 where a high score is worse and -1 where a low one is.
 SCORE_DIRECTIONS = {
@@ -93,16 +94,21 @@ def after_hours_discharge_outcomes(
     )
 
 
+def scored_stays(spark: SparkSession, source: Source) -> DataFrame:
+    """The `stays_with_deaths` that units are compared on: with a unit and a `saps_total_score`."""
+    stays = stays_with_deaths(spark, source).where("avdnamn IS NOT NULL")
+    scored = with_stay_variables(spark, source, stays, ["saps_total_score"])
+    return scored.where("saps_total_score IS NOT NULL")
+
+
 def unit_mortality_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Observed against expected 30-day deaths per unit and year.
 
     A stay's expected risk is the death rate of all stays in its five-point band of SAPS 3.
     """
-    stays = stays_with_deaths(spark, source).where("avdnamn IS NOT NULL")
-    scored = with_stay_variables(spark, source, stays, ["saps_total_score"])
     cells = aggregate(
-        scored.where("saps_total_score IS NOT NULL"),
-        ["avdnamn", "start_year", f"floor(saps_total_score / {SCORE_BAND_WIDTH}) AS band"],
+        scored_stays(spark, source),
+        ["avdnamn", "start_year", f"{SCORE_BAND} AS band"],
         stays="count(*)",
         deaths="sum(died_30d)",
     )
