@@ -11,6 +11,7 @@ from wardlink.operators.joins import lookup
 from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.session import run_together
 from wardlink.sources.delimited import read_delimited
+from wardlink.sources.fixed_width import read_fixed_width
 from wardlink.sources.registers import Source, read_files, read_register
 from wardlink.sources.schemas import PATIENT_TABLES, REGISTER_TABLES, SCHEMAS, SchemaMismatch
 from wardlink.sources.store import TableStore
@@ -29,13 +30,16 @@ _BAD_DATE = {
 _WITHOUT_REPEATS = {"par": ["lopnr", "indatum"], "dors": ["lopnr"], "sir_saps3": ["vtfid_lopnr"]}
 
 
-def ingest_admission_files(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
-    """Store delimited admission files as the typed table "admissions", split by year.
+def ingest_admission_files(
+    spark: SparkSession, files: str, target: str | None = None, *, fixed_width: bool = False
+) -> DataFrame:
+    """Store delimited or fixed-width files as the typed table "admissions", split by year.
 
     No value changes and no row is dropped. Returns the stored rows, which also have
     `admission_date`, `discharge_date` and `admission_year`.
     """
-    admissions = read_delimited(spark, files, "par").selectExpr(
+    read = read_fixed_width if fixed_width else read_delimited
+    admissions = read(spark, files, "par").selectExpr(
         "*",
         f"{date_of('indatum')} AS admission_date",
         f"{date_of('utdatum')} AS discharge_date",
