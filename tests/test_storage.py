@@ -1,6 +1,7 @@
 """Jobs that store tables: what they store, and what a stop or a rerun does to it."""
 
 import hmac
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -128,9 +129,37 @@ def test_an_erasure_resumes_and_leaves_no_row_in_any_file(spark, registers, tmp_
     assert {key for f in files for key in pq.read_table(f)[0].to_pylist()} == {None, 2, 20, 99}
 
     monkeypatch.setattr(store_module, "_written_in_this_run", set())
-    with pytest.raises(erasure.ErasureIncomplete, match="Remove these older versions"):
-        erasure.erase_patients(TableStore(spark, str(tmp_path)), listed)
-    assert all(file.exists() for file in files)
+    before = set(tmp_path.rglob("*"))
+    assert rows_of(erasure.patient_erasure(spark, source, str(tmp_path), listed)) == rows_of(counts)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_new_process_names_what_a_stopped_erasure_left(spark, registers, tmp_path, monkeypatch):
+    source = registers(
+        par=[admission(1), admission(2)],
+        dors=[death(2)],
+        sir_basdata=[stay(10, 1)],
+        sir_sofa=[{"vtfid_lopnr": 10}],
+    )
+    listed, store = spark.sql("SELECT 1 AS lopnr"), TableStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(erasure, "erase_patients", lambda *_: None)
+        erasure.patient_erasure(spark, source, store.root, listed)
+    (original,) = (tmp_path / "par" / "data").iterdir()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_recording(patch, "par")
+        erasure.erase_patients(store, listed)
+
+    for _ in range(2):
+        monkeypatch.setattr(store_module, "_written_in_this_run", set())
+        with pytest.raises(erasure.ErasureIncomplete, match="Remove these") as raised:
+            erasure.erase_patients(store, listed)
+        assert raised.value.folders == [str(original)] and original.exists()
+    shutil.rmtree(original)
+    counts = erasure.patient_erasure(spark, source, store.root, listed)
+    assert rows_of(counts.where("table_name = 'par'")) == [("par", 2, 1, 1, 1)]
+    files = tmp_path.rglob("*.parquet")
+    assert {key for file in files for key in pq.read_table(file)[0].to_pylist()} == {2}
 
 
 def test_a_release_blanks_values_until_five_patients_share_them(spark, registers, tmp_path):
