@@ -1,18 +1,23 @@
 """Prefix trees against a worked example and round trips. All turns are made up for the tests."""
 
 import random
+from collections import Counter
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
-from wardlink.llm import chat_trees
-from wardlink.llm.chat_digests import digest_conversations
+from wardlink.llm import chat_template, chat_trees
+from wardlink.llm.chat_digests import SEQUENCES, checked_sequences, digest_conversations
 from wardlink.llm.chat_template import ChatTemplate, TurnCodec, read_ranks
 from wardlink.llm.chat_trees import format_trees, read_trees
+from wardlink.llm.queries import read_table
 from wardlink.session import small_table
+from wardlink.sources.store import TableStore
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -122,3 +127,64 @@ def test_a_conversation_with_a_third_of_the_rows_is_spread_and_stays_whole(spark
 def test_a_template_that_could_not_be_escaped_is_refused():
     with pytest.raises(ValueError, match="Control strings"):
         ChatTemplate(opens="<<a>>")
+
+
+@pytest.mark.parametrize("max_turns", [2, 1024])
+def test_every_token_has_the_position_and_context_of_a_naive_trie(spark, max_turns):
+    draw, codec = random.Random(4), TurnCodec(TEMPLATE, BYTES)
+    turns = [(role, text) for role in ("user", "assistant") for text in ("", "yes")]
+    chats = [draw.choices(turns, k=draw.randint(1, 9)) for _ in range(60)]
+    trie = Counter()
+    for chat in chats:
+        context = ()
+        for tokens, learned in (codec.encode(*turn) for turn in chat):
+            for place, token in enumerate(tokens):
+                context += (token,)
+                trie[context] += learned.start <= place < learned.stop
+
+    rows = [(own, n, *turn) for own, chat in enumerate(chats) for n, turn in enumerate(chat)]
+    trees = format_trees(small_table(spark, rows, TURNS), BYTES, max_turns=max_turns)
+    found = Counter()
+    for _, parts in groupby(sorted(trees.collect()), lambda tree: tree.tree_id):
+        tokens, positions, weights = [], [], []
+        for part in parts:
+            assert part.offset == len(tokens)
+            tokens += part.token_ids
+            positions += part.position_ids
+            weights += part.loss_weights
+            for node in part.nodes:
+                context = tuple(t for start, stop in node.ancestors for t in tokens[start:stop])
+                for place in range(node.start, node.stop):
+                    assert positions[place] == len(context)
+                    context += (tokens[place],)
+                    found[context] += weights[place]
+    assert dict(found) == dict(trie)
+
+
+def test_long_texts_get_the_tokens_of_the_vocabulary_itself():
+    ranks = read_ranks()
+    codec, pieces = TurnCodec(TEMPLATE, ranks), chat_template._PIECES
+    plain = tiktoken.Encoding("", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
+    gaps = [space * count for space in ("\n", " ", "\n\xa0", "\x1c") for count in (10_000, 10_001)]
+    for text in ("information\n" * 2000, "ab" * 20_000, *gaps, "it".join(gaps) + "'s"):
+        tokens, learned = codec.encode("assistant", text)
+        assert tokens[learned] == plain.encode_ordinary(text)
+    endless = "a" * 1_000_000 + " " * 2_000_000 + "b"
+    assert TEMPLATE.turns(codec.decode(codec.encode("user", endless)[0])) == [("user", endless)]
+
+
+def test_the_sample_conversations_are_stored_and_read_back(spark, sample, tmp_path):
+    turns = read_table(spark, sample, "conversations")
+    digests = checked_sequences(turns, read_ranks(), str(tmp_path))
+    chats = groupby(rows_of(turns, "conv_id", "turn", "role", "text"), lambda row: row[0])
+    spelled = {n: "".join(f"{role}\n{text}\n" for *_, role, text in own) for n, own in chats}
+    expected = [(conv_id, sha256(text.encode()).hexdigest()) for conv_id, text in spelled.items()]
+    assert rows_of(digests, "conv_id", "turns_sha256") == expected
+    stored = TableStore(spark, str(tmp_path)).read(SEQUENCES)
+    assert stored.selectExpr("sum(size(leaves))").first()[0] == digests.count()
+
+
+def test_a_missing_vocabulary_says_what_to_set(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        read_ranks()

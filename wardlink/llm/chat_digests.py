@@ -11,13 +11,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlink.llm.batches import arrow_schema, in_batches
+from wardlink.llm.chat_trees import format_trees, read_trees
 from wardlink.sources.scratch import written_out
+from wardlink.sources.store import TableStore
+
+SEQUENCES = "training_sequences"
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = ("turns_sha256", "loss_sha256")
 _ROW_BYTES = 200
 
 
+def checked_sequences(
+    turns: DataFrame, ranks: dict[bytes, int], target: str | None = None
+) -> DataFrame:
+    """Format conversations as training sequences, read them back, and digest what was read.
+
+    With a `target` the sequences are stored there as the table "training_sequences" and read back
+    from it. Without one this is a dry run, which checks a template and a vocabulary.
+    """
+    trees = format_trees(turns, ranks)
+    if target is not None:
+        store = TableStore(turns.sparkSession, target)
+        store.replace(SEQUENCES, trees)
+        trees = store.read(SEQUENCES)
+    return digest_conversations(read_trees(trees, ranks))
+
+
 def digest_conversations(parts: DataFrame) -> DataFrame:
     """One row for each conversation, from the parts that `read_trees` gives.
 

@@ -6,7 +6,7 @@ import base64
 import os
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from urllib.parse import quote, unquote
 
@@ -17,8 +17,11 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies cut a text into pieces before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging is quadratic in a piece's length, so a text is encoded in parts, cut before a blank.
-_PARTS = re.compile(r".{1,10000}(?= |\Z)|.{1,10000}", re.DOTALL)
+# That pattern's look-ahead runs out of stack on very long white space. Such a piece is cut out
+# first, exactly where the pattern would cut it.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_PIECE = 10_000
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_PIECE},}})(?={_SPACE}|\Z)")
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ class TurnCodec:
     """A template with a vocabulary, in which the two control strings get the next free ids."""
 
     def __init__(self, template: ChatTemplate, ranks: dict[bytes, int]) -> None:
-        self._template = template
+        self._template, self._ranks = template, ranks
         self._opens = max(ranks.values()) + 1
         controls = {template.opens: self._opens, template.closes: self._opens + 1}
         self._encoding = tiktoken.Encoding(
@@ -91,8 +94,10 @@ class TurnCodec:
         """The tokens of a turn, and which of them are under the loss mask."""
         tokens = [self._opens, *self._role(role)]
         header = len(tokens)
-        for part in _PARTS.findall(self._template.escape(text)):
-            tokens += self._encoding.encode_ordinary(part)
+        text = self._template.escape(text)
+        parts = _LONG_SPACE.split(text) if len(text) > _LONG_PIECE else [text]
+        for place, part in enumerate(parts):
+            tokens += (self._spaces if place % 2 else self._encoding).encode_ordinary(part)
         learned = slice(header, len(tokens) if role in self._template.learned_roles else header)
         return [*tokens, self._opens + 1], learned
 
@@ -100,9 +105,16 @@ class TurnCodec:
         """The formatted text of some tokens."""
         return self._encoding.decode(tokens, errors="strict")
 
+    @cached_property
+    def _spaces(self) -> tiktoken.Encoding:
+        ranks = self._ranks
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """A byte-level BPE vocabulary from a rank file; by default the one in `$TOKENIZER_DIR`."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a rank file, or set TOKENIZER_DIR to find {DEFAULT_VOCABULARY}.")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     lines = map(bytes.split, file.read_bytes().splitlines())
     return {base64.b64decode(token): int(rank) for token, rank in lines}

@@ -3,7 +3,7 @@
 Sorting conversations by their turns lists the leaves of their prefix tree depth-first. That list is
 cut into shards of equal length, so an opening that any number of conversations share never gathers
 in one task. Each conversation then adds only the turns that the one before it does not have.
-A conversation of very many turns is cut into parts first, so it does not gather in one task either.
+A conversation of very many turns is a tree of its own, whose parts are encoded by many tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from wardlink.sources.scratch import working_tables, written_out
 
 SHARD_CONVERSATIONS = 512
 
-_TREE = """tree_id bigint, token_ids array<int>, position_ids array<int>, loss_weights array<int>,
-    nodes array<struct<start int, stop int, ancestors array<struct<start int, stop int>>>>,
+_TREE = """tree_id bigint, offset bigint,
+    token_ids array<int>, position_ids array<bigint>, loss_weights array<int>,
+    nodes array<struct<start long, stop long, ancestors array<struct<start long, stop long>>>>,
     leaves array<struct<conv_id {id}, part bigint, parts bigint, node int>>"""
 
 _CONVERSATION = """conv_id {id}, part bigint, parts bigint, formatted string, loss_text string,
@@ -51,9 +52,10 @@ def format_trees(
     the intervals of its `ancestors`: a token attends to those and to its own node up to itself.
     `leaves` names each conversation's last node. The result does not depend on the partitioning.
 
-    A conversation of more than `max_turns` turns is written whole, as several `parts` of that many
-    turns. Each `part`, counted from 0, is packed like a conversation of its own. A sequence has at
-    most `max_tokens` tokens, unless one part is longer; no text is cut.
+    A sequence has at most `max_tokens` tokens, unless one conversation is longer; none is cut. One
+    of more than `max_turns` turns is stored in several rows with the same `tree_id`, as `parts` of
+    that many turns. Each `part`, counted from 0, holds the sequence from its `offset` on. Positions
+    and intervals are those of the whole sequence, so `max_turns` changes nothing that a model sees.
 
     Turns are ordered by `turn` with nulls last, then by role and text, and repeated rows stay. A
     null role or text is empty, and rows without a `conv_id` are one conversation. Other columns
@@ -71,12 +73,12 @@ def format_trees(
         "nvl(role, '') AS role",
         "nvl(text, '') AS text",
     )
-    turns = _in_parts(turns, max_turns)
+    whole, parts = _split_by_length(turns, max_turns)
     path = "sort_array(collect_list((place, xxhash64(role, text) AS turn))).turn"
     with working_tables(spark) as stage:
-        paths = stage(aggregate(turns, ["conversation"], path=path))
+        paths = stage(aggregate(whole, ["conversation"], path=path))
         order = number_rows(paths, ["path", "conversation"], "rank").drop("path")
-        ranked = lookup(turns, order, ["conversation"], counted_facts=paths.count())
+        ranked = lookup(whole, order, ["conversation"], counted_facts=paths.count())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, codec = (row for batch in batches for row in batch.to_pylist()), None
@@ -85,23 +87,26 @@ def format_trees(
             trees = _grow_trees(shard, codec, max_tokens)
             yield from in_batches(((tree.as_row(), 12 * len(tree)) for tree in trees), schema)
 
-    return (
-        ranked.withColumn("shard", F.expr(f"(rank - 1) div {SHARD_CONVERSATIONS}"))
-        .repartition("shard")
-        .sortWithinPartitions("rank", "place", "role", "text")
-        .select("shard", "rank", "conversation", "role", "text")
-        .mapInArrow(pack, columns)
-    )
+    def packed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.repartition("shard")
+            .sortWithinPartitions("rank", "shard", "place", "role", "text")
+            .select("shard", "rank", "conversation", "role", "text")
+            .mapInArrow(pack, columns)
+        )
+
+    trees = packed(ranked.withColumn("shard", F.expr(f"(rank - 1) div {SHARD_CONVERSATIONS}")))
+    return trees if parts is None else trees.union(_continued(written_out(packed(parts))))
 
 
 def read_trees(
     trees: DataFrame, ranks: dict[bytes, int], template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Each part of a conversation as a model sees it: the tokens that its last node attends to.
+    """Each part of a conversation, from the tokens in its row that its last node attends to.
 
     Returns `conv_id`, `part`, `parts`, the `formatted` text, its `turns` as `role` and `text`, and
     `loss_text`: all text under the loss mask, unescaped. Raises if the position ids do not count
-    up from 0.
+    up from 0 over all that it attends to, earlier parts included.
     """
     limit_batches(trees.sparkSession)
     id_type = trees.schema["leaves"].dataType.elementType["conv_id"].dataType
@@ -119,26 +124,47 @@ def read_trees(
     return trees.mapInArrow(lambda batches: in_batches(read(batches), schema), columns)
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add the `part` of each turn, and the number of `parts`, to its `conversation`.
+def _split_by_length(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of ordinary conversations and of long ones, if any, with `part` and `parts`.
 
-    Only the turns of long conversations need numbers, which a sort over many tasks gives them.
+    A sort over many tasks numbers the turns of the long ones. Each of their parts is a `shard`, and
+    they get a negative `rank`, which no other conversation has.
     """
 
     def placed(rows: DataFrame, part: str, parts: str) -> DataFrame:
         key = f"(conversation.conv_id, {part} AS part, {parts} AS parts)"
-        return rows.withColumn("conversation", F.expr(key)).select(*turns.columns)
+        return rows.withColumn("conversation", F.expr(key))
 
     lengths = aggregate(turns, ["conversation"], length="count(*)")
     long = written_out(lengths.where(f"length > {max_turns:d}"))
     if long.isEmpty():
-        return placed(turns, "0L", "1L")
+        return placed(turns, "0L", "1L"), None
     whole, cut = (lookup_counted(turns, long, ["conversation"], how) for how in ("anti", "semi"))
     numbered = number_rows(cut, ["conversation", "place", "role", "text"], "number")
     extents = aggregate(numbered, ["conversation"], first="min(number)", length="count(*)")
     cut = lookup_counted(numbered, written_out(extents), ["conversation"])
-    return placed(whole, "0L", "1L").union(
-        placed(cut, f"(number - first) div {max_turns:d}", f"ceil(length / {max_turns:d})")
+    cut = placed(cut, f"(number - first) div {max_turns:d}", f"ceil(length / {max_turns:d})")
+    parts = cut.selectExpr("*", "-first AS rank", "first + conversation.part AS shard")
+    return placed(whole, "0L", "1L"), parts
+
+
+def _continued(parts: DataFrame) -> DataFrame:
+    """Move each part, packed as if it stood alone, behind the earlier ones of its tree."""
+    parts = parts.drop("offset").selectExpr("*", "leaves[0].part AS part")
+    so_far = "sum(tokens) OVER (PARTITION BY tree_id ORDER BY part)"
+    offsets = parts.selectExpr("tree_id", "part", "size(token_ids) AS tokens").selectExpr(
+        "tree_id", "part", f"{so_far} - tokens AS offset"
+    )
+    return lookup_counted(parts, written_out(offsets), ["tree_id", "part"]).selectExpr(
+        "tree_id",
+        "offset",
+        "token_ids",
+        "transform(position_ids, position -> position + offset) AS position_ids",
+        "loss_weights",
+        """transform(nodes, node -> struct(node.start + offset AS start, node.stop + offset AS stop,
+            filter(array((0L AS start, node.start + offset AS stop)), before -> before.stop > 0)
+            AS ancestors)) AS nodes""",
+        "leaves",
     )
 
 
@@ -183,8 +209,9 @@ class _Tree:
         start, stop, seen = np.array([*map(itemgetter("start", "stop", "seen"), self._nodes)]).T
         return {
             "tree_id": self._id,
+            "offset": 0,
             "token_ids": np.array(self._tokens, np.int32),
-            "position_ids": ranges(seen, stop - start).astype(np.int32),
+            "position_ids": ranges(seen, stop - start),
             "loss_weights": weights,
             "nodes": self._nodes,
             "leaves": self._leaves,
@@ -221,12 +248,13 @@ def _conversations(
     tokens, positions, weights = (
         tree[name].values.to_numpy() for name in ("token_ids", "position_ids", "loss_weights")
     )
-    nodes = tree["nodes"].values
+    nodes, offset = tree["nodes"].values, tree["offset"].as_py()
     for leaf in tree["leaves"].as_py():
         last = nodes[leaf["node"]].as_py()
-        spans = (*last["ancestors"], last)
-        seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in spans])
-        if not np.array_equal(positions[seen], np.arange(len(seen))):
+        spans = [(span["start"], span["stop"]) for span in (*last["ancestors"], last)]
+        seen = np.concatenate([np.arange(max(a - offset, 0), b - offset) for a, b in spans])
+        attended = sum(stop - start for start, stop in spans)
+        if not np.array_equal(positions[seen], np.arange(offset, attended)):
             raise ValueError(f"Conversation {leaf['conv_id']} has a gap in its position ids.")
         own = tokens[seen].tolist()
         formatted = codec.decode(own)
