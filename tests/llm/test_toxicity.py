@@ -1,14 +1,19 @@
 """The ordinal model against known parameters, and its judgements against held-out labels."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
-from tests.compare import rows_of
+from tests.compare import by_key, rows_of
 from tests.llm.made_up import DOCUMENTS, words
+from wardlink.llm import toxicity
 from wardlink.llm.ordinal import Sparse, fit_ordinal
-from wardlink.llm.queries import read_table, severity_model
+from wardlink.llm.queries import document_severity, read_table, severity_model
 from wardlink.llm.toxicity import SeverityModel, Training, drop_toxic, fit_severity, with_severity
 from wardlink.session import small_table
 
@@ -67,3 +72,64 @@ def test_one_usable_grade_or_none_gives_a_constant_model(spark, labels, grade):
     docs = small_table(spark, [(1, "a"), (2, "b"), (3, None)], DOCUMENTS)
     judged = with_severity(docs, fit_severity(docs, small_table(spark, labels, LABELS)))
     assert rows_of(judged, "severity", "toxic") == [(grade, grade > 0)] * 3
+
+
+def plain_features(text):
+    tokens = re.findall(r"[^ \t-\r]+", text or "")
+    spelled = regex.findall(r"[\p{L}\p{N}\p{M}]+", " ".join(tokens).lower())
+    terms = Counter(f"{word[:n]}*" for word in spelled for n in (4, 6) if len(word) >= n)
+    terms.update(spelled)
+    return {term: math.sqrt(count) / len(tokens) ** 0.25 for term, count in terms.items()}
+
+
+def test_the_query_gives_the_expected_grade_under_a_plain_reading_of_its_model(spark, sample):
+    docs, labels = (read_table(spark, sample, table) for table in ("documents", "labels"))
+    model = severity_model(docs, labels)
+
+    def expected_grade(text):
+        score = sum(model.weights.get(term, 0) * x for term, x in plain_features(text).items())
+        at_most = [0, *(1 / (1 + math.exp(score - cut)) for cut in model.thresholds), 1]
+        return np.diff(at_most) @ model.grades
+
+    expected = {n: expected_grade(text) for n, text in by_key(docs, "doc_id", "text").items()}
+    found = by_key(document_severity(spark, sample), "doc_id", "severity")
+    assert found == pytest.approx(expected, abs=1e-9) and max(found.values()) > 1
+
+
+def test_no_small_step_improves_the_plain_penalised_likelihood():
+    draw = np.random.default_rng(3)
+    matrix = draw.poisson(0.5, (500, 3)).astype(float)
+    levels = np.searchsorted([0, 2], matrix @ [2, -1, 1] + draw.logistic(size=len(matrix)))
+
+    def likelihood(point):
+        cuts = np.r_[-np.inf, point[3:], np.inf]
+        at_most = 1 / (1 + np.exp((matrix @ point[:3])[:, None] - cuts))
+        return np.log(np.diff(at_most)[range(len(levels)), levels]).sum() - 2 * point[:3].sum()
+
+    best = np.concatenate(fit_ordinal(Sparse(*matrix.nonzero(), matrix[matrix != 0]), 3, levels, 2))
+    nearby = [point for point in best + 0.03 * np.r_[np.eye(5), -np.eye(5)] if min(point[:3]) >= 0]
+    assert best[1] == 0 and likelihood(best) > max(map(likelihood, nearby))
+
+
+@pytest.mark.parametrize("max_entries", [2_000_000, 500_000])
+def test_a_memory_bound_costs_examples_and_never_terms(spark, monkeypatch, max_entries):
+    # The insults are made up for the test.
+    insults = [f"x{number}" for number in range(21_000)]
+    rows = [(n, " ".join([f"d{n}", *insults * (n < 30)]), int(n < 30)) for n in range(150)]
+    docs, offered = small_table(spark, rows, f"{DOCUMENTS}, grade int"), []
+
+    def record(features, width, levels, penalty):
+        offered.extend((len(features.values), width, len(levels)))
+        return np.ones(width), np.ones(1)
+
+    monkeypatch.setattr(toxicity, "fit_ordinal", record)
+    model = fit_severity(docs, docs, Training(max_entries=max_entries))
+    entries, _, examples = offered
+    assert set(model.weights) == set(plain_features(" ".join(insults)))
+    assert entries <= max_entries and (examples == len(rows)) == (max_entries == 2_000_000)
+
+
+def test_a_text_exactly_at_a_threshold_gets_the_lower_grade(spark):
+    model = SeverityModel((0, 1), (3.0,), {"ugh": 3.0})
+    judged = with_severity(small_table(spark, [(1, "ugh")], DOCUMENTS), model)
+    assert rows_of(judged, "severity", "grade", "toxic") == [(0.5, 0, False)]

@@ -21,8 +21,9 @@ from wardlink.llm.batches import as_lists, flattened, limit_batches, ranges, sta
 from wardlink.llm.ordinal import Sparse, fit_ordinal
 from wardlink.llm.words import non_empty, split_words
 from wardlink.operators.groups import aggregate
-from wardlink.sources.scratch import working_tables
+from wardlink.sources.scratch import Stage, working_tables
 
+_DRAWS = 1 << 40
 _STEM_LETTERS = (4, 6)
 _NOT_IN_WORDS = r"[^\pL\pN\pM]+"
 
@@ -31,9 +32,10 @@ _NOT_IN_WORDS = r"[^\pL\pN\pM]+"
 class Training:
     """The bounds and settings of a fit, which runs in memory once Spark has made the features.
 
-    At most `max_examples` labelled ids are drawn, by hash. Of their terms, the `max_terms` that go
-    most clearly with high grades are offered, or fewer if those fill `max_entries` matrix entries.
-    `penalty` is what a unit of weight must earn in log-likelihood.
+    Both bounds are on the sample of labelled rows, which is drawn by hash: it has at most
+    `max_examples` ids, and fewer if their features would fill over `max_entries` matrix entries.
+    Every term that goes clearly with high grades in that sample is offered. `penalty` is what a
+    unit of weight must earn in log-likelihood.
 
     Labels that only say toxic or not have a single threshold. With `split_top_grade` above 1, the
     examples of the top grade are ranked by how dense their toxic terms are, and cut into that many
@@ -41,7 +43,6 @@ class Training:
     """
 
     max_examples: int = 40_000
-    max_terms: int = 20_000
     max_entries: int = 2_000_000
     penalty: float = 0.03
     split_top_grade: int = 1
@@ -83,7 +84,8 @@ def fit_severity(
 
     Labels with a null id or grade, or without a text, are left out. An id or a text that is
     repeated counts once, with its highest grade. If one grade is all there is, the model gives it
-    to every text, and without labels that grade is 0. Other columns are ignored.
+    to every text, and without labels or documents that grade is 0. When the top grade is split, an
+    example exactly at a cut gets the lower grade. Other columns are ignored.
     """
     limit_batches(docs.sparkSession)
     labels = labels.select(labels[id_column], labels[grade_column].cast("long")).toDF("id", "grade")
@@ -94,7 +96,7 @@ def fit_severity(
     with working_tables(docs.sparkSession) as stage:
         examples = texts.join(F.broadcast(drawn), "id")
         examples = stage(aggregate(examples, ["text"], grade="max(grade)"))
-        terms = _telling_terms(examples, training)
+        examples, terms = _affordable_sample(examples, training.max_entries, stage)
         features, grades = _design(examples, terms)
 
     def fit(grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +124,8 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
 
     `severity` is the expected grade and `grade` the median one. `p_toxic` is the chance of a grade
     above 0, and `toxic` says that it is over a half. Every row is scored on its own, from its whole
-    text. A null or blank text has no terms and so the lowest severity.
+    text. A null or blank text has no terms and so the lowest severity. A text exactly at a
+    threshold gets the lower grade, and no rows give no rows.
     """
     limit_batches(docs.sparkSession)
     return docs.withColumns(_judgements(model, docs[text_column]))
@@ -146,8 +149,22 @@ def _judgements(model: SeverityModel, text: Column) -> dict[str, Column]:
     return {"severity": severity, "grade": grade, "p_toxic": p_toxic, "toxic": p_toxic > 0.5}
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> pa.Array:
-    """The terms whose texts have the highest grades, in standard errors above the mean."""
+def _affordable_sample(
+    examples: DataFrame, max_entries: int, stage: Stage
+) -> tuple[DataFrame, pa.Array]:
+    """As many of the examples as fit in `max_entries` with all their telling terms, and those."""
+    sample, share = examples, 1.0
+    while True:
+        terms = stage(_telling_terms(sample))
+        (entries,) = terms.selectExpr("coalesce(sum(texts), 0)").first()
+        if entries <= max(max_entries, 0):
+            return sample, terms.select("term").toArrow()["term"].combine_chunks().sort()
+        share *= min(max_entries / entries, 0.95)
+        sample = examples.where(f"pmod(xxhash64(text), {_DRAWS}) < {int(share * _DRAWS)}")
+
+
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Each `term` whose `texts` have grades over three standard errors above the mean."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,22 +175,10 @@ def _telling_terms(examples: DataFrame, training: Training) -> pa.Array:
                 yield pa.record_batch({"term": terms, "texts": texts, "grades": grades})
 
     mean, spread = examples.selectExpr("avg(grade)", "stddev_pop(grade)").first()
-    if not spread:
-        return pa.array([], pa.string())
-    ranked = (
-        aggregate(
-            examples.mapInArrow(tally, "term string, texts bigint, grades double"),
-            ["term"],
-            texts="sum(texts)",
-            excess=f"round((sum(grades) - {mean}D * sum(texts)) / sqrt(sum(texts)) / {spread}D, 6)",
-        )
-        .where("texts > 1 AND excess > 3")
-        .orderBy(F.desc("excess"), "term")
-        .limit(training.max_terms)
-        .toArrow()
-    )
-    affordable = np.cumsum(ranked["texts"].to_numpy()) <= training.max_entries
-    return ranked["term"].combine_chunks().filter(affordable)
+    tallies = examples.mapInArrow(tally, "term string, texts bigint, grades double")
+    totals = aggregate(tallies, ["term"], texts="sum(texts)", grades="sum(grades)")
+    excess = f"round((grades - {mean}D * texts) / sqrt(texts) / {spread}D, 6)"
+    return totals.where(f"texts > 1 AND {excess} > 3" if spread else "false").drop("grades")
 
 
 def _design(examples: DataFrame, terms: pa.Array) -> tuple[Sparse, np.ndarray]:
