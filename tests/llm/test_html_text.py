@@ -1,13 +1,17 @@
 """Main text from pages in several layouts. The pages are made up for the tests."""
 
 import html
+import math
 import re
 import time
 
+import numpy as np
 import pytest
 
 from tests.compare import by_key, rows_of
-from wardlink.llm.html_text import main_text, with_main_text
+from wardlink.llm import html_text
+from wardlink.llm.html_lines import read_lines
+from wardlink.llm.html_text import main_text, smoothed_ratios, upper_cluster, with_main_text
 from wardlink.llm.queries import page_texts, read_table
 from wardlink.session import small_table
 
@@ -49,8 +53,19 @@ LAYOUTS = {
         <div class=post><header>{TITLE}</header>{PARAGRAPHS}</div>""",
     "advert inside a paragraph": f"""<article>{TITLE}
         {PARAGRAPHS.replace("</p>", "<span class=advert>Buy now</span></p>")}</article>""",
+    "post with a modifier": f"""{LINKS}<div class="post share-enabled"><h2>Flood</h2>
+        {PARAGRAPHS}<div class=share>Share this</div></div>""",
+    "post with a doubtful name": f"{LINKS}<div class=social-post><h3>Flood</h3>{PARAGRAPHS}</div>",
+    "form around a second-rank title": f"""<header><h1>Site</h1></header><form>{LINKS}
+        <div><h2>Flood</h2>{PARAGRAPHS}</div></form>""",
+    "related links inside": f"""<article>{TITLE}{PARAGRAPHS}
+        <section id=related><h2>Related</h2>{LINKS}</section></article>""",
 }
 
+# Nothing but the ratios tells these paragraphs apart.
+TEASER = "<p>Our autumn sale has begun, and every reader gets a month for free.</p>"
+UNMARKED = f"{LINKS}{TEASER}{LINKS}{TITLE}{PARAGRAPHS}{LINKS}{TEASER}{LINKS}<p>Made in 2020</p>"
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_kept_whole_and_nothing_else(layout):
@@ -110,3 +125,51 @@ def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample
     pages = by_key(read_table(spark, sample, "pages"), "page_id", "html")
     expected = {page_id: article(page) for page_id, page in pages.items()}
     assert by_key(page_texts(spark, sample), "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<section id=discussion><h2>Discussion</h2><p>Rain.</section>", "Discussion|Rain."),
+        ("<section id=related-work><h2>Related work</h2><p>None.</section>", "Related work|None."),
+        ("<section id=cookie-recipes><h2>Cookies</h2><p>Bake.</section>", "Cookies|Bake."),
+        (f"<section id=discussion><p>{FIRST}</section>", FIRST.strip()),
+        ("<h2 id=social-impact>Social impact</h2>", "Social impact"),
+        ("<table><tr><th>Day<th>Level<tr><td>1<td>4 m</table>", "Day|Level|1|4 m"),
+        ("<ul><li><a href=/map>A map</a></ul>", "A map"),
+    ],
+)
+def test_every_part_of_an_article_is_kept(wrapper, part, blocks):
+    opening = f"{LINKS}<{wrapper}>{TITLE}{PARAGRAPHS}<p>{FIRST}</p>{part}"
+    expected = [*BLOCKS, FIRST.strip(), *blocks.split("|")]
+    between = main_text(f"{opening}<p>{SECOND}</p></{wrapper}>{LINKS}")
+    assert between.split("\n") == [*expected, SECOND.strip()]
+    assert "href" in part or main_text(f"{opening}</{wrapper}>{LINKS}").split("\n") == expected
+
+
+def test_unmarked_furniture_goes_only_by_smoothing_and_clustering(monkeypatch):
+    assert main_text(UNMARKED).split("\n") == BLOCKS
+    for name, disabled in {"SMOOTHING": 0.01, "upper_cluster": lambda ratios: -1}.items():
+        with monkeypatch.context() as patch:
+            patch.setattr(html_text, name, disabled)
+            assert "autumn sale" in main_text(UNMARKED)
+
+
+@pytest.mark.parametrize("page", [UNMARKED, *LAYOUTS.values()], ids=["unmarked", *LAYOUTS])
+def test_ratios_and_their_split_equal_the_plain_definitions(page):
+    lines, _ = read_lines(page)
+    raw = [math.log(1 + line.plain / max(line.tags, 1)) for line in lines]
+    bell = {gap: math.exp(-(gap**2) / 2) for gap in range(-3, 4)}
+    smoothed = [
+        sum(bell.get(place - n, 0) * ratio for n, ratio in enumerate(raw)) / sum(bell.values())
+        for place in range(len(raw))
+    ]
+    ratios = smoothed_ratios(lines, np.array([line.plain for line in lines]))
+    assert ratios == pytest.approx(smoothed)
+
+    def scatter(cut):
+        values = np.append(ratios, 0)
+        return sum(len(side) * side.var() for side in (values[values < cut], values[values >= cut]))
+
+    assert upper_cluster(ratios) == min(ratios[ratios > 0], key=scatter)

@@ -24,14 +24,19 @@ _ADVERT_WORDS = frozenset(
 )
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb crumb pagination pager toolbar topbar "
-    "header masthead footer copyright sidebar aside widget related recommended "
+    "header masthead footer copyright sidebar aside widget "
     "notice alert banner cookie consent gdpr popup modal newsletter subscribe signup login "
-    "share sharing social comment reply replies discussion disqus".split()
+    "comment reply replies disqus".split()
 )
 
+# Words that name furniture as often as they name a part of an article.
+_DOUBTFUL_WORDS = frozenset("related recommended share sharing social discussion".split())
+
 # Class names that describe a layout or a topic, and those of an article's own heading.
 _HARMLESS_NAME = re.compile(
-    r"(has|with|no|tag|category)[-_]|(article|entry|post|story|content)[-_]*header$", re.IGNORECASE
+    r"(has|with|no|tag|category)[-_]|(article|entry|post|story|content)[-_]*header$"
+    r"|.*[-_](enabled|disabled)$",
+    re.IGNORECASE,
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -62,7 +67,8 @@ class Block:
     """A block element, which holds the lines from `first` up to `stop`.
 
     `kind` is its tag, class and id. It is `furniture` if its tag or role says so, and `suspect` if
-    only its name or its place does. Unless it is a region itself, `region` is the one it lies in.
+    only its name or its place does. It is `doubtful` if that name may also be a topic. Unless it is
+    a region itself, `region` is the one it lies in.
     """
 
     tag: str
@@ -70,6 +76,7 @@ class Block:
     parent: Block | None = None
     furniture: bool = False
     suspect: bool = False
+    doubtful: bool = False
     first: int = 0
     stop: int = 0
     is_leaf: bool = True
@@ -96,6 +103,13 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     return reader.lines, reader.blocks
 
 
+def _name_words(*names: str) -> set[str]:
+    """The words of class names and ids, in lower case. Those of furniture lose a plural s."""
+    telling = (name for name in names if name and not _HARMLESS_NAME.match(name))
+    words = {word.lower() for name in telling for word in _NAME_WORDS.findall(name)}
+    return {word if word in _FURNITURE_WORDS else word.removesuffix("s") for word in words}
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -152,13 +166,12 @@ class _LineReader(HTMLParser):
 
     def _new_block(self, tag: str, named: dict[str, str], parent: Block) -> Block:
         classes, name, role = named.get("class", ""), named.get("id", ""), named.get("role", "")
-        words = {
-            form
-            for part in (*classes.split(), name)
-            if part and not _HARMLESS_NAME.match(part)
-            for word in _NAME_WORDS.findall(part)
-            for form in (word.lower(), word.lower().removesuffix("s"))
-        }
+        # The id of a heading or a section is an anchor, and most often made from its title.
+        is_anchor = tag in HEADINGS or tag == "section"
+        words = _name_words(*classes.split(), "" if is_anchor else name)
+        topic = _name_words(name) if tag == "section" else set()
+        if topic <= _FURNITURE_WORDS:
+            words |= topic
         furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
         in_article = bool(self._open_tags["article"])
         heads_post = tag == "header" and _ARTICLE_NAMES.intersection(" ".join(parent.kind).split())
@@ -173,6 +186,7 @@ class _LineReader(HTMLParser):
             parent,
             furniture,
             suspect and tag not in ("html", "body"),
+            bool((words | topic) & _DOUBTFUL_WORDS or topic & _FURNITURE_WORDS),
             len(self.lines),
         )
         block.region = None if tag in REGIONS else parent.region or parent

@@ -1,25 +1,35 @@
 """The main text of web pages, by the ratio of text to tags.
 
-Each line of a page gets its characters per tag, where the text of links and of page furniture
+Each line of a page gets its characters per tag, where the text of links and of marked furniture
 counts as markup. The ratios are smoothed along the page and split into a high and a low cluster.
-The high lines mark the content region, which is returned with the short lines that belong to it.
+The high lines choose the content region, which is returned with the short lines that belong to it.
+Smoothing is what tells a lone sentence between two menus from a short line inside the article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.html_lines import HEADINGS, PROSE, REGIONS, Block, Line, read_lines
+from wardlink.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 
 # The standard deviation of the Gaussian smoothing, in lines.
 SMOOTHING = 1.0
 
+# Text under a doubtful name counts this much in the choice of the region, and not at all if there
+# is less of it than so many characters and no heading.
+_DOUBT = 0.1
+_CAPTION_CHARS = 100
+
+# Short lines of these kinds continue an article beyond its dense lines.
+_RUNNING_TEXT = PROSE | {"td", "th"}
+
 # A title may stand this many lines above the region, with a date or an author in between.
 _TITLE_REACH = 3
 
@@ -38,7 +48,7 @@ def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add `text`, each page's article as `main_text` gives it, in place of a column of that name.
 
     Every row is read on its own and whole, however long or malformed. A null or empty page, or one
-    without an article, has the empty text.
+    without an article, has the empty text. Repeated rows stay, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -51,54 +61,130 @@ def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page, a line per block, with references decoded and white space folded."""
     lines, blocks = read_lines(html)
-    counted = _counted_text(lines, blocks)
+    own = np.array([_own_text(line) for line in lines], int)
+    weights = _weights(lines, blocks, own)
+    counted = own * weights
     if not counted.any():
         return ""
-    ratios = _smoothed(np.log1p(counted / [max(line.tags, 1) for line in lines]))
-    dense = (counted > 0) & (ratios >= min(_threshold(ratios), ratios[counted > 0].max()))
+    ratios = smoothed_ratios(lines, counted)
+    threshold = min(upper_cluster(ratios), ratios[counted > 0].max())
+    dense = (counted > 0) & (ratios >= threshold)
     region = _content_region(lines, blocks, counted, dense)
 
-    inside = region.first + np.flatnonzero(dense[region.first : region.stop])
-    kinds = {lines[number].block.kind for number in inside}
-
-    def belongs(number: int) -> bool:
-        block = lines[number].block
-        return inside[0] <= number <= inside[-1] or block.tag in PROSE or block.kind in kinds
-
-    chosen = [lines[n] for n in range(region.first, region.stop) if counted[n] and belongs(n)]
+    allowed = weights > 0
+    if any(block.doubtful for block in blocks):
+        holds_up = smoothed_ratios(lines, own * allowed) >= threshold
+        allowed[_thin_doubtful_lines(lines, blocks, region, own, holds_up)] = False
+    first, last = _extent(lines, region, dense, own, allowed)
+    for is_link, run in groupby(range(first, last + 1), lambda number: not own[number]):
+        # Links between paragraphs belong to them, unless so many follow that the ratio collapses.
+        if is_link and region.tag != "article" and 2 * ratios[run := list(run)].min() < threshold:
+            allowed[run] = False
+
+    chosen = [lines[number] for number in range(first, last + 1) if allowed[number]]
     if all(line.block.tag != "h1" for line in chosen):
-        above = range(max(region.first - _TITLE_REACH, 0), region.first)
+        above = range(max(region.first - _TITLE_REACH, 0), first)
         chosen[:0] = [lines[n] for n in above if counted[n] and lines[n].block.tag == "h1"][-1:]
     return "\n".join(line.text for line in chosen)
 
 
-def _counted_text(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """The characters of each line that count as text; 0 for a line that cannot be content."""
-    counted = np.array([_own_text(line) for line in lines], int)
-    text, titles = _running(counted), _running([line.block.tag == "h1" for line in lines])
+def smoothed_ratios(lines: list[Line], characters: np.ndarray) -> np.ndarray:
+    """Each line's characters per tag on a logarithmic scale, under a Gaussian along the page."""
+    ratios = np.log1p(characters / [max(line.tags, 1) for line in lines])
+    reach = round(3 * SMOOTHING)
+    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
+    return np.convolve(ratios, kernel / kernel.sum())[reach : reach + len(ratios)]
+
+
+def upper_cluster(values: np.ndarray) -> float:
+    """The least value of the upper cluster in the best 2-means split. A zero anchors the lower."""
+    ordered = np.sort(np.append(values, 0))
+    sums, below = np.cumsum(ordered), np.arange(1, len(ordered))
+    gain = sums[:-1] ** 2 / below + (sums[-1] - sums[:-1]) ** 2 / below[::-1]
+    return ordered[gain.argmax() + 1]
+
+
+def _weights(lines: list[Line], blocks: list[Block], own: np.ndarray) -> np.ndarray:
+    """How much each line's text counts, by the marks around it; 0 if it cannot be content."""
+    text, headings = _running(own), _running([line.block.tag in HEADINGS for line in lines])
+    titles = _running(_titles(lines, blocks))
     mains = [block for block in blocks if block.tag == "main" and _within(text, block)][:1]
-    muted: set[Block | None] = set()
-    for block in blocks:
-        # A wrapper of the whole layout may be named after the sidebar that it makes room for.
-        wraps_page = block.suspect and (
+
+    def wraps_page(block: Block) -> bool:
+        """A wrapper of the whole layout may be a form, or be named after what it makes room for."""
+        most = 2 * _within(text, block) > text[-1]
+        return (
             any(block.first <= main.first and main.stop <= block.stop for main in mains)
-            or _within(titles, block) > 0
-            and (block.tag == "article" or 2 * _within(text, block) > text[-1])
+            or (_within(titles, block) > 0 and (block.tag == "article" or most))
+            or (block.tag == "form" and most and _within(text, block) >= _STORY_CHARS)
         )
-        if block.parent in muted or block.furniture or block.suspect and not wraps_page:
-            muted.add(block)
-    counted[[line.block in muted for line in lines]] = 0
-    counted[_under_comments_heading(lines, counted)] = 0
+
+    of_block: dict[Block | None, float] = {None: 1.0}
+    for block in blocks:
+        weight = 0.0 if block.furniture else 1.0
+        if weight and (block.suspect or block.doubtful) and not wraps_page(block):
+            has_body = _within(headings, block) > 0 or _within(text, block) >= _CAPTION_CHARS
+            weight = _DOUBT if has_body and not block.suspect else 0.0
+        of_block[block] = min(weight, of_block[block.parent])
+    weights = np.array([of_block[line.block] for line in lines])
+    weights[_under_comments_heading(lines, own * weights)] = 0
 
     # What lies outside the part that a page declares as its content is furniture too.
+    text, titles = _running(own * weights), _running([line.block.tag == "h1" for line in lines])
     titled = [block for block in blocks if block.tag == "article" and _within(titles, block)]
-    text = _running(counted)
     for declared in (titled, mains):
         if any(_within(text, block) for block in declared):
             content = max(declared, key=lambda block: _within(text, block))
-            counted[: content.first] = counted[content.stop :] = 0
+            weights[: content.first] = weights[content.stop :] = 0
             break
-    return counted
+    return weights
+
+
+def _titles(lines: list[Line], blocks: list[Block]) -> list[bool]:
+    """Which lines may be the page's title: every h1, and the first h2 if only furniture has one."""
+    furniture: set[Block | None] = set()
+    for block in blocks:
+        if block.furniture or block.parent in furniture:
+            furniture.add(block)
+    free = ((line.block.tag, n) for n, line in enumerate(lines) if line.block not in furniture)
+    _, best = min((heading for heading in free if heading[0] in ("h1", "h2")), default=("", -1))
+    return [line.block.tag == "h1" or number == best for number, line in enumerate(lines)]
+
+
+def _thin_doubtful_lines(
+    lines: list[Line], blocks: list[Block], region: Block, own: np.ndarray, holds_up: np.ndarray
+) -> list[int]:
+    """The lines of the region's doubtful parts that have no dense line and are not a section."""
+    dense, text = _running(holds_up & (own > 0)), _running(own)
+    shown, found = _running([len(line.text) for line in lines]), [-1]
+    for block in blocks:
+        holds_region = block.first <= region.first and region.stop <= block.stop
+        if block.doubtful and not holds_region and found[-1] < block.first < block.stop:
+            titled = block.kind[2] and lines[block.first].block.tag in HEADINGS
+            is_section = titled and 2 * _within(text, block) > _within(shown, block)
+            if not is_section and not _within(dense, block):
+                found += range(block.first, block.stop)
+    return found[1:]
+
+
+def _extent(
+    lines: list[Line], region: Block, dense: np.ndarray, own: np.ndarray, allowed: np.ndarray
+) -> tuple[int, int]:
+    """The article's first and last line: from the dense ones outwards, up to a menu."""
+    inside = region.first + np.flatnonzero(dense[region.first : region.stop])
+    kinds, declared = {lines[number].block.kind for number in inside}, region.tag == "article"
+
+    def end(start: int, stop: int, step: int) -> int:
+        reached = start
+        for number in range(start, stop, step):
+            block = lines[number].block
+            if allowed[number] and not own[number] and not declared:
+                break
+            continues = declared or block.tag in _RUNNING_TEXT or block.kind in kinds
+            reached = number if allowed[number] and own[number] and continues else reached
+        return reached
+
+    return end(inside[0], region.first - 1, -1), end(inside[-1], region.stop, 1)
 
 
 def _under_comments_heading(lines: list[Line], counted: np.ndarray) -> list[int]:
@@ -121,20 +207,6 @@ def _own_text(line: Line) -> int:
     return line.plain if 4 * line.plain >= len(line.text) else 0
 
 
-def _smoothed(values: np.ndarray) -> np.ndarray:
-    reach = round(3 * SMOOTHING)
-    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[reach : reach + len(values)]
-
-
-def _threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best 2-means split. A zero anchors the lower."""
-    ordered = np.sort(np.append(values, 0))
-    sums, below = np.cumsum(ordered), np.arange(1, len(ordered))
-    gain = sums[:-1] ** 2 / below + (sums[-1] - sums[:-1]) ** 2 / below[::-1]
-    return ordered[gain.argmax() + 1]
-
-
 def _content_region(
     lines: list[Line], blocks: list[Block], counted: np.ndarray, dense: np.ndarray
 ) -> Block:
