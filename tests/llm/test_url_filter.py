@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.compare import by_key, rows_of
-from wardlink.llm.queries import SITE_RULES
+from wardlink.llm.queries import SITE_RULES, UNWANTED_URLS
 from wardlink.llm.url_filter import ALLOW, BLOCK, glob_rules, site_rules, with_verdicts
 from wardlink.session import small_table
 
@@ -14,6 +14,7 @@ def matches(glob, host, path):
         return re.escape(part).replace(r"\*", ".*").replace(r"\?", ".")
 
     host_glob, slash, path_glob = glob.partition("/")
+    host, path = host.removesuffix("."), path or "/"
     return re.fullmatch(pattern(host_glob), host) and re.fullmatch(pattern(slash + path_glob), path)
 
 
@@ -23,8 +24,8 @@ def test_the_first_of_many_globs_wins_as_with_regular_expressions(spark):
     def some(symbols, least, most):
         return "".join(draw.choices(symbols, k=draw.randint(least, most)))
 
-    globs = [some("aabé.*?", 3, 5) + some("/", 0, 1) + some("abbé/*?", 2, 4) for _ in range(400)]
-    urls = {(some("abé.", 0, 7), draw.choice(["", "/" + some("abé/", 0, 6)])) for _ in range(1500)}
+    globs = [some("aabé.*?", 3, 5) + some("/", 0, 1) + some("abbé/*?", 2, 4) for _ in range(800)]
+    urls = {(some("abé.", 0, 7), draw.choice(["", "/" + some("abé/", 0, 6)])) for _ in range(3000)}
     expected = {
         f"http://{host}{path}": next((glob for glob in globs if matches(glob, host, path)), None)
         for host, path in urls
@@ -60,3 +61,19 @@ def test_ties_long_urls_repeated_rows_and_clashing_columns(spark):
     assert verdicts == list(enumerate([BLOCK] * 4 + [ALLOW]))
     assert rows_of(with_verdicts(pages, [], BLOCK), "rule", "verdict") == [(None, BLOCK)] * 5
     assert with_verdicts(pages.limit(0), rules).collect() == []
+
+
+def test_other_spellings_of_a_url_do_not_get_past_a_glob(spark):
+    expected = {
+        "http://casino.org": "*casino*/*",
+        "http://a.xxx:80/": "*.xxx/*",
+        "http://a.xxx./": "*.xxx/*",
+        "http://me@ADS.a.org.:8080?x": "ads.*/*",
+        "http://a.org/a+b%2F%zz%/f.%65x%65": "*/*.exe",
+        "http://a.org/wp-admin%2F": None,
+        "http://a.org/f.%2565xe": None,
+        "http://casino@a.org/": None,
+        "http://a.net:80/es/": None,
+    }
+    pages = small_table(spark, [(url,) for url in expected], "url string")
+    assert by_key(with_verdicts(pages, SITE_RULES + UNWANTED_URLS), "url", "rule") == expected

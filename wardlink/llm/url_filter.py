@@ -3,6 +3,9 @@
 A glob is matched against the whole canonical URL: the lower-cased host followed by the path. `*`
 stands for any characters and `?` for one, and a backslash makes the next character literal. Before
 a glob's first `/` the wildcards stay inside the host.
+
+The canonical host has no user, port or final dot. The canonical path is `/` if it is empty, and has
+letters, digits and `-._~` in place of their escapes. So those spellings do not get past a rule.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +33,18 @@ MAX_STATES = 2_000_000
 _STATE_WORDS = 1 << 18
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_NOT_THE_HOST = r"(?s)^.*@|\.?(:\d*)?\z"
+_OTHER_PERCENT = r"(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict for the URLs that match any of the globs."""
+    """A verdict for the URLs that match any of the globs, in canonical form or `as_written`."""
 
     name: str
     verdict: str
     globs: tuple[str, ...]
+    as_written: bool = False
 
 
 def glob_rules(verdict: str, globs: Iterable[str]) -> list[UrlRule]:
@@ -48,13 +55,15 @@ def glob_rules(verdict: str, globs: Iterable[str]) -> list[UrlRule]:
 def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[UrlRule]:
     """Rules from (verdict, host, path): for the host and its subdomains, and paths that start so.
 
-    The longest host and path come first and so win. Between equally long ones a block wins.
+    The longest host and path come first and so win. Between equally long ones a block wins. These
+    rules read the host and the path as written, apart from the host's case.
     """
     rules = []
     for verdict, host, path in sites:
         site = re.sub(r"[\\*?]", r"\\\g<0>", host.lower() + path)
         globs = [f"{site}*"] if path else [site, f"{site}/*"]
-        rules.append(UrlRule(host + path, verdict, (*globs, *(f"*.{glob}" for glob in globs))))
+        globs += [f"*.{glob}" for glob in globs]
+        rules.append(UrlRule(host + path, verdict, tuple(globs), as_written=True))
     return sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
 
 
@@ -66,32 +75,48 @@ def with_verdicts(
     The host runs from the first `://` to `/`, `?`, `#` or the end, and the path from there to `?`,
     `#` or the end. Both are empty for a null URL or one without `://`. The first of the `rules`
     that matches gives its name and verdict; without one, `rule` is null and the verdict `default`.
-    Every row is judged on its own, and a URL of any length whole.
+    Every row is judged on its own, and a URL of any length whole. No rows give no rows.
     """
-    globs = [(glob, rule) for rule in rules for glob in rule.globs]
-    outcomes = [(rule.name, rule.verdict) for _, rule in globs] + [(None, default)]
+    outcomes = [(rule.name, rule.verdict) for rule in rules] + [(None, default)]
     outcomes = pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-    shared = pages.sparkSession.sparkContext.broadcast((_masks([g for g, _ in globs]), outcomes))
+    automata = [_automaton(rules, as_written) for as_written in (True, False)]
+    shared = pages.sparkSession.sparkContext.broadcast((automata, outcomes))
 
     @F.arrow_udf("rule string, verdict string")
-    def judge(urls: pa.Array) -> pa.Array:
-        masks, outcomes = shared.value
-        at_once = max(_STATE_WORDS // masks[0].shape[1], 1)
-        winners = np.empty(len(urls), int)
-        for first in range(0, len(urls), at_once):
-            winners[first : first + at_once] = _first_match(urls[first : first + at_once], *masks)
-        return outcomes.take(winners)
+    def judge(written: pa.Array, canonical: pa.Array) -> pa.Array:
+        automata, outcomes = shared.value
+        winners = np.empty((len(automata), len(written)), int)
+        for own, urls, (masks, rule_numbers) in zip(winners, (written, canonical), automata):
+            at_once = max(_STATE_WORDS // masks[0].shape[1], 1)
+            for first in range(0, len(urls), at_once):
+                some = slice(first, first + at_once)
+                own[some] = rule_numbers[_first_match(urls[some], *masks)]
+        return outcomes.take(winners.min(axis=0))
 
     def part(group: int) -> Column:
         return F.regexp_extract(F.coalesce(pages[url_column], F.lit("")), _HOST_AND_PATH, group)
 
     host, path = ascii_lower(part(1)), part(2)
-    outcome = judge(F.concat(host, path).cast("binary"))
+    outcome = judge(F.concat(host, path).cast("binary"), _canonical(host, path).cast("binary"))
     return pages.withColumns(
         {"host": host, "path": path, "rule": outcome["rule"], "verdict": outcome["verdict"]}
     )
 
 
+def _canonical(host: Column, path: Column) -> Column:
+    # Decoding would also take other escapes and a plus, so those are escaped once more first.
+    guarded = F.replace(F.regexp_replace(path, _OTHER_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    path = F.when(path == "", "/").otherwise(F.coalesce(F.try_url_decode(guarded), path))
+    return F.concat(F.regexp_replace(host, _NOT_THE_HOST, ""), path)
+
+
+def _automaton(rules: Sequence[UrlRule], as_written: bool) -> tuple[tuple, np.ndarray]:
+    """The masks of the rules that read one form of a URL, and the rule that each glob is from."""
+    own = {n: rule.globs for n, rule in enumerate(rules) if rule.as_written == as_written}
+    numbers = [number for number, globs in own.items() for _ in globs]
+    return _masks(list(chain(*own.values()))), np.array([*numbers, len(rules)])
+
+
 def _masks(globs: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The Shift-And automaton of all globs, with one bit per state, laid end to end over words.
 
