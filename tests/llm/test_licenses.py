@@ -1,10 +1,19 @@
 """Licence notices and inheritance, on repositories that are made up for the tests."""
 
+import random
+import re
 import textwrap
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
+
+import numpy as np
+import pytest
 
 from tests.compare import by_key, rows_of
+from wardlink.llm import licenses
 from wardlink.llm.license_texts import RESERVED, TEMPLATES
 from wardlink.llm.licenses import UNRECOGNISED, scan_licenses
+from wardlink.operators import joins
 from wardlink.session import small_table
 
 FILES = "doc_id bigint, path string, text string"
@@ -70,3 +79,83 @@ def test_a_file_that_names_an_unknown_licence_does_not_inherit(spark):
         (2, UNRECOGNISED, "own"),
         (3, "MIT", "inherited"),
     ]
+
+
+def scanned_texts(spark, texts, column="license"):
+    files = small_table(spark, [(n, f"{n}/LICENSE", text) for n, text in enumerate(texts)], FILES)
+    return [found for _, found in rows_of(scan_licenses(files), "doc_id", column)]
+
+
+def test_each_id_of_a_tag_is_matched_on_its_own(spark):
+    expected = {
+        "MIT-0": UNRECOGNISED,
+        "GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "MIT AND GPL-3.0": "MIT AND GPL-3.0",
+        "(mit or  Apache-2.0) AND BUSL-1.1-->": f"(MIT OR Apache-2.0) AND {UNRECOGNISED}",
+        "GPL-2.0+ WITH Linux-syscall-note": "GPL-2.0+ WITH Linux-syscall-note",
+        "ISC OR MIT\nSPDX-License-Identifier: CC0-1.0.": "(ISC OR MIT) AND CC0-1.0",
+    }
+    tags = [f"// SPDX-License-Identifier: {tag}\n{APACHE}" for tag in expected]
+    assert scanned_texts(spark, tags) == list(expected.values())
+
+
+def test_a_version_without_a_template_is_not_taken_for_its_neighbour(spark):
+    notices = [
+        APACHE.replace("2.0", "1.1"),
+        "Licensed under the Mozilla Public License, Version 1.1.",
+        "This work is licensed under the Creative Commons Attribution 3.0 International License",
+        TEMPLATES["GPL-3.0"][-1].replace("version 3", "version 1"),
+        TEMPLATES["GPL-2.0"][-1].replace("GNU", "GNU Library"),
+        "Released under the GNU General Public License.",
+    ]
+    assert set(scanned_texts(spark, notices)) == {UNRECOGNISED}
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses/MPL-1.1").exists(), reason="no full texts")
+def test_full_licence_texts_get_their_own_id_or_none(spark):
+    expected = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    expected |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    expected |= dict.fromkeys(["LGPL-2", "GPL-1", "MPL-1.1", "GFDL-1.3", "Artistic"], UNRECOGNISED)
+    texts = [Path("/usr/share/common-licenses", name).read_text() for name in expected]
+    assert dict(zip(expected, scanned_texts(spark, texts))) == expected
+
+
+def test_cosines_equal_those_of_dense_vectors(spark):
+    def terms(text):
+        words = re.findall(r"[a-z]+|[\d.]*\d", re.sub(r"\.0\b", "", text.lower()))
+        return words + list(pairwise(words))
+
+    notices = [
+        "This tool is released under the MIT License",
+        "Files here are licensed under the Apache License, Version 2.0",
+        "Photos licensed under CC BY-SA 4.0",
+    ]
+    wordings = [text for texts in TEMPLATES.values() for text in texts]
+    vocabulary = list({term for text in notices + wordings for term in terms(text)})
+    counts = np.array([list(map(terms(text).count, vocabulary)) for text in notices + wordings])
+    used = [{term for text in texts for term in terms(text)} for texts in TEMPLATES.values()]
+    licences = np.array([max(sum(term in own for own in used), 1) for term in vocabulary])
+    dense = (counts > 0) * (1 + np.log(counts.clip(1))) * np.log(1 + len(TEMPLATES) / licences)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    best = (dense[: len(notices)] @ dense[len(notices) :].T).max(axis=1)
+    assert scanned_texts(spark, notices, "cosine") == pytest.approx(best, abs=1e-6)
+
+
+def test_inheritance_equals_a_plain_walk_and_needs_no_broadcast(spark, monkeypatch, plan_of):
+    draw, plans, write = random.Random(1), [], licenses.written_out
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(licenses, "written_out", lambda t: plans.append(plan_of(t)) or write(t))
+
+    def some_directory():
+        return PurePosixPath(*draw.choices("abc", k=draw.randint(1, 5)))
+
+    declared = {some_directory() for _ in range(25)} - {PurePosixPath("a")}
+    paths = [some_directory() / f"{n}.py" for n in range(400)]
+    rows = [(n, str(path), CODE) for n, path in enumerate(paths)]
+    rows += [(None, f"{directory}/LICENSE", MIT) for directory in declared]
+    scanned = scan_licenses(small_table(spark, rows, FILES)).dropna(subset="doc_id")
+    assert by_key(scanned, "doc_id", "license_path") == {
+        n: next((f"{above}/LICENSE" for above in path.parents if above in declared), None)
+        for n, path in enumerate(paths)
+    }
+    assert "Join" in "".join(plans) and "Broadcast" not in "".join([*plans, plan_of(scanned)])

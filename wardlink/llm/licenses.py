@@ -1,7 +1,8 @@
 """The licence of each file: from its own notice, or else from the nearest licence file above it.
 
 Notices are found by the cosine of sparse TF-IDF vectors of words and word pairs. A file is not
-compared as a whole, which would drown its header, but by each passage that has a legal word.
+compared as a whole, which would drown its header, but by each passage that has a legal word. A
+match must then agree with the family and the version that the text states.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.batches import limit_batches
+from wardlink.llm.license_names import (
+    UNRECOGNISED,
+    agrees,
+    lineage,
+    stated_licenses,
+    tagged_license,
+)
 from wardlink.llm.license_texts import RESERVED, TEMPLATES
 from wardlink.operators.groups import aggregate
-from wardlink.operators.joins import lookup
+from wardlink.operators.joins import lookup_counted
 from wardlink.sources.scratch import written_out
 
-# A licence file or an SPDX tag that matches no template. It hides the licence files farther up.
-UNRECOGNISED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
-_SPDX_TAG = "SPDX-License-Identifier:"
 _LEGAL_WORD = (
     "licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|"
     "creative commons|cc[ -]by|cc0"
@@ -52,7 +57,8 @@ def scan_licenses(
     `origin` is 'own' if the file has a notice or is a licence file, and 'inherited' if the licence
     file at `license_path` speaks for it. That is the best match of the nearest directory that has
     any, with ties going to the first path. Otherwise `origin` is 'none' and the rest null. Paths
-    are separated by `/` and should start with their repository.
+    are separated by `/` and should start with their repository. An SPDX tag is taken at its word,
+    as a whole expression. A licence or a version without a template is `UNRECOGNISED`.
 
     Texts of any length are searched whole. A null or blank text has no notice, and a null path
     neither inherits nor passes on. Repeated rows are each returned. Other columns are ignored,
@@ -81,7 +87,7 @@ def scan_licenses(
     scanned = scanned.selectExpr(
         "*", f"if(is_license_file OR notice.license IS NOT NULL, {own}, NULL) AS own"
     )
-    return lookup(scanned, _inheritance(scanned), ["directory"]).selectExpr(
+    return lookup_counted(scanned, written_out(_inheritance(scanned)), ["directory"]).selectExpr(
         f"id AS `{id_column}`",
         "path",
         "nvl(own, inherited).license AS license",
@@ -101,19 +107,28 @@ def _inheritance(scanned: DataFrame) -> DataFrame:
     )
     ancestors = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
     directories = scanned.select("directory").where("directory IS NOT NULL").distinct()
-    lineage = written_out(directories).selectExpr("*", f"explode({ancestors}) AS ancestor")
+    upwards = written_out(directories).selectExpr("*", f"explode({ancestors}) AS ancestor")
     return aggregate(
-        lookup(lineage, declared, ["ancestor"], "inner"),
+        lookup_counted(upwards, written_out(declared), ["ancestor"], "inner"),
         ["directory"],
         inherited="max_by(declared, size(ancestor))",
     )
 
 
+class _Match(NamedTuple):
+    """A template that a passage resembles. Greater is better."""
+
+    grants: bool
+    evidence: float
+    cosine: float
+    name: str
+
+
 class _Matcher:
     """An inverted index of the templates' unit TF-IDF vectors."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_cosine: float) -> None:
-        self._min_cosine = min_cosine
+        self._min_cosine, self._ids = min_cosine, {name.lower(): name for name in templates}
         # Rarity is counted in licences, so a name weighs the same however many wordings have it.
         vocabularies = [set().union(*map(_terms, texts)) for texts in templates.values()]
         licenses = Counter(term for vocabulary in vocabularies for term in vocabulary)
@@ -131,6 +146,8 @@ class _Matcher:
 
     def best(self, text: str) -> tuple[str, float | None] | None:
         """The licence and cosine of the matching passage that has the most template text in it."""
+        if tagged := tagged_license(text, self._ids):
+            return tagged, None if UNRECOGNISED in tagged else 1.0
         matches = []
         for passage in set(_passages(text)):
             vector, products = self._vector(passage), np.zeros(len(self._names))
@@ -138,15 +155,21 @@ class _Matcher:
                 if term in self._postings:
                     numbers, weights = self._postings[term]
                     products[numbers] += weight * weights
-            if products.any():
-                number = products.argmax()
-                name, cosine = self._names[number], products[number] / math.hypot(*vector.values())
-                if cosine >= self._min_cosine:
-                    evidence = cosine * self._norms[number]
-                    matches.append((name != RESERVED, evidence, name, round(float(cosine), 6)))
-        if matches:
-            return max(matches)[2:]
-        return (UNRECOGNISED, None) if _SPDX_TAG in text else None
+            cosines = products / (math.hypot(*vector.values()) or 1)
+            closest = cosines.argmax()
+            # Its relatives stand in for the closest template if the text states one of them.
+            for number in np.flatnonzero(cosines >= self._min_cosine):
+                name, evidence = self._names[number], cosines[closest] * self._norms[closest]
+                if lineage(name) == lineage(self._names[closest]):
+                    cosine = round(float(cosines[number]), 6)
+                    matches.append(_Match(name != RESERVED, evidence, cosine, name))
+        if not matches:
+            return None
+        stated, kin = stated_licenses(text), lineage(max(matches).name)
+        for match in sorted(matches, reverse=True):
+            if lineage(match.name) == kin and agrees(match.name, stated):
+                return match.name, match.cosine
+        return UNRECOGNISED, None
 
     def _vector(self, text: str) -> dict[str, float]:
         return {
