@@ -69,3 +69,24 @@ def test_each_source_of_the_sample_comes_near_its_target(spark, sample):
     assert np.allclose(sources.taken, sources.target, rtol=0.02)
     level = sources.target / np.resize([5, 2, 1], len(sources))
     assert np.allclose(level[sources.target < 2 * sources["size"]], level.max())
+
+
+def test_the_query_takes_null_texts_null_sources_and_no_rows(spark, tmp_path):
+    rows = [(1, None, "a"), (2, "one two", "a"), (3, "one two three four", None), (4, " ", None)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    docs.selectExpr("*", "1 size", "2 copies").write.parquet(f"{tmp_path}/odd/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/no/documents.parquet")
+    mix = source_mixture(spark, f"{tmp_path}/odd")
+    assert rows_of(mix, "doc_id", "size", "source_size", "target", "taken") == [
+        (1, 0, 2, 4.0, 0),
+        (2, 2, 2, 4.0, 4),
+        (3, 4, 4, 5.0, 4),
+        (4, 0, 4, 5.0, 0),
+    ]
+    assert source_mixture(spark, f"{tmp_path}/no").collect() == []
+
+
+def test_rate_and_copies_replace_columns_of_those_names(spark):
+    docs = small_table(spark, [(1, "a", "x", 10)], SIZED).selectExpr("*", "'r' rate", "'c' copies")
+    planned = plan_mixture(docs, {"source": {"a": 20}}).with_copies(docs)
+    assert planned.columns == docs.columns and rows_of(planned, "copies") == [(2,)]

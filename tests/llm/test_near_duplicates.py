@@ -106,3 +106,7 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     table = small_table(spark, [*edges, (None, 5), (5000, 5000)], "a bigint, b bigint")
     expected = smallest_linked({node for link in links for node in link}, links)
     assert by_key(components.connected_components(table), "node", "component") == expected
+
+
+def test_no_documents_give_no_rows(spark):
+    assert near_duplicates.near_duplicates(small_table(spark, [], DOCUMENTS)).collect() == []

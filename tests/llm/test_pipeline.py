@@ -57,6 +57,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     kept, taken = (Counter(rows_of(table.where("text > ''"), "source")) for table in (docs, mixed))
     assert taken["s0",] == 2 * kept["s0",] and taken[None,] == 2
     assert taken["s1",] == pytest.approx(1.5 * kept["s1",] - 0.5 * kept["s0",], abs=1)
+    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(mixed)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):

@@ -85,14 +85,19 @@ def drop_near_duplicates(
     """One row of each group of near copies, with all its columns, and every row without an id.
 
     That row has the group's smallest id. If different rows share it, a hash of their values picks
-    one, so a rerun or a retried task keeps the same.
+    one, so a rerun or a retried task keeps the same. All other rows stay where they are read, as
+    long as the ids to leave out are few enough to broadcast.
     """
     groups = near_duplicates(docs, hashing, id_column=id_column, text_column=text_column)
-    rows = docs.select(docs[id_column].alias("id"), F.struct("*").alias("row"))
-    pick = "min_by(row, xxhash64(string(row)))"
-    named = aggregate(rows.where("id IS NOT NULL"), ["id"], row=pick)
-    kept = named.join(groups.where("NOT kept").select(id_column).toDF("id"), "id", "anti")
-    return rows.where("id IS NULL").unionByName(kept).select("row.*")
+    ids = aggregate(groups, [f"`{id_column}` AS id"], kept="bool_and(kept)", copies="count(*)")
+    unsettled = written_out(ids.where("id IS NOT NULL AND (NOT kept OR copies > 1)"))
+    rows = docs.select(docs[id_column].cast("long").alias("id"), F.struct("*").alias("row"))
+    kept = lookup_counted(rows, unsettled.select("id"), ["id"], "anti")
+    repeated = unsettled.where("kept").select("id")
+    if not repeated.isEmpty():
+        rivals = lookup_counted(rows, repeated, ["id"], "semi")
+        kept = kept.union(aggregate(rivals, ["id"], row="min_by(row, xxhash64(string(row)))"))
+    return kept.select("row.*")
 
 
 def _described(texts: DataFrame, hashing: TensoredMinHash, *columns: str) -> DataFrame:
