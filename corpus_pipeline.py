@@ -26,22 +26,36 @@ from wardlink.sources.scratch import working_tables, written_out
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn severity from the labelled documents, and keep all that are probably harmless."""
+    """Learn severity from the labelled documents, and keep all that are probably harmless.
+
+    A null or blank text stays, and so does one whose chance of being toxic is exactly a half.
+    Repeated rows share their fate. Without labels of two kinds nothing can be told apart.
+    """
     return drop_toxic(docs, severity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Texts at exactly the threshold are copies. Null and blank texts and rows without an id stay.
+    Of rows that share an id one stays, chosen by a hash of its values.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no window of a benchmark item."""
+    """Keep the documents that hold no window of a benchmark item.
+
+    A null or blank text stays, and a null or blank item matches nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents to meet the sources' targets; `copy` numbers the repeats."""
+    """Leave out and repeat documents to meet the sources' targets; `copy` numbers the repeats.
+
+    Among equal documents a hash of the id decides, so reruns agree. A null source is a source.
+    """
     mixture, _ = plan_sources(document_sizes(docs))
     return mixture.mixed(docs)
 
