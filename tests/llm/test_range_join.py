@@ -1,12 +1,18 @@
 """The range join against the cosines of all pairs."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of, run_sql
 from tests.llm.made_up import smallest_linked
 from wardlink.llm import range_join
-from wardlink.llm.range_join import near_duplicate_vectors
+from wardlink.llm.queries import embedding_duplicates
+from wardlink.llm.range_join import choose_pivots, near_duplicate_vectors
+from wardlink.plain_sql import plain_sql
 from wardlink.session import small_table
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -19,6 +25,7 @@ def test_links_across_cells_blocks_and_strips_are_counted_once(
     spark, monkeypatch, dimensions, min_cosine, block_rows
 ):
     monkeypatch.setattr(range_join, "ROWS_PER_PIVOT", 20)
+    monkeypatch.setattr(range_join, "choose_pivots", lambda sample, *_: (sample[::16], 0))
     monkeypatch.setattr(range_join, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(range_join, "STRIP_COSINES", 300)
     draw = np.random.default_rng(dimensions)
@@ -54,3 +61,39 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(small_table(spark, [], VECTORS)).collect() == []
+
+
+def units(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("count", [50_000, 500_000])
+@pytest.mark.parametrize(("dimensions", "block_rows"), [(64, 8192), (768, 2605)])
+def test_pivots_never_shuffle_more_than_plain_blocks(dimensions, block_rows, count):
+    draw, plain = np.random.default_rng(1), math.ceil(count / block_rows)
+    scattered = units(draw.normal(size=(count // 256, dimensions)))
+    assert choose_pivots(scattered, count, 0.2, block_rows)[1] <= plain
+    flat = units(draw.normal(size=(len(scattered), 8)) @ scattered[:8])
+    pivots, copies = choose_pivots(flat, count, 0.2, block_rows)
+    assert len(pivots) > 10 and copies < 5
+
+
+def test_the_query_links_planted_pairs_on_one_side_of_the_threshold_only(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    vectors = units(draw.normal(size=(2400, 16)))
+    noise = draw.normal(size=vectors.shape)
+    sideways = units(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
+    cosines = np.resize([0.98 + 1e-9, 0.98 - 1e-9], (len(vectors), 1))
+    vectors = np.r_[vectors, 3 * (cosines * vectors + np.sqrt(1 - cosines**2) * sideways)]
+    table = {"vec_id": range(4800), "embedding": vectors.tolist(), "label": [1] * 4800}
+    pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
+    expected = run_sql(tmp_path, plain_sql("embedding_duplicates"))
+    assert sum(expected["n_links"].to_pylist()) == 2400
+    assert_same_table(embedding_duplicates(spark, str(tmp_path)), expected)
+
+
+def test_a_cosine_exactly_at_the_threshold_links_also_in_very_long_vectors(spark):
+    zeros = [0.0] * 100_000
+    rows = [(1, [1.0, 0.0, 0.0, 0.0, *zeros], 1), (2, [1.0, 1.0, 1.0, 1.0, *zeros], 1)]
+    linked = near_duplicate_vectors(small_table(spark, rows, VECTORS), 0.5)
+    assert rows_of(linked) == [(1, 1, 1, True), (2, 1, 1, False)]

@@ -23,11 +23,16 @@ from wardlink.operators.groups import aggregate, union_all
 from wardlink.operators.joins import lookup
 from wardlink.sources.scratch import working_tables, written_out
 
-# One vector in this many becomes a pivot, as long as all pivots hold at most so many numbers.
+# Up to one vector in this many becomes a pivot, as long as all hold at most so many numbers.
 # Smaller cells have more borders, and shuffling a visitor costs as much as a thousand cosines.
 ROWS_PER_PIVOT = 1024
 PIVOT_NUMBERS = 2_000_000
 
+# Up to this many other vectors of a space try out each number of pivots. The number that shuffles
+# the fewest copies of a vector wins, but up to so many copies are worth it to save cosines.
+PROBES = 256
+CHEAP_COPIES = 3
+
 # Crowded cells are cut into blocks of about this many vectors, or of fewer if they would hold more
 # than so many numbers. A task gets two blocks, and computes a strip of their cosines at a time.
 BLOCK_ROWS = 8192
@@ -86,10 +91,11 @@ def near_duplicate_vectors(
             )
         )
         count, longest = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-        pivots = _pivots(points, count, min(count // ROWS_PER_PIVOT, PIVOT_NUMBERS // longest))
-        placed = stage(_placed(points, pivots, math.sqrt(2 - 2 * min_cosine)))
+        radius = math.sqrt(2 - 2 * min_cosine)
+        block_rows = min(BLOCK_ROWS, math.ceil(BLOCK_NUMBERS / longest))
+        pivots = _pivots(points, count, PIVOT_NUMBERS // longest, radius, block_rows)
         found = stage(
-            _tiles(placed, min(BLOCK_ROWS, math.ceil(BLOCK_NUMBERS / longest)))
+            _tiles(stage(_placed(points, pivots, radius)), block_rows)
             .groupBy("space", "cell", "tile")
             .applyInArrow(
                 lambda tile: _join_tile(tile, min_cosine),
@@ -111,12 +117,39 @@ def near_duplicate_vectors(
     )
 
 
-def _pivots(points: DataFrame, count: int, wanted: int) -> dict[int, np.ndarray]:
-    """Pivots drawn by hash, so each `space` of comparable vectors gets its share, or none."""
+def choose_pivots(
+    sample: np.ndarray, count: float, radius: float, block_rows: int
+) -> tuple[np.ndarray, float]:
+    """Pivots for `count` unit vectors like the sample, and the copies of each that they shuffle.
+
+    Pivots prune well in few dimensions and among clusters. Among scattered vectors of many
+    dimensions every cell borders on every other, and a single cell, cut into blocks, is cheapest.
+    """
+    most = max(min(int(count / ROWS_PER_PIVOT), len(sample) // 2), 1)
+    probes, trials = sample[most:][:PROBES], []
+    for cells in {most >> halvings for halvings in range(most.bit_length())}:
+        visits = _cells(probes, sample[:cells], radius)[1].sum() / max(len(probes), 1)
+        residents = count / cells
+        own, visiting = (max(math.ceil(residents * n / block_rows), 1) for n in (1, visits))
+        copies = own + visiting - 1 + visits * own
+        trials.append((max(copies, CHEAP_COPIES), residents * (0.5 + visits), cells, copies))
+    *_, cells, copies = min(trials)
+    return sample[:cells], copies
+
+
+def _pivots(
+    points: DataFrame, count: int, most: int, radius: float, block_rows: int
+) -> dict[int, np.ndarray]:
+    """The pivots of each `space` of comparable vectors that gains by some, from a draw by hash."""
+    wanted = min(2 * most, 16 * (count // ROWS_PER_PIVOT))
     # Thinning first keeps the number of rows that meet for the limit near the limit.
     thinned = points.where(f"pmod(point.low, {max(count, 1)}) < {2 * wanted}")
     drawn = thinned.orderBy("point").limit(wanted).select("space", "vector").toArrow()
-    return {space: _unit(drawn["vector"].take(rows)) for space, rows in _by_space(drawn)}
+    chosen = {}
+    for space, rows in _by_space(drawn):
+        sample, share = _unit(drawn["vector"].take(rows)), len(rows) / len(drawn)
+        chosen[space], _ = choose_pivots(sample, count * share, radius, block_rows)
+    return {space: pivots for space, pivots in chosen.items() if len(pivots) > 1}
 
 
 def _placed(points: DataFrame, drawn: dict[int, np.ndarray], radius: float) -> DataFrame:
