@@ -107,3 +107,23 @@ def test_incomplete_commands_are_refused(wardlink, capsys, command, complaint):
     with pytest.raises(SystemExit):
         wardlink(*command.split())
     assert complaint in capsys.readouterr().err
+
+
+def test_records_are_exported_imported_and_compared(spark, wardlink, registers, tmp_path, capsys):
+    source = registers(par=[admission(1), admission(1)], sir_basdata=[stay(5)])
+    records, fixed, stored = (tmp_path / name for name in ("records", "fixed", "stored"))
+    wardlink("export", records, "--source", source)
+    wardlink("import", records, "--target", stored, "--output", fixed, "--format", "fixed-width")
+    wardlink("ingest", fixed, "--fixed-width", "--target", stored)
+    TableStore(spark, str(stored)).read("admissions").write.parquet(str(tmp_path / "new"))
+    wardlink("compare", f"{source}/par.parquet", tmp_path / "new")
+    printed = capsys.readouterr().out
+    assert "0 documents quarantined" in printed and "1 added, 0 removed, 2 common" in printed
+
+
+def test_a_job_reads_the_stays_from_their_store(spark, wardlink, registers, empty, tmp_path):
+    stored, output = tmp_path / "stays", tmp_path / "out"
+    source = registers(sir_basdata=[stay(5)], sir_begransningar=[{"vtfid_lopnr": 5}])
+    wardlink("run", "icu_stay_store", "--source", source, "--target", stored)
+    wardlink("run", "stay_basics", "--source", empty, "--stays", stored, "--output", output)
+    assert rows_of(spark.read.parquet(str(output)), "vtfid_lopnr", "dnr") == [(5, 1)]

@@ -10,12 +10,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.jobs import JOBS, create_views, run_job, takes
+from wardlink.plans.storage import exchange
+from wardlink.plans.storage.comparing import compare_deliveries
 from wardlink.plans.storage.loading import ingest_admission_files, load_admission_delivery
 from wardlink.plans.storage.refresh import refresh_cohort, stored_cohort
 from wardlink.plans.storage.release import deidentified_cohort_release
+from wardlink.plans.storage.stay_store import with_stored_stays
 from wardlink.plans.storage.views import with_published_numbering
 from wardlink.session import build_session, small_table
 from wardlink.sources.delimited import write_delimited
+from wardlink.sources.fixed_width import write_fixed_width
+from wardlink.sources.schemas import REGISTER_TABLES
 from wardlink.sources.store import TableStore
 from wardlink.streaming.catalogue import STREAMS, start_stream
 from wardlink.study import NEURO_STUDY, Study
@@ -46,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
     elif chosen.format == "csv":
         write_delimited(result, chosen.output)
+    elif chosen.format == "fixed-width":
+        write_fixed_width(result, chosen.output)
     else:
         result.write.parquet(chosen.output)
 
@@ -54,7 +61,10 @@ def _run(spark: SparkSession, chosen: Namespace) -> DataFrame:
     options = {name: getattr(chosen, name) for name in _JOB_OPTIONS if getattr(chosen, name)}
     if chosen.patients:
         options["patients"] = spark.read.parquet(chosen.patients)
-    return run_job(spark, chosen.job, chosen.source, chosen.study, **options)
+    source = chosen.source
+    if chosen.stays:
+        source = with_stored_stays(spark, source, chosen.stays)
+    return run_job(spark, chosen.job, source, chosen.study, **options)
 
 
 def _sql(spark: SparkSession, chosen: Namespace) -> DataFrame:
@@ -66,7 +76,8 @@ def _sql(spark: SparkSession, chosen: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, chosen: Namespace) -> DataFrame:
-    stored = ingest_admission_files(spark, chosen.files, chosen.target)
+    fixed = chosen.fixed_width
+    stored = ingest_admission_files(spark, chosen.files, chosen.target, fixed_width=fixed)
     return stored.groupBy("admission_year").count().orderBy("admission_year")
 
 
@@ -75,6 +86,23 @@ def _append(spark: SparkSession, chosen: Namespace) -> DataFrame:
     return small_table(spark, [(column,) for column in added], "added_column string")
 
 
+def _compare(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    found = compare_deliveries(spark, chosen.old, chosen.new, chosen.table)
+    print(f"{found.n_added} added, {found.n_removed} removed, {found.n_common} common")
+    return found.rows
+
+
+def _export(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    exchange.export_patient_records(spark, chosen.source, chosen.files)
+    return spark.read.text(chosen.files).selectExpr("count(*) AS documents")
+
+
+def _import(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    rows = exchange.import_patient_records(spark, chosen.files, chosen.target)
+    print(f"{exchange.quarantined_documents(spark, chosen.target).count()} documents quarantined")
+    return rows
+
+
 def _release(spark: SparkSession, chosen: Namespace) -> DataFrame:
     secret = Path(chosen.secret_file).read_bytes()
     rows = deidentified_cohort_release(spark, chosen.source, secret, chosen.study, chosen.target)
@@ -110,7 +138,7 @@ def _parser() -> ArgumentParser:
         own.set_defaults(action=action)
         own.add_argument("--study", type=_study_file, default=NEURO_STUDY, help="JSON protocol")
         own.add_argument("--output", help="new folder for the result; without it, show a preview")
-        own.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        own.add_argument("--format", choices=["parquet", "csv", "fixed-width"], default="parquet")
         own.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
         return own
 
@@ -121,7 +149,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--source", required=True, help=registers)
     run.add_argument("--target", help=f"{tables}, for a job that stores some")
     run.add_argument("--release", help="name under which study_tables_publish records its tables")
-    run.add_argument("--protocol", help="JSON protocol that own_protocol_cohort compares")
+    run.add_argument("--stays", help="target of icu_stay_store, to read the six tables from")
+    run.add_argument("--protocol", help="JSON protocol, for the two jobs that are named own_*")
     run.add_argument("--patients", help="Parquet table of the lopnr that patient_erasure erases")
 
     sql = command("sql", _sql, "query the results of batch jobs")
@@ -142,10 +171,24 @@ def _parser() -> ArgumentParser:
     release.add_argument("--secret-file", required=True, help="at least 16 random bytes")
     release.add_argument("--target", required=True, help=tables)
 
-    ingest = command("ingest", _ingest, "store delimited admission files as a typed table")
+    ingest = command("ingest", _ingest, "store admission text files as a typed table")
     ingest.add_argument("files", help="folder with the text files")
+    ingest.add_argument("--fixed-width", action="store_true", help="the files are not delimited")
     ingest.add_argument("--target", required=True, help=tables)
 
+    compare = command("compare", _compare, "list the rows in which two full deliveries differ")
+    compare.add_argument("old", help="folder with the Parquet files of the earlier delivery")
+    compare.add_argument("new", help="folder with those of the later one")
+    compare.add_argument("--table", choices=REGISTER_TABLES, default="par")
+
+    export = command("export", _export, "write the registers as nested JSON patient records")
+    export.add_argument("files", help="new folder for the documents")
+    export.add_argument("--source", required=True, help=registers)
+
+    take_in = command("import", _import, "store JSON patient records, and quarantine broken ones")
+    take_in.add_argument("files", help="folder with the documents")
+    take_in.add_argument("--target", required=True, help=tables)
+
     refresh = command("refresh", _refresh, "merge a delivery into the stored cohort")
     refresh.add_argument("name", help="name of the delivery; each is merged once")
     refresh.add_argument("--delivery", required=True, help="folder with the new rows")

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.plans.cohort import admissions, deaths, diagnoses, links, protocols, selection, stays
 from wardlink.plans.estimates import sampling, sketches
-from wardlink.plans.icu import descriptives, occupancy, outcomes, transfers
+from wardlink.plans.icu import descriptives, monitoring, occupancy, outcomes, transfers
 from wardlink.plans.models import arrival, calibration, dx_prediction, effects, multiple_imputation
-from wardlink.plans.pathways import comorbidity, hospital_care, timelines
+from wardlink.plans.pathways import comorbidity, histories, hospital_care, timelines
 from wardlink.plans.quality import linkage, registers, rules
-from wardlink.plans.reports import baseline, mortality, survival
-from wardlink.plans.storage import erasure, loading, publishing, views
+from wardlink.plans.reports import associations, baseline, mortality, person_time, survival
+from wardlink.plans.storage import erasure, loading, publishing, stay_store, views
 from wardlink.sources.registers import Source
 from wardlink.study import NEURO_STUDY, Study
 
@@ -38,6 +38,7 @@ _JOBS = (
     selection.all_site_cohort,
     selection.cohort_summary,
     protocols.own_protocol_cohort,
+    protocols.own_definitions_stays,
     descriptives.icu_stay_descriptives,
     descriptives.stay_basics,
     descriptives.discharge_time_flags,
@@ -49,6 +50,7 @@ _JOBS = (
     outcomes.stay_outcomes,
     outcomes.after_hours_discharge_outcomes,
     outcomes.unit_mortality_ratios,
+    monitoring.unit_mortality_cusum,
     outcomes.severity_score_discrimination,
     transfers.icu_transfer_chains,
     occupancy.icu_daily_occupancy,
@@ -77,12 +79,16 @@ _JOBS = (
     survival.survival_curves,
     survival.cause_specific_incidence,
     survival.survival_log_rank,
+    person_time.follow_up_person_time,
+    associations.diagnosis_mortality_scan,
     hospital_care.care_episodes,
     hospital_care.hospital_transfer_flows,
     hospital_care.hospital_readmissions,
     hospital_care.days_alive_out_of_hospital,
     comorbidity.comorbidity_lookback,
     comorbidity.frequent_diagnosis_sets,
+    histories.last_discharge_before_stay,
+    histories.frequent_care_pathways,
     timelines.patient_timelines,
     sketches.approx_patient_counts,
     sketches.approx_stay_length_quantiles,
@@ -103,6 +109,7 @@ _JOBS = (
     publishing.study_tables_publish,
     views.admission_trace,
     erasure.patient_erasure,
+    stay_store.icu_stay_store,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
