@@ -136,7 +136,8 @@ def test_a_running_stream_keeps_its_table_current_and_the_session_unchanged(spar
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == settings
 
 
-def test_alerts_stand_for_the_overdue_stays_and_no_event_is_repeated(spark, crowded, follow):
+def test_alerts_stand_for_the_overdue_stays_and_never_repeat(spark, crowded, follow, monkeypatch):
+    monkeypatch.setattr(alerts, "BLOCK_NUMBERS", 8)
     # Without the batches that only fire timers, each batch that runs again is one with rows.
     with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         target = follow(alerts.alert_overdue_assessments, ["sir_basdata", "sir_saps3"])

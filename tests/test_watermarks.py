@@ -132,4 +132,7 @@ def test_a_timer_raises_the_alert_and_the_assessment_withdraws_it(spark, deliver
         (6, None, WEEK + 1, "overdue"),
     ]
     state = spark.read.format("statestore").load(checkpoint_of(target))
-    assert rows_of(state, "key.vtfid_lopnr") == [(2,), (5,), (6,), (8,)]
+    kept = state.select("value.groupState.*")
+    assert rows_of(kept.selectExpr("sort_array(pending.vtfid_lopnr)", "assessed")) == [
+        ([2, 5, 6], [8])
+    ]

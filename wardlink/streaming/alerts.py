@@ -2,6 +2,8 @@
 
 The clock is the latest start of any stay that has arrived, so a replay gives the alerts of the
 original run. A stay has state from its first row until both it and its assessment have arrived.
+Stays with neighbouring numbers share one state and one timer, set to the first that is due. That
+bounds a state's size, and spares a call of Python for each stay.
 """
 
 from __future__ import annotations
@@ -24,9 +26,15 @@ WAITING, REPORTED, ALERT, WITHDRAWAL = "waiting", "reported", "alert", "withdraw
 # Timestamps end some 290,000 years from now. The clock stops there, and later timers never fire.
 _END_OF_TIME = 9 * 10**12
 
+# How many stay numbers make a block. A stream's state depends on it.
+BLOCK_NUMBERS = 1024
+
 _STAY = "vtfid_lopnr"
-_ONLY_ASSESSED = "assessed"
-_STATE = "avdnamn string, due_time bigint, event string"
+_FIELDS = [_STAY, "avdnamn", "due_time", "event"]
+_ENTRY = f"{_STAY} bigint, avdnamn string, due_time bigint, event string"
+
+# The last entry of each unassessed stay, and the assessments whose stays have not arrived.
+_STATE = f"pending array<struct<{_ENTRY}>>, assessed array<bigint>"
 
 
 def alert_overdue_assessments(
@@ -59,9 +67,9 @@ def alert_overdue_assessments(
             _without_nearby_copies(assessments).selectExpr(_STAY, "0L AS due_time"),
         ]
     )
-    entry, timers = f"{_STAY} bigint, {_STATE}", GroupStateTimeout.EventTimeTimeout
-    by_stay = reports.groupBy(_STAY)
-    log = by_stay.applyInPandasWithState(_follower(), entry, _STATE, "append", timers)
+    blocks = reports.selectExpr("*", f"{_STAY} div {BLOCK_NUMBERS} AS block").groupBy("block")
+    timers = GroupStateTimeout.EventTimeTimeout
+    log = blocks.applyInPandasWithState(_follower(), _ENTRY, _STATE, "append", timers)
     return append_into(log, target, every)
 
 
@@ -87,30 +95,35 @@ def _without_nearby_copies(assessments: DataFrame) -> DataFrame:
 
 
 def _follower() -> Callable[..., Iterator[pd.DataFrame]]:
-    """The function that follows one stay. It is a closure so that tasks carry it with them."""
+    """The function that follows a block of stays. As a closure, it travels with the tasks."""
 
-    def follow(key: tuple, reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        unit, due_time, last = state.getOption or (None, 0, None)
-        assessed = last == _ONLY_ASSESSED
+    def follow(_: tuple, reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        stored, assessed = state.getOption or ((), ())
+        pending, assessed = {stay: tuple(facts) for stay, *facts in stored}, set(assessed)
         for rows in () if state.hasTimedOut else reports:
-            for own_unit, own_due_time in zip(rows["avdnamn"].tolist(), rows["due_time"].tolist()):
-                assessed = assessed or not own_due_time
-                if own_due_time:
-                    unit, due_time = None if pd.isna(own_unit) else own_unit, own_due_time
-        if not due_time:
-            state.update((None, 0, _ONLY_ASSESSED))
-            return
-        timer = 1000 * min(due_time, _END_OF_TIME)
-        if assessed:
-            event = WITHDRAWAL if last == ALERT else REPORTED
-            state.remove()
+            for stay, unit, due_time in zip(*(rows[name].tolist() for name in _FIELDS[:3])):
+                if due_time:
+                    pending.setdefault(stay, (None if pd.isna(unit) else unit, due_time, None))
+                else:
+                    assessed.add(stay)
+
+        clock, log, still_open = state.getCurrentWatermarkMs() // 1000, [], []
+        for stay, (unit, due_time, last) in pending.items():
+            if stay in assessed:
+                event = WITHDRAWAL if last == ALERT else REPORTED
+                assessed.remove(stay)
+            else:
+                event = ALERT if due_time < clock else WAITING
+                still_open.append((stay, unit, due_time, event))
+            if event != last:
+                log.append((stay, unit, due_time, event))
+
+        if still_open or assessed:
+            state.update((still_open, sorted(assessed)))
         else:
-            event = ALERT if timer < state.getCurrentWatermarkMs() else WAITING
-            state.update((unit, due_time, event))
-        if event == WAITING:
-            state.setTimeoutTimestamp(timer)
-        if event != last:
-            entry = {_STAY: key[0], "avdnamn": unit, "due_time": due_time, "event": event}
-            yield pd.DataFrame([entry])
+            state.remove()
+        if timers := [due_time for *_, due_time, event in still_open if event == WAITING]:
+            state.setTimeoutTimestamp(1000 * min(*timers, _END_OF_TIME))
+        yield pd.DataFrame(log, columns=_FIELDS, dtype=object)
 
     return follow
