@@ -200,3 +200,17 @@ def test_few_rows_with_long_values_are_not_broadcast(spark, plan_of, monkeypatch
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
             plan = plan_of(lookup_counted(spark.range(1000), facts, ["id"]))
         assert ("Broadcast" in plan) == is_broadcast
+
+
+def test_a_sieve_keeps_every_listed_key_and_few_others(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1024)
+    sifted = joins.sieve(spark.range(12_000), "id")(spark.range(112_000).selectExpr("int(id) id"))
+    assert sifted.where("id < 12000").count() == 12_000 and sifted.count() < 22_000
+    assert "hashpartitioning" not in plan_of(sifted)
+
+
+def test_details_are_cut_also_for_too_many_stays_to_broadcast(spark, crowded, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    summary = JOBS["cohort_summary"](spark, crowded)
+    assert plan_of(summary).count("BroadcastHashJoin [_word") == 5
+    assert_same_table(summary, run_sql(crowded, plain_sql("cohort_summary")))

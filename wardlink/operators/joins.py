@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlink.operators.groups import aggregate
 from wardlink.operators.skew import salted
 from wardlink.session import fits_broadcast
+from wardlink.sources.scratch import written_out
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -19,6 +21,9 @@ _ROW_BYTES = 48
 # Up to this many keys are written into a filter, which lets a scan skip files and pages.
 MAX_LISTED_KEYS = 500
 
+# The 64-bit words of a Bloom filter. So many rows stay within the limit for a broadcast.
+SIEVE_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -72,6 +77,24 @@ def cut_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda table: lookup(table, keys, [key], "semi", counted_facts=count)
 
 
+def sieve(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops most rows of a table whose `key` is not among any number of `keys`.
+
+    It never drops another row, and shuffles nothing. The keys are folded into a Bloom filter of
+    fixed size, which lets more rows through the more keys there are: a tenth at twelve million.
+    """
+    own = f"CAST({key} AS {dict(keys.dtypes)[key]})"
+    word = f"pmod(xxhash64({own}), {SIEVE_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, hash({own}, {n}))" for n in range(3))
+    words = F.broadcast(written_out(aggregate(keys, [word], _bits=f"bit_or({bits})")))
+
+    def sifted(table: DataFrame) -> DataFrame:
+        looked_up = table.selectExpr("*", word).join(words, "_word")
+        return looked_up.where(f"(({bits}) & ~_bits) = 0").drop("_word", "_bits")
+
+    return sifted
+
+
 def join_within(
     rows: DataFrame,
     others: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.patients import SEX_FEMALE
 from wardlink.operators.groups import first_per_key
-from wardlink.operators.joins import fits_counted
+from wardlink.operators.joins import fits_counted, sieve
 from wardlink.plans.cohort.admissions import mortality_flags, with_center_name
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.links import best_admission_per_day, link
@@ -129,12 +129,14 @@ def cohort_summary(spark: SparkSession, source: Source, study: Study = NEURO_STU
 
 
 def _with_study_details(spark: SparkSession, source: Source, study: Study) -> Source:
-    """The source with the detail tables cut to the study units, if that takes no shuffle."""
-    stays = study_unit_stays(spark, source, study).select("vtfid_lopnr")
-    if study.units is None or not fits_counted(stays, stays.count()):
+    """The source with the detail tables cut where they are read, to about the study units."""
+    if study.units is None:
         return source
+    stays = study_unit_stays(spark, source, study).select("vtfid_lopnr")
+    sifted = None if fits_counted(stays, stays.count()) else sieve(stays, "vtfid_lopnr")
 
     def details(table: str) -> DataFrame:
-        return read_register(spark, source, table).join(F.broadcast(stays), "vtfid_lopnr", "semi")
+        rows = read_register(spark, source, table)
+        return sifted(rows) if sifted else rows.join(F.broadcast(stays), "vtfid_lopnr", "semi")
 
     return with_tables(spark, source, {t: partial(details, t) for t in STAY_DETAIL_TABLES})
