@@ -110,3 +110,10 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates.near_duplicates(small_table(spark, [], DOCUMENTS)).collect() == []
+
+
+def test_a_tight_group_of_short_texts_is_verified_in_many_small_blocks(spark):
+    nodes = spark.range(5000).selectExpr("id AS node", "3 AS size", "0L AS leader")
+    cells = near_duplicates._visits_to_leaders(nodes).groupBy("cell")
+    sizes = rows_of(cells.agg({"node": "min", "*": "count"}), "min(node)", "count(1)")
+    assert len(sizes) == 20 and all(leader == 0 and size < 330 for leader, size in sizes)

@@ -82,6 +82,8 @@ class TensoredMinHash:
         while len(waiting) > 1:
             row, waiting = waiting[0], waiting[1:]
             others = waiting[merged[label[waiting]] != merged[label[row]]]
+            if not len(others):
+                break
             at_best = np.minimum(shared[others], shared[row])
             others = others[self._similar(at_best, sizes[others] + sizes[row])]
             others = others[(halves[others] == halves[row]).sum(axis=1) >= 2]

@@ -27,6 +27,11 @@ from wardlink.sources.scratch import Stage, working_tables, written_out
 # A block holds about this many shingles, and a task compares at most two blocks at once.
 BLOCK_SHINGLES = 1_000_000
 
+# It also holds about so many texts at most. Followers only have to meet their leader, so their
+# blocks are small. The others meet block against block, which favours large ones.
+FOLLOWER_ROWS = 256
+BLOCK_ROWS = 8192
+
 _DESCRIPTIONS = {
     "node": "bigint",
     "size": "bigint",
@@ -153,16 +158,17 @@ def _by_node(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(stored) if is_small else stored, "node")
 
 
-def _in_blocks(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_blocks(nodes: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Add `block`, which cuts the nodes with equal `keys` into parts of bounded size."""
-    parts = aggregate(nodes, keys, parts=f"ceil(sum(size) / {BLOCK_SHINGLES})")
+    needed = f"ceil(greatest(sum(size) / {BLOCK_SHINGLES}, count(*) / {rows}))"
+    parts = aggregate(nodes, keys, parts=needed)
     block = f"xxhash64({', '.join(keys)}, pmod(xxhash64(node), parts)) AS block"
     return lookup(nodes, parts, keys).selectExpr(*nodes.columns, block)
 
 
 def _visits_to_leaders(nodes: DataFrame) -> DataFrame:
     """Each `node` with the `cell` of its block, and each leader with those of its followers."""
-    blocks = _in_blocks(nodes, ["leader"])
+    blocks = _in_blocks(nodes, ["leader"], FOLLOWER_ROWS)
     visits = blocks.selectExpr("explode(array(node, leader)) AS node", "block AS cell").distinct()
     return visits.selectExpr("*", "node AS component")
 
@@ -193,7 +199,8 @@ def _remaining_visits(
     members = stage(lookup_counted(members, stage(mixed.where("mixed")), ["bucket"], "semi"))
     hopeful = stage(_with_reach(stage(nodes.join(members, "node", "semi")), sets, percent, stage))
     # Nodes that did not join their leader are few, and fill few blocks if they are kept together.
-    members = stage(members.join(_in_blocks(hopeful, ["leader", "with_leader"]), "node"))
+    blocks = _in_blocks(hopeful, ["leader", "with_leader"], BLOCK_ROWS)
+    members = stage(members.join(blocks, "node"))
     offers = aggregate(
         members,
         ["bucket", "block AS other"],
