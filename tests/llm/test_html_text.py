@@ -58,6 +58,8 @@ LAYOUTS = {
     "post with a doubtful name": f"{LINKS}<div class=social-post><h3>Flood</h3>{PARAGRAPHS}</div>",
     "form around a second-rank title": f"""<header><h1>Site</h1></header><form>{LINKS}
         <div><h2>Flood</h2>{PARAGRAPHS}</div></form>""",
+    "long comments inside": f"""<article>{TITLE}{PARAGRAPHS}
+        <section id=user-comments>{OTHER}</section></article>""",
     "related links inside": f"""<article>{TITLE}{PARAGRAPHS}
         <section id=related><h2>Related</h2>{LINKS}</section></article>""",
 }

@@ -31,6 +31,8 @@ def test_every_template_is_recognised_as_a_rewrapped_comment(spark):
         ("MIT", "A small tool. It is distributed under the MIT licence. Have fun."),
         ("GPL-2.0", "Available under the GNU General Public License version 2"),
         ("CC-BY-NC-SA-4.0", "Text is available under CC BY-NC-SA 4.0."),
+        ("Apache-2.0", "Licensed under the Apache 2.0 license."),
+        ("GPL-3.0", "Released under the GNU General Public License (GPLv3)."),
         (RESERVED, "(c) 2020 Some Body. All rights reserved."),
         (None, "She lost her driving licence and asked for permission to appeal."),
         (None, CODE),

@@ -32,6 +32,12 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 # Words that name furniture as often as they name a part of an article.
 _DOUBTFUL_WORDS = frozenset("related recommended share sharing social discussion".split())
 
+# Words that only qualify a name, so that `user-comments` is no topic while `cookie-recipes` is.
+_LAYOUT_WORDS = frozenset(
+    "site page main post article user reader left right top bottom "
+    "section area block box container list slot thread wrapper".split()
+)
+
 # Class names that describe a layout or a topic, and those of an article's own heading.
 _HARMLESS_NAME = re.compile(
     r"(has|with|no|tag|category)[-_]|(article|entry|post|story|content)[-_]*header$"
@@ -169,7 +175,7 @@ class _LineReader(HTMLParser):
         # The id of a heading or a section is an anchor, and most often made from its title.
         is_anchor = tag in HEADINGS or tag == "section"
         words = _name_words(*classes.split(), "" if is_anchor else name)
-        topic = _name_words(name) if tag == "section" else set()
+        topic = _name_words(name) - _LAYOUT_WORDS if tag == "section" else set()
         if topic <= _FURNITURE_WORDS:
             words |= topic
         furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES

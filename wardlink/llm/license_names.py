@@ -29,9 +29,10 @@ _FAMILIES = {
 }
 _GNU = {"GPL", "LGPL", "AGPL", "GFDL"}
 
-_NAMED = "|".join(f"(?P<{family}>{name})" for family, name in _FAMILIES.items())
+# A family's short name counts only with a version right after it, as in GPLv3 or Apache-2.0.
+_NAMED = "|".join(rf"(?P<{short}>{name}|\b{short}(?=\W?v?\d))" for short, name in _FAMILIES.items())
 _STATEMENT = re.compile(_NAMED.replace(" ", r"[\W_]+"), re.IGNORECASE)
-_VERSION = re.compile(r"(?:version\W*|\bv\W*|gplv|(?=\d\.\d))(\d(?:\.\d)?)\b", re.IGNORECASE)
+_VERSION = re.compile(r"(?i)(?:version\W*|\bv\W*|(?<=pl)v|(?=\d\.\d))(\d(?:\.\d)?)\b")
 
 # A version belongs to a name if it follows within this many characters.
 _VERSION_REACH = 120

@@ -63,7 +63,7 @@ def _commons(short: str, name: str) -> tuple[str, ...]:
 
 _WORDINGS = {
     "MIT": (*_notices("MIT License"), _MIT_GRANT),
-    "Apache-2.0": (*_notices("Apache License, Version 2.0"), _APACHE_HEADER),
+    "Apache-2.0": (*_notices("Apache License, Version 2.0", "Apache 2.0 License"), _APACHE_HEADER),
     "BSD-2-Clause": (*_notices("BSD 2-Clause License"), _BSD_GRANT),
     "BSD-3-Clause": (*_notices("BSD 3-Clause License"), f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
     "ISC": (*_notices("ISC License"), _ISC_GRANT),
