@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.made_up import crowded_registers, write_registers
+from tests.made_up import admission, crowded_registers, write_registers
 from wardlink import build_session
 
 
@@ -44,6 +44,15 @@ def crowded(tmp_path_factory):
     return write_registers(tmp_path_factory.mktemp("crowded"), **crowded_registers(seed=7))
 
 
+@pytest.fixture(scope="session")
+def crowded_with_histories(tmp_path_factory):
+    """The crowded registers, with admissions in the years before the patients' first stays."""
+    tables, lists = crowded_registers(seed=7), ("E119 i10", "e11.2", "I109,J449", "J449 J449 C")
+    for day in (-3700, -2500, -900):
+        tables["par"] += [admission(n, day, lists[(n + day // 900) % 4]) for n in range(90)]
+    return write_registers(tmp_path_factory.mktemp("histories"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """Registers without a row."""

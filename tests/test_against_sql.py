@@ -8,11 +8,14 @@ from wardlink.plain_sql import plain_sql, statement_files
 
 STATED = [name for name in JOBS if name in statement_files()]
 
+# Where the usual tables would give a job no row to compare.
+RICHER_TABLES = {("diagnosis_mortality_scan", "crowded"): "crowded_with_histories"}
+
 
 @pytest.mark.parametrize("tables", ["sample", "crowded", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_statement_says(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+    folder = request.getfixturevalue(RICHER_TABLES.get((name, tables), tables))
     expected = run_sql(folder, plain_sql(name))
     assert expected.num_rows > 0 or tables == "empty"
     assert_same_table(JOBS[name](spark, folder), expected)
