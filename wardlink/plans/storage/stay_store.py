@@ -63,6 +63,10 @@ def icu_stay_store(
 def with_stored_stays(
     spark: SparkSession, source: Source, target: str, database: str | None = None
 ) -> Source:
-    """The source with its intensive-care tables taken from the store under `target`."""
+    """The source with its intensive-care tables taken from the store under `target`.
+
+    A job then reads each bucket in one task. If a faulty delivery has made one stay very large,
+    aggregate through `BucketedStore.per_key`, which spreads that stay.
+    """
     store = BucketedStore(spark, target, STAY, database=database)
     return with_tables(spark, source, {table: partial(store.read, table) for table in ICU_TABLES})
