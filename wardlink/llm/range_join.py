@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from wardlink.llm.batches import as_lists, as_matrix, flattened
 from wardlink.llm.components import connected_components, smallest_reachable
 from wardlink.operators.groups import aggregate, union_all
-from wardlink.operators.joins import lookup
-from wardlink.sources.scratch import working_tables, written_out
+from wardlink.operators.joins import lookup, lookup_counted
+from wardlink.sources.scratch import Stage, working_tables, written_out
 
 # Up to one vector in this many becomes a pivot, as long as all hold at most so many numbers.
 # Smaller cells have more borders, and shuffling a visitor costs as much as a thousand cosines.
@@ -95,7 +95,7 @@ def near_duplicate_vectors(
         block_rows = min(BLOCK_ROWS, math.ceil(BLOCK_NUMBERS / longest))
         pivots = _pivots(points, count, PIVOT_NUMBERS // longest, radius, block_rows)
         found = stage(
-            _tiles(stage(_placed(points, pivots, radius)), block_rows)
+            _tiles(stage(_placed(points, pivots, radius)), block_rows, stage)
             .groupBy("space", "cell", "tile")
             .applyInArrow(
                 lambda tile: _join_tile(tile, min_cosine),
@@ -188,7 +188,7 @@ def _with_cells(batch: pa.RecordBatch, home: np.ndarray, visits: np.ndarray) ->
     return pa.record_batch(columns, [*batch.schema.names, "home", "visits"])
 
 
-def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, block_rows: int, stage: Stage) -> DataFrame:
     """Each point once for every `tile` it is in: a block of a cell's residents and any block.
 
     The last block of visitors goes to the tiles in which residents meet their own block. So a cell
@@ -204,7 +204,7 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     block = "if(cell = home, pmod(point.high, resident), resident + pmod(point.high, visiting))"
     last = "resident + visiting - 1"
     return (
-        lookup(members, blocks.where("resident > 0"), ["space", "cell"], "inner")
+        lookup_counted(members, stage(blocks.where("resident > 0")), ["space", "cell"], "inner")
         .selectExpr(
             "*",
             f"{block} AS block",
