@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from wardlink.operators import cusum, sequences, skew
-from wardlink.operators.as_of import join_as_of
+from wardlink.operators.as_of import Direction, join_as_of
 from wardlink.session import session_settings, small_table
 
 MANY_TASKS = {
@@ -25,9 +25,14 @@ def largest_task(rows):
     return max(size for _, size, _ in tasks.collect())
 
 
-@pytest.mark.parametrize("same_time", [False, True])
+@pytest.mark.parametrize(
+    ("direction", "same_time", "within"),
+    [*product(Direction, [False, True], [None]), (Direction.NEAREST, False, 3)],
+)
 @pytest.mark.parametrize("few_rows", [0, 10_000], ids=["hot", "even"])
-def test_the_as_of_join_equals_a_search_of_all_facts(spark, monkeypatch, same_time, few_rows):
+def test_the_as_of_join_equals_a_search_of_all_facts(
+    spark, monkeypatch, direction, same_time, within, few_rows
+):
     monkeypatch.setattr(skew, "FEW_ROWS", few_rows)
     draw = random.Random(1)
 
@@ -38,23 +43,29 @@ def test_the_as_of_join_equals_a_search_of_all_facts(spark, monkeypatch, same_ti
     rows = [(n // 2, *event()) for n in range(500)] + [(0, 7, 5)] * 3
     facts = [(*event(), draw.choice([None, "", "a", "B"])) for _ in range(400)]
 
-    def latest(key, time):
-        earlier = [
-            fact[1:]
-            for fact in facts
-            if None not in (key, time, fact[1]) and fact[0] == key and fact[1] < time + same_time
-        ]
-        return max(earlier, key=lambda f: (f[0], f[1] is not None, f[1]), default=(None, None))
+    def counts(offset):
+        side = {Direction.EARLIER: offset < 0, Direction.LATER: offset > 0}.get(direction, True)
+        return (side if offset else same_time) and (within is None or abs(offset) <= within)
+
+    def closest(key, time):
+        own = [f[1:] for f in facts if None not in (key, time, f[1]) and f[0] == key]
+        return max(
+            (fact for fact in own if counts(fact[0] - time)),
+            key=lambda f: (-abs(f[0] - time), -f[0], f[1] is not None, f[1]),
+            default=(None, None),
+        )
 
     joined = join_as_of(
         small_table(spark, rows, "id int, key bigint, time bigint"),
         small_table(spark, facts, "key int, day int, note string"),
         "key",
         ("time", "day"),
+        direction,
         same_time=same_time,
+        within=within,
         block=4,
     )
-    assert Counter(rows_of(joined)) == Counter((*row, *latest(*row[1:])) for row in rows)
+    assert Counter(rows_of(joined)) == Counter((*row, *closest(*row[1:])) for row in rows)
 
 
 def test_the_as_of_join_forms_no_pairs_and_splits_a_hot_key(spark, plan_of):
@@ -68,6 +79,23 @@ def test_the_as_of_join_forms_no_pairs_and_splits_a_hot_key(spark, plan_of):
         assert joined.where("key = -1 AND time - day = 3").count() == 19_999
 
 
+def test_looking_both_ways_takes_one_shuffle_and_spans_all_times(spark, plan_of):
+    least, greatest = -(2**63), 2**63 - 1
+    rows = small_table(spark, [(1, least), (2, greatest), (3, 0)], "key int, time bigint")
+    facts = [(1, greatest, "a"), (2, least, "b"), (3, least, "c"), (3, greatest, "d")]
+    facts = small_table(spark, facts, "key int, day bigint, `a note` string")
+    with session_settings(spark, MANY_TASKS):
+        joined = join_as_of(rows, facts, "key", ("time", "day"), Direction.NEAREST)
+        assert plan_of(joined).count("Exchange") == 1
+        assert rows_of(joined, "key", "a note") == [(1, "a"), (2, "b"), (3, "d")]
+
+
+def test_the_as_of_join_refuses_to_return_a_name_twice(spark):
+    rows = spark.range(3).selectExpr("id", "id AS time")
+    with pytest.raises(ValueError, match="both have time"):
+        join_as_of(rows, rows, "id", ("time", "time"))
+
+
 def plain_cusum(rows):
     sums, places = defaultdict(float), Counter()
     for group, _, number, weight in sorted(rows, key=lambda row: row[1:3]):

@@ -88,6 +88,8 @@ _JOBS = (
     comorbidity.comorbidity_lookback,
     comorbidity.frequent_diagnosis_sets,
     histories.last_discharge_before_stay,
+    histories.next_admission_after_stay,
+    histories.unit_host_hospitals,
     histories.frequent_care_pathways,
     timelines.patient_timelines,
     sketches.approx_patient_counts,

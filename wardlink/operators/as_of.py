@@ -1,11 +1,14 @@
-"""The as-of join: each row with the latest fact of its key that came before it, however long ago.
+"""The as-of join: each row with the closest fact of its key, before or after it, however far.
 
-No pairs are formed. Rows and facts are sorted together, and a running maximum carries the latest
-fact forward. A hot key is first reduced to its distinct times, which are swept in blocks.
+No pairs are formed. Rows and facts are sorted together, and a running maximum carries the closest
+fact along. A hot key is first reduced to its distinct times, which are swept in blocks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from enum import Enum
+
 from pyspark.sql import DataFrame
 
 from wardlink.operators.groups import aggregate, union_all
@@ -13,59 +16,110 @@ from wardlink.operators.joins import lookup
 from wardlink.operators.skew import ways_to_split
 
 
+@dataclass(frozen=True)
+class _Sweep:
+    """A pass through time, forwards or backwards, that leaves its answer in the column `name`."""
+
+    name: str
+    backwards: bool
+
+    def along(self, time: str) -> str:
+        """SQL that rises along the pass. Unlike a minus, the complement cannot overflow."""
+        return f"~{time}" if self.backwards else time
+
+    def last_of(self, fact: str, window: str = "") -> str:
+        """SQL for the fact that the pass meets last; of several at one time, the greatest."""
+        ranked = f"({self.along(f'{fact}._at')} AS rank, {fact} AS fact)"
+        return f"(max(if({fact} IS NULL, NULL, {ranked})) {window}).fact"
+
+    def carry(self, fact: str, group: str, order: str, *, own: bool = False) -> str:
+        """The column `name`: the last fact before each row in `order`, or also the row's `own`."""
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if own else '1 PRECEDING'}"
+        window = f"OVER (PARTITION BY {group} ORDER BY {self.along(order)} {frame})"
+        return f"{self.last_of(fact, window)} AS {self.name}"
+
+
+_FROM_BEFORE, _FROM_AFTER = _Sweep("_before", backwards=False), _Sweep("_after", backwards=True)
+
+
+class Direction(Enum):
+    """Where a row looks for its fact. `NEAREST` takes the earlier of two that are equally far."""
+
+    EARLIER = (_FROM_BEFORE,)
+    LATER = (_FROM_AFTER,)
+    NEAREST = (_FROM_BEFORE, _FROM_AFTER)
+
+
 def join_as_of(
     rows: DataFrame,
     facts: DataFrame,
     key: str,
     times: tuple[str, str],
+    direction: Direction = Direction.EARLIER,
     *,
     same_time: bool = False,
+    within: int | None = None,
     block: int = 1 << 16,
 ) -> DataFrame:
-    """Add to each of the `rows` the other columns of the latest earlier fact with the same `key`.
+    """Add to each of the `rows` the other columns of the closest fact with the same `key`.
 
     `times` names a whole-number column of `rows` and one of `facts`. With `same_time`, a fact at
-    the row's own time counts too. Among facts of one time the greatest wins, column by column, and
-    null is least. Every row is returned once, with nulls if it has no key, no time or no such fact.
+    the row's own time counts too, and with `within`, none that is farther away than that. Among
+    facts of one time the greatest wins, column by column, and null is least. Every row is returned
+    once, with nulls if it has no key, no time or no such fact. Raises `ValueError` if the two
+    tables share another name than `key`.
 
     `block` is the span of time in which a hot key's distinct times are sorted together.
     """
     mine, theirs = times
     values = [theirs, *(name for name in facts.columns if name not in (key, theirs))]
+    if shared := {*map(str.lower, values)}.intersection(map(str.lower, rows.columns)):
+        raise ValueError(f"Rows and facts both have {', '.join(sorted(shared))}.")
     placed = "_key IS NOT NULL AND _time IS NOT NULL"
+    fact = f"struct(bigint({theirs}) AS _at, {', '.join(f'`{name}`' for name in values)}) AS _fact"
     asking = rows.selectExpr(f"{key} AS _key", f"bigint({mine}) AS _time", "struct(*) AS _row")
-    known = facts.selectExpr(
-        f"{key} AS _key", f"bigint({theirs}) AS _time", f"struct({', '.join(values)}) AS _fact"
-    )
+    known = facts.selectExpr(f"{key} AS _key", f"bigint({theirs}) AS _time", fact)
     events = union_all([asking, known]).where(placed)
     parts = ways_to_split(events, ["_key"])
     answered = [asking.where(f"NOT ({placed})")]
     if parts is not None:
-        answered.append(_sweep_blocks(events.where(f"{parts} > 1"), same_time, block))
+        answered.append(_sweep_blocks(events.where(f"{parts} > 1"), direction, same_time, block))
         events = events.where(f"{parts} <= 1")
-    answered.append(_sweep(events, same_time))
-    return union_all(answered).select("_row.*", "_fact.*")
+    answered.append(_sweep(events, direction, same_time))
+    chosen = union_all(answered).selectExpr("_row", "_time", f"{_closest(direction)} AS _fact")
+    if within is not None:
+        chosen = chosen.selectExpr("_row", f"if({_gap('_fact')} <= {within:d}, _fact, NULL) _fact")
+    return chosen.select("_row.*", *(f"_fact.`{name}`" for name in values))
 
 
-def _sweep(events: DataFrame, same_time: bool) -> DataFrame:
-    """The rows with their `_fact`, by one shuffle that brings each key together."""
+def _sweep(events: DataFrame, direction: Direction, same_time: bool) -> DataFrame:
+    """The rows with each pass's answer, by one shuffle that brings each key together."""
     order = f"_time, _row IS {'NOT NULL' if same_time else 'NULL'}"
-    swept = events.selectExpr("_row", f"{_latest('_key', order, own=False)} AS _fact")
-    return swept.where("_row IS NOT NULL")
-
-
-def _sweep_blocks(events: DataFrame, same_time: bool, block: int) -> DataFrame:
-    """The same for hot keys. Each block starts with the latest fact of the blocks before it."""
-    in_block = f"floor(_time / {block:d}) AS _block"
-    moments = aggregate(events, ["_key", in_block, "_time"], _fact="max(_fact)")
-    ends = aggregate(moments, ["_key", "_block"], _fact="max(_fact)")
-    starts = ends.selectExpr("_key", "_block", f"{_latest('_key', '_block', own=False)} AS _fact")
-    answers = union_all([moments, starts]).selectExpr(
-        "_key", "_time", f"{_latest('_key, _block', '_time NULLS FIRST', own=same_time)} AS _fact"
-    )
+    answers = (sweep.carry("_fact", "_key", order) for sweep in direction.value)
+    return events.selectExpr("_row", "_time", *answers).where("_row IS NOT NULL")
+
+
+def _sweep_blocks(
+    events: DataFrame, direction: Direction, same_time: bool, block: int
+) -> DataFrame:
+    """The same for hot keys. A pass enters each block with its last fact from the other blocks."""
+    sweeps, in_block = direction.value, f"floor(_time / {block:d}) AS _block"
+    own = {sweep.name: "max(_fact)" for sweep in sweeps}
+    moments = aggregate(events, ["_key", in_block, "_time"], **own)
+    ends = aggregate(moments, ["_key", "_block"], **{s.name: s.last_of(s.name) for s in sweeps})
+    starts = ends.selectExpr("_key", "_block", *(s.carry(s.name, "_key", "_block") for s in sweeps))
+    carried = (s.carry(s.name, "_key, _block", "_time NULLS FIRST", own=same_time) for s in sweeps)
+    answers = union_all([moments, starts]).selectExpr("_key", "_time", *carried)
     return lookup(events.where("_row IS NOT NULL").drop("_fact"), answers, ["_key", "_time"])
 
 
-def _latest(group: str, order: str, *, own: bool) -> str:
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if own else '1 PRECEDING'}"
-    return f"max(_fact) OVER (PARTITION BY {group} ORDER BY {order} {frame})"
+def _closest(direction: Direction) -> str:
+    before, after = direction.value[0].name, direction.value[-1].name
+    if before == after:
+        return before
+    return f"if({_gap(after)} < {_gap(before)}, {after}, coalesce({before}, {after}))"
+
+
+def _gap(fact: str) -> str:
+    """The distance between two longs may not fit in one."""
+    return f"abs(CAST(_time AS decimal(20)) - {fact}._at)"

@@ -1,14 +1,19 @@
-"""A patient's hospital history in order: what came last before a stay, and what often follows."""
+"""A patient's hospital history in order: what came before and after a stay, and common paths."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlink.functions.codes import category, first_code
 from wardlink.functions.dates import DAY
-from wardlink.operators.as_of import join_as_of
+from wardlink.operators.as_of import Direction, join_as_of
+from wardlink.operators.groups import aggregate, first_per_key
 from wardlink.operators.sequences import frequent_sequences
 from wardlink.sources.registers import Source, read_register
+from wardlink.study import NEURO_STUDY, Study
+
+_START_DAY = f"if(inskrtidpunkt > 0, inskrtidpunkt div {DAY}, NULL) AS start_day"
 
 
 def last_discharge_before_stay(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,7 +24,7 @@ def last_discharge_before_stay(spark: SparkSession, source: Source) -> DataFrame
     patient, a real start or an earlier discharge has nulls.
     """
     stays = read_register(spark, source, "sir_basdata").selectExpr(
-        "vtfid_lopnr", "lopnr", f"if(inskrtidpunkt > 0, inskrtidpunkt div {DAY}, NULL) AS start_day"
+        "vtfid_lopnr", "lopnr", _START_DAY
     )
     discharges = read_register(spark, source, "par").select(
         "lopnr", "utdatum", "indatum", "sjukhus", "diagnos"
@@ -35,6 +40,57 @@ def last_discharge_before_stay(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def next_admission_after_stay(spark: SparkSession, source: Source) -> DataFrame:
+    """Every stay with its patient's first hospital admission after the day on which it ended.
+
+    The admission may be at any hospital and any time later, so `days_to_admission` suits a
+    time-to-event analysis. Of several on one day, the one with the latest discharge counts, then
+    the greatest hospital code and diagnosis list. A stay has nulls if it has no patient, no real
+    end, an end before its start, or no later admission.
+    """
+    ended = "utskrtidpunkt >= greatest(inskrtidpunkt, 1)"
+    stays = read_register(spark, source, "sir_basdata").selectExpr(
+        "vtfid_lopnr", "lopnr", f"if({ended}, utskrtidpunkt div {DAY}, NULL) AS end_day"
+    )
+    found = ("indatum", "utdatum", "sjukhus", "diagnos")
+    admissions = read_register(spark, source, "par").select("lopnr", *found)
+    joined = join_as_of(stays, admissions, "lopnr", ("end_day", "indatum"), Direction.LATER)
+    return joined.selectExpr("vtfid_lopnr", "lopnr", *found, "indatum - end_day days_to_admission")
+
+
+def unit_host_hospitals(
+    spark: SparkSession, source: Source, study: Study = NEURO_STUDY
+) -> DataFrame:
+    """The hospital that each named unit belongs to, which no register states.
+
+    A protocol for other units needs it to choose its hospitals. Each stay votes for the hospital of
+    its patient's admission that starts nearest to it, within the study's link window. The earlier
+    of two equally near ones counts, and of one day's the greatest code. `sjukhus` has the most
+    votes, `n_votes` of `n_matched`; a tie goes to the least code. Without votes it is null.
+    """
+    stays = read_register(spark, source, "sir_basdata").where("avdnamn IS NOT NULL")
+    admissions = read_register(spark, source, "par").select("lopnr", "indatum", "sjukhus").dropna()
+    nearest = join_as_of(
+        stays.selectExpr("avdnamn", "lopnr", _START_DAY),
+        admissions,
+        "lopnr",
+        ("start_day", "indatum"),
+        Direction.NEAREST,
+        same_time=True,
+        within=study.link_days,
+    )
+    votes = aggregate(nearest, ["avdnamn", "sjukhus"], stays="count(*)", rank="-count(sjukhus)")
+    totals = F.expr("sum(stays) AS n_stays"), F.expr("-sum(rank) AS n_matched")
+    return first_per_key(votes, ["avdnamn"], ["rank", "sjukhus"], *totals).selectExpr(
+        "avdnamn",
+        "sjukhus",
+        "n_stays",
+        "n_matched",
+        "-rank AS n_votes",
+        "try_divide(-rank, n_matched) AS vote_share",
+    )
+
+
 def frequent_care_pathways(
     spark: SparkSession, source: Source, min_count: int = 10, one_in: int = 1000
 ) -> DataFrame:
