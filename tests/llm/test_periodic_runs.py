@@ -99,6 +99,20 @@ def test_very_long_texts_are_read_to_their_end(spark):
     ]
 
 
+def test_loops_can_be_cut_out_of_a_text_that_keeps_its_lines_and_indents(spark):
+    draw = random.Random(4)
+    untouched = [None, "", " \n", " a\xa0a\x1ca  b\r\n"]
+    known = {"\tIntro\n\n" + "  é ha\n" * 4 + "End ": "\tIntro\n\n  é ha\nEnd ", "x\v" * 6: "x\v"}
+    gaps = [" ", "\n\n", "\t ", "\f", "\xa0\x1c "]
+    looping = [nested_loops(draw, 2) for _ in range(60)]
+    looping = ["".join(word + draw.choice(gaps) for word in text) + "end" for text in looping]
+    docs = small_table(spark, list(enumerate([*untouched, *known, *looping])), DOCUMENTS)
+    cut = [row.collapsed for row in sorted(with_periodic_runs(docs, keep_spacing=True).collect())]
+    assert cut[:6] == [*untouched, *known.values()]
+    folded = [b" ".join(text.encode().split()).decode() for text in cut[6:]]
+    assert folded == [plain_runs(text)[1] for text in looping] and cut[6:] != looping
+
+
 def test_a_single_period_is_no_run():
     with pytest.raises(ValueError, match="at least twice"):
         RunLimits(min_repeats=1)

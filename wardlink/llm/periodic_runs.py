@@ -7,8 +7,10 @@ together. From each point one common-extension query forwards and one backwards
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ GRID_POINTS = 1 << 18
 
 _FOUND = "runs array<struct<start bigint, length bigint, period bigint>>, collapsed string"
 
+_WORD_END = re.compile(r"(?<=\S)(?=\s)", re.ASCII)
+
 _Grid = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -49,7 +53,11 @@ class RunLimits:
 
 
 def with_periodic_runs(
-    docs: DataFrame, limits: RunLimits = RunLimits(), text_column: str = "text"
+    docs: DataFrame,
+    limits: RunLimits = RunLimits(),
+    text_column: str = "text",
+    *,
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """Add `runs` and `collapsed`, in place of any columns of those names.
 
@@ -60,20 +68,24 @@ def with_periodic_runs(
 
     Every row is read on its own and whole, so nothing is shuffled and repeated rows stay. A null
     or blank text has no runs and collapses to the empty text. No rows give no rows.
+
+    `keep_spacing` suits text that is to be trained on. A dropped word then takes only the white
+    space before it along, so lines and indents stay, and a text without a run stays as it is, even
+    a null or blank one.
     """
     limit_batches(docs.sparkSession)
     found = pa.struct(arrow_schema(_FOUND))
 
     @F.arrow_udf(_FOUND)
     def detect(texts: pa.Array) -> pa.Array:
-        parts = [_detect(texts[chunk], limits).cast(found) for chunk in text_chunks(texts)]
-        return pa.concat_arrays([pa.array([], found), *parts])
+        parts = (_detect(texts[chunk], limits, keep_spacing) for chunk in text_chunks(texts))
+        return pa.concat_arrays([pa.array([], found), *(part.cast(found) for part in parts)])
 
     result = detect(docs[text_column])
     return docs.withColumns({name: result[name] for name in found.names})
 
 
-def _detect(texts: pa.Array, limits: RunLimits) -> pa.StructArray:
+def _detect(texts: pa.Array, limits: RunLimits, keep_spacing: bool) -> pa.StructArray:
     """All texts share one index: each is followed by a symbol of its own, which no run crosses."""
     spellings, which, rows = split_words(texts)
     sizes = np.bincount(rows, minlength=len(texts))
@@ -88,14 +100,23 @@ def _detect(texts: pa.Array, limits: RunLimits) -> pa.StructArray:
     )
     opened, closed = (np.bincount(start + end, minlength=len(symbols)) for end in (period, length))
     kept = np.cumsum(opened - closed)[places] == 0
-    words = as_lists(spellings.take(which[kept]), np.bincount(rows[kept], minlength=len(texts)))
-    return pa.StructArray.from_arrays(
-        [
-            as_lists(runs, np.bincount(owners, minlength=len(texts))),
-            pc.binary_join(words, pa.scalar(" ", spellings.type)),
-        ],
-        ["runs", "collapsed"],
-    )
+    n_runs = np.bincount(owners, minlength=len(texts))
+    if keep_spacing:
+        collapsed = _cut_out(texts, n_runs > 0, kept, sizes)
+    else:
+        words = as_lists(spellings.take(which[kept]), np.bincount(rows[kept], minlength=len(texts)))
+        collapsed = pc.binary_join(words, pa.scalar(" ", spellings.type))
+    return pa.StructArray.from_arrays([as_lists(runs, n_runs), collapsed], ["runs", "collapsed"])
+
+
+def _cut_out(texts: pa.Array, looping: np.ndarray, kept: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts with only their `kept` words. Just the `looping` ones are taken apart."""
+    shortened, firsts = [], starts_of(sizes)
+    for row in np.flatnonzero(looping):
+        # White space after the last word is one more piece.
+        stays = np.append(kept[firsts[row] : firsts[row] + sizes[row]], True)
+        shortened.append("".join(compress(_WORD_END.split(texts[row].as_py()), stays)))
+    return pc.replace_with_mask(texts, looping, pa.array(shortened, texts.type))
 
 
 def _grid(offsets: np.ndarray, sizes: np.ndarray, limits: RunLimits) -> _Grid:
