@@ -9,9 +9,10 @@ import pytest
 
 from tests.compare import by_key, rows_of
 from tests.llm.made_up import DOCUMENTS, words
-from wardlink.llm.quality_ledger import read_ledger, write_ledger
+from wardlink.llm.quality_ledger import extend_ledger, read_ledger, write_ledger
 from wardlink.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, STRICT_POLICY, measure
 from wardlink.llm.queries import document_quality, quality_rule_ablations, read_table
+from wardlink.operators import joins
 from wardlink.session import small_table
 from wardlink.sources.store import TableStore
 
@@ -120,6 +121,27 @@ def test_a_stored_ledger_keeps_its_rules_and_takes_new_limits(spark, tmp_path):
     assert by_key(relaxed.verdicts(BASE_POLICY), "doc_id", "kept") == {1: False, 2: True}
 
 
+def test_later_batches_are_judged_by_the_stored_rules_and_added_once(spark, tmp_path):
+    store, rules = TableStore(spark, str(tmp_path)), {"tiny": "n_words < 3"}
+    write_ledger(small_table(spark, [(2**40, "a b")], DOCUMENTS), rules, store)
+    later = small_table(spark, [("a b c", 2), (None, 3)], "text string, doc_id int")
+    for name, docs in (("later", later), ("none", later.limit(0)), ("later", later)):
+        whole = extend_ledger(docs, store, name)
+    assert by_key(whole.entries, "doc_id", "failed_bits") == {2**40: 1, 2: 0, 3: 1}
+    assert whole.rules == rules
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_the_ledger_filters_the_documents_themselves(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    staying, going = [(None, ""), (1, prose()), (1, prose())], [(2, None), (3, prose()), (3, "a")]
+    ledger = write_ledger(small_table(spark, staying + going, DOCUMENTS))
+    docs = small_table(spark, [*staying, *going, (4, "unknown")], DOCUMENTS)
+    docs = docs.selectExpr("*", "7 AS id", "8 AS row", "9 AS _salt")
+    expected = [(*row, 7, 8, 9) for row in (*staying, (4, "unknown"))]
+    assert rows_of(ledger.drop_rejected(docs)) == expected
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, prose()), (1, None), (2, prose()), (2, prose())]
     docs = small_table(spark, rows, DOCUMENTS).selectExpr("*", "1 id", "2 words", "3 failed_bits")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from wardlink.functions.codes import quoted
 from wardlink.llm.quality_rules import CURRENT_POLICY, MEASUREMENTS, RULES, Policy, Rules, measure
 from wardlink.operators.groups import aggregate
+from wardlink.operators.joins import lookup_counted
 from wardlink.sources.scratch import written_out
 from wardlink.sources.store import TableStore
 
@@ -53,6 +54,17 @@ class Ledger:
             f"{self._named('failed_bits')} AS failed_rules",
         )
 
+    def drop_rejected(self, docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+        """The documents, with all their columns, without those whose id the policy rejects.
+
+        No text is measured again. Rows that share an id go if any entry for it is rejected. Rows
+        without an id, and those that the ledger does not know, stay.
+        """
+        own_id = f"`{self.entries.columns[0]}` AS id"
+        rejected = self.entries.where(f"NOT {self.keeps(policy)}").selectExpr(own_id).distinct()
+        rows = docs.selectExpr(own_id, "struct(*) AS row")
+        return lookup_counted(rows, written_out(rejected), ["id"], "anti").select("row.*")
+
     def ablations(self, policy: Policy = CURRENT_POLICY) -> DataFrame:
         """What leaving out each `rule` that some document fails would do to a policy.
 
@@ -124,10 +136,27 @@ def write_ledger(
     ledger = Ledger(measure(docs, id_column, text_column), {}).under(rules)
     if store is None:
         return Ledger(written_out(ledger.entries), ledger.rules)
-    store.replace(_TABLE, ledger.entries, label=json.dumps(ledger.rules))
+    store.replace(_TABLE, ledger.entries, label=json.dumps({"rules": ledger.rules, "batches": []}))
+    return read_ledger(store)
+
+
+def extend_ledger(
+    docs: DataFrame, store: TableStore, batch: str, *, text_column: str = "text"
+) -> Ledger:
+    """Add further documents to a stored ledger, under its own rules, and return the whole.
+
+    Only the new texts are read, each as by `write_ledger`. A `batch` whose name the ledger knows
+    adds nothing, so a stopped run can be repeated.
+    """
+    stored, record = read_ledger(store), json.loads(store.label(_TABLE))
+    if batch in record["batches"]:
+        return stored
+    added = Ledger(measure(docs, stored.entries.columns[0], text_column), {}).under(stored.rules)
+    label = json.dumps({**record, "batches": [*record["batches"], batch]})
+    store.append(_TABLE, added.entries.to(stored.entries.schema), label=label)
     return read_ledger(store)
 
 
 def read_ledger(store: TableStore) -> Ledger:
-    """The ledger that `write_ledger` last put in a store."""
-    return Ledger(store.read(_TABLE), json.loads(store.label(_TABLE)))
+    """The ledger that `write_ledger` last put in a store, with all that was added to it since."""
+    return Ledger(store.read(_TABLE), json.loads(store.label(_TABLE))["rules"])
