@@ -15,6 +15,7 @@ from wardlink.llm.bidiagonal import bidiagonalise, dqds, leading_directions
 from wardlink.llm.digests import whitened_components
 from wardlink.llm.whitening import fit_whitening, identity_error, with_whitened
 from wardlink.session import small_table
+from wardlink.sources.store import TableStore
 
 SPECTRA = {
     "even": np.linspace(2, 1, 40),
@@ -133,3 +134,13 @@ def test_odd_vectors_are_left_out_and_clashing_columns_replaced(spark):
 def test_directions_without_variance_have_no_component(spark, vectors, components):
     found = whitened_components(table(spark, vectors, "bigint"))
     assert found.count() == components * len(vectors)
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_stored_fit_whitens_later_vectors_bit_for_bit(spark, tmp_path, count):
+    vectors = (1e6 + np.random.default_rng(7).normal(size=(count + 3, 6))).tolist()
+    fitted, later = fit_whitening(table(spark, vectors[:count]), 4), table(spark, vectors[count:])
+    whitening.write_whitening(fitted, TableStore(spark, str(tmp_path)))
+    stored = whitening.read_whitening(TableStore(spark, str(tmp_path)))
+    assert all(np.array_equal(vars(stored)[name], part) for name, part in vars(fitted).items())
+    assert rows_of(with_whitened(later, stored)) == rows_of(with_whitened(later, fitted))

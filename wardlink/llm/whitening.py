@@ -8,6 +8,7 @@ the triangle of a QR factorisation. Triangles are reduced the same way until one
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.batches import as_lists, as_matrix, limit_batches
+from wardlink.llm.batches import as_lists, as_matrix, flattened, limit_batches
 from wardlink.llm.bidiagonal import leading_directions
 from wardlink.operators.groups import aggregate
 from wardlink.sources.scratch import working_tables
+from wardlink.sources.store import TableStore
 
 # A triangle of this many dimensions takes 134 MB. Tasks, the driver and a broadcast hold a few.
 MAX_DIMENSIONS = 4096
@@ -32,6 +34,8 @@ MERGE_TRIANGLES = 3
 # A direction with less than this share of the vectors' spread is rounding error.
 _NOISE = 1e-11
 
+_TABLE = "whitening"
+
 
 @dataclass(frozen=True, eq=False)
 class Whitening:
@@ -96,6 +100,31 @@ def with_whitened(
     return rows.withColumn("whitened", whiten(F.when(whitening.covers(vector), vector)))
 
 
+def write_whitening(whitening: Whitening, store: TableStore) -> None:
+    """Keep a fit in a store, in place of the one before, as a table with a row per dimension.
+
+    Vectors are comparable only if the same fit whitened them, so later ones need it bit for bit.
+    """
+    dimensions = {
+        "place": np.arange(len(whitening.origin)),
+        "origin": whitening.origin,
+        "offset": whitening.offset,
+        "directions": _as_rows(whitening.directions),
+    }
+    axes = {"deviations": whitening.deviations.tolist(), "explained": whitening.explained.tolist()}
+    label = json.dumps({"count": whitening.count, **axes})
+    store.replace(_TABLE, store.spark.createDataFrame(pa.table(dimensions)), label=label)
+
+
+def read_whitening(store: TableStore) -> Whitening:
+    """The fit that `write_whitening` last put in a store."""
+    rows, facts = store.read(_TABLE).toArrow().sort_by("place"), json.loads(store.label(_TABLE))
+    origin, offset = (rows[name].to_numpy() for name in ("origin", "offset"))
+    deviations, explained = (np.array(facts[name]) for name in ("deviations", "explained"))
+    directions = flattened(rows["directions"])[0].reshape(len(origin), len(deviations))
+    return Whitening(facts["count"], origin, offset, directions, deviations, explained)
+
+
 def identity_error(rows: DataFrame, vector_column: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance minus the identity; 0 without any."""
     count, _, triangle = _summarise(rows, vector_column)
