@@ -70,6 +70,12 @@ def test_other_spellings_of_a_url_do_not_get_past_a_glob(spark):
         "http://a.xxx./": "*.xxx/*",
         "http://me@ADS.a.org.:8080?x": "ads.*/*",
         "http://a.org/a+b%2F%zz%/f.%65x%65": "*/*.exe",
+        "http://a.org/./wp-login.php": "*/wp-login.php",
+        "http://a.org/é/b/%2E%2e/../../wp-admin/x/..": "*/wp-admin/*",
+        "http://a.xxx/../a.org/": "*.xxx/*",
+        "http://a.org/wp-admin/../news": None,
+        "http://a.org/.../wp-login.php": None,
+        "http://a.net/x/../es/": None,
         "http://a.org/wp-admin%2F": None,
         "http://a.org/f.%2565xe": None,
         "http://casino@a.org/": None,

@@ -4,8 +4,9 @@ A glob is matched against the whole canonical URL: the lower-cased host followed
 stands for any characters and `?` for one, and a backslash makes the next character literal. Before
 a glob's first `/` the wildcards stay inside the host.
 
-The canonical host has no user, port or final dot. The canonical path is `/` if it is empty, and has
-letters, digits and `-._~` in place of their escapes. So those spellings do not get past a rule.
+The canonical host has no user, port or final dot. The canonical path is `/` if it is empty, has
+letters, digits and `-._~` in place of their escapes, and has its segments `.` and `..` resolved.
+So those spellings do not get past a rule.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _STATE_WORDS = 1 << 18
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _NOT_THE_HOST = r"(?s)^.*@|\.?(:\d*)?\z"
 _OTHER_PERCENT = r"(?i)%(?!2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+_DOT_SEGMENT = r"/\.\.?(/|$)"
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def with_verdicts(
     def judge(written: pa.Array, canonical: pa.Array) -> pa.Array:
         automata, outcomes = shared.value
         winners = np.empty((len(automata), len(written)), int)
-        for own, urls, (masks, rule_numbers) in zip(winners, (written, canonical), automata):
+        forms = (written, _without_dot_segments(canonical))
+        for own, urls, (masks, rule_numbers) in zip(winners, forms, automata):
             at_once = max(_STATE_WORDS // masks[0].shape[1], 1)
             for first in range(0, len(urls), at_once):
                 some = slice(first, first + at_once)
@@ -110,6 +113,21 @@ def _canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, _NOT_THE_HOST, ""), path)
 
 
+def _without_dot_segments(urls: pa.Array) -> pa.Array:
+    """As in RFC 3986, section 5.2.4. No number of `..` climbs out of the path into the host."""
+    dotted, resolved = pc.match_substring_regex(urls, _DOT_SEGMENT), []
+    for url in urls.filter(dotted).to_pylist():
+        (host, *segments), kept = url.split(b"/"), []
+        for segment in segments:
+            if segment == b"..":
+                del kept[-1:]
+            elif segment != b".":
+                kept.append(segment)
+        ends_in_folder = segments[-1] in (b".", b"..")
+        resolved.append(b"/".join([host, *kept]) + b"/" * ends_in_folder)
+    return pc.replace_with_mask(urls, dotted, pa.array(resolved, urls.type))
+
+
 def _automaton(rules: Sequence[UrlRule], as_written: bool) -> tuple[tuple, np.ndarray]:
     """The masks of the rules that read one form of a URL, and the rule that each glob is from."""
     own = {n: rule.globs for n, rule in enumerate(rules) if rule.as_written == as_written}
