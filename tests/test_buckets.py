@@ -1,4 +1,8 @@
-"""The store by stay: unchanged rows, plans without a shuffle, restarts and a hot stay."""
+"""The store by stay: unchanged rows, plans without a shuffle, deliveries, restarts, a hot stay."""
+
+import random
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +11,13 @@ from tests.compare import assert_same_table, rows_of, run_sql
 from wardlink.operators.groups import aggregate
 from wardlink.plain_sql import plain_sql
 from wardlink.plans.icu.descriptives import icu_stay_descriptives
-from wardlink.plans.storage.stay_store import ICU_TABLES, icu_stay_store, with_stored_stays
-from wardlink.session import session_settings
+from wardlink.plans.storage.stay_store import (
+    ICU_TABLES,
+    icu_stay_store,
+    merge_stay_delivery,
+    with_stored_stays,
+)
+from wardlink.session import session_settings, small_table
 from wardlink.sources.buckets import BucketedStore
 from wardlink.sources.registers import read_register
 
@@ -90,3 +99,80 @@ def test_hot_and_null_keys_are_written_and_read_by_many_tasks(spark, tmp_path, p
     assert "Exchange" not in plan[: plan.index("Bucketed: true")]
     assert "Not(EqualTo(key,7))" in plan_of(totals, "formatted")
     assert rows_of(totals) == rows_of(aggregate(rows.dropna(), ["key"], total="sum(id)"))
+
+
+def test_merged_deliveries_equal_a_replacement_key_by_key(spark, tmp_path):
+    draw, plain = random.Random(5), {"left": [], "right": []}
+    store = BucketedStore(spark, str(tmp_path), "key", buckets=3)
+    for delivery, size in (("first", 90), ("second", 9), ("none", 0), ("third", 9)):
+        keys = [None] * 6 + list(range(40))
+        sent = {t: [(draw.choice("ab"), draw.choice(keys)) for _ in range(size)] for t in plain}
+        tables = {t: small_table(spark, sent[t], "note string, key bigint") for t in sent}
+        named = {key for rows in sent.values() for _, key in rows} - {None}
+        for table, rows in sent.items():
+            plain[table] = [row for row in plain[table] if row[1] not in named] + rows
+            if delivery == "first":
+                store.write(table, tables[table])
+        if delivery != "first":
+            store.merge(delivery, tables)
+    store.merge("second", tables)
+    for table, rows in plain.items():
+        assert Counter(rows_of(spark.table(f"{store.database}.{table}"))) == Counter(rows)
+        assert store.deliveries(table) == ["second", "none", "third"]
+        assert len(store.unused_folders(table)) == 3
+
+
+def test_a_resent_stay_loses_its_withdrawn_rows(spark, registers, tmp_path, plan_of):
+    def stay(number, unit):
+        return {"vtfid_lopnr": number, "avdnamn": unit}
+
+    codes = [{"vtfid_lopnr": number, "icd10": "I609"} for number in (1, 2)]
+    first = registers(sir_basdata=[stay(1, "A"), stay(2, "A")], sir_diagnoser=codes)
+    before = icu_stay_store(spark, first, str(tmp_path), buckets=2)
+    second = registers(sir_basdata=[stay(2, "B"), stay(3, "B")])
+    merge_stay_delivery(spark, second, str(tmp_path), "second")
+    after, shown = icu_stay_store(spark, {}, str(tmp_path)), ("avdnamn", "diagnosis_codes")
+    assert rows_of(after, *shown) == [("A", ["I609"]), ("B", []), ("B", [])]
+    assert "Exchange" not in plan_of(after)
+    assert rows_of(before, *shown) == [("A", ["I609"])] * 2
+
+
+def test_a_stopped_merge_must_be_finished_before_the_next(spark, tmp_path):
+    store = BucketedStore(spark, str(tmp_path), "id", buckets=2)
+    keyless = small_table(spark, [(None, "new")], "ID bigint, note string")
+    both = {"left": keyless, "right": keyless}
+    for table in both:
+        store.write(table, spark.range(1))
+    store.merge("second", {"left": keyless})
+    with pytest.raises(ValueError, match="delivery second"):
+        store.merge("third", both)
+    store.merge("second", both)
+    for table in both:
+        assert rows_of(store.read(table)) == [(None, "new"), (0, None)]
+    with pytest.raises(ValueError, match="left.id is bigint"):
+        store.merge("third", {"left": spark.range(1).selectExpr("int(id) AS id")})
+
+
+def test_a_merge_shuffles_no_stored_row_and_spreads_old_and_new_hot_keys(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    numbers = spark.range(0, 120_000, numPartitions=6)
+    old = numbers.selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 ELSE id END key", "id old")
+    new = numbers.where("id % 3 = 0").selectExpr("if(id > 0, -3L, -2L) AS key", "id AS new")
+    store, plans = BucketedStore(spark, str(tmp_path), "key", buckets=8), []
+    store.write("rows", old)
+
+    def save(table, rows, save=store._save):
+        plans.append(plan_of(rows, "formatted"))
+        return save(table, rows)
+
+    monkeypatch.setattr(store, "_save", save)
+    # Each of these tiny files gets a task of its own, as a large one would.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        store.merge("second", {"rows": new})
+    exchanges = [step for step in plans[0].split("\n\n")[1:] if ") Exchange" in step]
+    assert len(exchanges) == 2 and not any("old#" in step for step in exchanges)
+    (current,) = set(tmp_path.glob("rows/*")) - set(map(Path, store.unused_folders("rows")))
+    assert max(pq.read_metadata(file).num_rows for file in current.glob("*.parquet")) < 7000
+    counts = store.per_key({"rows": {"n": "count(*)"}})
+    assert rows_of(counts.where("key < 3")) == [(-3, 39_999), (-2, 1), (-1, 40_000), (2, 1)]

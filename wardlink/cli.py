@@ -15,7 +15,7 @@ from wardlink.plans.storage.comparing import compare_deliveries
 from wardlink.plans.storage.loading import ingest_admission_files, load_admission_delivery
 from wardlink.plans.storage.refresh import refresh_cohort, stored_cohort
 from wardlink.plans.storage.release import deidentified_cohort_release
-from wardlink.plans.storage.stay_store import with_stored_stays
+from wardlink.plans.storage.stay_store import icu_stay_store, merge_stay_delivery, with_stored_stays
 from wardlink.plans.storage.views import with_published_numbering
 from wardlink.session import build_session, small_table
 from wardlink.sources.delimited import write_delimited
@@ -115,6 +115,11 @@ def _refresh(spark: SparkSession, chosen: Namespace) -> DataFrame:
     return stored_cohort(store)
 
 
+def _merge(spark: SparkSession, chosen: Namespace) -> DataFrame:
+    merge_stay_delivery(spark, chosen.delivery, chosen.target, chosen.name)
+    return icu_stay_store(spark, {}, chosen.target)
+
+
 def _follow(spark: SparkSession, chosen: Namespace) -> DataFrame:
     options = {"every": chosen.every, "registers": chosen.source, "study": chosen.study}
     start_stream(spark, chosen.stream, chosen.inbox, chosen.target, **options).awaitTermination()
@@ -195,6 +200,11 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--source", required=True, help=f"{registers}, the new rows included")
     refresh.add_argument("--target", required=True, help=tables)
 
+    merge = command("merge", _merge, "merge new and changed stays into the store by stay")
+    merge.add_argument("name", help="name of the delivery; each is merged once")
+    merge.add_argument("--delivery", required=True, help="folder with the six tables")
+    merge.add_argument("--target", required=True, help="target of icu_stay_store")
+
     follow = command("follow", _follow, "start or resume a streaming job")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--inbox", required=True, help="has a folder of arriving files per table")

@@ -37,8 +37,8 @@ def icu_stay_store(
     """Store the six intensive-care tables in buckets by stay, and list what they hold on each stay.
 
     Tables that `target` has already are not taken from the source again. So a stopped run resumes,
-    a second one reads only the store, and a new delivery needs a new target. SQL finds the tables
-    in `database`, and `with_stored_stays` hands them to any job.
+    and a second one reads only the store; `merge_stay_delivery` takes in later deliveries. SQL
+    finds the tables in `database`, and `with_stored_stays` hands them to any job.
 
     Every stay number in any of the tables has a row, with its numbers of rows and its distinct
     codes as delivered. `is_registered` is 0 if only detail tables name it.
@@ -60,6 +60,20 @@ def icu_stay_store(
     )
 
 
+def merge_stay_delivery(
+    spark: SparkSession, delivery: Source, target: str, name: str, database: str | None = None
+) -> None:
+    """Bring the store under `target` up to date with a delivery of new and changed stays.
+
+    The delivery has all six tables, with everything that is now known of each stay in it. A stay
+    that was open or wrongly coded is thus replaced as a whole, and all others are kept and never
+    shuffled. A delivery whose `name` the store knows changes nothing, so a stopped run resumes.
+    Between its first table and its last, readers see some tables before it and some after it.
+    """
+    tables = {table: read_register(spark, delivery, table, further=True) for table in ICU_TABLES}
+    BucketedStore(spark, target, STAY, database=database).merge(name, tables)
+
+
 def with_stored_stays(
     spark: SparkSession, source: Source, target: str, database: str | None = None
 ) -> Source:

@@ -6,8 +6,10 @@ has every row of its keys, and Spark plans their aggregates and joins without an
     <root>/layout.json            the key and the number of buckets
     <root>/<table>/<random name>/ Parquet files, each with the number of its bucket in its name
     <root>/<table>.json           written last: the table's folder, columns and hot keys
+    <root>/<table>.<n>.json       the same after its n-th merged delivery
 
 The files say all that the catalog needs, so a session without a lasting metastore can open them.
+A merge leaves the folder before it in place, so a job that is reading that folder can finish.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Mapping
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 from wardlink.functions.codes import quoted
 from wardlink.operators import skew
 from wardlink.operators.groups import aggregate, union_all
-from wardlink.session import shuffle_tasks
+from wardlink.session import run_together, shuffle_tasks
 from wardlink.sources.files import SharedFiles
-from wardlink.sources.scratch import new_folder
+from wardlink.sources.scratch import new_folder, working_tables
 
 _LAYOUT = "layout"
 
@@ -75,28 +78,60 @@ class BucketedStore:
         """
         if self.has(table):
             raise FileExistsError(f"{self.root} has a table {table} already.")
-        hot, folder = self._hot_keys(rows), f"{table}/{uuid.uuid4().hex}"
-        even = self._is_even(hot)
-        placed = rows.where(even).repartition(self.buckets, self.key).union(rows.where(~even))
-        writer = placed.write.format("parquet").option("path", f"{self._location}/{folder}")
-        draft = f"{self.database}.draft_{uuid.uuid4().hex}"
-        writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(draft)
-        # The draft has a path of its own, so this forgets its name and keeps its files.
-        self.spark.sql(f"DROP TABLE {draft}")
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        self._record(table, folder=folder, columns=columns, hot=hot)
+        hot = self._hot_keys(rows)
+        self._record(table, **self._save(table, self._placed(rows, hot)), hot=hot)
+
+    def merge(self, delivery: str, tables: Mapping[str, DataFrame]) -> None:
+        """Take in a later delivery of stored `tables`, which sends each of its keys in full.
+
+        A key that any of them names loses its stored rows in all of them, so rows can be corrected
+        or withdrawn as well as added. Rows without a key are added. Columns are matched by name,
+        and rows are null in those that only the others have; a changed type raises `ValueError`.
+
+        Only the delivery is shuffled: each stored bucket is filtered and written anew by the task
+        that reads it. A table that has a delivery of this name is left alone, so a stopped merge
+        can be run again. Until it has been, another delivery raises `ValueError`.
+        """
+        waiting = [table for table in tables if delivery not in self.deliveries(table)]
+        if not waiting:
+            return
+        earlier = [set(self.deliveries(table)) - {delivery} for table in tables]
+        if unfinished := set.union(*earlier) - set.intersection(*earlier):
+            raise ValueError(f"Only some tables have the delivery {min(unfinished)}; finish it.")
+        for table in waiting:
+            types = {name.lower(): kind for name, kind in self._by_file(table).dtypes}
+            for name, kind in tables[table].dtypes:
+                if types.get(name.lower(), kind) != kind:
+                    raise ValueError(f"{table}.{name} is {types[name.lower()]}, and not {kind}.")
+        keys = union_all(rows.select(self.key) for rows in tables.values()).dropna().distinct()
+        with working_tables(self.spark) as stage:
+            keys = stage(keys)
+            run_together(self.spark, lambda t: self._merge(t, tables[t], keys, delivery), waiting)
+
+    def deliveries(self, table: str) -> list[str]:
+        """The names of the deliveries that were merged into a table, oldest first."""
+        return self._recorded(table).get("deliveries", [])
+
+    def unused_folders(self, table: str) -> list[str]:
+        """Folders of replaced or unfinished writes, which the owner may clear when no job runs."""
+        folders = (f"{table}/{name}" for name in self._files.names(f"{self.root}/{table}"))
+        current = self._recorded(table)["folder"]
+        return [f"{self.root}/{folder}" for folder in folders if folder != current]
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table, which is entered in the catalog if this session does not know it."""
+        """All rows of a table. Its entry in the catalog is made or brought up to date first."""
         stored, name = self._recorded(table), f"{self.database}.{table}"
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({stored["columns"]}) USING parquet
+        declaration = f"""CREATE TABLE IF NOT EXISTS {name} ({stored["columns"]}) USING parquet
             CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets:d} BUCKETS
             LOCATION {quoted(self._location + "/" + stored["folder"])}
             COMMENT {quoted(stored["folder"])}"""
-        )
-        if self.spark.catalog.getTable(name).description != stored["folder"]:
-            raise ValueError(f"The catalog has another table {name}; choose another database.")
+        self.spark.sql(declaration)
+        known = self.spark.catalog.getTable(name).description
+        if known != stored["folder"]:
+            if known not in stored.get("replaced", []):
+                raise ValueError(f"The catalog has another table {name}; choose another database.")
+            self._forget(name)
+            self.spark.sql(declaration)
         return self.spark.table(name)
 
     def per_key(self, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -114,19 +149,68 @@ class BucketedStore:
             even = self.read(table).where(self._is_even(stored["hot"]))
             parts.append(aggregate(even, [self.key], **own).selectExpr(key, *own))
             if stored["hot"]:
-                reader = self.spark.read.schema(stored["columns"])
-                files = reader.parquet(f"{self.root}/{stored['folder']}")
-                hot = aggregate(files.where(F.col(self.key).isin(stored["hot"])), [self.key], **own)
+                hot = aggregate(self._hot_rows(table, stored["hot"]), [self.key], **own)
                 parts.append(hot.repartition(self.buckets, self.key).selectExpr(key, *own))
         gathered = {name: f"max({name})" for own in measures.values() for name in own}
         return aggregate(union_all(parts), [f"_key AS {self.key}"], **gathered)
 
-    def _hot_keys(self, rows: DataFrame) -> list[int]:
-        """The keys with more rows than an even bucket, so there are fewer of them than buckets."""
+    def _merge(self, table: str, rows: DataFrame, keys: DataFrame, delivery: str) -> None:
+        stored, key = self._recorded(table), F.col(self.key)
+        resent = {value for (value,) in keys.where(key.isin(stored["hot"])).collect()}
+        still_hot = [value for value in stored["hot"] if value not in resent]
+        newly_hot = self._hot_keys(rows, beside=self._by_file(table).count())
+        # The keys are shuffled to the buckets. However few, they have no bound for a broadcast.
+        even = self.read(table).where(self._is_even(stored["hot"]))
+        parts = [
+            even.join(keys.hint("merge"), self.key, "anti").select(*map(_named, even.columns)),
+            self._hot_rows(table, still_hot),
+            self._by_file(table).where(key.isNull()),
+            self._placed(rows, newly_hot),
+        ]
+        deliveries = [*stored.get("deliveries", []), delivery]
+        self._record(
+            f"{table}.{len(deliveries)}",
+            **self._save(table, union_all(parts)),
+            hot=sorted(still_hot + newly_hot),
+            deliveries=deliveries,
+            replaced=[*stored.get("replaced", []), stored["folder"]],
+        )
+        self.read(table)
+
+    def _placed(self, rows: DataFrame, hot: list[int]) -> DataFrame:
+        even = self._is_even(hot)
+        return rows.where(even).repartition(self.buckets, self.key).union(rows.where(~even))
+
+    def _save(self, table: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder from the tasks that have them, and say where and what."""
+        folder, draft = f"{table}/{uuid.uuid4().hex}", f"{self.database}.draft_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").option("path", f"{self._location}/{folder}")
+        writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(draft)
+        self._forget(draft)
+        columns = ", ".join(f"{_named(name)} {kind}" for name, kind in rows.dtypes)
+        return {"folder": folder, "columns": columns}
+
+    def _forget(self, name: str) -> None:
+        """The store's tables have paths of their own, so dropping one keeps its files."""
+        self.spark.sql(f"DROP TABLE {name}")
+
+    def _by_file(self, table: str) -> DataFrame:
+        """A table split among tasks by size, and not by bucket."""
+        stored = self._recorded(table)
+        return self.spark.read.schema(stored["columns"]).parquet(f"{self.root}/{stored['folder']}")
+
+    def _hot_rows(self, table: str, hot: list[int]) -> DataFrame:
+        return self._by_file(table).where(F.col(self.key).isin(hot))
+
+    def _hot_keys(self, rows: DataFrame, beside: int = 0) -> list[int]:
+        """The keys with more rows than an even bucket, so there are fewer of them than buckets.
+
+        `beside` counts the rows that the buckets hold already.
+        """
         bucket = f"pmod(hash({self.key}), {self.buckets:d})"
         sizes = dict(aggregate(rows, [bucket], size="count(*)").collect())
-        limit = max(sum(sizes.values()) // self.buckets, skew.FEW_ROWS)
-        crowded = [number for number, size in sizes.items() if size > 1.5 * limit]
+        limit = max((sum(sizes.values()) + beside) // self.buckets, skew.FEW_ROWS)
+        crowded = [n for n, size in sizes.items() if size + beside / self.buckets > 1.5 * limit]
         if not crowded:
             return []
         counts = aggregate(rows.where(F.expr(bucket).isin(crowded)), [self.key], size="count(*)")
@@ -139,6 +223,13 @@ class BucketedStore:
         self._files.create(f"{self.root}/{name}.json", json.dumps(facts))
 
     def _recorded(self, name: str) -> dict:
-        if not self.has(name):
+        """The newest record of that name."""
+        files = set(self._files.names(self.root))
+        versions = (f"{name}.{number}.json" if number else f"{name}.json" for number in count())
+        if not (finished := list(takewhile(files.__contains__, versions))):
             raise FileNotFoundError(f"No finished table {name} under {self.root}")
-        return json.loads(self._files.read(f"{self.root}/{name}.json"))
+        return json.loads(self._files.read(f"{self.root}/{finished[-1]}"))
+
+
+def _named(column: str) -> str:
+    return f"`{column}`"
