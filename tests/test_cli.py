@@ -127,3 +127,11 @@ def test_a_job_reads_the_stays_from_their_store(spark, wardlink, registers, empt
     wardlink("run", "icu_stay_store", "--source", source, "--target", stored)
     wardlink("run", "stay_basics", "--source", empty, "--stays", stored, "--output", output)
     assert rows_of(spark.read.parquet(str(output)), "vtfid_lopnr", "dnr") == [(5, 1)]
+
+
+def test_merge_adds_a_delivery_to_the_store_of_stays(spark, wardlink, registers, tmp_path):
+    stored, output = tmp_path / "stays", tmp_path / "out"
+    first, second = (registers(sir_basdata=[stay(number)]) for number in (5, 6))
+    wardlink("run", "icu_stay_store", "--source", first, "--target", stored)
+    wardlink("merge", "spring", "--delivery", second, "--target", stored, "--output", output)
+    assert rows_of(spark.read.parquet(str(output)), "vtfid_lopnr") == [(5,), (6,)]
