@@ -13,6 +13,9 @@ from wardlink.operators.sequences import frequent_sequences
 from wardlink.sources.registers import Source, read_register
 from wardlink.study import NEURO_STUDY, Study
 
+# A busy patient's days are swept in blocks of so many, each by a task of its own.
+BLOCK_DAYS = 64
+
 _START_DAY = f"if(inskrtidpunkt > 0, inskrtidpunkt div {DAY}, NULL) AS start_day"
 
 
@@ -29,7 +32,8 @@ def last_discharge_before_stay(spark: SparkSession, source: Source) -> DataFrame
     discharges = read_register(spark, source, "par").select(
         "lopnr", "utdatum", "indatum", "sjukhus", "diagnos"
     )
-    return join_as_of(stays, discharges, "lopnr", ("start_day", "utdatum")).selectExpr(
+    joined = join_as_of(stays, discharges, "lopnr", ("start_day", "utdatum"), block=BLOCK_DAYS)
+    return joined.selectExpr(
         "vtfid_lopnr",
         "lopnr",
         "indatum",
@@ -54,7 +58,9 @@ def next_admission_after_stay(spark: SparkSession, source: Source) -> DataFrame:
     )
     found = ("indatum", "utdatum", "sjukhus", "diagnos")
     admissions = read_register(spark, source, "par").select("lopnr", *found)
-    joined = join_as_of(stays, admissions, "lopnr", ("end_day", "indatum"), Direction.LATER)
+    joined = join_as_of(
+        stays, admissions, "lopnr", ("end_day", "indatum"), Direction.LATER, block=BLOCK_DAYS
+    )
     return joined.selectExpr("vtfid_lopnr", "lopnr", *found, "indatum - end_day days_to_admission")
 
 
@@ -78,6 +84,7 @@ def unit_host_hospitals(
         Direction.NEAREST,
         same_time=True,
         within=study.link_days,
+        block=BLOCK_DAYS,
     )
     votes = aggregate(nearest, ["avdnamn", "sjukhus"], stays="count(*)", rank="-count(sjukhus)")
     totals = F.expr("sum(stays) AS n_stays"), F.expr("-sum(rank) AS n_matched")
