@@ -87,6 +87,26 @@ class Ledger:
         )
         return totals.selectExpr("* EXCEPT (common)", f"{self._named('common')} AS implies")
 
+    def funnel(self, policy: Policy = CURRENT_POLICY) -> DataFrame:
+        """What each `step` would remove if a policy's fatal rules ran one after the other.
+
+        A document counts in `n_removed` of the first `rule` that it fails. `n_left` documents with
+        `words_left` words pass all steps so far. The last step, with a null rule, is the limit on
+        warnings, and leaves what the policy keeps. An empty ledger gives no rows.
+        """
+        fails = [f"(failed_bits & {self.mask([name])}L) != 0" for name in policy.fatal]
+        fails += [f"NOT {self.keeps(policy)}", "true"]
+        stop = f"array_position(array({', '.join(fails)}), true)"
+        stops = aggregate(self.entries, [f"{stop} AS stop"], n="count(*)", words="sum(n_words)")
+        rules = ", ".join([*map(quoted, policy.fatal), "string(NULL)"])
+        return aggregate(
+            stops.selectExpr("*", f"posexplode(array({rules})) AS (place, rule)"),
+            ["place + 1 AS step", "rule"],
+            n_removed="sum(if(stop = place + 1, n, 0))",
+            n_left="sum(if(stop > place + 1, n, 0))",
+            words_left="sum(if(stop > place + 1, words, 0))",
+        )
+
     def changes(self, old: Policy, new: Policy) -> DataFrame:
         """`n_documents` and `n_words` for each `kept_before` and `kept_after` that occurs."""
         return aggregate(
