@@ -144,3 +144,20 @@ def test_a_stored_fit_whitens_later_vectors_bit_for_bit(spark, tmp_path, count):
     stored = whitening.read_whitening(TableStore(spark, str(tmp_path)))
     assert all(np.array_equal(vars(stored)[name], part) for name, part in vars(fitted).items())
     assert rows_of(with_whitened(later, stored)) == rows_of(with_whitened(later, fitted))
+
+
+@pytest.mark.parametrize("known", [0, 1, 150])
+def test_an_extended_fit_equals_the_fit_of_all_vectors(spark, known):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(200, 6)) * np.logspace(2, -3, 6) @ rotation(draw, 6) + 1e6
+    vectors[150:] += 40
+    odd = [None, [], [1.0] * 5, [math.nan] * 6]
+    first = fit_whitening(table(spark, vectors[:known].tolist()), components=2)
+    extended = whitening.extend_whitening(first, table(spark, vectors[known:].tolist() + odd))
+    centred = vectors - 1e6 - (vectors - 1e6).mean(axis=0)
+    _, values, axes = np.linalg.svd(centred)
+    for fitted in (extended, whitening.extend_whitening(extended, table(spark, []))):
+        assert fitted.count == 200
+        assert fitted.origin + fitted.offset == pytest.approx(vectors.mean(axis=0), rel=1e-14)
+        assert fitted.deviations == pytest.approx(values / 200**0.5, rel=1e-9)
+        assert np.abs(axes @ fitted.directions) == pytest.approx(np.eye(6), abs=1e-9)

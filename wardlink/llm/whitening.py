@@ -44,6 +44,7 @@ class Whitening:
     `deviations` are standard deviations with divisor `count`, and `explained` has each axis's share
     of the total variance. The mean is `origin` plus `offset`. The two are kept apart because one
     double cannot hold it precisely enough when the vectors lie close together far from zero.
+    `triangle` is R of the centred vectors: all that is needed of them to add further ones.
     """
 
     count: int
@@ -52,6 +53,7 @@ class Whitening:
     directions: np.ndarray
     deviations: np.ndarray
     explained: np.ndarray
+    triangle: np.ndarray
 
     def covers(self, vector: Column) -> Column:
         """Whether a vector has the fitted length and only finite entries."""
@@ -69,11 +71,30 @@ def fit_whitening(
     without variance cannot be whitened and is left out, so no rows, or only equal ones, give no
     axes. Other columns are ignored. Vectors beyond `MAX_DIMENSIONS` raise `ValueError`.
     """
-    count, origin, triangle = _summarise(rows, vector_column)
-    size, spread = (math.hypot(*part.ravel()) for part in (triangle[:, 1:], triangle[1:, 1:]))
-    values, directions = leading_directions(triangle[1:, 1:], components, _NOISE * size)
-    offset = triangle[0, 1:] / triangle[0, 0]
-    return Whitening(count, origin, offset, directions, values / count**0.5, (values / spread) ** 2)
+    return _solve(*_summarise(rows, vector_column), components)
+
+
+def extend_whitening(
+    whitening: Whitening,
+    rows: DataFrame,
+    components: int | None = None,
+    vector_column: str = "embedding",
+) -> Whitening:
+    """The fit of the vectors that were fitted and those in `rows`, reading only the latter.
+
+    It equals a fit of them all up to rounding, however few axes the earlier fit kept. The axes
+    turn, so vectors that were whitened before must be whitened again. Vectors that the earlier fit
+    does not cover are left out, and no rows change nothing. A fit of no vectors starts afresh.
+    """
+    if not whitening.count:
+        return fit_whitening(rows, components, vector_column)
+    vectors = rows.select(rows[vector_column].alias("vector"))
+    added = _reduce(vectors.where(whitening.covers(F.col("vector"))), whitening.origin)
+    earlier = np.pad(whitening.triangle, ((1, 0), (1, 0)))
+    earlier[0] = whitening.count**0.5 * np.append(1, whitening.offset)
+    # The first column stands for a one in every row, so its squared length counts the rows.
+    count = whitening.count + round(float(added[0, 0]) ** 2)
+    return _solve(count, whitening.origin, _triangle([earlier, added], len(added)), components)
 
 
 def with_whitened(
@@ -110,6 +131,7 @@ def write_whitening(whitening: Whitening, store: TableStore) -> None:
         "origin": whitening.origin,
         "offset": whitening.offset,
         "directions": _as_rows(whitening.directions),
+        "triangle": _as_rows(whitening.triangle),
     }
     axes = {"deviations": whitening.deviations.tolist(), "explained": whitening.explained.tolist()}
     label = json.dumps({"count": whitening.count, **axes})
@@ -122,7 +144,8 @@ def read_whitening(store: TableStore) -> Whitening:
     origin, offset = (rows[name].to_numpy() for name in ("origin", "offset"))
     deviations, explained = (np.array(facts[name]) for name in ("deviations", "explained"))
     directions = flattened(rows["directions"])[0].reshape(len(origin), len(deviations))
-    return Whitening(facts["count"], origin, offset, directions, deviations, explained)
+    triangle = flattened(rows["triangle"])[0].reshape(len(origin), len(origin))
+    return Whitening(facts["count"], origin, offset, directions, deviations, explained, triangle)
 
 
 def identity_error(rows: DataFrame, vector_column: str = "whitened") -> float:
@@ -137,13 +160,20 @@ def _is_usable(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & finite
 
 
+def _solve(count: int, origin: np.ndarray, triangle: np.ndarray, axes: int | None) -> Whitening:
+    offset, centred = triangle[0, 1:] / triangle[0, 0], triangle[1:, 1:]
+    size, spread = (math.hypot(*part.ravel()) for part in (triangle[:, 1:], centred))
+    values, directions = leading_directions(centred, axes, _NOISE * size)
+    deviations, explained = values / count**0.5, (values / spread) ** 2
+    return Whitening(count, origin, offset, directions, deviations, explained, centred)
+
+
 def _summarise(rows: DataFrame, vector_column: str) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of vectors, their rough mean, and the triangle of the rows (1, vector - mean).
 
     The column of ones takes up what the rough mean leaves: the first row of the triangle holds
     that remainder, and the other rows are the triangle of the exactly centred vectors.
     """
-    limit_batches(rows.sparkSession)
     vectors = rows.select(rows[vector_column].alias("vector")).where(_is_usable(F.col("vector")))
     entries = vectors.selectExpr("size(vector) AS length", "posexplode(vector) AS (place, entry)")
     means = aggregate(entries, ["length", "place"], n="count(*)", mean="avg(entry)")
@@ -153,8 +183,14 @@ def _summarise(rows: DataFrame, vector_column: str) -> tuple[int, np.ndarray, np
     count, length = first[0]["n"], first[0]["length"]
     if length > MAX_DIMENSIONS:
         raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions, and these have {length}.")
-    origin, width = np.array([row["mean"] for row in first[:length]]), length + 1
-    vectors = vectors.where(F.size("vector") == length)
+    origin = np.array([row["mean"] for row in first[:length]])
+    return count, origin, _reduce(vectors.where(F.size("vector") == length), origin)
+
+
+def _reduce(vectors: DataFrame, origin: np.ndarray) -> np.ndarray:
+    """The square triangle of the rows (1, `vector` - origin), merged in a tree of tasks."""
+    limit_batches(vectors.sparkSession)
+    width = len(origin) + 1
 
     def reduce_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (np.insert(block - origin, 0, 1, axis=1) for block in _blocks(batches))
@@ -164,12 +200,12 @@ def _summarise(rows: DataFrame, vector_column: str) -> tuple[int, np.ndarray, np
         yield pa.record_batch({"vector": _as_rows(_triangle(_blocks(batches), width))})
 
     schema, group = "vector array<double>", max(MERGE_NUMBERS // width, MERGE_TRIANGLES * width)
-    with working_tables(rows.sparkSession) as stage:
+    with working_tables(vectors.sparkSession) as stage:
         stacked = stage(vectors.mapInArrow(reduce_vectors, schema))
         while (groups := math.ceil(stacked.count() / group)) > 1:
             stacked = stage(stacked.coalesce(groups).mapInArrow(reduce_triangles, schema))
         triangle = _triangle(_blocks(stacked.toArrow().to_batches()), width)
-    return count, origin, np.pad(triangle, ((0, width - len(triangle)), (0, 0)))
+    return np.pad(triangle, ((0, width - len(triangle)), (0, 0)))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
