@@ -18,7 +18,7 @@ from wardlink.plans.storage.stay_store import (
     with_stored_stays,
 )
 from wardlink.session import session_settings, small_table
-from wardlink.sources.buckets import BucketedStore
+from wardlink.sources.buckets import FIRST_LOAD, BucketedStore
 from wardlink.sources.registers import read_register
 
 
@@ -137,6 +137,47 @@ def test_a_resent_stay_loses_its_withdrawn_rows(spark, registers, tmp_path, plan
     assert rows_of(before, *shown) == [("A", ["I609"])] * 2
 
 
+def test_jobs_see_one_delivery_in_all_tables_and_can_go_back_to_it(
+    spark, registers, tmp_path, plan_of, monkeypatch
+):
+    def delivery(mark):
+        return registers(
+            sir_basdata=[{"vtfid_lopnr": 1, "avdnamn": mark}],
+            sir_diagnoser=[{"vtfid_lopnr": 1, "icd10": mark}],
+        )
+
+    def seen(**options):
+        source = with_stored_stays(spark, {}, target, **options)
+        joined = source["sir_basdata"].join(source["sir_diagnoser"], "vtfid_lopnr")
+        assert "Exchange" not in plan_of(joined) and source["sir_sofa"].isEmpty()
+        return rows_of(joined, "avdnamn", "icd10")
+
+    def merge_or_stop(store, table, *arguments, merge=BucketedStore._merge):
+        if table != "sir_basdata":
+            raise InterruptedError
+        merge(store, table, *arguments)
+
+    target, second = str(tmp_path), delivery("new")
+    icu_stay_store(spark, delivery("old"), target, buckets=2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BucketedStore, "_merge", merge_or_stop)
+        merge_stay_delivery(spark, second, target, "spring")
+    assert seen() == [("old", "old")]
+    with pytest.raises(ValueError, match="sir_diagnoser has no delivery spring"):
+        seen(delivery="spring")
+
+    merge_stay_delivery(spark, second, target, "spring")
+    assert seen() == seen(delivery="spring") == [("new", "new")]
+    assert seen(delivery=FIRST_LOAD) == [("old", "old")]
+
+
+def test_a_version_without_its_folder_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    store = BucketedStore(spark, str(tmp_path), "id", buckets=2)
+    store._record("numbers", folder="numbers/cleared", columns="id bigint", hot=[])
+    with pytest.raises(FileNotFoundError, match="has been cleared"):
+        store.read_after("numbers", FIRST_LOAD)
+
+
 def test_a_stopped_merge_must_be_finished_before_the_next(spark, tmp_path):
     store = BucketedStore(spark, str(tmp_path), "id", buckets=2)
     keyless = small_table(spark, [(None, "new")], "ID bigint, note string")

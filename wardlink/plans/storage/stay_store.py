@@ -68,19 +68,31 @@ def merge_stay_delivery(
     The delivery has all six tables, with everything that is now known of each stay in it. A stay
     that was open or wrongly coded is thus replaced as a whole, and all others are kept and never
     shuffled. A delivery whose `name` the store knows changes nothing, so a stopped run resumes.
-    Between its first table and its last, readers see some tables before it and some after it.
+    Between its first table and its last, SQL sees some tables before it and some after it;
+    `with_stored_stays` never does.
     """
     tables = {table: read_register(spark, delivery, table, further=True) for table in ICU_TABLES}
     BucketedStore(spark, target, STAY, database=database).merge(name, tables)
 
 
 def with_stored_stays(
-    spark: SparkSession, source: Source, target: str, database: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    database: str | None = None,
+    *,
+    delivery: str | None = None,
 ) -> Source:
     """The source with its intensive-care tables taken from the store under `target`.
 
+    All six are as one `delivery` left them, by default the last that all have. So a merge that is
+    running, was stopped or comes later cannot give a job a stay's new rows beside its old ones.
+    Name an earlier delivery, or `FIRST_LOAD`, to repeat an analysis on the data that it had.
+
     A job then reads each bucket in one task. If a faulty delivery has made one stay very large,
     aggregate through `BucketedStore.per_key`, which spreads that stay.
     """
     store = BucketedStore(spark, target, STAY, database=database)
-    return with_tables(spark, source, {table: partial(store.read, table) for table in ICU_TABLES})
+    delivery = store.last_complete(ICU_TABLES) if delivery is None else delivery
+    tables = {table: partial(store.read_after, table, delivery) for table in ICU_TABLES}
+    return with_tables(spark, source, tables)

@@ -9,7 +9,8 @@ has every row of its keys, and Spark plans their aggregates and joins without an
     <root>/<table>.<n>.json       the same after its n-th merged delivery
 
 The files say all that the catalog needs, so a session without a lasting metastore can open them.
-A merge leaves the folder before it in place, so a job that is reading that folder can finish.
+A merge leaves the folder before it in place, so a job that is reading that folder can finish, and
+an analysis can be repeated on the tables as they stood after an earlier delivery.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,9 @@ from wardlink.session import run_together, shuffle_tasks
 from wardlink.sources.files import SharedFiles
 from wardlink.sources.scratch import new_folder, working_tables
 
+# Stands for the rows that a table was first written with, where a delivery is named.
+FIRST_LOAD = ""
+
 _LAYOUT = "layout"
 
 
@@ -92,6 +96,8 @@ class BucketedStore:
         that reads it. A table that has a delivery of this name is left alone, so a stopped merge
         can be run again. Until it has been, another delivery raises `ValueError`.
         """
+        if delivery == FIRST_LOAD:
+            raise ValueError("A delivery needs a name.")
         waiting = [table for table in tables if delivery not in self.deliveries(table)]
         if not waiting:
             return
@@ -112,6 +118,11 @@ class BucketedStore:
         """The names of the deliveries that were merged into a table, oldest first."""
         return self._recorded(table).get("deliveries", [])
 
+    def last_complete(self, tables: Iterable[str]) -> str:
+        """The last delivery that all the tables have, also while a merge runs or is stopped."""
+        first, *others = ([FIRST_LOAD, *self.deliveries(table)] for table in tables)
+        return [name for name in first if all(name in own for own in others)][-1]
+
     def unused_folders(self, table: str) -> list[str]:
         """Folders of replaced or unfinished writes, which the owner may clear when no job runs."""
         folders = (f"{table}/{name}" for name in self._files.names(f"{self.root}/{table}"))
@@ -120,19 +131,22 @@ class BucketedStore:
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table. Its entry in the catalog is made or brought up to date first."""
-        stored, name = self._recorded(table), f"{self.database}.{table}"
-        declaration = f"""CREATE TABLE IF NOT EXISTS {name} ({stored["columns"]}) USING parquet
-            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets:d} BUCKETS
-            LOCATION {quoted(self._location + "/" + stored["folder"])}
-            COMMENT {quoted(stored["folder"])}"""
-        self.spark.sql(declaration)
-        known = self.spark.catalog.getTable(name).description
-        if known != stored["folder"]:
-            if known not in stored.get("replaced", []):
-                raise ValueError(f"The catalog has another table {name}; choose another database.")
-            self._forget(name)
-            self.spark.sql(declaration)
-        return self.spark.table(name)
+        return self._declared(f"{self.database}.{table}", self._recorded(table))
+
+    def read_after(self, table: str, delivery: str) -> DataFrame:
+        """A table as a delivery left it, in the same buckets. Later merges do not change it.
+
+        SQL finds it as `<table>_after_<n>`, for the n-th merged delivery. Raises `ValueError` if
+        the table never had the delivery, and `FileNotFoundError` if its folder has been cleared.
+        """
+        names = [FIRST_LOAD, *self.deliveries(table)]
+        if delivery not in names:
+            raise ValueError(f"{table} has no delivery {delivery}.")
+        number = names.index(delivery)
+        stored = self._recorded(table, number)
+        if not self._files.names(f"{self.root}/{stored['folder']}"):
+            raise FileNotFoundError(f"{self.root}/{stored['folder']} has been cleared.")
+        return self._declared(f"{self.database}.{table}_after_{number}", stored)
 
     def per_key(self, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
         """A row for each non-null key of any of the tables, with the named aggregates of each.
@@ -190,6 +204,20 @@ class BucketedStore:
         columns = ", ".join(f"{_named(name)} {kind}" for name, kind in rows.dtypes)
         return {"folder": folder, "columns": columns}
 
+    def _declared(self, name: str, stored: dict) -> DataFrame:
+        declaration = f"""CREATE TABLE IF NOT EXISTS {name} ({stored["columns"]}) USING parquet
+            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets:d} BUCKETS
+            LOCATION {quoted(self._location + "/" + stored["folder"])}
+            COMMENT {quoted(stored["folder"])}"""
+        self.spark.sql(declaration)
+        known = self.spark.catalog.getTable(name).description
+        if known != stored["folder"]:
+            if known not in stored.get("replaced", []):
+                raise ValueError(f"The catalog has another table {name}; choose another database.")
+            self._forget(name)
+            self.spark.sql(declaration)
+        return self.spark.table(name)
+
     def _forget(self, name: str) -> None:
         """The store's tables have paths of their own, so dropping one keeps its files."""
         self.spark.sql(f"DROP TABLE {name}")
@@ -222,13 +250,13 @@ class BucketedStore:
     def _record(self, name: str, **facts: object) -> None:
         self._files.create(f"{self.root}/{name}.json", json.dumps(facts))
 
-    def _recorded(self, name: str) -> dict:
-        """The newest record of that name."""
+    def _recorded(self, name: str, version: int = -1) -> dict:
+        """A record of that name, by default the newest."""
         files = set(self._files.names(self.root))
         versions = (f"{name}.{number}.json" if number else f"{name}.json" for number in count())
         if not (finished := list(takewhile(files.__contains__, versions))):
             raise FileNotFoundError(f"No finished table {name} under {self.root}")
-        return json.loads(self._files.read(f"{self.root}/{finished[-1]}"))
+        return json.loads(self._files.read(f"{self.root}/{finished[version]}"))
 
 
 def _named(column: str) -> str:
