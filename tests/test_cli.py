@@ -101,6 +101,8 @@ def test_follow_works_through_the_inbox(spark, wardlink, crowded, tmp_path):
         ("run death_dates --source x --target y", "takes no --target"),
         ("run death_dates --source x --study absent.json", "is not a study protocol"),
         ("follow cohort_enrolment --inbox x --target y", "needs --source"),
+        ("follow worst_scores --inbox x --target y --horizon today", "takes no --horizon"),
+        ("follow weekly_closing --inbox x --target y --horizon soon", "neither a date"),
     ],
 )
 def test_incomplete_commands_are_refused(wardlink, capsys, command, complaint):

@@ -16,6 +16,7 @@ from wardlink.streaming import closing
 from wardlink.streaming.admissions import close_weeks, weekly_admissions
 from wardlink.streaming.alerts import assessment_statuses
 from wardlink.streaming.catalogue import start_stream
+from wardlink.streaming.horizon import TODAY
 from wardlink.streaming.sinks import checkpoint_of, read_stored
 
 WEEK = 7 * DAY
@@ -36,7 +37,7 @@ def target(tmp_path):
 def deliver(spark, tmp_path, target):
     """Put a file of rows into each table's inbox, and run the named stream if there is one."""
 
-    def run(stream=None, **tables):
+    def run(stream=None, horizon=None, **tables):
         for table, rows in tables.items():
             inbox = tmp_path / table
             inbox.mkdir(exist_ok=True)
@@ -44,7 +45,7 @@ def deliver(spark, tmp_path, target):
             write_table(inbox / f"{number}.parquet", table, rows)
             os.utime(inbox / f"{number}.parquet", (number, number))
         if stream:
-            start_stream(spark, stream, str(tmp_path), target).awaitTermination()
+            start_stream(spark, stream, str(tmp_path), target, horizon=horizon).awaitTermination()
 
     return run
 
@@ -102,6 +103,26 @@ def test_deliveries_without_a_pause_and_a_stop_lose_nothing(
     ]
 
 
+def test_a_date_beyond_the_horizon_is_set_aside_and_closes_no_week(spark, deliver, target):
+    # The horizon is day 730.
+    deliver("weekly_closing", "1972-01-01", par=on_days(700, 721, 730, 731, 2**31 - 1))
+    deliver("weekly_closing", TODAY, par=on_days(700, 722, 731, 90_000, 90_000))
+    assert rows_of(closing.closed_counts(spark, target)) == [("A", 700, 1)]
+    assert rows_of(closing.open_counts(spark, target)) == [("A", 721, 2), ("A", 728, 2)]
+    late, postdated = closing.late_rows(spark, target), closing.postdated_rows(spark, target)
+    assert rows_of(late, "indatum") == [(700,)]
+    assert rows_of(postdated, "indatum") == [(731,), (90_000,), (90_000,), (2**31 - 1,)]
+    assert postdated.dtypes == late.dtypes
+
+
+def test_a_start_beyond_the_horizon_fires_no_timer(spark, deliver, target):
+    starts = {1: WEEK, 2: 3 * WEEK, 3: 90_000 * DAY}
+    stays = [{"vtfid_lopnr": n, "inskrtidpunkt": start} for n, start in starts.items()]
+    deliver("overdue_saps_alerts", TODAY, sir_basdata=stays, sir_saps3=[])
+    statuses = rows_of(assessment_statuses(spark, target), "vtfid_lopnr", "status")
+    assert statuses == [(1, "overdue"), (2, "waiting"), (3, "waiting")]
+
+
 def test_a_timer_raises_the_alert_and_the_assessment_withdraws_it(spark, deliver, target):
     logged = []
 

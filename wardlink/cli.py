@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from wardlink.sources.fixed_width import write_fixed_width
 from wardlink.sources.schemas import REGISTER_TABLES
 from wardlink.sources.store import TableStore
 from wardlink.streaming.catalogue import STREAMS, start_stream
+from wardlink.streaming.horizon import TODAY
 from wardlink.study import NEURO_STUDY, Study
 
 # Options of `run` that only some jobs take.
@@ -43,8 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 parser.error(f"{chosen.job} takes no --{option}")
         if takes(chosen.job, "target") and not chosen.target:
             parser.error(f"{chosen.job} needs --target")
-    if chosen.command == "follow" and STREAMS[chosen.stream].static and not chosen.source:
-        parser.error(f"{chosen.stream} needs --source")
+    if chosen.command == "follow":
+        if STREAMS[chosen.stream].static and not chosen.source:
+            parser.error(f"{chosen.stream} needs --source")
+        if chosen.horizon and not STREAMS[chosen.stream].takes("horizon"):
+            parser.error(f"{chosen.stream} takes no --horizon")
 
     result = chosen.action(build_session(chosen.local_cores), chosen)
     if chosen.output is None:
@@ -122,6 +127,8 @@ def _merge(spark: SparkSession, chosen: Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, chosen: Namespace) -> DataFrame:
     options = {"every": chosen.every, "registers": chosen.source, "study": chosen.study}
+    if chosen.horizon:
+        options["horizon"] = chosen.horizon
     start_stream(spark, chosen.stream, chosen.inbox, chosen.target, **options).awaitTermination()
     return STREAMS[chosen.stream].read(spark, chosen.target)
 
@@ -133,6 +140,13 @@ def _study_file(path: str) -> Study:
         raise ArgumentTypeError(str(problem)) from problem
 
 
+def _horizon(text: str) -> str:
+    try:
+        return text if text == TODAY else date.fromisoformat(text).isoformat()
+    except ValueError as problem:
+        raise ArgumentTypeError(f"{text} is neither a date nor '{TODAY}'") from problem
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardlink", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -211,4 +225,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--source", help=f"{registers} that the job treats as static")
     follow.add_argument("--target", required=True, help="folder for its table and checkpoint")
     follow.add_argument("--every", help="keep running with this pause, such as '10 minutes'")
+    follow.add_argument(
+        "--horizon", type=_horizon, help="a date or 'today'; later rows do not move the clock"
+    )
     return parser

@@ -15,6 +15,8 @@ from wardlink.plans.cohort.links import link
 from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import Source, read_register
 from wardlink.streaming import closing
+from wardlink.streaming.horizon import TODAY, Horizon
+from wardlink.streaming.redeliveries import append_distinct_within
 from wardlink.streaming.sinks import add_into, append_distinct, append_to, by_patient
 from wardlink.study import NEURO_STUDY, Study
 
@@ -31,6 +33,23 @@ def take_in_admissions(
     return append_distinct(admissions.where(study.is_eligible()), target, every)
 
 
+def take_in_with_bounded_state(
+    admissions: DataFrame,
+    target: str,
+    study: Study = NEURO_STUDY,
+    every: str | None = None,
+    horizon: Horizon = TODAY,
+    memory_days: int = 365,
+) -> StreamingQuery:
+    """Store what `take_in_admissions` does, with only the last `memory_days` days in the state.
+
+    An admission that began before those is looked up in the stored table instead. This suits a
+    stream that runs for years, whose state would otherwise be a second copy of the register.
+    """
+    eligible = admissions.where(study.is_eligible())
+    return append_distinct_within(eligible, "indatum", memory_days, target, every, horizon)
+
+
 def count_dx_groups_by_month(
     admissions: DataFrame,
     registers: Source,
@@ -93,15 +112,18 @@ def link_stays_to_admissions(
     return append_to(links, target, every)
 
 
-def close_weeks(admissions: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def close_weeks(
+    admissions: DataFrame, target: str, every: str | None = None, horizon: Horizon = None
+) -> StreamingQuery:
     """Publish each hospital's admissions in a week once, when the week closes.
 
     A week closes when any hospital has reported an admission more than 14 days after its end.
     Admissions that are reported for it later go to a side table. Each batch is a delivery, so open
     the stream without a limit on its files. Rows without a hospital or a real day are left out.
+    Those dated beyond the `horizon` close no week, and `closing.postdated_rows` lists them.
     """
     dated = admissions.where("sjukhus IS NOT NULL AND indatum > 0")
-    return closing.count_until_closed(dated, ["sjukhus"], ADMISSION_WEEKS, target, every)
+    return closing.count_until_closed(dated, ["sjukhus"], ADMISSION_WEEKS, target, every, horizon)
 
 
 def weekly_admissions(spark: SparkSession, target: str) -> DataFrame:

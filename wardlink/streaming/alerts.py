@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardlink.functions.dates import DAY
 from wardlink.operators.groups import aggregate, union_all
+from wardlink.streaming.horizon import Horizon, is_beyond
 from wardlink.streaming.sinks import append_into, read_stored
 
 # The events of the log. A stay begins with one of the first three, and has each at most once.
@@ -43,6 +44,7 @@ def alert_overdue_assessments(
     target: str,
     due_seconds: int = 7 * DAY,
     every: str | None = None,
+    horizon: Horizon = None,
 ) -> StreamingQuery:
     """Log an alert for each stay that the clock finds unassessed `due_seconds` after its start.
 
@@ -50,13 +52,16 @@ def alert_overdue_assessments(
     withdrawal when the assessment comes. Either stream may be first, and no row is ever too late.
     Stays without a real start, repeated assessments and those of unknown stays log nothing. Timers
     that were about to fire when a run was stopped do so with the next file, which may be empty.
+    A stay that starts beyond the `horizon` waits like any other, but does not move the clock.
     """
     stays = stays.where("inskrtidpunkt > 0")
     due_time = f"least(inskrtidpunkt, {2**63 - 1 - due_seconds:d}) + {due_seconds:d}"
+    start_day = f"inskrtidpunkt div {DAY}"
     # Spark drops rows whose event time is behind the watermark. So the starts move the watermark in
     # a branch of their own that passes on no row, and the rows that do arrive have no event time.
     clock = (
-        stays.selectExpr(f"timestamp_seconds(least(inskrtidpunkt, {_END_OF_TIME})) AS clock")
+        stays.where(f"NOT {is_beyond(start_day, horizon)}")
+        .selectExpr(f"timestamp_seconds(least(inskrtidpunkt, {_END_OF_TIME})) AS clock")
         .withWatermark("clock", "0 seconds")
         .where("unix_seconds(clock) < 0")
     )

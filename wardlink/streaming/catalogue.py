@@ -25,9 +25,14 @@ class Stream:
     static: bool = False
     files_per_batch: int | None = FILES_PER_BATCH
 
+    def takes(self, option: str) -> bool:
+        """Whether the job has a parameter of that name."""
+        return option in inspect.signature(self.start).parameters
+
 
 STREAMS = {
     "admission_intake": Stream(admissions.take_in_admissions, ("par",), read_stored),
+    "bounded_intake": Stream(admissions.take_in_with_bounded_state, ("par",), read_stored),
     "dx_monthly_counts": Stream(
         admissions.count_dx_groups_by_month, ("par",), read_stored, static=True
     ),
@@ -60,6 +65,6 @@ def start_stream(
     streams = [stream_register(spark, f"{inbox}/{t}", t, job.files_per_batch) for t in job.tables]
     if job.static:
         options["registers"] = registers
-    if "study" in inspect.signature(job.start).parameters:
+    if job.takes("study"):
         options["study"] = study
     return job.start(*streams, target=target, **options)

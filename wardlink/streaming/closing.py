@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlink.session import session_settings
 from wardlink.sources.scratch import working_tables
 from wardlink.sources.store import TableStore
+from wardlink.streaming.horizon import Horizon, is_beyond
 from wardlink.streaming.sinks import checkpoint_of, start_writer
 
-CLOSED, LATE = "closed_counts", "late_rows"
+CLOSED, LATE, POSTDATED = "closed_counts", "late_rows", "postdated_rows"
 
 # Spark otherwise judges lateness by the watermark of the batch before, and a period would stay
 # open for one more delivery whenever two follow each other without a pause.
@@ -52,15 +53,22 @@ class Periods:
 
 
 def count_until_closed(
-    rows: DataFrame, keys: Sequence[str], periods: Periods, target: str, every: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    periods: Periods,
+    target: str,
+    every: str | None = None,
+    horizon: Horizon = None,
 ) -> StreamingQuery:
     """Store each period's count per `keys` when it closes, and the rows that come too late for it.
 
-    Periods close between batches, so the order of rows within a batch plays no part. Both tables
-    record the last batch that they hold, and a batch that runs again adds nothing twice.
+    Periods close between batches, so the order of rows within a batch plays no part. Rows beyond
+    the `horizon` close nothing and are not counted; they go to a third table. Each table records
+    the last batch that it holds, and a batch that runs again adds nothing twice.
     """
+    rows = rows.selectExpr("*", f"{is_beyond(periods.column, horizon)} AS _beyond")
     # The stream's clock has a second for each day: a mistyped day would overflow a real timestamp.
-    timed = rows.withColumn("_time", F.timestamp_seconds(periods.column))
+    timed = rows.where("NOT _beyond").withColumn("_time", F.timestamp_seconds(periods.column))
     counts = (
         timed.withWatermark("_time", f"{periods.grace_days:d} seconds")
         .groupBy(F.window("_time", f"{periods.days:d} seconds"), *keys)
@@ -70,16 +78,24 @@ def count_until_closed(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, target)
-        stored = {table: json.loads(store.label(table) or "{}") for table in (CLOSED, LATE)}
+        stored = {t: json.loads(store.label(t) or "{}") for t in (CLOSED, POSTDATED, LATE)}
         latest_day = stored[LATE].get("latest_day", 0)
-        late = f"if({periods.closed_by(latest_day)}, struct(* EXCEPT (_closed)), NULL) AS _late"
+        row = "struct(* EXCEPT (_closed, _beyond))"
+        batch = batch.selectExpr(
+            "_closed",
+            f"if(_beyond, {row}, NULL) AS _postdated",
+            f"if({periods.closed_by(latest_day)} AND NOT _beyond, {row}, NULL) AS _late",
+            f"if(_beyond, NULL, {periods.column}) AS _day",
+        )
         with working_tables(batch.sparkSession) as stage:
             # Also for a batch that is stored already: the state only advances if it is computed.
-            batch = stage(batch.selectExpr("_closed", late, f"{periods.column} AS _day"))
-            totals = batch.selectExpr("max(_day)", "count(_closed)", "count(_day)")
-            day, closed, came = totals.first()
+            batch = stage(batch)
+            counted = (f"count({column})" for column in ("_closed", "_postdated", "_day"))
+            day, closed, postdated, came = batch.selectExpr("max(_day)", *counted).first()
             label = json.dumps({"batch": batch_id, "latest_day": max(latest_day, day or 0)})
-            for table, column, news in ((CLOSED, "_closed", closed), (LATE, "_late", came)):
+            outputs = [(POSTDATED, "_postdated", postdated)] if horizon else []
+            outputs += [(CLOSED, "_closed", closed), (LATE, "_late", came)]
+            for table, column, news in outputs:
                 if not stored[table] or news and stored[table]["batch"] != batch_id:
                     own = batch.where(f"{column} IS NOT NULL").select(f"{column}.*")
                     store.append(table, own, label=label)
@@ -104,3 +120,8 @@ def open_counts(spark: SparkSession, target: str) -> DataFrame:
 def late_rows(spark: SparkSession, target: str) -> DataFrame:
     """The rows that came after their period had closed, unchanged."""
     return TableStore(spark, target).read(LATE)
+
+
+def postdated_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that a stream with a horizon found dated beyond it, unchanged, for correction."""
+    return TableStore(spark, target).read(POSTDATED)

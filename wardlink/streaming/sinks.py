@@ -31,18 +31,18 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-_TABLE = "table"
+TABLE = "table"
 
 
 def append_to(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append a stream's rows to the table under `target`. Spark's file log hides failed batches."""
-    writer = rows.writeStream.format("parquet").option("path", f"{target}/{_TABLE}")
+    writer = rows.writeStream.format("parquet").option("path", f"{target}/{TABLE}")
     return start_writer(rows.sparkSession, writer, target, every)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """The rows that `append_to` has stored under `target`."""
-    return spark.read.parquet(f"{target}/{_TABLE}")
+    return spark.read.parquet(f"{target}/{TABLE}")
 
 
 def append_distinct(rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -78,7 +78,7 @@ def upsert_into(
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        TableStore(changed.sparkSession, target).upsert(_TABLE, changed, key, label=str(batch_id))
+        TableStore(changed.sparkSession, target).upsert(TABLE, changed, key, label=str(batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write)
     return start_writer(totals.sparkSession, writer, target, every)
@@ -105,17 +105,17 @@ def add_into(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, target)
-        last_batch = store.label(_TABLE)
+        last_batch = store.label(TABLE)
         if last_batch == str(batch_id):
             return
         with working_tables(batch.sparkSession) as stage:
             changed = summarise(batch)
             if last_batch is not None:
                 changed = with_stored(stage(changed), store)
-            store.upsert(_TABLE, changed, key, label=str(batch_id))
+            store.upsert(TABLE, changed, key, label=str(batch_id))
 
     def with_stored(changed: DataFrame, store: TableStore) -> DataFrame:
-        stored = store.read(_TABLE, only=cut_to(changed, key[0]))
+        stored = store.read(TABLE, only=cut_to(changed, key[0]))
         stored = stored.selectExpr(*key, f"struct({', '.join(merged)}) AS stored")
         values = {name: F.expr(f"if(stored IS NULL, {name}, {merged[name]})") for name in merged}
         return changed.join(stored, list(key), "left").withColumns(values).drop("stored")
@@ -131,7 +131,7 @@ def by_patient(static: DataFrame) -> DataFrame:
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
     """The current rows that any sink but `append_to` has stored under `target`."""
-    return TableStore(spark, target).read(_TABLE)
+    return TableStore(spark, target).read(TABLE)
 
 
 def checkpoint_of(target: str) -> str:
@@ -150,8 +150,8 @@ def start_writer(
 
 def _append_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     store = TableStore(batch.sparkSession, target)
-    if store.label(_TABLE) == str(batch_id):
+    if store.label(TABLE) == str(batch_id):
         # The rows are stored already, but the state only advances if the batch is computed.
         batch.write.format("noop").mode("append").save()
     else:
-        store.append(_TABLE, batch, label=str(batch_id))
+        store.append(TABLE, batch, label=str(batch_id))
