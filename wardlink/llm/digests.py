@@ -43,7 +43,8 @@ def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
     n squared: exact, or null if a long cannot hold it. `identity_error` is measured on the stored
     result. Vectors that `fit_whitening` leaves out, and components without variance, have no rows.
     """
-    vectors = vectors.select("vec_id", "embedding")
+    # Spark would compute a derived vector anew for each test of it. No filter passes a generator.
+    vectors = vectors.selectExpr("vec_id", "explode(array(embedding)) AS embedding")
     whitening = fit_whitening(vectors, components)
     vectors = vectors.where(whitening.covers(F.col("embedding")))
     entries = vectors.selectExpr("posexplode(embedding) AS (place, entry)")
