@@ -1,11 +1,23 @@
 """Episodes, transfers, readmissions and comorbidity on histories worked out by hand."""
 
+import re
+
 import pytest
 
-from tests.compare import by_key, rows_of
-from tests.made_up import WEDNESDAY, admission, death, stay
+from tests.compare import assert_same_table, by_key, rows_of, run_sql
+from tests.made_up import BUSY_PATIENT, WEDNESDAY, admission, death, stay
+from wardlink.operators import skew
+from wardlink.plain_sql import plain_sql
 from wardlink.plans.pathways import comorbidity, hospital_care
 from wardlink.plans.pathways.timelines import patient_timelines
+from wardlink.session import session_settings
+from wardlink.sources.store import TableStore
+
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def spell(lopnr, first, last, sjukhus="11001"):
@@ -110,3 +122,26 @@ def test_a_timeline_orders_a_day_by_kind_and_counts_each_event_once(spark, regis
         (7, "death", None, 1),
         (8, "discharge", "11001", 1),
     ]
+
+
+def test_timelines_shuffle_packed_codes_once_and_no_events(spark, crowded, plan_of, monkeypatch):
+    plans, replace = [], TableStore.replace
+
+    def recording(store, table, rows):
+        plans.append(plan_of(rows, "formatted"))
+        replace(store, table, rows)
+
+    monkeypatch.setattr(TableStore, "replace", recording)
+    patient_timelines(spark, crowded)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", *plans))
+    assert "detail#" not in shuffled and shuffled.count("diagnoses#") == 1
+
+
+def test_a_busy_patients_timeline_is_numbered_by_many_tasks(spark, crowded, monkeypatch):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    with session_settings(spark, MANY_TASKS):
+        timelines = patient_timelines(spark, crowded)
+    assert_same_table(timelines, run_sql(crowded, plain_sql("patient_timelines")))
+    files = timelines.selectExpr("lopnr", "input_file_name()").distinct().groupBy("lopnr").count()
+    files = by_key(files, "lopnr", "count")
+    assert files[BUSY_PATIENT] > 8 and min(files.values()) == 1

@@ -7,80 +7,118 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlink.functions.codes import split_codes
 from wardlink.functions.dates import utc_day
 from wardlink.operators.groups import aggregate, stack, union_all
-from wardlink.operators.joins import lookup
+from wardlink.operators.skew import tasks_for, ways_to_split
 from wardlink.plans.cohort.deaths import first_deaths
-from wardlink.sources.registers import Source, read_register
-from wardlink.sources.scratch import working_tables
+from wardlink.sources.registers import Source, read_registers
+from wardlink.sources.schemas import PATIENT_TABLES
 from wardlink.sources.store import TableStore
 
 # The order of a day's events.
 EVENT_KINDS = ("admission", "icu_start", "diagnosis", "procedure", "icu_end", "discharge", "death")
 
 _KIND = {kind: str(place) for place, kind in enumerate(EVENT_KINDS)}
-_EVENT = ("event_day", "kind", "details")
+_CODE_TABLES = ("sir_diagnoser", "sir_atgarder")
 
 
 def patient_timelines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store and return each patient's distinct events, numbered by day, kind and detail.
 
     `detail` is the hospital, the unit or one clean code. `gap_days` counts from the event before.
-    Events without a patient or a day are left out. They are sorted within a patient's day only, and
-    the days' counts give the offsets, so no task sorts all events of a shared patient number.
+    Events without a patient or a day are left out. Admissions and stays are shuffled by patient
+    with their codes still packed, and become events in the task that numbers and writes them. Only
+    a hot patient number is spread over its days, so that no task sorts all its events.
     """
-    store, day = TableStore(spark, target), ["lopnr", "event_day"]
-    by_day = "OVER (PARTITION BY lopnr ORDER BY event_day)"
-    place = "row_number() OVER (PARTITION BY lopnr, event_day ORDER BY kind, detail) AS place"
-    with working_tables(spark) as stage:
-        events = stage(_events(spark, source).dropna(subset=day).distinct())
-        days = aggregate(events, day, n="count(*)").selectExpr(
-            *day,
-            f"sum(n) {by_day} - n AS earlier",
-            f"try_subtract(event_day, lag(event_day) {by_day}) AS gap",
-        )
-        timelines = events.selectExpr("*", place).join(days, day).selectExpr(
-            "lopnr",
-            "earlier + place AS event_no",
-            "event_day",
-            f"array{EVENT_KINDS}[kind] AS event_kind",
-            "detail",
-            "if(place = 1, gap, 0) AS gap_days",
-        )
-        store.replace("patient_timelines", timelines)
+    tables = read_registers(spark, source, (*PATIENT_TABLES, *_CODE_TABLES))
+    patients = union_all(tables[table].select("lopnr") for table in PATIENT_TABLES).dropna()
+    tasks = tasks_for(patients)
+    spells, parts = _spells(tables).where("lopnr IS NOT NULL"), []
+    if ways := ways_to_split(patients, ["lopnr"], tasks):
+        parts.append(_numbered_by_day(_events(spells.where(f"{ways} > 1"))))
+        spells = spells.where(f"{ways} <= 1")
+    parts.append(_numbered_by_patient(_events(spells.repartition(tasks, "lopnr"))))
+    kind = f"array{EVENT_KINDS}[kind] AS event_kind"
+    columns = ("lopnr", "event_no", "event_day", kind, "detail", "gap_days")
+    store = TableStore(spark, target)
+    store.replace("patient_timelines", union_all(parts).selectExpr(*columns))
     return store.read("patient_timelines")
 
 
-def _events(spark: SparkSession, source: Source) -> DataFrame:
+def _spells(tables: dict[str, DataFrame]) -> DataFrame:
+    """A row per admission, stay and first death, with the `kind` of the event that opens it."""
     start, end = (
         f"if({time} > 0, try_cast({utc_day(time)} AS int), NULL)"
         for time in ("inskrtidpunkt", "utskrtidpunkt")
     )
-    in_hospital = [
-        ("indatum", _KIND["admission"], "array(sjukhus)"),
-        ("utdatum", _KIND["discharge"], "array(sjukhus)"),
-        ("indatum", _KIND["diagnosis"], split_codes("diagnos")),
-        ("indatum", _KIND["procedure"], split_codes("op")),
-    ]
-    in_unit = [
-        (start, _KIND["icu_start"], "array(avdnamn)"),
-        (end, _KIND["icu_end"], "array(avdnamn)"),
-    ]
-    stays = read_register(spark, source, "sir_basdata")
-    stay_codes = union_all(
-        read_register(spark, source, table).selectExpr(
-            "vtfid_lopnr", f"{_KIND[kind]} AS kind", f"{split_codes(column)} AS details"
-        )
-        for table, column, kind in [
-            ("sir_diagnoser", "icd10", "diagnosis"),
-            ("sir_atgarder", "kvakod", "procedure"),
-        ]
+    admissions = tables["par"].selectExpr(
+        "lopnr",
+        f"{_KIND['admission']} AS kind",
+        "indatum AS first_day",
+        "utdatum AS last_day",
+        "sjukhus AS site",
+        "diagnos AS diagnoses",
+        "op AS procedures",
+    )
+    stay_codes = aggregate(
+        union_all(tables[table] for table in _CODE_TABLES),
+        ["vtfid_lopnr"],
+        diagnoses="concat_ws(' ', collect_set(icd10))",
+        procedures="concat_ws(' ', collect_set(kvakod))",
     )
-    starts = stays.selectExpr("vtfid_lopnr", "lopnr", f"{start} AS event_day")
-    deaths = first_deaths(read_register(spark, source, "dors"))
-    died = [("int(death_day)", _KIND["death"], "array(string(NULL))")]
+    stays = tables["sir_basdata"].join(stay_codes.hint("merge"), "vtfid_lopnr", "left")
+    stays = stays.selectExpr(
+        "lopnr",
+        f"{_KIND['icu_start']} AS kind",
+        f"{start} AS first_day",
+        f"{end} AS last_day",
+        "avdnamn AS site",
+        "diagnoses",
+        "procedures",
+    )
+    deaths = first_deaths(tables["dors"]).selectExpr(
+        "lopnr", f"{_KIND['death']} AS kind", "int(death_day) AS first_day"
+    )
+    return union_all([admissions, stays, deaths])
+
+
+def _events(spells: DataFrame) -> DataFrame:
+    """The dated events of `spells`, with repeats."""
+    closing = f"if(kind = {_KIND['admission']}, {_KIND['discharge']}, {_KIND['icu_end']})"
     events = [
-        read_register(spark, source, "par").selectExpr("lopnr", stack(in_hospital, *_EVENT)),
-        stays.selectExpr("lopnr", stack(in_unit, *_EVENT)),
-        lookup(stay_codes, starts, ["vtfid_lopnr"], "inner"),
-        deaths.selectExpr("lopnr", stack(died, *_EVENT)),
+        ("first_day", "kind", "array(site)"),
+        ("first_day", _KIND["diagnosis"], split_codes("diagnoses")),
+        ("first_day", _KIND["procedure"], split_codes("procedures")),
+        ("last_day", closing, "array(site)"),
     ]
-    return union_all(events).selectExpr("lopnr", "event_day", "kind", "explode(details) AS detail")
+    return (
+        spells.selectExpr("lopnr", stack(events, "event_day", "kind", "details"))
+        .where("event_day IS NOT NULL")
+        .selectExpr("lopnr", "event_day", "kind", "explode(details) AS detail")
+    )
+
+
+def _numbered_by_patient(events: DataFrame) -> DataFrame:
+    """Number the distinct events in one sort per patient. The first of equal events is kept."""
+    in_order = "OVER (PARTITION BY lopnr ORDER BY event_day, kind, detail)"
+    numbered = events.selectExpr(
+        "*",
+        f"bigint(dense_rank() {in_order}) AS event_no",
+        f"try_subtract(event_day, lag(event_day) {in_order}) AS gap_days",
+        f"rank() {in_order} = row_number() {in_order} AS is_first",
+    )
+    return numbered.where("is_first").drop("is_first")
+
+
+def _numbered_by_day(events: DataFrame) -> DataFrame:
+    """The same numbers from sorts within a patient's day. The days' counts give the offsets."""
+    events, day = events.distinct(), ["lopnr", "event_day"]
+    by_day = "OVER (PARTITION BY lopnr ORDER BY event_day)"
+    place = "row_number() OVER (PARTITION BY lopnr, event_day ORDER BY kind, detail) AS place"
+    days = aggregate(events, day, n="count(*)").selectExpr(
+        *day,
+        f"sum(n) {by_day} - n AS earlier",
+        f"try_subtract(event_day, lag(event_day) {by_day}) AS gap",
+    )
+    placed = events.selectExpr("*", place).join(days, day)
+    return placed.selectExpr(
+        *events.columns, "earlier + place AS event_no", "if(place = 1, gap, 0) AS gap_days"
+    )
