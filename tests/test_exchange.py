@@ -41,6 +41,22 @@ def test_only_a_patient_with_too_many_rows_has_several_documents(spark, crowded)
     assert ((patients["size"] > 1) == (patients["sum"] > 15)).all()
 
 
+def test_documents_are_marked_where_a_patient_has_several(spark, crowded, plan_of):
+    documents = exchange.patient_documents(spark, crowded, max_rows=15, marked=True)
+    counts = rows_of(documents.groupBy("lopnr", "one_of_several").count())
+    assert all(several == (count > 1) for _, several, count in counts)
+    assert "/par.parquet" not in plan_of(documents.where("one_of_several"), "formatted")
+
+
+def test_an_export_is_compressed_unless_plain_files_are_asked_for(spark, crowded, tmp_path):
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    exchange.export_patient_records(spark, crowded, str(packed))
+    exchange.export_patient_records(spark, crowded, str(plain), compression="none")
+    sizes = [sum(file.stat().st_size for file in f.glob("part-*")) for f in (packed, plain)]
+    assert sizes[0] < sizes[1] / 4
+    assert rows_of(spark.read.text(str(packed))) == rows_of(spark.read.text(str(plain)))
+
+
 def test_other_layouts_are_read_and_broken_documents_set_aside(spark, tmp_path):
     whole = '{"lopnr": 9, "dors": [{"ulorsak": "I60"}]}'
     drifted = [

@@ -98,7 +98,7 @@ def _compare(spark: SparkSession, chosen: Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, chosen: Namespace) -> DataFrame:
-    exchange.export_patient_records(spark, chosen.source, chosen.files)
+    exchange.export_patient_records(spark, chosen.source, chosen.files, chosen.compression)
     return spark.read.text(chosen.files).selectExpr("count(*) AS documents")
 
 
@@ -203,6 +203,7 @@ def _parser() -> ArgumentParser:
     export = command("export", _export, "write the registers as nested JSON patient records")
     export.add_argument("files", help="new folder for the documents")
     export.add_argument("--source", required=True, help=registers)
+    export.add_argument("--compression", default=exchange.COMPRESSION, help="a codec, or none")
 
     take_in = command("import", _import, "store JSON patient records, and quarantine broken ones")
     take_in.add_argument("files", help="folder with the documents")
