@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, by_key, rows_of, run_sql
 from tests.made_up import BUSY_PATIENT, WEDNESDAY, admission, death, stay
@@ -40,6 +41,24 @@ def test_a_long_admission_bridges_the_gap_between_short_ones(spark, registers):
     ]
 
 
+@pytest.mark.parametrize("patients", [4000, 16_000])
+def test_more_patients_give_more_tasks_of_episodes_and_no_larger_ones(
+    spark, registers, monkeypatch, patients
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    source = registers(par=[spell(lopnr, 0, 3) for lopnr in range(patients)])
+    tasks = hospital_care.care_episodes(spark, source).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == patients and max(sizes) < 750
+
+
+def test_copies_of_an_admission_are_dropped_before_they_meet(spark, registers, plan_of):
+    source = registers(par=[spell(1, 0, 3)] * 12_000 + [spell(1, 4, 5, "30001")])
+    episodes = hospital_care.care_episodes(spark, source)
+    assert "HashAggregate" in plan_of(episodes).rpartition("Exchange")[2]
+    assert rows_of(episodes) == [(1, 1, WEDNESDAY, WEDNESDAY + 5, 2, 2)]
+
+
 def test_a_same_day_referral_goes_to_the_centre_and_months_later_back(spark, registers):
     source = registers(
         par=[spell(1, 0, 0), spell(1, 0, 0, "30001"), spell(1, 1, 99), spell(1, 100, 101, "30001")],

@@ -8,6 +8,7 @@ from wardlink.functions.dates import year_of
 from wardlink.operators.groups import aggregate, with_previous
 from wardlink.operators.intervals import with_count_in_window
 from wardlink.operators.joins import lookup
+from wardlink.operators.skew import has_hot_key, tasks_for
 from wardlink.plans.cohort.selection import cohort_patients
 from wardlink.sources.registers import Source, hospital_list, read_register
 from wardlink.study import NEURO_STUDY, Study
@@ -26,12 +27,17 @@ def care_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each patient's admissions merged into episodes wherever they overlap or adjoin.
 
     Repeated rows count once. Admissions are summed per starting day first, so the ordered pass
-    sees no more rows of a patient than the calendar has days.
+    sees no more rows of a patient than the calendar has days. Both steps get more tasks as the
+    register grows, not larger ones. Counting its rows for that makes this an action.
     """
-    admissions = read_register(spark, source, "par")
+    register, day = read_register(spark, source, "par"), ["lopnr", "indatum"]
+    admissions, tasks = register.dropna(subset=day), tasks_for(register)
+    # A hot day must lose its repeats and be summed in parts before it meets in one task.
+    if not has_hot_key(admissions, day, tasks):
+        admissions = admissions.repartition(tasks, *day)
     days = aggregate(
-        admissions.where("lopnr IS NOT NULL AND indatum IS NOT NULL").distinct(),
-        ["lopnr", "indatum"],
+        admissions.distinct(),
+        day,
         until=f"max({_LAST_DAY})",
         admissions="count(*)",
         hospitals="collect_set(sjukhus)",
@@ -40,7 +46,8 @@ def care_episodes(spark: SparkSession, source: Source) -> DataFrame:
     covered = f"max(until) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     opens = f"(bigint(indatum) - {covered} > {HANDOVER_DAYS}) IS NOT FALSE"
     by_hospital = (
-        days.selectExpr("*", f"{opens} AS opens")
+        days.repartition(tasks, "lopnr")
+        .selectExpr("*", f"{opens} AS opens")
         .selectExpr("*", f"int(count_if(opens) OVER ({in_time})) AS episode_no")
         .selectExpr("*", "posexplode_outer(hospitals) AS (place, sjukhus)")
     )
