@@ -1,8 +1,10 @@
 """One Spark session and a few sets of register tables, shared by all tests."""
 
 import os
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.made_up import admission, crowded_registers, write_registers
 from wardlink import build_session
@@ -75,3 +77,27 @@ def plan_of(capsys):
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch):
+    """A list that gets the plan of every result that is counted, collected or written as Parquet."""
+    frame, plans, printing = type(spark.range(0)), [], threading.Lock()
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def record(rows):
+        with printing:
+            plans.append(plan_of(rows, "formatted"))
+
+    def collecting(rows):
+        record(rows)
+        return collect(rows)
+
+    def writing(writer, *args, **options):
+        record(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(frame, "collect", collecting)
+    monkeypatch.setattr(frame, "count", lambda rows: rows.groupBy().count().first()[0])
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return plans

@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.made_up import WEDNESDAY, admission, death, stay
 from wardlink.jobs import create_views
+from wardlink.operators import joins
 from wardlink.plain_sql import plain_sql
 from wardlink.plans.cohort import admissions as admission_jobs
 from wardlink.plans.cohort.selection import cohort_index_stays, cohort_summary
@@ -22,6 +23,7 @@ from wardlink.sources.files import SharedFiles
 from wardlink.sources.registers import read_register, read_registers
 from wardlink.sources.schemas import PATIENT_TABLES, REGISTER_TABLES, SchemaMismatch
 from wardlink.sources.store import TableStore
+from wardlink.study import NEURO_STUDY
 
 
 def stop_before_recording(patch, table):
@@ -200,6 +202,46 @@ def test_publishing_resumes_with_the_unfinished_table(spark, crowded, tmp_path,
         assert_same_table(store.read(table), run_sql(crowded, plain_sql(table)))
 
 
+def test_publishing_computes_shared_steps_once_and_only_for_missing_tables(
+    spark, crowded, tmp_path, plans_run
+):
+    def reading(table):
+        return sum(f"/{table}.parquet" in plan for plan in plans_run)
+
+    publishing.study_tables_publish(spark, crowded, target=str(tmp_path))
+    # The fingerprint reads every table. Deaths serve the diagnosis groups and the mortality.
+    assert reading("sir_sofa") == 2 and reading("dors") == 4
+    assert sum("_band" in plan for plan in plans_run) == 2
+
+    plans_run.clear()
+    publishing.study_tables_publish(spark, crowded, target=str(tmp_path))
+    assert len(plans_run) == 1
+
+
+@pytest.mark.parametrize(
+    ("study", "broadcast_bytes"),
+    [(NEURO_STUDY, 1 << 20), (NEURO_STUDY, 0), (NEURO_STUDY.at_all_sites(), 1 << 20)],
+)
+def test_published_tables_equal_their_jobs_with_null_and_repeated_keys(
+    spark, registers, tmp_path, monkeypatch, study, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    under_one_number = [stay(7, 2, lengd=1.6), stay(7, 3, lengd=1.9), stay(7, 5, avdnamn=None)]
+    source = registers(
+        par=[*(admission(n) for n in (None, 1, 2, 3, 4, 4, 5)), admission(4, 1, None), {}],
+        dors=[death(2, 5, "I609"), death(2, 9), death(4, 3), death(4, 3), death(None)],
+        sir_basdata=[stay(None, 1), *under_one_number, stay(8, 4), stay(8, 4), stay(9, None)],
+        sir_saps3=[{"vtfid_lopnr": n, "saps3_gcs": 5} for n in (None, 7, 7)],
+        sir_begransningar=[{"vtfid_lopnr": n} for n in (None, 8, 8)],
+    )
+    publishing.study_tables_publish(spark, source, study, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    for table, job in publishing.STUDY_TABLES.items():
+        assert_same_table(store.read(table), job(spark, source, study).toArrow())
+    summary = rows_of(store.read("cohort_summary"), "lopnr", "admission_height", "saps_gcs", "dnr")
+    assert summary[:4] == [(1, None, None, 0), (2, 1.6, 5, 0), (3, 1.9, 5, 0), (4, None, None, 1)]
+
+
 def test_a_new_release_replaces_the_published_tables(spark, empty, crowded, tmp_path):
     publishing.study_tables_publish(spark, empty, target=str(tmp_path), release="spring")
     counts = publishing.study_tables_publish(spark, crowded, target=str(tmp_path), release="autumn")

Compute the shared steps of study_tables_publish once

Symptom: study_tables_publish read 69.5 million rows to store eight tables from registers of 9.2 million.
Evidence: Four tables each classified the admissions again, three each built the same links, and cohort_summary reduced the five detail tables a second time. With their searches for hot keys, that made 17 scans of the numbered admissions.
Fix: Classify and link once, into working tables that last until the run ends, and only if a missing table needs them. cohort_summary takes its detail variables from the stored icu_stay_descriptives.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1572 -> 1122 s, shuffle 3.96 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.33 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 606 -> 606 MB; at 6 GB of input CPU 5476 -> 4751 s, shuffle 30.20 -> 25.87 GB, spill 2.73 -> 2.73 GB, read 48.99 -> 26.65 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1230 -> 1199 s, shuffle 3.70 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 4.13 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 598 -> 598 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from wardlink.operators.joins import lookup
 from wardlink.operators.numbering import number_in_ranges
 from wardlink.operators.skew import has_hot_key, repeat_rows
 from wardlink.plans.cohort.deaths import DEATH_DAY
-from wardlink.sources.registers import Source, hospital_list, read_register, with_tables
+from wardlink.sources.registers import Source, holds, hospital_list, read_register, with_tables
 from wardlink.sources.schemas import SCHEMAS
 from wardlink.sources.scratch import written_out
 from wardlink.study import NEURO_STUDY, Study
@@ -29,6 +27,7 @@ ADMISSION_ORDER = ("lopnr", "indatum", *ORDER_WITHIN_DAY)
 _POSITION = "(lopnr + least(greatest(indatum, 0), 65535) / 65536)"
 
 NUMBERED = "numbered_admissions"
+CLASSIFIED = "classified_admissions"
 
 
 def eligible_admissions(
@@ -80,7 +79,8 @@ def study_admissions(
     if not with_ids:
         return eligible_admissions(spark, source, study).where(in_study)
     if _is_numbered(source):
-        return source[NUMBERED].where(in_study).select(*SCHEMAS["par"].names, "hadm_id")
+        numbered = source[CLASSIFIED if holds(source, CLASSIFIED) else NUMBERED]
+        return numbered.where(in_study).select(*SCHEMAS["par"].names, "hadm_id")
     slim = eligible_admissions(spark, source, study).withColumns(
         {name: F.when(in_study, F.col(name)) for name in _DETAILS}
     )
@@ -157,4 +157,4 @@ def _with_ids(admissions: DataFrame, study: Study, keep: Column | None = None) -
 
 
 def _is_numbered(source: Source) -> bool:
-    return isinstance(source, Mapping) and NUMBERED in source
+    return holds(source, NUMBERED)

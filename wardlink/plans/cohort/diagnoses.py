@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardlink.functions.codes import ascii_upper, contains_any
 from wardlink.functions.diagnosis import dx_group, meets_rule, rules_met
 from wardlink.operators.joins import lookup
-from wardlink.plans.cohort.admissions import study_admissions
+from wardlink.plans.cohort.admissions import CLASSIFIED, study_admissions
 from wardlink.plans.cohort.deaths import death_facts
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, holds, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 
@@ -50,7 +50,13 @@ def classified_admissions(
     with_ids: bool = False,
     with_deaths: bool = False,
 ) -> DataFrame:
-    """The study hospitals' eligible admissions with `dx_group`, and `death_day` if asked for."""
+    """The study hospitals' eligible admissions with `dx_group`, and `death_day` if asked for.
+
+    A source may hold this result, with ids and deaths and for the same study, as `CLASSIFIED`.
+    """
+    if holds(source, CLASSIFIED):
+        asked = {"hadm_id": with_ids, "death_day": with_deaths}
+        return source[CLASSIFIED].drop(*(name for name in asked if not asked[name]))
     deaths = death_facts(read_register(spark, source, "dors"), study, all_causes=with_deaths)
     return classify(study_admissions(spark, source, study, with_ids=with_ids), deaths, study)
 

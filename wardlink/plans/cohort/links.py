@@ -19,11 +19,13 @@ from wardlink.plans.cohort.admissions import (
 )
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS, study_unit_stays
-from wardlink.sources.registers import Source
+from wardlink.sources.registers import Source, holds
 from wardlink.study import NEURO_STUDY, Study, TiePolicy
 
 LINK_COLUMNS = ("vtfid_lopnr", "hadm_id", *STAY_COLUMNS[1:], "indatum", "utdatum", "mvo", "sjukhus")
 
+LINKED = "links_with_dx_groups"
+
 # The most links of one stay that are sorted together.
 IDS_PER_BLOCK = 65_536
 
@@ -55,6 +57,8 @@ def stay_admission_links(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:
     """Every link between a study-unit stay and an eligible admission at a study hospital."""
+    if holds(source, LINKED):
+        return source[LINKED].select(*LINK_COLUMNS)
     admissions = study_admissions(spark, source, study, with_ids=True)
     links = link(study_unit_stays(spark, source, study), admissions, study, crowded=True)
     return links.select(*LINK_COLUMNS)
@@ -63,7 +67,12 @@ def stay_admission_links(
 def links_with_dx_groups(
     spark: SparkSession, source: Source, study: Study = NEURO_STUDY
 ) -> DataFrame:
-    """Every link with its admission's code lists and diagnosis group, OTHER included."""
+    """Every link with its admission's code lists and diagnosis group, OTHER included.
+
+    A source may hold this result, for the same study, as `LINKED`.
+    """
+    if holds(source, LINKED):
+        return source[LINKED]
     admissions = classified_admissions(spark, source, study, with_ids=True)
     links = link(study_unit_stays(spark, source, study), admissions, study, crowded=True)
     return links.select(*LINK_COLUMNS, "diagnos", "op", "dx_group")

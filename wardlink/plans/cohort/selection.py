@@ -15,8 +15,13 @@ from wardlink.plans.cohort.admissions import mortality_flags, with_center_name
 from wardlink.plans.cohort.diagnoses import classified_admissions
 from wardlink.plans.cohort.links import best_admission_per_day, link
 from wardlink.plans.cohort.stays import START_DAY, STAY_COLUMNS, study_unit_stays
-from wardlink.plans.icu.variables import STAY_VARIABLES, stay_columns_for, with_stay_variables
-from wardlink.sources.registers import Source, hospital_list, read_register, with_tables
+from wardlink.plans.icu.variables import (
+    DESCRIBED,
+    STAY_VARIABLES,
+    stay_columns_for,
+    with_stay_variables,
+)
+from wardlink.sources.registers import Source, holds, hospital_list, read_register, with_tables
 from wardlink.sources.schemas import STAY_DETAIL_TABLES
 from wardlink.study import NEURO_STUDY, Study
 
@@ -135,8 +140,17 @@ def _with_study_details(spark: SparkSession, source: Source, study: Study) -> So
     stays = study_unit_stays(spark, source, study).select("vtfid_lopnr")
     sifted = None if fits_counted(stays, stays.count()) else sieve(stays, "vtfid_lopnr")
 
+    def cut(rows: DataFrame) -> DataFrame:
+        return sifted(rows) if sifted else rows.join(F.broadcast(stays), "vtfid_lopnr", "semi")
+
     def details(table: str) -> DataFrame:
         rows = read_register(spark, source, table)
-        return sifted(rows) if sifted else rows.join(F.broadcast(stays), "vtfid_lopnr", "semi")
+        return cut(rows)
+
+    def described() -> DataFrame:
+        # A stay without a number has no details, but it does have variables.
+        return cut(source[DESCRIBED]).unionByName(source[DESCRIBED].where("vtfid_lopnr IS NULL"))
 
+    if holds(source, DESCRIBED):
+        return with_tables(spark, source, {DESCRIBED: described})
     return with_tables(spark, source, {t: partial(details, t) for t in STAY_DETAIL_TABLES})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.skew import has_hot_key, repeat_rows
-from wardlink.plans.icu.variables import STAY_VARIABLES, with_stay_variables
-from wardlink.sources.registers import Source, read_register
+from wardlink.plans.icu.variables import DESCRIBED, STAY_VARIABLES, with_stay_variables
+from wardlink.sources.registers import Source, holds, read_register
 from wardlink.study import NEURO_STUDY, Study
 
 
@@ -25,6 +25,8 @@ def icu_stay_descriptives(
 
     A stay whose arrival assessment was delivered several times appears as many times.
     """
+    if holds(source, DESCRIBED):
+        return source[DESCRIBED]
     stays = read_register(spark, source, "sir_basdata")
     described = with_stay_variables(spark, source, stays, STAY_VARIABLES, study).selectExpr(
         "vtfid_lopnr", *STAY_VARIABLES, "coalesce(arrival_copies, 1) AS copies"

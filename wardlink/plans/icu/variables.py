@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions import severity
 from wardlink.functions.severity import flag, flag_if_known
+from wardlink.operators.groups import aggregate
 from wardlink.plans.icu.details import reductions
-from wardlink.sources.registers import Source, read_register
+from wardlink.sources.registers import Source, holds, read_register
 from wardlink.sources.schemas import SCHEMAS
 from wardlink.study import NEURO_STUDY, Study
 
@@ -20,6 +21,8 @@ LIMITS = "sir_begransningar"
 PROCEDURES = "sir_atgarder"
 DIAGNOSES = "sir_diagnoser"
 
+DESCRIBED = "icu_stay_descriptives"
+
 
 class Variable:
     """A SQL expression over a stay's own columns and the per-stay results of `tables`."""
@@ -127,12 +130,25 @@ def with_stay_variables(
     """Add the named variables to rows of the stay table, one row out for each row in.
 
     Only the detail tables that these variables need are read. Their per-stay columns are left in
-    the result, and Spark prunes those that nobody selects.
+    the result, and Spark prunes those that nobody selects. If the source holds the same study's
+    `icu_stay_descriptives` as `DESCRIBED`, those stand in for all the detail tables.
     """
     known = catalogue(study)
     variables = {name: known[name] for name in names}
+    from_details = [name for name in names if known[name].tables]
+    if from_details and holds(source, DESCRIBED):
+        stays = _with_described(stays, source[DESCRIBED], from_details)
+        variables |= {name: Variable(name) for name in from_details}
     for table, per_stay in reductions(study).items():
         if any(table in variable.tables for variable in variables.values()):
             stays = stays.join(per_stay(read_register(spark, source, table)), "vtfid_lopnr", "left")
     others = [column for column in stays.columns if column not in variables]
     return stays.selectExpr(*others, *(f"{item.sql} AS {name}" for name, item in variables.items()))
+
+
+def _with_described(stays: DataFrame, described: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Look up variables of the detail tables, in which all rows of a stay number agree."""
+    # In a struct, a null number finds its row too, with the values of a stay without details.
+    stay = "struct(vtfid_lopnr) AS _stay"
+    per_stay = aggregate(described, [stay], **{name: f"max({name})" for name in names})
+    return stays.selectExpr("*", stay).join(per_stay, "_stay", "left").drop("_stay")

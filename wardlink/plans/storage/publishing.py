@@ -8,11 +8,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.groups import union_all
-from wardlink.plans.cohort.admissions import admission_descriptives, numbered_admissions
-from wardlink.plans.cohort.diagnoses import admission_dx_groups
+from wardlink.plans.cohort.admissions import CLASSIFIED, admission_descriptives, numbered_admissions
+from wardlink.plans.cohort.diagnoses import admission_dx_groups, classified_admissions
 from wardlink.plans.cohort.links import (
+    LINKED,
     links_ranked_dx_first,
     links_ranked_time_first,
+    links_with_dx_groups,
     stay_admission_links,
 )
 from wardlink.plans.cohort.selection import cohort_summary
@@ -20,6 +22,7 @@ from wardlink.plans.icu.descriptives import icu_stay_descriptives
 from wardlink.session import run_together
 from wardlink.sources.registers import Source, read_register
 from wardlink.sources.schemas import REGISTER_TABLES
+from wardlink.sources.scratch import working_tables
 from wardlink.sources.store import TableStore
 from wardlink.study import NEURO_STUDY, Study
 
@@ -34,9 +37,12 @@ STUDY_TABLES = {
     "cohort_summary": cohort_summary,
 }
 
-# These read the registers only. All other tables take their admission ids from the first.
+# These read the registers only. The others take their admission ids and stay variables from them.
 _FIRST_TABLES = ("numbered_admissions", "icu_stay_descriptives")
 
+_FROM_LINKS = {"stay_admission_links", "links_ranked_time_first", "links_ranked_dx_first"}
+_FROM_CLASSIFIED = {*_FROM_LINKS, "admission_dx_groups", "cohort_summary"}
+
 
 def study_tables_publish(
     spark: SparkSession,
@@ -50,6 +56,9 @@ def study_tables_publish(
     Admissions are numbered once, so an id means the same in every table. Each finished table is
     recorded in its manifest with the `release`, the protocol and a fingerprint of the registers'
     rows. A rerun writes only the tables that are missing, unless one of the three has changed.
+
+    The classified admissions and their links, which several tables need, are computed once and
+    kept in the shared folder until the last table is stored.
     """
     store = TableStore(spark, target)
     inputs = {
@@ -57,15 +66,24 @@ def study_tables_publish(
         for table in (*REGISTER_TABLES, "hospitals")
     }
     label = f"{release}: {study} over {_fingerprint(inputs)}"
+    missing = {table for table in STUDY_TABLES if store.label(table) != label}
 
     def publish(table: str) -> DataFrame:
-        if store.label(table) != label:
+        if table in missing:
             store.replace(table, STUDY_TABLES[table](spark, inputs, study), label=label)
         return store.read(table)
 
     stored = run_together(spark, publish, _FIRST_TABLES)
     inputs["numbered_admissions"] = stored["numbered_admissions"]
-    stored |= run_together(spark, publish, [table for table in STUDY_TABLES if table not in stored])
+    inputs["icu_stay_descriptives"] = stored["icu_stay_descriptives"]
+    with working_tables(spark) as stage:
+        if missing & _FROM_CLASSIFIED:
+            inputs[CLASSIFIED] = stage(
+                classified_admissions(spark, inputs, study, with_ids=True, with_deaths=True)
+            )
+        if missing & _FROM_LINKS:
+            inputs[LINKED] = stage(links_with_dx_groups(spark, inputs, study))
+        stored |= run_together(spark, publish, [t for t in STUDY_TABLES if t not in stored])
     return union_all(_count_rows(table, stored[table]) for table in STUDY_TABLES)
 
 

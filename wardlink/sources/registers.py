@@ -61,6 +61,11 @@ def with_tables(
     return _OnDemand({table: cache(make) for table, make in {**given, **tables}.items()})
 
 
+def holds(source: Source, result: str) -> bool:
+    """Whether the source comes with the finished `result` of a step, besides its registers."""
+    return isinstance(source, Mapping) and result in source
+
+
 class _OnDemand(UserDict):
     def __getitem__(self, table: str) -> DataFrame:
         return self.data[table]()
