@@ -81,7 +81,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def plans_run(spark, plan_of, monkeypatch):
-    """A list that gets the plan of every result that is counted, collected or written as Parquet."""
+    """A list that gets the plan of every result counted, collected or written as Parquet."""
     frame, plans, printing = type(spark.range(0)), [], threading.Lock()
     collect, write = frame.collect, DataFrameWriter.parquet
 

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tests.compare import assert_same_table, by_key, rows_of, run_sql
-from tests.made_up import BUSY_PATIENT, admission, stay
+from tests.made_up import BUSY_PATIENT, admission, death, stay
+from wardlink.operators import joins, skew
 from wardlink.plain_sql import plain_sql
 from wardlink.plans.storage import exchange
 from wardlink.sources.schemas import PATIENT_TABLES
@@ -48,6 +51,41 @@ def test_documents_are_marked_where_a_patient_has_several(spark, crowded, plan_o
     assert "/par.parquet" not in plan_of(documents.where("one_of_several"), "formatted")
 
 
+def test_admissions_are_read_twice_before_the_documents_are_built(
+    spark, crowded, plans_run, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    documents = exchange.patient_documents(spark, crowded, max_rows=15)
+    reading = [plan for plan in plans_run if "/par.parquet" in plan]
+    assert len(reading) == 2 and "rangepartitioning" not in "".join(reading)
+    rows = run_sql(crowded, plain_sql("patient_record_rows")).num_rows
+    assert documents.rdd.getNumPartitions() == -(-rows // 100)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_copies_and_rows_without_a_patient_fill_documents_in_order(
+    spark, registers, empty, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    source = registers(
+        par=[{}] * 4 + [admission(1)] * 3 + [admission(2, alder=age) for age in (4, 2, 3, 1)],
+        dors=[death(2)],
+        sir_basdata=[stay(7, None), stay(7, None)],
+    )
+    documents = exchange.patient_documents(spark, source, max_rows=3)
+    held = documents.selectExpr("lopnr", "size(dors)", "size(sir_basdata)", "string(par.alder)")
+    assert rows_of(held) == [
+        (None, 0, 0, "[null, null, null]"),
+        (None, 0, 0, "[null]"),
+        (None, 0, 2, "[]"),
+        (1, 0, 0, "[50, 50, 50]"),
+        (2, 0, 0, "[2, 3, 4]"),
+        (2, 1, 0, "[1]"),
+    ]
+    assert exchange.patient_documents(spark, source, max_rows=6).count() == 3
+    assert exchange.patient_documents(spark, empty).isEmpty()
+
+
 def test_an_export_is_compressed_unless_plain_files_are_asked_for(spark, crowded, tmp_path):
     packed, plain = tmp_path / "packed", tmp_path / "plain"
     exchange.export_patient_records(spark, crowded, str(packed))
