@@ -56,3 +56,27 @@ def test_a_corrected_admission_is_one_withdrawn_and_one_added(spark, registers):
     changes = delivery_differences(spark, old, new)
     assert rows_of(changes, *columns) == [(1, None, 0, 1, 1), (1, "", 1, 0, 1)]
     assert rows_of(delivery_differences(spark, old, none), *columns[2:]) == [(1, 0, 0)] * 2
+
+
+def test_no_table_is_read_just_for_its_totals(spark, plans_run):
+    old = spark.range(1000).selectExpr("id", "id div 500 AS day")
+    found = compare_tables(old, old.where("id != 7"), "day")
+    assert (found.n_added, found.n_removed, found.n_common) == (0, 1, 999)
+    # The digests of the days, those of one day's parts, and the comparison of one part's rows.
+    assert len(plans_run) == 3
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "added_removed_common"),
+    [
+        ([], [], (0, 0, 0)),
+        ([], [(1, "a")] * 2, (2, 0, 0)),
+        ([(None, None)] * 3, [], (0, 3, 0)),
+        ([(None, None)] * 3, [(None, None)] * 3, (0, 0, 3)),
+        ([(None, None)] * 50 + [(1, "")], [(None, None)] * 20 + [(1, None)] * 2, (2, 31, 20)),
+    ],
+)
+def test_totals_of_empty_null_and_repeated_rows(spark, old, new, added_removed_common):
+    tables = (small_table(spark, rows, "day int, text string") for rows in (old, new))
+    found = compare_tables(*tables, "day")
+    assert (found.n_added, found.n_removed, found.n_common) == added_removed_common

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from wardlink.operators.groups import aggregate
 from wardlink.operators.joins import lookup
@@ -58,30 +59,53 @@ def compare_tables(old: DataFrame, new: DataFrame, stored_by: str | None = None)
         f"xxhash64(2, {values}) AS _digest",
     )
     with working_tables(old.sparkSession) as stage:
-        suspects, n_compared = _in_differing_ranges(both, stage)
+        suspects, n_compared, n_both = _in_differing_ranges(both, stage)
         copies = {"n_old": "count_if(_side < 0)", "n_new": "count_if(_side > 0)"}
-        rows = written_out(aggregate(suspects, columns, **copies).where("n_old != n_new"))
-    gains = ("n_new - n_old", "n_old - n_new")
-    added, removed = rows.selectExpr(*(f"nvl(sum(greatest({n}, 0)), 0)" for n in gains)).first()
-    return Differences(rows, added, removed, old.count() - removed, n_compared)
-
-
-def _in_differing_ranges(both: DataFrame, stage: Stage) -> tuple[DataFrame, int]:
-    """The rows that are left when the descent stops, and their number."""
+        changed, totals = _with_totals(
+            aggregate(suspects, columns, **copies).where("n_old != n_new"),
+            added="sum(greatest(n_new - n_old, 0))",
+            removed="sum(greatest(n_old - n_new, 0))",
+        )
+        rows = written_out(changed)
+    added, removed = totals.get["added"], totals.get["removed"]
+    # The rest are common copies, each counted once in either table.
+    return Differences(rows, added, removed, (n_both - added - removed) // 2, n_compared)
+
+
+def _in_differing_ranges(both: DataFrame, stage: Stage) -> tuple[DataFrame, int, int]:
+    """The rows that are left when the descent stops, their number, and the number of all rows."""
     suspects, parts = both, 1
-    for _ in range(MAX_LEVELS):
+    for level in range(MAX_LEVELS):
         # `parts` grows by whole factors, so every range lies within one of the level above.
         in_range = f"xxhash64(_top, pmod(_place, {parts}L)) AS _range"
         differs = " OR ".join(f"{total} != 0" for total in ["sum(_side)", *_PIECES])
-        digests = aggregate(suspects, [in_range], size="count(*)", differs=differs)
-        ranges = stage(digests.where("differs"))
-        count, rows, largest = ranges.selectExpr("count(*)", "sum(size)", "max(size)").first()
+        digests, totals = _with_totals(
+            aggregate(suspects, [in_range], size="count(*)", differs=differs),
+            digested="sum(size)",
+            count="count_if(differs)",
+            suspect="sum(if(differs, size, 0))",
+            largest="max(if(differs, size, 0))",
+        )
+        listed = stage(digests.where("differs").select("_range"))
+        count, rows, largest = (totals.get[name] for name in ("count", "suspect", "largest"))
+        if level == 0:
+            n_both = totals.get["digested"]
         if not count:
-            return both.limit(0), 0
-        placed, listed = both.selectExpr("*", in_range), ranges.select("_range")
+            return both.limit(0), 0, n_both
+        placed = both.selectExpr("*", in_range)
         suspects = lookup(placed, listed, ["_range"], "semi", counted_facts=count).drop("_range")
         children = min(LEVEL_RANGES // count, largest // LEAF_ROWS)
         if children < 2 or rows <= 2 * LEAF_ROWS * count:
             break
         parts *= children
-    return suspects, rows
+    return suspects, rows, n_both
+
+
+def _with_totals(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """The `rows`, and named SQL aggregates that are taken while they are written; 0 without rows.
+
+    Write them without another shuffle, since a stage that Spark runs again would count twice.
+    """
+    totals = Observation()
+    columns = [F.expr(f"coalesce({sql}, 0)").alias(name) for name, sql in measures.items()]
+    return rows.observe(totals, *columns), totals
